@@ -39,3 +39,8 @@ def finite_positive(name: str) -> Column:
 def whole_number(column: Column | str) -> Column:
     """Round halves to even, after rounding to six decimals so that summation noise cannot tip a half."""
     return F.rint(F.round(column, 6))
+
+
+def zero_within(value: Column, noise: float) -> Column:
+    """The value, or exactly 0 if it is no farther from 0 than rounding noise."""
+    return F.when(F.abs(value) <= noise, 0.0).otherwise(value)

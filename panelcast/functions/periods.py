@@ -19,6 +19,11 @@ def month_number(code: Column) -> Column:
     return F.when(valid, code.substr(1, 4).try_cast("int") * 12 + code.substr(5, 2).try_cast("int") - 1)
 
 
+def month_of_day(day: Column) -> Column:
+    """The month number of a date."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def month_code(number: Column) -> Column:
     """The 'YYYYMM' code of a month number."""
     return F.lpad((F.floor(number / 12) * 100 + number % 12 + 1).cast("string"), 6, "0")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.workspace import materialize
@@ -26,6 +27,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def replace_matching(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of ``changes``, plus the stored rows whose keys they do not mention."""
+    return join_on(stored, changes.select(*keys).distinct(), keys, "anti").unionByName(changes)
+
+
+def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key of any frame, with the sums of each frame's other columns; null where a frame has no row.
+
+    This is a full join of the frames' totals, done as a single aggregation that combines map-side.
+    """
+    stacked = functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    return stacked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in keys])
+
+
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """An inner ``join_on`` for results much larger than their inputs.
 
@@ -37,7 +52,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_sal
     hot_keys = materialize(left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).filter("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def blocks(side: DataFrame, salt) -> DataFrame:
+    def blocks(side: DataFrame, salt: Column) -> DataFrame:
         salted = join_on(side, hot_keys, keys, "left").withColumn("_salt", salt)
         return salted.withColumn("_block", F.struct(*keys, "_salt")).drop("_salts", "_salt").repartition(tasks, "_block")
 

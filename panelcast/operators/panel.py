@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import GEOGRAPHY, PACK, PANEL_COLUMNS, PERIOD, PLACE
@@ -33,13 +33,14 @@ def priced_lines(feed: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def panel_entries(lines: DataFrame, settings: Settings) -> DataFrame:
+def panel_entries(lines: DataFrame, settings: Settings, *extra: Column) -> DataFrame:
     """Feed lines as panel rows that remember which line gave each geography value, ready for ``combine``."""
     origins = [F.when(F.isnotnull(name), F.col("row_no")).alias(f"{name}_row") for name in GEOGRAPHY]
-    return lines.withColumn("packid", current_code("packid", settings.retired_prefixes)).select(*PANEL_COLUMNS, *origins)
+    recoded = lines.withColumn("packid", current_code("packid", settings.retired_prefixes))
+    return recoded.select(*PANEL_COLUMNS, *origins, *extra)
 
 
-def combine(entries: DataFrame, *extra) -> DataFrame:
+def combine(entries: DataFrame, *extra: Column) -> DataFrame:
     """One entry per panel key: amounts add up, and each geography column is the earliest line's that has it.
 
     The result can be combined with further entries in any order, so a stored panel can absorb

@@ -20,16 +20,20 @@ LEVELS = {
 }
 
 
-def with_volume(panel: DataFrame) -> DataFrame:
-    """The panel rows that tell a price: those with sales and units both above 0."""
-    return panel.filter("sales > 0 AND units > 0")
+def has_volume() -> Column:
+    """Whether a panel row tells a price: its sales and units are both above 0."""
+    return F.expr("sales > 0 AND units > 0")
+
+
+def sets_a_price(settings: Settings) -> Column:
+    """Whether a panel row goes into the prices of this delivery."""
+    return has_volume() & F.col("quarter").isin(*settings.quarters)
 
 
 def level_prices(panel: DataFrame, settings: Settings) -> DataFrame:
     """Summed sales over summed units of each pack at every ``level``; columns that a level ignores are null."""
     dimensions = ("year", "quarter", *PLACE)
-    rows = with_volume(panel).filter(F.col("quarter").isin(*settings.quarters))
-    finest = rows.groupBy("market", "packid", *dimensions).agg(*totals("sales", "units"))
+    finest = panel.filter(sets_a_price(settings)).groupBy("market", "packid", *dimensions).agg(*totals("sales", "units"))
 
     def used(name: str) -> Column:
         levels = [number for (area, period), number in LEVELS.items() if name in (*area, period)]

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,47 +15,59 @@ from panelcast.sources.workspace import materialize
 
 
 class stage:
-    """Decorator for a plan attribute that is built on first use. Assigning to it substitutes a finished result."""
+    """Decorator for a plan attribute that is built on first use, once, whichever threads ask for it."""
+
+    shared = False
 
     def __init__(self, define: Callable[[Any], Any]) -> None:
         self.define = define
+        self.name = define.__name__
         self.__doc__ = define.__doc__
 
     def __get__(self, plan: Plan | None, owner: type) -> Any:
         if plan is None:
             return self
-        name = self.define.__name__
-        with plan.locks.setdefault(name, threading.Lock()):
-            if name not in vars(plan):
-                vars(plan)[name] = self.build(plan)
-        return vars(plan)[name]
-
-    def build(self, plan: Plan) -> Any:
-        """The stage's result."""
-        return self.define(plan)
+        mine: Future = Future()
+        result = plan.results.setdefault(self.name, mine)
+        if result is mine:
+            try:
+                result.set_result(plan.build(self))
+            except BaseException as error:
+                result.set_exception(error)
+        return result.result()
 
 
 class shared_stage(stage):
     """A stage that is read more than once, and is therefore computed into a scratch table."""
 
-    def build(self, plan: Plan) -> DataFrame:
-        """The stage's result, stored."""
-        return materialize(self.define(plan))
+    shared = True
 
 
 class Plan:
-    """Stages over a set of input tables."""
-
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> None:
+    """Stages over a set of input tables. ``also_shared`` names further stages that the caller reads more than once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        settings: Settings = DEFAULTS,
+        also_shared: Collection[str] = (),
+    ) -> None:
         self.spark = spark
         self.tables = tables
         self.settings = settings
-        self.locks: dict[str, threading.Lock] = {}
+        self.also_shared = also_shared
+        self.results: dict[str, Future] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS):
+    def over(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, **options: Any) -> Self:
         """The plan for the tables of an input folder."""
-        return cls(spark, Inputs(spark, input_dir), settings)
+        return cls(spark, Inputs(spark, input_dir), settings, **options)
+
+    def build(self, wanted: stage) -> Any:
+        """Make a stage's result. Subclasses may keep results elsewhere."""
+        result = wanted.define(self)
+        return materialize(result) if wanted.shared or wanted.name in self.also_shared else result
 
     def unstored(self, name: str) -> DataFrame:
         """A stage without its scratch table, for a caller that reads it once or stores it elsewhere."""

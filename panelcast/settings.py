@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from panelcast.functions.periods import shift_quarter
 
@@ -62,10 +63,21 @@ class Settings:
         """The newest delivered quarter."""
         return max(self.quarters)
 
+    @property
+    def latest_month(self) -> str:
+        """The last month of the newest delivered quarter."""
+        return f"{self.latest_quarter[:4]}{int(self.latest_quarter[5]) * 3:02d}"
+
     @property
     def previous_quarter(self) -> str:
         """The quarter before the newest, which the last delivery ended with."""
         return shift_quarter(self.latest_quarter, -1)
 
+    @property
+    def closing_time(self) -> datetime:
+        """The first instant after the newest delivered quarter."""
+        following = shift_quarter(self.latest_quarter, 1)
+        return datetime(int(following[:4]), int(following[5]) * 3 - 2, 1, tzinfo=UTC)
+
 
 DEFAULTS = Settings()

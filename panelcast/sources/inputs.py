@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+import functools
+from collections.abc import Iterator, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.functions.amounts import nan_to_null
@@ -46,16 +48,23 @@ class Inputs(Mapping[str, DataFrame]):
         """Where the named table lies."""
         return child(self.folder, f"{name}.parquet")
 
-    def check(self, names: Iterable[str]) -> None:
+    def check(self) -> None:
         """Raise ``InputError`` with every absent table and every absent or mistyped column.
 
         A declared schema reads an absent column as nulls, so a run that skipped this
         check could deliver zeros instead of failing.
         """
-        problems = [problem for name in names for problem in self._problems(name)]
+        problems = [problem for name in self for problem in self._problems(name)]
         if problems:
             raise InputError("; ".join(problems))
 
+    def versions(self) -> dict[str, int]:
+        """For each table, a digest of its files' paths, sizes and modification times. No file is opened."""
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        listings = (self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True) for name in self)
+        files = functools.reduce(DataFrame.union, (rows.withColumn("table", F.lit(name)) for name, rows in zip(self, listings)))
+        return dict(files.groupBy("table").agg(digest).collect())
+
     def _problems(self, name: str) -> Iterator[str]:
         try:
             found = dict(self.spark.read.parquet(self.path(name)).dtypes)

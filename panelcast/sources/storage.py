@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -15,11 +16,17 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def literal(path: str) -> str:
+    """Escape a path so that Spark's readers do not take any part of it for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +36,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate()))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose name matches a glob pattern."""
+        return len(self._fs.globStatus(self._locate(pattern)) or ())
+
+    def takes_any_name(self) -> bool:
+        """Whether entries can have non-ASCII names. On a local disk that needs a JVM with a UTF-8 locale."""
+        return self._fs.getScheme() != "file" or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file in the folder, or None if there is no such file."""
         if not self._fs.exists(self._locate(name)):

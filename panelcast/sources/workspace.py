@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import tempfile
 import uuid
@@ -13,6 +12,8 @@ from panelcast.sources.storage import Folder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -26,14 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _scratch_root(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).temporary_child("panelcast-scratch")
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which lasts until the application ends."""
-    return child(_scratch_root(spark), uuid.uuid4().hex)
+    folder = shared_folder(spark)
+    if folder not in _scratch_roots:
+        _scratch_roots[folder] = Folder(spark, folder).temporary_child("panelcast-scratch")
+    return child(_scratch_roots[folder], uuid.uuid4().hex)
 
 
 def output_folder(spark: SparkSession, job: str, input_dir: str, output_dir: str | None) -> str:
