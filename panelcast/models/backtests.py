@@ -10,7 +10,7 @@ from panelcast.functions.amounts import ratio_or_one, share, total
 from panelcast.operators.donors import DONOR_POOL
 from panelcast.operators.imputation import GROWTH_KEY, plausible_growth
 from panelcast.operators.joins import join_on
-from panelcast.operators.ordered import nearest_candidates
+from panelcast.operators.ordered import closest, with_adjacent_candidates
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.workspace import materialize
@@ -51,7 +51,9 @@ def donor_errors(donors: DataFrame) -> DataFrame:
     """Predict each donor's sales from the other donors nearest to it, uncapped and with all ties counting."""
     pooled = F.struct("est", F.count("*").alias("donors"), F.sum("sales").alias("sales"))
     incomes = donors.groupBy(*DONOR_POOL, "est").agg(pooled.alias("candidate"))
-    nearest = nearest_candidates(incomes, DONOR_POOL, "est", matches_itself=F.col("candidate.donors") > 1)
+    equals = F.when(F.col("candidate.donors") > 1, F.col("candidate"))
+    stand_ins = F.explode(closest("est", equals, F.col("below"), F.col("above"))).alias("nearest")
+    nearest = with_adjacent_candidates(incomes, DONOR_POOL, ["est"]).select(*DONOR_POOL, "est", stand_ins)
     includes_itself = (F.col("nearest.est") == F.col("est")).cast("int")
     predicted = F.sum((F.col("nearest.sales") - includes_itself * F.col("sales")) * ratio_or_one("est", "nearest.est"))
     matched = join_on(donors, nearest, ["est", *DONOR_POOL], "left")

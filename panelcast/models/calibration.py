@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.amounts import zero_within
 from panelcast.operators.joins import join_on
-from panelcast.operators.ordered import average_ranks
+from panelcast.operators.ordered import centred_ranks
 from panelcast.operators.ratio_model import CALIBRATION_GROUP
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -30,11 +30,10 @@ def rank_correlation(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spearman's ``correlation`` of ``x`` and ``y`` and the number of ``pairs`` per group; null if a side is constant."""
     points = materialize(points.select(*by, "copies", "x", "y"))
     values = points.unpivot([*by, "copies"], ["x", "y"], "axis", "value")
-    ranks = materialize(average_ranks(values, [*by, "axis"], "value", "copies"))
+    ranks = materialize(centred_ranks(values, [*by, "axis"], "value", "copies"))
     for axis in ("x", "y"):
-        centred = F.expr("rank - (total + 1) / 2").alias(f"rank_{axis}")
-        of_axis = ranks.filter(F.col("axis") == axis).select(*by, F.col("value").alias(axis), centred)
-        points = join_on(points, of_axis, [axis, *by])
+        of_axis = ranks.filter(F.col("axis") == axis).drop("axis")
+        points = join_on(points, of_axis.withColumnsRenamed({"value": axis, "rank": f"rank_{axis}"}), [axis, *by])
     correlation = F.try_divide(_mean("rank_x * rank_y"), F.sqrt(_mean("rank_x * rank_x") * _mean("rank_y * rank_y")))
     return points.groupBy(*by).agg(F.sum("copies").alias("pairs"), correlation.alias("correlation"))
 

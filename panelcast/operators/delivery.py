@@ -10,7 +10,7 @@ from panelcast.functions.amounts import totals
 from panelcast.functions.codes import current_code, pad_code
 from panelcast.operators.joins import join_on
 from panelcast.operators.panel import market_definition
-from panelcast.operators.rules import correct_corporations, listed_cities, mark_listed, reprice
+from panelcast.operators.rules import correct_corporations, is_listed, listed_cities, reprice
 from panelcast.settings import Settings
 
 NATIONAL = "National"
@@ -72,4 +72,4 @@ def targets_and_nation(cities: DataFrame, rules: DataFrame) -> DataFrame:
     nation = F.struct(*[F.lit(NATIONAL).alias(name) for name in PLACE])
     places = F.when(F.col("target"), F.array(nation, F.struct(*PLACE))).otherwise(F.array(nation))
     others = [name for name in cities.columns if name not in PLACE]
-    return summed(mark_listed(cities, rules, "target_city", "target").select(*others, F.inline(places)))
+    return summed(cities.withColumn("target", is_listed(rules, "target_city")).select(*others, F.inline(places)))

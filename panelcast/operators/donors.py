@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import PACK, PLACE, PROJECTION_KEY
 from panelcast.functions.amounts import ratio_or_one, totals
 from panelcast.operators.joins import fan_out, join_on
-from panelcast.operators.ordered import nearest_candidates
+from panelcast.operators.ordered import closest, with_adjacent_candidates
 from panelcast.operators.quantiles import exact_quantile
 from panelcast.settings import Settings
 from panelcast.sources.workspace import materialize
@@ -42,26 +42,22 @@ def donor_sales(site_sales: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def donor_cities(sales: DataFrame) -> DataFrame:
-    """One row per donor of ``donor_sales``, with its total ``sales`` and its number of ``donor_rows``."""
-    donors = sales.groupBy(*DONOR_POOL, *PLACE, "pop", "est")
-    return donors.agg(*totals("sales"), F.count("*").alias("donor_rows"))
+    """One row per donor of ``donor_sales``, with its income and its total ``sales``."""
+    return sales.groupBy(*DONOR_POOL, *PLACE, "est").agg(*totals("sales"))
 
 
-def match_incomes(cities: DataFrame, donors: DataFrame) -> DataFrame:
-    """Give each city the nearest donor income of its tier, or both if it lies midway between two.
+def match_incomes(cities: DataFrame, sales: DataFrame) -> DataFrame:
+    """Give each city the nearest income among the donors of its tier, or both if it lies midway between two.
 
-    Adds ``donor_est``, the ``slope`` that scales the donors' sales to the city, and the number of
-    ``donor_rows`` that will be scaled. Cities of a tier without donors are left out.
+    Cities and donor incomes are sorted into one sequence, in which the nearest ones are adjacent. The result
+    has ``donor_est``, the ``slope`` that scales the donors' ``sales`` to the city, and the number of
+    ``donor_rows`` to be scaled. Cities of a tier without donors are left out.
     """
-    targets = cities.join(donors.select(*DONOR_POOL).distinct(), "tier").select(*DONOR_POOL, *PLACE, "est")
-    incomes = (
-        targets.unionByName(donors, allowMissingColumns=True)
-        .groupBy(*DONOR_POOL, "est")
-        .agg(F.sum("donor_rows").alias("donor_rows"))
-        .withColumn("candidate", F.when(F.isnotnull("donor_rows"), F.struct("est", "donor_rows")))
-    )
-    nearest = nearest_candidates(incomes, DONOR_POOL, "est", matches_itself=F.lit(True))
-    return join_on(targets, nearest, ["est", *DONOR_POOL]).select(
+    incomes = sales.groupBy(*DONOR_POOL, "est").agg(F.struct("est", F.count("*").alias("donor_rows")).alias("candidate"))
+    targets = cities.join(sales.select(*DONOR_POOL).distinct(), "tier").select(*DONOR_POOL, *PLACE, "est")
+    sequence = targets.unionByName(incomes, allowMissingColumns=True).withColumn("is_city", F.isnull("candidate"))
+    flanked = with_adjacent_candidates(sequence, DONOR_POOL, ["est", "is_city", *PLACE]).filter("is_city")
+    return flanked.withColumn("nearest", F.explode(closest("est", F.col("below"), F.col("above")))).select(
         *targets.columns,
         F.col("nearest.est").alias("donor_est"),
         "nearest.donor_rows",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import is_small, materialize
 
 ROWS_PER_SALT = 500
 
@@ -42,20 +42,25 @@ def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """An inner ``join_on`` for results much larger than their inputs.
+    """An inner ``join_on`` for results much larger than their inputs. ``left`` must be a stored table.
 
-    Adaptive execution sizes tasks by the bytes they read, so it overlooks a key that is small
-    going in and huge coming out. Here a key with many ``left`` rows is salted into blocks of about
-    ``rows_per_salt``, its ``right`` rows are copied to each block, and the number of tasks is fixed.
+    Adaptive execution sizes tasks by the bytes they read, so it overlooks a key that is small going in
+    and huge coming out. Here the number of tasks is fixed and every key is spread over them: a small
+    ``left`` is broadcast to scattered ``right`` rows. Otherwise a key with many ``left`` rows
+    is salted into blocks of about ``rows_per_salt``, and its ``right`` rows are copied to each block.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = materialize(left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).filter("_salts > 1"))
+    if is_small(left):
+        return join_on(F.broadcast(left), right.repartition(tasks, *right.columns), keys)
+
+    key_sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot_keys = materialize(key_sizes.filter("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def blocks(side: DataFrame, salt: Column) -> DataFrame:
+    def in_blocks(side: DataFrame, salt: Column) -> DataFrame:
         salted = join_on(side, hot_keys, keys, "left").withColumn("_salt", salt)
-        return salted.withColumn("_block", F.struct(*keys, "_salt")).drop("_salts", "_salt").repartition(tasks, "_block")
+        return salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")).repartition(tasks, "_block")
 
-    spread = blocks(left, F.pmod(F.xxhash64(*left.columns), salts))
-    copied = blocks(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)
+    spread = in_blocks(left, F.pmod(F.xxhash64(*left.columns), salts))
+    copied = in_blocks(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)
     return spread.hint("shuffle_hash").join(copied, "_block").drop("_block")

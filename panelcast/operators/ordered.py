@@ -1,75 +1,79 @@
-"""Ranks and nearest values within groups of any size.
+"""Running aggregates, ranks and nearest values within groups of any size.
 
-A window over a whole group would sort it in one task. These operators cut the distinct values
-into consecutive slices with a range partitioning, use a window inside each slice, and carry what
-crosses slice borders through a summary of one row per group and slice.
+A window over a whole group would sort it in one task. Unless the input is small, these operators
+cut each group into consecutive slices with a range partitioning, use a window inside each slice,
+and carry what crosses slice borders through a summary of one row per group and slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_on
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import is_small, materialize
 
 
-def _sliced(points: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Number the slices. Range borders are sampled, so the result is stored for all readers to agree on it."""
-    return materialize(points.repartitionByRange(*by, value).withColumn("_slice", F.spark_partition_id()))
+class Scan(NamedTuple):
+    """An aggregate of ``column`` over the rows before each row, or over those after it if ``reverse``.
 
+    ``aggregate`` must also apply to its own results, and ``merge`` combine two of them, either of which may be null.
+    """
 
-def _earlier(partition: Sequence[str], order: Column) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    column: str
+    aggregate: Callable[[str], Column]
+    merge: Callable[[str, str], Column]
+    reverse: bool = False
 
+    def over(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan as a window expression. Its frame only ever grows, which Spark evaluates in one pass."""
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.reverse else F.asc, order))
+        return self.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-def average_ranks(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Rank the distinct values of each group from 1, a row counting ``weight`` times and ties sharing their mean rank.
 
-    Returns the ``by`` columns, ``value``, ``rank`` and the group's ``total`` weight.
-    """
-    points = _sliced(rows.groupBy(*by, value).agg(F.sum(weight).alias("_ties")), by, value)
+def _add(left: str, right: str) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
+
+
+def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Add the named scans. The ``order`` columns must tell all rows of a group apart."""
+    if is_small(rows):
+        return rows.withColumns({name: scan.over(scan.column, by, order) for name, scan in scans.items()})
+
+    # Range borders are sampled, so the slices are stored for both readers to agree on them.
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*by, "_slice"]
-    slices = points.groupBy(*slice_key).agg(F.sum("_ties").alias("_size"))
-    offsets = slices.select(
-        *slice_key,
-        F.zeroifnull(F.sum("_size").over(_earlier(by, F.asc("_slice")))).alias("_before_slice"),
-        F.sum("_size").over(Window.partitionBy(*by)).alias("total"),
-    )
-    local = points.withColumn("_before", F.zeroifnull(F.sum("_ties").over(_earlier(slice_key, F.asc(value)))))
-    rank = F.col("_before_slice") + F.col("_before") + (F.col("_ties") + 1) / 2
-    return join_on(local, offsets, slice_key).select(*by, value, rank.alias("rank"), "total")
-
-
-def nearest_candidates(points: DataFrame, by: Sequence[str], value: str, matches_itself: Column) -> DataFrame:
-    """Pair each point with the candidate of its group that is nearest in ``value``.
-
-    ``points`` has one row per group and non-null value. Its ``candidate`` column is null for a
-    point that cannot be matched to, else a struct whose first field is ``value``. That struct is
-    returned as ``nearest``: the point's own where ``matches_itself`` holds, else that of the closest
-    other candidate. A point midway between two gives two rows, and one without any gives none.
+    within = sliced.withColumns({name: scan.over(scan.column, slice_key, order) for name, scan in scans.items()})
+    summary = sliced.groupBy(*slice_key).agg(*[scan.aggregate(scan.column).alias(name) for name, scan in scans.items()])
+    carried = summary.select(*slice_key, *[scan.over(name, by, ["_slice"]).alias(f"_{name}") for name, scan in scans.items()])
+    merged = [scan.merge(name, f"_{name}").alias(name) for name, scan in scans.items()]
+    return join_on(within, carried, slice_key).select(*rows.columns, *merged)
+
+
+def centred_ranks(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """The ``rank`` of each distinct value of a group, less the group's mean rank.
+
+    A row counts ``weight`` times, and ties share their average rank.
     """
-    points = _sliced(points, by, value)
-    slice_key = [*by, "_slice"]
-    slices = points.groupBy(*slice_key).agg(F.min("candidate").alias("_first"), F.max("candidate").alias("_last"))
-    beyond = slices.select(
-        *slice_key,
-        F.max("_last").over(_earlier(by, F.asc("_slice"))).alias("_below_slice"),
-        F.min("_first").over(_earlier(by, F.desc("_slice"))).alias("_above_slice"),
-    )
-    local = points.select(
-        "*",
-        F.max("candidate").over(_earlier(slice_key, F.asc(value))).alias("_below"),
-        F.min("candidate").over(_earlier(slice_key, F.desc(value))).alias("_above"),
-    )
-    options = [
-        F.when(matches_itself, F.col("candidate")),
-        F.coalesce("_below", "_below_slice"),
-        F.coalesce("_above", "_above_slice"),
-    ]
-    gaps = [F.abs(option[value] - F.col(value)) for option in options]
-    closest = F.array(*[F.when(gap == F.least(*gaps), option) for option, gap in zip(options, gaps)])
-    paired = join_on(local, beyond, slice_key).select(*by, value, F.explode(closest).alias("nearest"))
-    return paired.filter(F.isnotnull("nearest"))
+    values = rows.groupBy(*by, value).agg(F.sum(weight).alias("ties"))
+    scans = {"lower": Scan("ties", F.sum, _add), "higher": Scan("ties", F.sum, _add, reverse=True)}
+    rank = (F.zeroifnull("lower") - F.zeroifnull("higher")) / 2
+    return with_scans(values, by, [value], scans).select(*by, value, rank.alias("rank"))
+
+
+def with_adjacent_candidates(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the closest non-null ``candidate`` before each row as ``below``, and after it as ``above``.
+
+    A candidate is a struct whose first field is the first ``order`` column.
+    """
+    scans = {"below": Scan("candidate", F.max, F.greatest), "above": Scan("candidate", F.min, F.least, reverse=True)}
+    return with_scans(rows, by, order, scans)
+
+
+def closest(value: str, *candidates: Column) -> Column:
+    """An array of those candidates whose field ``value`` is nearest to the row's: several if they tie."""
+    gaps = [F.abs(candidate[value] - F.col(value)) for candidate in candidates]
+    return F.array_compact(F.array(*[F.when(gap == F.least(*gaps), candidate) for candidate, gap in zip(candidates, gaps)]))

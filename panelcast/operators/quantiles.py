@@ -1,7 +1,7 @@
 """Weighted quantiles of groups of any size, without sorting a group.
 
-Spark's exact ``percentile`` holds a group's distinct values in one task, and ``percentile_approx``
-takes no weights. Here each wanted position starts in a bracket that spans its whole group. A pass
+Spark's exact ``percentile`` holds a group's distinct values in one task, so it serves small inputs only,
+and ``percentile_approx`` takes no weights. Here each wanted position starts in a bracket that spans its whole group. A pass
 counts the bracket's rows into a histogram, which combines map-side, and keeps only the bin that
 holds the position. Bins are even on a logarithmic scale, so five passes separate any doubles.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_on
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import is_small, materialize
 
 BINS = 4096
 SORTABLE_ROWS = 50_000
@@ -73,13 +73,17 @@ def exact_quantile(
     Returns the ``by`` columns, the group's ``total`` weight and its ``quantile``.
     """
     values = rows.select(*by, F.col(value).alias("value"), weight.alias("weight")).dropna(subset="value")
+    if is_small(values):
+        return values.groupBy(*by).agg(
+            F.sum("weight").alias("total"), F.percentile("value", quantile, F.col("weight")).alias("quantile")
+        )
     position = (F.col("total") - 1) * quantile
     wanted = _holds(F.floor(position)) | _holds(F.ceil(position))
     brackets = _brackets(values, by, wanted, too_wide=F.col("rows") > sortable_rows)
     neighbours = _narrow(values, brackets, by, F.col("value")).filter(wanted)
     lower, upper, fraction = F.min("low"), F.max("high"), position - F.floor(position)
     interpolated = F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
-    return neighbours.groupBy(*by, "total").agg(interpolated.alias("quantile"))
+    return materialize(neighbours.groupBy(*by, "total").agg(interpolated.alias("quantile")))
 
 
 def approximate_percentiles(

@@ -101,7 +101,7 @@ class RatioModel:
         """The slopes that exist: mean observed sales over mean income of all sites, per calibration group."""
         means = join_on(self._calibration_sales, self._calibration_income, SEGMENT_PACK)
         slopes = means.select("year", *CALIBRATION_GROUP, F.try_divide("mean_sales", "mean_est").alias("slope"))
-        return materialize(slopes.dropna(subset="slope"))
+        return slopes.dropna(subset="slope")
 
     def parameters(self) -> DataFrame:
         """Row counts, means and slope of every calibration group, also of those without observations."""
@@ -135,7 +135,8 @@ class RatioModel:
     def site_sales(self) -> DataFrame:
         """Observed and estimated sales per site and quarter, summed over the packs of its city."""
         city_segment = ["city", "segment", "sign", *self._scope]
-        pack_slopes = join_on(self._with_city_packs(self.sites.select(*city_segment).distinct()), self.slopes, SEGMENT_PACK)
+        slopes = materialize(self.slopes)
+        pack_slopes = join_on(self._with_city_packs(self.sites.select(*city_segment).distinct()), slopes, SEGMENT_PACK)
         baskets = (
             pack_slopes.filter("sign * slope > 0")
             .groupBy(*city_segment, "quarter")
@@ -146,7 +147,7 @@ class RatioModel:
         every_pack = join_on(self.sites, baskets, city_segment).select(
             *site_quarter, "copies", "packs", estimate.alias("estimate")
         )
-        observed_packs = join_on(self.observations(), self.slopes, ["year", *CALIBRATION_GROUP], "left").select(
+        observed_packs = join_on(self.observations(), slopes, ["year", *CALIBRATION_GROUP], "left").select(
             *site_quarter, "copies", F.when(estimate > 0, -1).alias("packs"), (-estimate).alias("estimate"), "sales"
         )
         sums = (

@@ -18,14 +18,13 @@ ADJUSTMENT_CONDITIONS = ("city", "pack_id", "prod_desc")
 
 
 def listed_cities(rules: DataFrame, kind: str) -> DataFrame:
-    """The distinct cities on the 'calibration_city', 'target_city' or 'partner_city' list."""
-    return rules.filter((F.col("kind") == kind) & F.isnotnull("city")).select("city").distinct()
+    """The cities on the 'calibration_city', 'target_city' or 'partner_city' list, for semi and anti joins."""
+    return rules.filter((F.col("kind") == kind) & F.isnotnull("city")).select("city")
 
 
-def mark_listed(rows: DataFrame, rules: DataFrame, kind: str, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's city is on a list."""
-    listed = listed_cities(rules, kind).withColumn(flag, F.lit(True))
-    return rows.join(listed, "city", "left").withColumn(flag, F.isnotnull(flag))
+def is_listed(rules: DataFrame, kind: str) -> Column:
+    """Whether a row's city is on a list; false for a null city."""
+    return F.coalesce(F.col("city").isin(listed_cities(rules, kind)), F.lit(False))
 
 
 def winning_rules(rules: DataFrame, kind: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

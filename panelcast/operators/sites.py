@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import GEOGRAPHY, PACK, PERIOD
 from panelcast.functions.names import spelled_out
 from panelcast.functions.ordering import first_known, sort_key
 from panelcast.operators.joins import join_on
-from panelcast.operators.rules import mark_listed
+from panelcast.operators.rules import is_listed
 
 SITE_COLUMNS = ("pchc", *GEOGRAPHY, "est")
 
@@ -66,8 +66,8 @@ def universe_by_market(reported: DataFrame, master: DataFrame, sales: DataFrame)
 
 def with_segment_key(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``calibration`` and ``segment_key``: the city, followed by the district in a calibration city."""
-    key: Column = F.when(F.col("calibration"), F.concat("city", spelled_out("district"))).otherwise(F.col("city"))
-    return mark_listed(rows, rules, "calibration_city", "calibration").withColumn("segment_key", key)
+    key = F.when(F.col("calibration"), F.concat("city", spelled_out("district"))).otherwise(F.col("city"))
+    return rows.withColumn("calibration", is_listed(rules, "calibration_city")).withColumn("segment_key", key)
 
 
 def segment_table(city_segments: DataFrame, rules: DataFrame) -> DataFrame:

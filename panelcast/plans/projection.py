@@ -79,7 +79,7 @@ class ProjectionPlan(Plan):
         """Panel sales of the cities that can stand in for others."""
         return donors.donor_sales(*self.gather("site_sales", "city_sizes"))
 
-    @shared_stage
+    @stage
     def donor_cities(self) -> DataFrame:
         """The cities that can stand in for others."""
         return donors.donor_cities(self.donor_sales)
@@ -87,9 +87,9 @@ class ProjectionPlan(Plan):
     @shared_stage
     def donor_matches(self) -> DataFrame:
         """Each city's nearest donor income and its slope."""
-        return donors.match_incomes(*self.gather("city_sizes", "donor_cities"))
+        return donors.match_incomes(*self.gather("city_sizes", "donor_sales"))
 
-    @shared_stage
+    @stage
     def slope_caps(self) -> DataFrame:
         """The greatest slope that is applied to a donor's sales."""
         return donors.slope_caps(self.donor_matches, self.settings)

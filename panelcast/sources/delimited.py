@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 MALFORMED = "malformed_record"
 
 # Quotes are doubled inside quoted fields, and white space around a value is part of it.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -24,7 +24,7 @@ ROWS_PER_FILE = 1_000_000
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that loses nothing: text stays exact, and numbers and timestamps keep their full precision."""
     return frame.write.format("csv").options(
-        **_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", maxRecordsPerFile=ROWS_PER_FILE
+        **DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", maxRecordsPerFile=ROWS_PER_FILE
     )
 
 
@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType, keep_mal
     if keep_malformed:
         schema = StructType([*schema, StructField(MALFORMED, StringType())])
     return spark.read.options(
-        **_DIALECT,
+        **DIALECT,
         multiLine=True,
         enforceSchema=False,
         recursiveFileLookup=True,

@@ -53,3 +53,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the tables that a frame reads are, together, within the session's broadcast limit.
+
+    Spark knows their sizes from the file listing, so this runs no job. Operators
+    use it to skip the extra passes that guard against large groups.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size())) <= limit

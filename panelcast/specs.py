@@ -22,12 +22,12 @@ def spec_names() -> list[str]:
     return sorted(_files())
 
 
-def spec_sql(name: str) -> str:
-    """The named statement as one query over the input tables."""
-    return with_dependencies(_files()[name].read_text(encoding="utf-8"))
+def spec_sql(name: str, /, **replacements: str) -> str:
+    """The named statement as one query over the input tables; ``replacements`` stand in for statements it uses."""
+    return with_dependencies(_files()[name].read_text(encoding="utf-8"), **replacements)
 
 
-def with_dependencies(statement: str) -> str:
+def with_dependencies(statement: str, /, **replacements: str) -> str:
     """Prefix a statement with the definitions of all the statements that it uses, directly or not."""
     files = _files()
     definitions: dict[str, str] = {}
@@ -35,7 +35,7 @@ def with_dependencies(statement: str) -> str:
     def define_uses(text: str) -> None:
         for name in (name for line in _USES.findall(text) for name in line.split(", ")):
             if name not in definitions:
-                body = files[name].read_text(encoding="utf-8")
+                body = replacements.get(name) or files[name].read_text(encoding="utf-8")
                 define_uses(body)
                 definitions[name] = f"{name} AS MATERIALIZED (\n{body})"
 
