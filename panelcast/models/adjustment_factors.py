@@ -26,15 +26,19 @@ PRIOR_PACKS = 1
 
 
 def compare_with_history(delivery: DataFrame, history: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each delivery row the ``ratio`` of what was once delivered for its pack to what is computed now, if both exist."""
+    """Add each row's ``ratio`` of the sales once delivered for its pack to those computed now; null if none were."""
     figure = ["channel", "mkt", "date", "pack_id"]
-    english = dashboard.place_list(labels).dropna(subset="city_en").groupBy(*PLACE)
-    names = english.agg(F.min(F.struct(F.col("province_en").alias("province"), F.col("city_en").alias("city"))).alias("english"))
-    sales = history.filter((F.col("measurement") == dashboard.SALES) & finite_positive("value"))
+    english_place = F.struct(F.col("province_en").alias("province"), F.col("city_en").alias("city"))
+    places = dashboard.place_list(labels).dropna(subset="city_en")
+    names = places.groupBy(*PLACE).agg(F.min(english_place).alias("english"))
+
     # Repeated and corrected copies of a history row are versions of one figure, so they are averaged.
+    sales = history.filter((F.col("measurement") == dashboard.SALES) & finite_positive("value"))
     delivered = sales.groupBy(F.struct(*PLACE).alias("english"), *figure).agg(F.avg("value").alias("delivered"))
+
     paired = join_on(delivery, names, PLACE, "left").join(delivered, ["english", *figure], "left")
-    return paired.withColumn("ratio", F.try_divide("delivered", F.sum("sales").over(Window.partitionBy(*PLACE, *figure))))
+    computed = F.sum("sales").over(Window.partitionBy(*PLACE, *figure))
+    return paired.withColumn("ratio", F.try_divide("delivered", computed))
 
 
 def propose_factors(compared: DataFrame) -> DataFrame:
@@ -43,15 +47,18 @@ def propose_factors(compared: DataFrame) -> DataFrame:
     ``compared_rows``, ``own_sales`` and ``delivered_sales`` are the evidence, and ``observed_factor`` is its ratio.
     ``credibility``, from 0 to 1, is the weight that it gets against ``place_factor`` in ``proposed_factor``.
     """
-    own = F.when(F.isnotnull("ratio"), F.col("sales"))
+    own = F.when(finite_positive("ratio"), F.col("sales"))
     products = compared.groupBy(*PRODUCT).agg(
         F.count("ratio").alias("compared_rows"),
         F.sum(own).alias("own_sales"),
         F.expr("sum(sales * ratio)").alias("delivered_sales"),
         F.expr("sum(sales * factor) / sum(sales)").alias("current_factor"),
         F.expr("var_pop(ln(ratio)) * count(ratio)").alias("scatter"),
-        (F.sum(own * own) / F.sum(own) ** 2).alias("concentration"),
+        F.try_divide(F.sum(own * own), F.sum(own) ** 2).alias("concentration"),
     )
+
+    # A product's noise is that of one pack, divided by its effective number of packs (1 / concentration).
+    # The signal is how much more the products of a place differ from each other than that noise explains.
     place = Window.partitionBy(*PLACE)
     log_factor = F.expr("ln(delivered_sales / own_sales)")
     spare_rows = F.sum(F.expr("greatest(compared_rows - 1, 0)")).over(place)

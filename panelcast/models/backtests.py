@@ -15,6 +15,8 @@ from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.workspace import materialize
 
+SITE_GROWTH_KEY = ("pchc", *GROWTH_KEY)
+
 # In decimals, a total less one of its terms is exactly the sum of the others, however large that term.
 EXACT = "decimal(28, 10)"
 
@@ -22,16 +24,18 @@ EXACT = "decimal(28, 10)"
 def growth_without_own_site(cells: DataFrame, settings: Settings) -> DataFrame:
     """For each steady site, the growth that its city would show without it: the city's sums less the site's own."""
     years = ("baseline", "current")
-    own = materialize(cells.groupBy("pchc", *GROWTH_KEY).agg(*[total(year).try_cast(EXACT).alias(year) for year in years]))
+    own = materialize(cells.groupBy(*SITE_GROWTH_KEY).agg(*[total(year).try_cast(EXACT).alias(year) for year in years]))
     cities = own.groupBy(*GROWTH_KEY).agg(*[F.sum(year).try_cast(EXACT).alias(f"city_{year}") for year in years])
-    others = [(F.col(f"city_{year}") - F.col(year)).cast("double") for year in years]
-    return join_on(own, cities, GROWTH_KEY).select("pchc", *GROWTH_KEY, plausible_growth(*others, settings).alias("growth"))
+    baseline, current = ((F.col(f"city_{year}") - F.col(year)).cast("double") for year in years)
+    growth = plausible_growth(baseline, current, settings)
+    return join_on(own, cities, GROWTH_KEY).select(*SITE_GROWTH_KEY, growth.alias("growth"))
 
 
 def imputation_errors(cells: DataFrame, settings: Settings) -> DataFrame:
-    """Predict every steady cell that has both years as if its current year were missing, and total the errors by city."""
+    """Predict each steady cell that has both years as if the current one were missing, and total the errors by city."""
     steady = cells.filter("steady")
-    tested = join_on(steady.dropna(subset=["baseline", "current"]), growth_without_own_site(steady, settings), ["pchc", *GROWTH_KEY])
+    observed_twice = steady.dropna(subset=["baseline", "current"])
+    tested = join_on(observed_twice, growth_without_own_site(steady, settings), SITE_GROWTH_KEY)
     error = F.sum(F.expr("abs(baseline * growth - current)"))
     return tested.groupBy("qtr", *PLACE).agg(
         F.count("*").alias("cells"),

@@ -14,14 +14,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import GEOGRAPHY, PACK, PLACE
+from panelcast.columns import PLACE
 from panelcast.functions.amounts import total, totals
 from panelcast.functions.periods import within_year
 from panelcast.operators import donors
-from panelcast.operators.imputation import GROWTH_KEY, plausible_growth
-from panelcast.operators.joins import join_on, side_by_side
+from panelcast.operators.imputation import GROWTH_KEY, SITE_SALES_KEY, plausible_growth
+from panelcast.operators.joins import join_on, scattered, side_by_side
 from panelcast.plans.projection import ProjectionPlan
-from panelcast.plans.stages import shared_stage
+from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
 
 ORIGINAL = 0
@@ -50,28 +50,35 @@ class BootstrapPlan(ProjectionPlan):
 
     def _resampled(self, rows: DataFrame) -> DataFrame:
         """Per-site rows, once for each replicate that draws the site, with the number of ``draws``."""
-        copies = rows.withColumn("market", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(self.replicates))))
+        copies = scattered(rows).withColumn("market", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(self.replicates))))
         drawn = copies.withColumn("draws", site_draws(F.col("market"), self.seed)).filter("draws > 0")
         return drawn.withColumn("market", F.col("market").cast("string"))
 
-    @shared_stage
-    def site_sales(self) -> DataFrame:
-        """Each replicate's imputed sales per site, quarter and pack.
+    @stage
+    def growth(self) -> DataFrame:
+        """Each replicate's growth, from the steady sites that it draws."""
+        steady = self.cells.filter("steady").groupBy("pchc", *GROWTH_KEY).agg(*totals("baseline", "current"))
+        growth = plausible_growth(F.expr("sum(draws * baseline)"), F.expr("sum(draws * current)"), self.settings)
+        return self._resampled(steady).groupBy(*GROWTH_KEY).agg(growth.alias("growth"))
+
+    @stage
+    def quarter_parts(self) -> DataFrame:
+        """Per site, quarter and pack, the observed ``sales`` and the ``baseline`` sales of the months to be filled.
 
-        Only growth differs between replicates, so months are summed first: into observed
-        sales, and baseline sales that growth carries over into the current year.
+        Only growth differs between replicates, so months can be summed before rows are multiplied.
         """
-        year, key = self.settings.current_year, ("year", "quarter", *GEOGRAPHY, "pchc", *PACK)
+        year = F.lit(self.settings.current_year)
+        observed = self.panel.filter(F.col("year") == year).select(*SITE_SALES_KEY, "sales")
         gaps = self.cells.filter("fillable AND current IS NULL AND baseline IS NOT NULL")
-        carried = gaps.withColumns({"year": F.lit(year), "quarter": F.concat(F.lit(year), "qtr")}).select(*key, "baseline")
-        parts = side_by_side([self.panel.filter(F.col("year") == year).select(*key, "sales"), carried], key)
+        carried = gaps.withColumns({"year": year, "quarter": F.concat(year, "qtr")}).select(*SITE_SALES_KEY, "baseline")
+        return side_by_side([observed, carried], SITE_SALES_KEY).withColumn("qtr", within_year("quarter"))
 
-        steady = self.cells.filter("steady").groupBy("pchc", *GROWTH_KEY).agg(*totals("baseline", "current"))
-        sums = (F.sum(F.col("draws") * F.col(name)) for name in ("baseline", "current"))
-        growth = self._resampled(steady).groupBy(*GROWTH_KEY).agg(plausible_growth(*sums, self.settings).alias("growth"))
-
-        rows = join_on(self._resampled(parts.withColumn("qtr", within_year("quarter"))), growth, GROWTH_KEY, "left")
-        return rows.select(*key, "draws", F.expr("coalesce(sales, 0) + coalesce(baseline * growth, baseline, 0)").alias("sales"))
+    @shared_stage
+    def site_sales(self) -> DataFrame:
+        """Each replicate's imputed sales per site, quarter and pack."""
+        rows = join_on(self._resampled(self.quarter_parts), self.growth, GROWTH_KEY, "left")
+        imputed = F.expr("coalesce(sales, 0) + coalesce(baseline, 0) * coalesce(growth, 1)")
+        return rows.select(*SITE_SALES_KEY, "draws", imputed.alias("sales"))
 
     @shared_stage
     def donor_sales(self) -> DataFrame:

@@ -27,7 +27,7 @@ def _mean(formula: str) -> Column:
 
 
 def rank_correlation(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Spearman's ``correlation`` of ``x`` and ``y`` and the number of ``pairs`` per group; null if a side is constant."""
+    """Spearman's ``correlation`` of ``x`` and ``y`` per group, null if either is constant, and its ``pairs``."""
     points = materialize(points.select(*by, "copies", "x", "y"))
     values = points.unpivot([*by, "copies"], ["x", "y"], "axis", "value")
     ranks = materialize(centred_ranks(values, [*by, "axis"], "value", "copies"))
@@ -39,7 +39,7 @@ def rank_correlation(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def least_squares(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``points``, ``slope``, ``intercept`` and ``rmse`` of ``y`` on ``x``, for groups with three or more distinct ``x``.
+    """``points``, ``slope``, ``intercept`` and ``rmse`` of ``y`` on ``x``, where ``x`` takes three or more values.
 
     Raw sums of squares cancel when the fit is close, so a first pass only finds
     a trial line, and a second fits a correction to the residuals from it.
@@ -57,11 +57,12 @@ def least_squares(points: DataFrame, by: Sequence[str]) -> DataFrame:
     residuals = centred.withColumn("residual", F.expr("y - mean_y - trial_slope * dx"))
     correction = F.try_divide(_mean("residual * dx"), _mean("dx * dx"))
     slope = F.col("trial_slope") + correction
+    squared_error = _mean("residual * residual") - correction * _mean("residual * dx")
     fits = residuals.groupBy(*by, "mean_x", "mean_y", "trial_slope").agg(
         F.sum("copies").alias("points"),
         slope.alias("slope"),
         (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-        F.sqrt(F.greatest(_mean("residual * residual") - correction * _mean("residual * dx"), F.lit(0.0))).alias("rmse"),
+        F.sqrt(F.greatest(squared_error, F.lit(0.0))).alias("rmse"),
         F.expr("any(x > min_x AND x < max_x)").alias("has_inner_x"),
     )
     return fits.filter("has_inner_x").select(*by, "points", "slope", "intercept", "rmse")
@@ -86,7 +87,7 @@ def calibration_rank_correlation(spark: SparkSession, input_dir: str, settings:
 
 
 def segment_regression(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit site sales on income with a free intercept, in all sampled cities, to test the model that forces it to zero."""
+    """Fit site sales on income with a free intercept, to test the ratio model that forces it to zero."""
     observed = ProjectionPlan.over(spark, input_dir, settings).ratio_model.observations().dropna(subset="est")
     fits = least_squares(observed.withColumnsRenamed({"est": "x", "sales": "y"}), CALIBRATION_GROUP)
     noise = {"slope": SLOPE_NOISE, "intercept": SALES_NOISE, "rmse": SALES_NOISE}

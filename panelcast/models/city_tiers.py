@@ -24,7 +24,8 @@ def _city_features(master: DataFrame, city_tiers: DataFrame) -> DataFrame:
     def log_total(name: str) -> Column:
         return F.log1p(total(F.when(finite_positive(name), F.col(name)))).alias(f"log_{name}")
 
-    sizes = master.dropna(subset="city").groupBy("city").agg(F.log(F.count("*")).alias("log_sites"), log_total("est"), log_total("pop"))
+    sites = master.dropna(subset="city")
+    sizes = sites.groupBy("city").agg(F.log(F.count("*")).alias("log_sites"), log_total("est"), log_total("pop"))
     known = city_tiers.groupBy("city").agg(first_known("city_tier", F.col("row_no")).alias("known_tier"))
     return sizes.join(known, "city", "left").withColumn("fold", fold_of("city"))
 
@@ -53,7 +54,7 @@ def _fit(known: DataFrame) -> DataFrame:
 
 
 def cross_fitted_tiers(master: DataFrame, city_tiers: DataFrame) -> DataFrame:
-    """Each city's ``known_tier``, and the ``predicted_tier`` of a model that never saw it; null if too few are known."""
+    """Each city's ``known_tier``, and the ``predicted_tier`` of a model that never saw it (null if few are known)."""
     cities = materialize(_city_features(master, city_tiers))
     known = cities.dropna(subset="known_tier")
     if known.count() < MIN_KNOWN_CITIES:

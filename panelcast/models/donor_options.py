@@ -29,8 +29,9 @@ def project_from_neighbours(cities: DataFrame, donor_sales: DataFrame, k: int) -
     position = F.log("est").alias("x"), F.log("pop").alias("y")
     sales = donor_sales.filter(measurable).withColumn("candidate", sort_key(*PLACE))
     donors = sales.select(*PLACE, "tier", "candidate", *position).distinct()
-    targets = join_on(cities.filter(measurable), donors, [*PLACE, "tier"], "anti")
-    pairs = nearest_neighbours(targets.select("tier", F.struct(*PLACE, "est").alias("target"), *position), donors, ["tier"], k)
+    others = join_on(cities.filter(measurable), donors, [*PLACE, "tier"], "anti")
+    targets = others.select("tier", F.struct(*PLACE, "est").alias("target"), *position)
+    pairs = nearest_neighbours(targets, donors, ["tier"], k)
 
     rates = sales.groupBy("tier", "candidate", "quarter", "molecule").agg(F.expr("sum(sales) / max(est)").alias("rate"))
     borrowed = fan_out(materialize(pairs), rates, ["tier", "candidate"]).select("target.*", "*")

@@ -21,8 +21,8 @@ SERIES = (*PLACE, "molecule")
 TRAINING_QUARTERS = 2
 LAGS = 3
 
-# Weights of the last quarter and of the two before it that the fit starts from, and how many average examples they count as.
-PRIOR_WEIGHTS = (0.8, 0.2)
+# The weights that the fit starts from, and how many average examples they count as.
+PRIOR_WEIGHTS = {"last": 0.8, "earlier": 0.2}
 PRIOR_EXAMPLES = 1.0
 
 
@@ -37,25 +37,29 @@ def _predictors(back: int) -> list[Column]:
     return [last.alias("last"), F.coalesce((second + third) / 2, second, last).alias("earlier")]
 
 
-def _fit_weights(series: DataFrame) -> tuple[float, float]:
-    """Ridge regression of known quarters on their predictors, large series being allowed proportionally more variance."""
-    cases = [F.struct(F.zeroifnull(_known(back)).alias("outcome"), *_predictors(back)) for back in range(1, TRAINING_QUARTERS + 1)]
-    examples = series.select(F.inline(F.array(*cases))).dropna()
-    products = [f"{left} * {right}" for left in ("last", "earlier") for right in ("last", "earlier", "outcome")]
-    *sums, count = examples.agg(*[total(F.expr(f"{product} / (last + earlier)")) for product in products], F.count("*")).first()
-    if not count:
-        return PRIOR_WEIGHTS
-    moments = np.reshape(sums, (2, 3))
-    penalty = PRIOR_EXAMPLES * moments[0, 0] / count
-    weights = np.linalg.solve(moments[:, :2] + penalty * np.eye(2), moments[:, 2] + penalty * np.array(PRIOR_WEIGHTS))
-    return float(weights[0]), float(weights[1])
+def _example(back: int) -> Column:
+    return F.struct(*_predictors(back), F.zeroifnull(_known(back)).alias("outcome"))
+
+
+def _fit_weights(series: DataFrame) -> list[float]:
+    """Ridge regression of the known quarters on their predictors, with variance proportional to a series' size."""
+    examples = series.select(F.inline(F.array(*map(_example, range(1, TRAINING_QUARTERS + 1))))).dropna()
+    products = [f"{row} * {column} / (last + earlier)" for row in PRIOR_WEIGHTS for column in examples.columns]
+    count, *sums = examples.agg(F.count("*"), *[F.sum(F.expr(product)) for product in products]).first()
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    if not count or not np.isfinite(sums).all():
+        return prior.tolist()
+    moments = np.reshape(sums, (len(prior), -1))
+    gram, target = moments[:, :-1], moments[:, -1]
+    penalty = PRIOR_EXAMPLES * gram[0, 0] / count
+    return np.linalg.solve(gram + penalty * np.eye(len(prior)), target + penalty * prior).tolist()
 
 
 def forecast(rows: DataFrame, quarter: str) -> DataFrame:
     """Forecast ``quarter`` for each city and molecule that sold in the quarter before, next to what it really sold."""
-    quarters = [shift_quarter(quarter, -back) for back in range(TRAINING_QUARTERS + LAGS + 1)]
-    sums = [total(F.when(F.col("quarter") == code, F.col("sales"))).alias(f"back_{back}") for back, code in enumerate(quarters)]
-    series = materialize(rows.filter(F.col("quarter").isin(quarters)).groupBy(*SERIES).agg(*sums))
+    columns = {shift_quarter(quarter, -back): f"back_{back}" for back in range(TRAINING_QUARTERS + LAGS + 1)}
+    sums = [total(F.when(F.col("quarter") == code, F.col("sales"))).alias(name) for code, name in columns.items()]
+    series = materialize(rows.filter(F.col("quarter").isin(*columns)).groupBy(*SERIES).agg(*sums))
     blend = sum(weight * predictor for weight, predictor in zip(_fit_weights(series), _predictors(0)))
     return series.filter("back_1 > 0").select(
         *SERIES,

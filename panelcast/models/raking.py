@@ -14,8 +14,24 @@ from panelcast.sources.workspace import materialize
 BAND_FLOORS = {"large": 3000, "medium": 1000, "small": 0}
 
 
-def _by_band(values: dict[str, float]) -> Column:
-    return F.coalesce(*[F.when(F.col("band") == band, value) for band, value in values.items()])
+def _province_margins(sites: DataFrame) -> DataFrame:
+    """For each province that has sample sites, the income of its ``universe`` and of its ``sample``, by band."""
+
+    def by_band(income: Column) -> Column:
+        return F.struct(*[total(F.when(F.col("band") == band, income)).alias(band) for band in BAND_FLOORS])
+
+    margins = sites.groupBy("province").agg(
+        by_band(F.col("est")).alias("universe"),
+        by_band(F.when(F.col("in_panel"), F.col("est"))).alias("sample"),
+        F.max("in_panel").alias("sampled"),
+    )
+    return margins.filter("sampled")
+
+
+def _band_incomes(provinces: DataFrame, part: str, province_factor: Column) -> dict[str, float]:
+    """The income of each band in the 'universe' or the 'sample', every province scaled by its factor."""
+    incomes = [total(F.col(part)[band] * province_factor).alias(band) for band in BAND_FLOORS]
+    return provinces.agg(*incomes).first().asDict()
 
 
 def rake(universe: DataFrame, sweeps: int) -> DataFrame:
@@ -24,34 +40,32 @@ def rake(universe: DataFrame, sweeps: int) -> DataFrame:
     A weight is always a province factor times a band factor, and the province factors follow from
     the band factors. So a sweep is one aggregation over the provinces that yields three numbers.
     """
-    band = F.coalesce(*[F.when(F.col("est") >= floor, name) for name, floor in BAND_FLOORS.items()])
+    size_band = F.coalesce(*[F.when(F.col("est") >= floor, band) for band, floor in BAND_FLOORS.items()])
     usable = universe.dropna(subset=["pchc", "province"]).filter("est > 0")
-    sites = materialize(usable.select("pchc", "province", band.alias("band"), "est", "in_panel"))
-
-    def incomes(counts: Column) -> Column:
-        return F.struct(*[total(F.when(counts & (F.col("band") == name), F.col("est"))).alias(name) for name in BAND_FLOORS])
-
-    margins = sites.groupBy("province").agg(
-        incomes(F.lit(True)).alias("universe"), incomes(F.col("in_panel")).alias("sample"), F.max("in_panel").alias("sampled")
-    )
-    provinces = materialize(margins.filter("sampled"))
-    sums = provinces.agg(*[F.when(F.sum(f"sample.{name}") > 0, F.sum(f"universe.{name}")).alias(name) for name in BAND_FLOORS])
-    targets = {name: income for name, income in sums.first().asDict().items() if income is not None}
+    sites = materialize(usable.select("pchc", "province", size_band.alias("band"), "est", "in_panel"))
     sample = sites.filter("in_panel").drop("in_panel")
-    if not targets:
+    provinces = materialize(_province_margins(sites))
+
+    province_factor = F.lit(1.0)
+    band_targets = _band_incomes(provinces, "universe", province_factor)
+    bands = [band for band, income in _band_incomes(provinces, "sample", province_factor).items() if income > 0]
+    if not bands:
         return sample.withColumn("weight", F.lit(1.0))
 
-    province_target = sum(F.col(f"universe.{name}") for name in targets)
-    province_factor, band_factors = F.lit(1.0), dict.fromkeys(targets, 1.0)
+    province_target = sum(F.col("universe")[band] for band in bands)
+    band_factors = dict.fromkeys(bands, 1.0)
     for _ in range(sweeps):
-        province_factor = province_target / sum(F.col(f"sample.{name}") * band_factors[name] for name in targets)
-        reached = provinces.agg(*[F.sum(F.col(f"sample.{name}") * province_factor).alias(name) for name in targets]).first()
-        band_factors = {name: target / reached[name] for name, target in targets.items()}
+        province_factor = province_target / sum(F.col("sample")[band] * band_factors[band] for band in bands)
+        reached = _band_incomes(provinces, "sample", province_factor)
+        band_factors = {band: band_targets[band] / reached[band] for band in bands}
 
+    band_factor = F.coalesce(*[F.when(F.col("band") == band, factor) for band, factor in band_factors.items()])
     weighted = sample.join(provinces.select("province", province_factor.alias("factor")), "province")
-    return weighted.select(*sample.columns, (F.col("factor") * _by_band(band_factors)).alias("weight"))
+    return weighted.select(*sample.columns, (F.col("factor") * band_factor).alias("weight"))
 
 
-def rake_site_weights(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, sweeps: int = 20) -> DataFrame:
+def rake_site_weights(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, sweeps: int = 20
+) -> DataFrame:
     """Give each sample site a weight with which the sample stands for all sites of the sampled provinces and sizes."""
     return rake(ProjectionPlan.over(spark, input_dir, settings).site_universe, sweeps)

@@ -2,7 +2,7 @@
 
 Log income is modelled as a sum of terms, each fitted to what the earlier ones leave unexplained: the overall
 mean, a slope on log population, and effects of the kind of facility, the province and the city. An effect
-is shrunk towards 0 when few sites support it. All terms follow from sums per city and kind of facility.
+is shrunk towards 0 when few sites support it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
-from panelcast.functions.amounts import finite_positive, total, totals
+from panelcast.functions.amounts import finite_positive, totals
 from panelcast.models.folds import fold_of, for_other_folds
 from panelcast.operators.joins import join_on
 from panelcast.operators.sites import site_master
@@ -51,6 +51,12 @@ def _fit_trend(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _apply(rows: DataFrame, effects: DataFrame, column: str, formula: str) -> DataFrame:
+    """Look up each row's ``effect`` and use it to update a column."""
+    keys = effects.drop("effect").columns
+    return join_on(rows, effects, keys, "left").withColumn(column, F.expr(formula)).drop("effect")
+
+
 def cross_fitted_income(master: DataFrame) -> DataFrame:
     """Each coded site's ``est``, and the ``predicted_est`` of a model that never saw it; null if too few are known."""
     sites = materialize(_features(master))
@@ -60,16 +66,16 @@ def cross_fitted_income(master: DataFrame) -> DataFrame:
 
     trend = materialize(_fit_trend(labelled))
     on_trend = F.expr("mean_y + coalesce(slope * (x - mean_x), 0)")
-    training = for_other_folds(labelled).join(trend, "fold").groupBy("fold", "kind", *PLACE)
-    unexplained = materialize(training.agg(F.count("*").alias("sites"), total(F.col("y") - on_trend).alias("residual")))
+    training = for_other_folds(labelled).join(trend, "fold").withColumn("residual", F.col("y") - on_trend)
+    groups = training.groupBy("fold", "kind", *PLACE)
+    unexplained = materialize(groups.agg(F.count("*").alias("sites"), *totals("residual")))
 
     predicted = sites.join(trend, "fold", "left").withColumn("fitted", on_trend)
+    shrunk_mean = F.sum("residual") / (F.sum("sites") + PRIOR_SITES)
     for columns in EFFECTS:
-        keys = [*columns, "fold"]
-        sums = unexplained.groupBy(*keys).agg(*totals("residual", "sites"))
-        effects = materialize(sums.select(*keys, (F.col("residual") / (F.col("sites") + PRIOR_SITES)).alias("effect")))
-        unexplained = join_on(unexplained, effects, keys).withColumn("residual", F.expr("residual - sites * effect")).drop("effect")
-        predicted = join_on(predicted, effects, keys, "left").withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+        effects = materialize(unexplained.groupBy(*columns, "fold").agg(shrunk_mean.alias("effect")))
+        unexplained = _apply(unexplained, effects, "residual", "residual - sites * effect")
+        predicted = _apply(predicted, effects, "fitted", "fitted + coalesce(effect, 0)")
     within_range = F.expr("coalesce(least(greatest(fitted, min_y), max_y), 0)")
     return predicted.select("pchc", "est", F.exp(within_range).alias("predicted_est"))
 

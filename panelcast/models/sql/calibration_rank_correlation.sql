@@ -12,7 +12,10 @@ ranked AS (
     FROM pairs
 ),
 correlations AS (
-    SELECT group_key, count(*) AS pairs, if(isnan(corr(rank_x, rank_y)), NULL, round(corr(rank_x, rank_y), 9)) AS spearman
+    SELECT
+        group_key,
+        count(*) AS pairs,
+        if(isnan(corr(rank_x, rank_y)), NULL, round(corr(rank_x, rank_y), 9)) AS spearman
     FROM ranked
     GROUP BY group_key
 )
@@ -21,5 +24,7 @@ SELECT
     coalesce(c.pairs, 0) AS pairs,
     spearman AS spearman_observed,
     if(c.pairs = frame_rows, spearman, NULL) AS spearman_cor
-FROM (SELECT quarter, segment, market, packid, count(*) AS frame_rows FROM predicted_frame WHERE calibration GROUP BY ALL)
+FROM (
+    SELECT quarter, segment, market, packid, count(*) AS frame_rows FROM predicted_frame WHERE calibration GROUP BY ALL
+)
 LEFT JOIN correlations c ON group_key IS NOT DISTINCT FROM [quarter, segment, market, packid]

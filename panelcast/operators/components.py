@@ -1,39 +1,41 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and the
-links are rewritten between the merged groups. That shrinks any graph, long chains too, by a constant
-factor, so passes are logarithmic in number and their total work is linear (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and the links
+are rewritten between the merged groups. That shrinks hubs and long chains alike by a constant factor, so
+the number of passes is logarithmic (after Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020). No step gathers the neighbours of a node in one place.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_on
 from panelcast.sources.workspace import materialize
 
-POINTER_JUMPS = 3
+STEPS_PER_PASS = 3
 
 
 def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their ``group``, where they have one."""
+    """Replace the nodes in a column by what a two-column table maps them to, where it lists them."""
     joined = rows.join(groups.toDF(column, "_group"), column, "left")
     return joined.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
 
 
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Give every linked ``node`` a ``group``, named after a node of the same component."""
-    first = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node")) for end in "ab"])
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    pointers = materialize(ends.groupBy("node").agg(F.min("first")["node"].alias("group")))
-    groups = pointers
-    for _ in range(POINTER_JUMPS):
-        groups = _relabel(groups, "group", pointers)
-    return materialize(groups)
+    """Give every linked ``node`` a ``group``, named after a node of the same component.
+
+    Following first neighbours ends in two nodes that point at each other. Each node takes
+    a few such steps, and its group is the lesser of the last two nodes that it reaches.
+    """
+    directed = links.toDF("node", "neighbour").unionByName(links.toDF("neighbour", "node"))
+    order = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    pointers = materialize(directed.groupBy("node").agg(F.min_by("neighbour", order).alias("reached")))
+    walks = pointers
+    for _ in range(STEPS_PER_PASS):
+        walks = _relabel(walks.withColumn("previous", F.col("reached")), "reached", pointers)
+    return materialize(walks.select("node", F.least("previous", "reached").alias("group")))
 
 
 def _proper_links(links: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def _proper_links(links: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` the ``least`` node and the ``size`` of its component under the links between ``a`` and ``b``."""
+    """Give each ``node`` the ``least`` node and the ``size`` of its component. A link joins ``a`` and ``b``."""
     passes = [nodes.select("node", F.col("node").alias("group"))]
     links = _proper_links(links)
     while not links.isEmpty():
@@ -51,6 +53,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links = _proper_links(_relabel(_relabel(links, "a", groups), "b", groups))
         passes.append(groups)
 
-    members = materialize(functools.reduce(lambda later, groups: _relabel(groups, "group", later), reversed(passes)))
+    # Going back from the last and smallest pass, each table takes part in only one join.
+    members = passes.pop()
+    for groups in reversed(passes):
+        members = _relabel(groups, "group", members)
+    members = materialize(members)
     components = members.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return join_on(members, components, ["group"]).drop("group")

@@ -11,8 +11,8 @@ from panelcast.functions.names import pack_name, without_last_word
 from panelcast.operators.joins import join_on
 from panelcast.operators.rules import winning_rules
 from panelcast.settings import Settings
+from panelcast.sources.schemas import CHART_SHEET
 
-CHART_SHEET = "chart"
 SALES = "Sales"
 
 # The dashboard's name for each measure; PDot is patient days of therapy.

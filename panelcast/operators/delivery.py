@@ -33,7 +33,9 @@ def partner_rows(results: DataFrame, molecules: DataFrame, settings: Settings) -
     return in_market.withColumn("pack_id", pad_code("pack_id"))
 
 
-def own_rows(priced: DataFrame, packs: DataFrame, products: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+def own_rows(
+    priced: DataFrame, packs: DataFrame, products: DataFrame, rules: DataFrame, settings: Settings
+) -> DataFrame:
     """The priced projection outside the partner's cities, described and with dosage units, not yet summed.
 
     A pack counts once for every listing in each lookup. The listings multiply the amounts, not the rows.

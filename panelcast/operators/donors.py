@@ -53,7 +53,8 @@ def match_incomes(cities: DataFrame, sales: DataFrame) -> DataFrame:
     has ``donor_est``, the ``slope`` that scales the donors' ``sales`` to the city, and the number of
     ``donor_rows`` to be scaled. Cities of a tier without donors are left out.
     """
-    incomes = sales.groupBy(*DONOR_POOL, "est").agg(F.struct("est", F.count("*").alias("donor_rows")).alias("candidate"))
+    candidate = F.struct("est", F.count("*").alias("donor_rows"))
+    incomes = sales.groupBy(*DONOR_POOL, "est").agg(candidate.alias("candidate"))
     targets = cities.join(sales.select(*DONOR_POOL).distinct(), "tier").select(*DONOR_POOL, *PLACE, "est")
     sequence = targets.unionByName(incomes, allowMissingColumns=True).withColumn("is_city", F.isnull("candidate"))
     flanked = with_adjacent_candidates(sequence, DONOR_POOL, ["est", "is_city", *PLACE]).filter("is_city")
@@ -78,7 +79,7 @@ def slope_caps(matches: DataFrame, settings: Settings) -> DataFrame:
 
 
 def project_unsampled(matches: DataFrame, caps: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
-    """The donors' ``sales`` times the capped slope, where above 0, for each city that ``sampled`` lacks (``flag`` 1)."""
+    """The donors' ``sales`` times the capped slope, where above 0, for each city not in ``sampled`` (``flag`` 1)."""
     unsampled = join_on(matches, sampled.select("market", "city").distinct(), ["city", "market"], "anti")
     targets = unsampled.join(caps, "market").select(*DONOR_INCOME, *PLACE, F.least("slope", "cap").alias("slope"))
     offered = sales.drop(*PLACE, "pop").withColumnRenamed("est", "donor_est")

@@ -13,6 +13,7 @@ from panelcast.settings import Settings
 
 SITE_QUARTER = ("pchc", *GEOGRAPHY, "market", "qtr")
 GROWTH_KEY = ("qtr", *PLACE, "market", "atc3", "molecule")
+SITE_SALES_KEY = ("year", "quarter", *GEOGRAPHY, "pchc", *PACK)
 
 
 def with_period_parts(rows: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def plausible_growth(baseline: Column | str, current: Column | str, settings: Se
 def same_site_growth(cells: DataFrame, settings: Settings) -> DataFrame:
     """Year-on-year growth of the steady sites per city, quarter and molecule."""
     baseline, current = (f"sales_{year}" for year in settings.years)
-    sums = cells.filter("steady").groupBy(*GROWTH_KEY).agg(total("baseline").alias(baseline), total("current").alias(current))
+    groups = cells.filter("steady").groupBy(*GROWTH_KEY)
+    sums = groups.agg(total("baseline").alias(baseline), total("current").alias(current))
     return sums.withColumn("growth", plausible_growth(baseline, current, settings))
 
 
@@ -95,4 +97,4 @@ def impute(panel: DataFrame, cells: DataFrame, settings: Settings) -> DataFrame:
 def quarter_totals(imputed: DataFrame, settings: Settings) -> DataFrame:
     """The current year's sales per site, quarter and pack, under the geography they were reported with."""
     current = imputed.filter(F.col("year") == settings.current_year)
-    return current.groupBy("year", "quarter", *GEOGRAPHY, "pchc", *PACK).agg(*totals("sales"))
+    return current.groupBy(*SITE_SALES_KEY).agg(*totals("sales"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,24 @@ def replace_matching(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
     return join_on(stored, changes.select(*keys).distinct(), keys, "anti").unionByName(changes)
 
 
-def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key of any frame, with the sums of each frame's other columns; null where a frame has no row.
 
     This is a full join of the frames' totals, done as a single aggregation that combines map-side.
     """
-    stacked = functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-    return stacked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in stacked.columns if name not in keys])
+    rows = stack(frames)
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
+def scattered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are about to multiply over all shuffle partitions, which adaptive execution may then not merge."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *(keys or rows.columns))
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -49,9 +60,8 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_sal
     ``left`` is broadcast to scattered ``right`` rows. Otherwise a key with many ``left`` rows
     is salted into blocks of about ``rows_per_salt``, and its ``right`` rows are copied to each block.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if is_small(left):
-        return join_on(F.broadcast(left), right.repartition(tasks, *right.columns), keys)
+        return join_on(F.broadcast(left), scattered(right), keys)
 
     key_sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot_keys = materialize(key_sizes.filter("_salts > 1"))
@@ -59,7 +69,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_sal
 
     def in_blocks(side: DataFrame, salt: Column) -> DataFrame:
         salted = join_on(side, hot_keys, keys, "left").withColumn("_salt", salt)
-        return salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")).repartition(tasks, "_block")
+        return scattered(salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")), "_block")
 
     spread = in_blocks(left, F.pmod(F.xxhash64(*left.columns), salts))
     copied = in_blocks(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)

@@ -24,12 +24,19 @@ def _squared(dx: Column, dy: Column) -> Column:
     return dx * dx + dy * dy
 
 
+def _first(rows: DataFrame, k: int, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank``. Spark applies such a limit before the shuffle too."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)
+
+
 def _with_grid_position(candidates: DataFrame) -> DataFrame:
     """Add whole-number coordinates within the square that spans all candidates."""
     extent = F.greatest(*[F.max(axis) - F.min(axis) for axis in AXES])
     *origin, side = candidates.agg(*[F.min(axis) for axis in AXES], extent).first()
     scale = (2**COORDINATE_BITS - 2) / (side or 1.0)
-    return candidates.withColumns({f"grid_{axis}": F.floor((F.col(axis) - low) * scale) for axis, low in zip(AXES, origin)})
+    position = {f"grid_{axis}": F.floor((F.col(axis) - low) * scale) for axis, low in zip(AXES, origin)}
+    return candidates.withColumns(position)
 
 
 def _cell(level: int) -> Column:
@@ -39,7 +46,7 @@ def _cell(level: int) -> Column:
 
 def _descend(searches: DataFrame, candidates: DataFrame, by: Sequence[str], level: int, k: int) -> DataFrame:
     """Replace each search's cell by those of its subcells that are not provably farther than ``k`` other candidates."""
-    box = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in AXES for bound in (F.min, F.max)]
+    box = [F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.min("y").alias("min_y"), F.max("y").alias("max_y")]
     cells = candidates.groupBy(*by, _cell(level - 1).alias("cell"), _cell(level).alias("subcell"))
     visited = searches.drop("size").join(cells.agg(F.count("*").alias("size"), *box), [*by, "cell"])
 
@@ -63,8 +70,8 @@ def nearest_neighbours(
     tell their rows apart within a group; of equally near candidates the lesser wins.
     Returns the ``by`` columns, ``target``, ``candidate`` and the target's number of ``neighbours``.
     """
-    at_same_point = F.row_number().over(Window.partitionBy(*by, *AXES).orderBy("candidate"))
-    candidates = _with_grid_position(materialize(candidates.withColumn("rank", at_same_point).filter(F.col("rank") <= k)))
+    # Of many candidates at one point only the first k can win, and no grid could separate them.
+    candidates = _with_grid_position(materialize(_first(candidates, k, [*by, *AXES], ["candidate"])))
 
     searches = targets.withColumn("cell", F.struct(*[F.lit(0).cast("bigint").alias(axis) for axis in AXES]))
     for level in range(1, COORDINATE_BITS // BITS_PER_LEVEL + 1):
@@ -74,6 +81,6 @@ def nearest_neighbours(
 
     located = candidates.select(*by, _cell(level).alias("cell"), "candidate", F.struct(*AXES).alias("at"))
     distance = _squared(*[F.col("at")[axis] - F.col(axis) for axis in AXES])
-    of_target = Window.partitionBy(*by, "target")
-    ranked = searches.join(located, [*by, "cell"]).withColumn("rank", F.row_number().over(of_target.orderBy(distance, "candidate")))
-    return ranked.filter(F.col("rank") <= k).select(*by, "target", "candidate", F.max("rank").over(of_target).alias("neighbours"))
+    pairs = _first(searches.join(located, [*by, "cell"]), k, [*by, "target"], [distance, "candidate"])
+    neighbours = F.max("rank").over(Window.partitionBy(*by, "target"))
+    return pairs.select(*by, "target", "candidate", neighbours.alias("neighbours"))

@@ -48,9 +48,9 @@ def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], scans:
     slice_key = [*by, "_slice"]
     within = sliced.withColumns({name: scan.over(scan.column, slice_key, order) for name, scan in scans.items()})
     summary = sliced.groupBy(*slice_key).agg(*[scan.aggregate(scan.column).alias(name) for name, scan in scans.items()])
-    carried = summary.select(*slice_key, *[scan.over(name, by, ["_slice"]).alias(f"_{name}") for name, scan in scans.items()])
+    carried = [scan.over(name, by, ["_slice"]).alias(f"_{name}") for name, scan in scans.items()]
     merged = [scan.merge(name, f"_{name}").alias(name) for name, scan in scans.items()]
-    return join_on(within, carried, slice_key).select(*rows.columns, *merged)
+    return join_on(within, summary.select(*slice_key, *carried), slice_key).select(*rows.columns, *merged)
 
 
 def centred_ranks(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -76,4 +76,5 @@ def with_adjacent_candidates(rows: DataFrame, by: Sequence[str], order: Sequence
 def closest(value: str, *candidates: Column) -> Column:
     """An array of those candidates whose field ``value`` is nearest to the row's: several if they tie."""
     gaps = [F.abs(candidate[value] - F.col(value)) for candidate in candidates]
-    return F.array_compact(F.array(*[F.when(gap == F.least(*gaps), candidate) for candidate, gap in zip(candidates, gaps)]))
+    nearest = [F.when(gap == F.least(*gaps), candidate) for candidate, gap in zip(candidates, gaps)]
+    return F.array_compact(F.array(*nearest))

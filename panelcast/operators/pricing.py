@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,7 @@ AREAS = (PLACE, ("province",), ())
 PERIODS = ("quarter", "year")
 
 # Levels 1 to 6 in fallback order: the city, the province, the nation; for each the quarter, then the year.
-LEVELS = {
-    (area, period): number
-    for number, (area, period) in enumerate(((area, period) for area in AREAS for period in PERIODS), start=1)
-}
+LEVELS = {area_and_period: number for number, area_and_period in enumerate(itertools.product(AREAS, PERIODS), start=1)}
 
 
 def has_volume() -> Column:
@@ -33,7 +32,8 @@ def sets_a_price(settings: Settings) -> Column:
 def level_prices(panel: DataFrame, settings: Settings) -> DataFrame:
     """Summed sales over summed units of each pack at every ``level``; columns that a level ignores are null."""
     dimensions = ("year", "quarter", *PLACE)
-    finest = panel.filter(sets_a_price(settings)).groupBy("market", "packid", *dimensions).agg(*totals("sales", "units"))
+    rows = panel.filter(sets_a_price(settings))
+    finest = rows.groupBy("market", "packid", *dimensions).agg(*totals("sales", "units"))
 
     def used(name: str) -> Column:
         levels = [number for (area, period), number in LEVELS.items() if name in (*area, period)]

@@ -1,9 +1,12 @@
 """Weighted quantiles of groups of any size, without sorting a group.
 
-Spark's exact ``percentile`` holds a group's distinct values in one task, so it serves small inputs only,
-and ``percentile_approx`` takes no weights. Here each wanted position starts in a bracket that spans its whole group. A pass
-counts the bracket's rows into a histogram, which combines map-side, and keeps only the bin that
-holds the position. Bins are even on a logarithmic scale, so five passes separate any doubles.
+Spark's exact ``percentile`` holds a group's distinct values in one task, so it serves small inputs
+only, and ``percentile_approx`` takes no weights. Here each wanted position starts in a bracket that spans
+its whole group. A pass counts the bracket's rows into a histogram, which combines map-side, and keeps only
+the bin that holds the position. Bins are even on a logarithmic scale, so six passes separate any doubles.
+
+A bracket is the values from ``low`` to ``high``. It has ``rows`` rows, which weigh ``size``
+together and take the positions from ``start`` on in a group that weighs ``total``.
 """
 
 from __future__ import annotations
@@ -50,12 +53,13 @@ def _holds(position: Column) -> Column:
 
 
 def _brackets(values: DataFrame, by: Sequence[str], wanted: Column, too_wide: Column) -> DataFrame:
-    """Narrow the ``wanted`` brackets until none is ``too_wide`` or can be split any further."""
+    """Narrow the ``wanted`` brackets until each has a single value or is no longer ``too_wide``."""
     groups = values.groupBy(*by).agg(*_extent())
     brackets = materialize(groups.withColumns({"total": F.col("size"), "start": F.lit(0).cast("bigint")}))
     width = _log_scale("high") - _log_scale("low")
-    bin_of = F.floor(F.try_divide(_log_scale("value") - _log_scale("low"), width) * BINS)
-    while not brackets.filter(too_wide & (width > 0)).isEmpty():
+    # A bracket too narrow for logarithms to resolve holds few distinct values, and each becomes a bin.
+    bin_of = F.coalesce(F.floor(F.try_divide(_log_scale("value") - _log_scale("low"), width) * BINS), "value")
+    while not brackets.filter(too_wide).filter("low < high").isEmpty():
         brackets = materialize(_narrow(values, brackets, by, bin_of).filter(wanted))
     return brackets
 
@@ -99,6 +103,10 @@ def approximate_percentiles(
     Returns the ``by`` columns, the group's ``total`` weight, ``percent`` and ``percentile``.
     """
     values = rows.select(*by, F.col(value).alias("value"), weight.alias("weight")).dropna(subset="value")
-    held = F.filter(F.lit(list(percents)), lambda percent: _holds(F.floor((F.col("total") - 1) * percent / 100)))
+
+    def holds_nearest_rank(percent: Column) -> Column:
+        return _holds(F.greatest(F.ceil(F.col("total") * percent / 100) - 1, F.lit(0)))
+
+    held = F.filter(F.lit(list(percents)), holds_nearest_rank)
     brackets = _brackets(values, by, F.size(held) > 0, too_wide=F.col("size") > F.col("total") * rank_error)
     return brackets.select(*by, "total", F.explode(held).alias("percent"), F.col("high").alias("percentile"))

@@ -58,7 +58,7 @@ class RatioModel:
 
     @cached_property
     def _observed(self) -> DataFrame:
-        """Observations per stratum, quarter and pack. Unmatched sales count no sites but still name their city's packs."""
+        """Observations per stratum, quarter and pack. Unmatched sales have no ``sites``, but list a city's packs."""
         cells = self.observations("left").groupBy("year", "quarter", *STRATUM, *PACK)
         return materialize(
             cells.agg(
@@ -71,6 +71,7 @@ class RatioModel:
 
     @cached_property
     def _strata(self) -> DataFrame:
+        """The number and the total income of the sites of each stratum."""
         sizes = F.sum("copies").alias("sites"), _counted(F.col("est")).alias("est")
         return self.sites.groupBy(*self._scope, *STRATUM).agg(*sizes)
 
@@ -83,6 +84,7 @@ class RatioModel:
 
     @cached_property
     def _calibration_income(self) -> DataFrame:
+        """Size and mean income of the calibration frame, which are the same in every quarter."""
         frame = self._with_city_packs(self._strata.filter("calibration"))
         sites_with_income = F.sum(F.when(F.isnotnull("sign"), F.col("sites")))
         return frame.groupBy(*SEGMENT_PACK).agg(
@@ -91,6 +93,7 @@ class RatioModel:
 
     @cached_property
     def _calibration_sales(self) -> DataFrame:
+        """Mean sales of the observed calibration rows. Unobserved rows are not zeros."""
         groups = self._observed.filter("calibration").groupBy("year", *CALIBRATION_GROUP)
         return groups.agg(
             F.sum("sites").alias("observed_rows"), F.try_divide(F.sum("sales"), F.sum("sites")).alias("mean_sales")
@@ -118,7 +121,11 @@ class RatioModel:
         )
 
     def city_sales(self) -> DataFrame:
-        """Projected sales per sampled city, quarter and pack, with ``flag`` 0."""
+        """Projected sales per sampled city, quarter and pack, with ``flag`` 0.
+
+        Whole strata and their negated observations are summed. What is left of
+        ``sites`` tells exactly whether what is left of ``est`` is income or rounding noise.
+        """
         strata = self._with_city_packs(self._strata.filter("sign != 0"))
         whole = join_on(strata, self.slopes, SEGMENT_PACK).filter("sign * slope > 0")
         observed = self._observed.withColumns({"sites": -F.col("sites"), "est": -F.col("est")})
@@ -133,7 +140,11 @@ class RatioModel:
         return cities.filter("sales > 0")
 
     def site_sales(self) -> DataFrame:
-        """Observed and estimated sales per site and quarter, summed over the packs of its city."""
+        """Observed and estimated sales per site and quarter, summed over the packs of its city.
+
+        A site is first estimated for every pack at once, from the summed
+        slopes of its city and segment. Its observed packs are then taken back out.
+        """
         city_segment = ["city", "segment", "sign", *self._scope]
         slopes = materialize(self.slopes)
         pack_slopes = join_on(self._with_city_packs(self.sites.select(*city_segment).distinct()), slopes, SEGMENT_PACK)

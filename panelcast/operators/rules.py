@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, DELIVERY_MEASURES
+from panelcast.functions.ordering import first_known
 from panelcast.operators.joins import join_on
 
 ADJUSTMENT_CONDITIONS = ("city", "pack_id", "prod_desc")
@@ -38,9 +39,10 @@ def _where_ruled(new: Column, name: str) -> Column:
 
 
 def _with_blanks(names: Sequence[str]) -> Column:
-    """The distinct structs that result from blanking any subset of the named columns."""
-    choices = [(f"`{name}`", f"CAST(NULL AS STRING) AS `{name}`") for name in names]
-    return F.array_distinct(F.array(*[F.expr(f"struct({', '.join(fields)})") for fields in itertools.product(*choices)]))
+    """The distinct structs that result from blanking any subset of the named text columns."""
+    choices = [(name, f"CAST(NULL AS STRING) AS {name}") for name in names]
+    variants = [f"struct({', '.join(fields)})" for fields in itertools.product(*choices)]
+    return F.expr(f"array_distinct(array({', '.join(variants)}))")
 
 
 def correct_corporations(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def reprice(rows: DataFrame, rules: DataFrame) -> DataFrame:
     A row that might be such a one, but for its own missing city or code, gets unknown volumes.
     """
     keys = ("city", "pack_id")
-    variants = winning_rules(rules, "reprice", keys, ["price", "pack_size"]).select(F.inline(_with_blanks(keys)), "rule")
+    fixed_prices = winning_rules(rules, "reprice", keys, ["price", "pack_size"])
+    variants = fixed_prices.select(F.inline(_with_blanks(keys)), "rule")
     price = F.when(F.isnotnull("city") & F.isnotnull("pack_id"), F.col("rule.price"))
     lookup = variants.groupBy(*keys).agg(F.min(F.struct(price.alias("price"), "rule.pack_size")).alias("rule"))
     units = F.try_divide("sales", "rule.price")
@@ -68,19 +71,20 @@ def reprice(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def adjustment_rules(rules: DataFrame) -> DataFrame:
-    """The 'adjust' rules that have a factor."""
-    return rules.filter((F.col("kind") == "adjust") & F.isnotnull("factor"))
+    """``rule_no`` and ``factor`` of the 'adjust' rules that have a factor, with their conditions as ``pattern``."""
+    usable = rules.filter((F.col("kind") == "adjust") & F.isnotnull("factor"))
+    return usable.select(F.struct(*ADJUSTMENT_CONDITIONS).alias("pattern"), "rule_no", "factor")
 
 
 def match_adjustments(rows: DataFrame, rules: DataFrame, how: str) -> DataFrame:
-    """Join rows to the ``rule_no`` and ``factor`` of every adjustment that matches them.
+    """Join rows to each ``pattern`` that they match, with ``rule_no`` and ``factor`` of the pattern's first rule.
 
     A condition that a rule leaves blank matches anything. Each row is therefore looked up under the
     (at most eight) ways to blank its own values, which keeps this an equi-join however many rules there are.
     """
-    patterns = adjustment_rules(rules).select(F.struct(*ADJUSTMENT_CONDITIONS).alias("pattern"), "rule_no", "factor")
+    winners = [first_known(name, F.col("rule_no")) for name in ("rule_no", "factor")]
     probes = rows.withColumn("pattern", F.explode(_with_blanks(ADJUSTMENT_CONDITIONS)))
-    return probes.join(patterns, "pattern", how).drop("pattern")
+    return probes.join(adjustment_rules(rules).groupBy("pattern").agg(*winners), "pattern", how)
 
 
 def with_factor(delivery: DataFrame, rules: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from panelcast.functions.ordering import ascending
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.delimited import csv_writer, read_csv
+from panelcast.sources.outputs import sorted_for_writing
 from panelcast.sources.storage import Folder, child
 from panelcast.sources.workspace import output_folder
 
@@ -26,7 +27,7 @@ def write_province_files(delivery: DataFrame, path: str) -> DataFrame:
     spark = delivery.sparkSession
     province = F.nullif("province", F.lit(""))
     name = province if Folder(spark, path).takes_any_name() else F.hex(province)
-    ordered = delivery.withColumn(FOLDER, name).orderBy(FOLDER, *ascending(ROW_ORDER))
+    ordered = sorted_for_writing(delivery.withColumn(FOLDER, name), [F.asc(FOLDER), *ascending(ROW_ORDER)])
     csv_writer(ordered).partitionBy(FOLDER).option("partitionOverwriteMode", "static").save(path, mode="overwrite")
     return read_csv(spark, [path], delivery.schema).withColumn("province", province)
 

@@ -117,7 +117,10 @@ def merge_late_feed(
 def upsert_dashboard_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roll ``<output_dir>/stored_history`` forward with this run's figures, and return it with each row's ``origin``."""
+    """Roll the stored dashboard history forward: this run's figures replace those they restate, new ones are added.
+
+    Returns the table ``<output_dir>/stored_history``, in which ``origin`` is 'history' or 'batch'.
+    """
     plan = DeliveryPlan.over(spark, input_dir, settings)
     stored = StoredHistory(spark, child(output_dir or scratch_path(spark), "stored_history"))
     stored.start_from(plan.tables["dashboard_history"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +50,7 @@ def all_markets_run(
     """
     tables = Inputs(spark, input_dir)
     if markets is not None:
-        tables = {**tables, "panel_feed": tables["panel_feed"].filter(F.col("market").isin(*markets))}
+        tables = ChainMap({"panel_feed": tables["panel_feed"].filter(F.col("market").isin(*markets))}, tables)
     priced = MultiMarketPlan(spark, tables, settings).priced
     path = child(output_folder(spark, "all_markets_run", input_dir, output_dir), "priced_markets")
     _write_markets(priced, path, markets)

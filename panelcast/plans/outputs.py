@@ -109,7 +109,9 @@ OUTPUTS = (
 )
 
 
-def _publish(output: Output, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings) -> DataFrame:
+def _publish(
+    output: Output, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings
+) -> DataFrame:
     result = DeliveryPlan.over(spark, input_dir, settings).unstored(output.stage)
     folder = output_folder(spark, output.name, input_dir, output_dir)
     return write_table(result, child(folder, output.name), output.order)
@@ -125,14 +127,14 @@ def normalize_panel(
 def feed_qc_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List baseline-year units and sales by month, city and product, with each city's site count, for a manual check."""
+    """List baseline-year amounts by month, city and product, with each city's site count, for a manual check."""
     return _publish(FEED_REPORT, spark, input_dir, output_dir, settings)
 
 
 def impute_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fill missing site months from the other year and local growth, so that reporting gaps do not look like lost sales."""
+    """Fill missing site months from the other year and local growth, so that gaps do not look like lost sales."""
     return _publish(IMPUTED, spark, input_dir, output_dir, settings)
 
 

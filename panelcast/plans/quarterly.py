@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import logging
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.amounts import total
 from panelcast.operators.dashboard import SALES
+from panelcast.operators.joins import stack
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.outputs import OUTPUTS, Output
 from panelcast.plans.stages import stage
@@ -98,9 +98,9 @@ class QuarterlyRun(DeliveryPlan):
         return stored
 
     def run(self) -> DataFrame:
-        """Produce all outputs. Returns the row count and sales total of each as stored, and whether it was ``reused``."""
+        """Produce all outputs, and give each one's stored row count and sales total and whether it was ``reused``."""
         stored = self.gather(*[output.stage for output in OUTPUTS])
-        return functools.reduce(DataFrame.union, map(self._summary, OUTPUTS, stored))
+        return stack(map(self._summary, OUTPUTS, stored))
 
     def _summary(self, output: Output, rows: DataFrame) -> DataFrame:
         sales = F.col("sales") if "sales" in rows.columns else F.when(F.col("measurement") == SALES, F.col("value"))
@@ -131,5 +131,5 @@ def quarterly_run(
 def resume_quarterly_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Finish or refresh a quarterly run, redoing only outputs that are incomplete or whose inputs or settings changed."""
+    """Finish or refresh a quarterly run, redoing only the outputs that are incomplete or out of date."""
     return _run(spark, input_dir, output_dir, settings, resume=True)

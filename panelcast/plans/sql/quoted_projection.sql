@@ -18,4 +18,5 @@ WITH quotes AS (
 SELECT u.*, coalesce(q.level, 0) AS level, q.price
 FROM project_universe u
 LEFT JOIN quotes q
-  ON [u.packid, u.year, u.quarter, u.province, u.city] IS NOT DISTINCT FROM [q.packid, q.year, q.quarter, q.province, q.city]
+  ON [u.packid, u.year, u.quarter, u.province, u.city]
+     IS NOT DISTINCT FROM [q.packid, q.year, q.quarter, q.province, q.city]

@@ -95,11 +95,12 @@ def donor_slope_cap(spark: SparkSession, input_dir: str, settings: Settings = DE
 
 def price_levels(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Average pack prices at six levels, from city and quarter (1) up to the nation and the year (6)."""
-    return pricing.level_prices(ProjectionPlan.over(spark, input_dir, settings).unstored("panel"), settings).drop("market")
+    panel = ProjectionPlan.over(spark, input_dir, settings).unstored("panel")
+    return pricing.level_prices(panel, settings).drop("market")
 
 
 def load_pack_master(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the bar-separated master files into the table ``pack_master``; bad lines go to ``pack_master_quarantine``."""
+    """Parse the bar-separated master files into ``pack_master``; bad lines go to ``pack_master_quarantine``."""
     lines = Inputs(spark, input_dir)["master_lines"]
     folder = output_folder(spark, "load_pack_master", input_dir, output_dir)
     write_table(catalogue.rejected_lines(lines), child(folder, "pack_master_quarantine"))

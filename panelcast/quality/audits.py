@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, PLACE
-from panelcast.functions.amounts import share, total
+from panelcast.functions.amounts import share
 from panelcast.operators import rules
 from panelcast.operators.joins import side_by_side
 from panelcast.plans.delivery import DeliveryPlan
@@ -21,29 +22,41 @@ EARLY_DELIVERY_DELAY = timedelta(days=14)
 def stage_reconciliation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each city's quarterly sales through panel, imputation, projection, pricing and delivery."""
     plan = DeliveryPlan.over(spark, input_dir, settings, also_shared=["projection"])
+    delivered = plan.city_delivery.withColumnRenamed("date", "quarter")
     stages = {
-        "delivered_sales": plan.city_delivery.withColumnRenamed("date", "quarter"),
-        "priced_sales": plan.priced,
-        "projected_sales": plan.projection,
-        "imputed_sales": plan.imputed,
         "panel_sales": plan.panel,
+        "imputed_sales": plan.imputed,
+        "projected_sales": plan.projection,
+        "priced_sales": plan.priced,
+        "delivered_sales": delivered,
     }
     keys = ("quarter", *PLACE)
-    amounts = [rows.select(*keys, F.col("sales").alias(name)) for name, rows in reversed(stages.items())]
+    amounts = [rows.select(*keys, F.col("sales").alias(name)) for name, rows in stages.items()]
     return side_by_side(amounts, keys).filter(F.col("quarter").startswith(settings.current_year))
 
 
 def rule_effects(unadjusted: DataFrame, analyst_rules: DataFrame) -> DataFrame:
     """Per adjustment rule, the rows it matches and wins, and the sales of the rows won before and after its factor."""
-    first_rule = F.min("rule_no").over(Window.partitionBy(*DELIVERY_KEY))
-    matches = rules.match_adjustments(unadjusted, analyst_rules, "inner").withColumn("won", F.col("rule_no") == first_rule)
-    effects = matches.groupBy("rule_no").agg(
+    winner = F.min("rule_no").over(Window.partitionBy(*DELIVERY_KEY))
+    matches = rules.match_adjustments(unadjusted, analyst_rules, "inner").withColumn("won", F.col("rule_no") == winner)
+    patterns = matches.groupBy("pattern", F.col("rule_no").alias("first_rule")).agg(
         F.count("*").alias("rows_matched"),
         F.count_if("won").alias("rows_won"),
-        total(F.when(F.col("won"), F.col("sales"))).alias("sales_before"),
+        F.sum(F.when(F.col("won"), F.col("sales"))).alias("sales_won"),
+    )
+
+    def if_first(value: Column) -> Column:
+        return F.zeroifnull(F.when(F.col("rule_no") == F.col("first_rule"), value))
+
+    audit = rules.adjustment_rules(analyst_rules).join(patterns, "pattern", "left")
+    return audit.select(
+        "rule_no",
+        "factor",
+        F.zeroifnull("rows_matched").alias("rows_matched"),
+        if_first(F.col("rows_won")).alias("rows_won"),
+        if_first(F.col("sales_won")).alias("sales_before"),
+        if_first(F.col("sales_won") * F.col("factor")).alias("sales_after"),
     )
-    audit = rules.adjustment_rules(analyst_rules).select("rule_no", "factor").join(effects, "rule_no", "left").fillna(0)
-    return audit.withColumn("sales_after", F.when(F.col("rows_won") > 0, F.expr("sales_before * factor")).otherwise(0.0))
 
 
 def adjustment_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,7 +70,8 @@ def partner_comparison(spark: SparkSession, input_dir: str, settings: Settings =
     plan = DeliveryPlan.over(spark, input_dir, settings)
     keys = ("city", "quarter", "molecule")
     own = plan.priced.filter(F.col("quarter").isin(*settings.quarters)).select(*keys, F.col("sales").alias("own_sales"))
-    partner = plan.partner_rows.select("city", "date", "molecule_desc", F.zeroifnull("sales")).toDF(*keys, "partner_sales")
+    renamed = plan.partner_rows.withColumnsRenamed({"date": "quarter", "molecule_desc": "molecule"})
+    partner = renamed.select(*keys, F.zeroifnull("sales").alias("partner_sales"))
     partner_cities = rules.listed_cities(plan.tables["analyst_rules"], "partner_city")
     compared = side_by_side([side.join(partner_cities, "city", "semi") for side in (own, partner)], keys)
     return compared.withColumn("ratio", share("own_sales", F.col("partner_sales")))
@@ -71,14 +85,17 @@ def restatement_report(
     The early and the final feed are projected together, as two independent markets.
     """
     plan = ProjectionPlan.over(spark, input_dir, settings)
-    editions = ("early", "final")
     is_early = F.col("received_at") < F.lit(settings.closing_time + delay)
     feed = plan.lines.withColumn("market", F.explode(F.array(F.when(is_early, "early"), F.lit("final"))))
-    totals = MultiMarketPlan(spark, {**plan.tables, "panel_feed": feed}, settings).city_totals
-    early_sales, final_sales, early_flag, final_flag = (
-        F.max(F.when(F.col("market") == edition, F.col(name))).alias(f"{edition}_{name}")
-        for name in ("sales", "flag")
-        for edition in editions
+    totals = MultiMarketPlan(spark, ChainMap({"panel_feed": feed}, plan.tables), settings).city_totals
+
+    def of(edition: str, name: str) -> Column:
+        return F.max(F.when(F.col("market") == edition, F.col(name))).alias(f"{edition}_{name}")
+
+    return totals.groupBy("quarter", *PLACE).agg(
+        of("early", "sales"),
+        of("final", "sales"),
+        F.try_divide(of("final", "sales"), of("early", "sales")).alias("ratio"),
+        of("early", "flag"),
+        of("final", "flag"),
     )
-    ratio = F.try_divide(final_sales, early_sales).alias("ratio")
-    return totals.groupBy("quarter", *PLACE).agg(early_sales, final_sales, ratio, early_flag, final_flag)

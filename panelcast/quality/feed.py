@@ -71,7 +71,8 @@ def validate_panel_feed(spark: SparkSession, input_dir: str, output_dir: str | N
     stored = spark.read.schema(checked.schema).parquet(path)
     if (written := stored.count()) != (received := feed.count()):
         raise RuntimeError(f"{received} feed rows were read, but {written} passed or were quarantined")
-    return stored.filter(F.col("verdict") == QUARANTINED).select("row_no", F.explode("failed_checks").alias("failed_check"))
+    quarantine = stored.filter(F.col("verdict") == QUARANTINED)
+    return quarantine.select("row_no", F.explode("failed_checks").alias("failed_check"))
 
 
 def match_site_names(rows: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.codes import pad_code
 from panelcast.functions.names import pack_name
 from panelcast.operators import catalogue, dashboard, pricing
-from panelcast.operators.joins import join_on
+from panelcast.operators.joins import join_on, stack
 from panelcast.operators.similar_names import closest_names
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -29,17 +27,17 @@ def lookup_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
         "category": dashboard.category_list(labels).select("atc3"),
     }
     entries = [rows.toDF("lookup_key").withColumn("lookup", F.lit(lookup)) for lookup, rows in keys.items()]
-    places = dashboard.place_list(labels).select(F.lit("place").alias("lookup"), F.col("city").alias("lookup_key"), "province")
-    stacked = functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), entries, places)
-    return stacked.groupBy(*places.columns).agg(F.count("*").alias("entries")).filter("entries > 1")
+    places = dashboard.place_list(labels).selectExpr("'place' AS lookup", "city AS lookup_key", "province")
+    return stack([places, *entries]).groupBy(*places.columns).agg(F.count("*").alias("entries")).filter("entries > 1")
 
 
 def unmatched_pack_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which sold packs lack a product name, size, corporation or price, and how much they sell."""
     plan = DeliveryPlan.over(spark, input_dir, settings)
-    counts = F.col("year").isin(*settings.years)
-    by_site = plan.unstored("panel").groupBy("packid", "pchc").agg(
-        F.sum(F.when(counts, F.col("sales"))).alias("sales"), F.max(pricing.sets_a_price(settings)).alias("has_price")
+    panel = plan.unstored("panel")
+    by_site = panel.groupBy("packid", "pchc").agg(
+        F.sum(F.when(F.col("year").isin(*settings.years), F.col("sales"))).alias("sales"),
+        F.max(pricing.sets_a_price(settings)).alias("has_price"),
     )
     sold = by_site.groupBy("packid").agg(
         F.count_if(F.isnotnull("pchc") & F.isnotnull("sales")).alias("sites"),
@@ -67,4 +65,5 @@ def dose_match_suggestions(
     packs = tables["partner_results"].select(*columns).union(tables["dashboard_history"].select(*columns))
     names = packs.filter(F.col("mkt") == settings.market).dropna().distinct().select(pack_name().alias("name"))
     chart = dashboard.dose_chart(tables["daily_doses"]).select(F.col("chart_name").alias("name"))
-    return closest_names(names.subtract(chart), chart.distinct(), max_distance).toDF("pack_name", "chart_name", "distance")
+    suggestions = closest_names(names.subtract(chart), chart.distinct(), max_distance)
+    return suggestions.toDF("pack_name", "chart_name", "distance")

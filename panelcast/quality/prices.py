@@ -32,7 +32,7 @@ def outlying_rows(panel: DataFrame) -> DataFrame:
     """The panel rows whose price is far from the exact median of their pack and quarter, if that has enough rows."""
     prices = materialize(panel.filter(has_volume()).select(*PANEL_KEY, F.try_divide("sales", "units").alias("price")))
     medians = exact_quantile(prices, PACK_QUARTER, "price", F.lit(1), 0.5).filter(F.col("total") >= MIN_PEERS)
-    usual = materialize(medians.select(*PACK_QUARTER, F.col("quantile").alias("median_price")))
+    usual = medians.select(*PACK_QUARTER, F.col("quantile").alias("median_price"))
     return join_on(prices, usual, PACK_QUARTER).filter(deviation("median_price").isNotNull())
 
 
@@ -42,7 +42,7 @@ def price_outliers(spark: SparkSession, input_dir: str, settings: Settings = DEF
 
 
 def approx_price_bands(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the low, middle and high line price of each pack and quarter, from mergeable sketches over the whole feed."""
+    """Estimate the low, middle and high line price of each pack and quarter, from sketches of the whole feed."""
     lines = priced_lines(Inputs(spark, input_dir)["panel_feed"], settings)
     sketched = F.percentile_approx("price", list(BANDS.values()), round(1 / BAND_RANK_ERROR))
     bands = [sketched[index].alias(name) for index, name in enumerate(BANDS)]

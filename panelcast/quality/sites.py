@@ -15,7 +15,7 @@ from panelcast.sources.inputs import Inputs
 
 
 def site_geography_conflicts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the sales that the sample projection ignores because they were reported under another geography than the site's."""
+    """Find the sales that the sample projection ignores because their site reported them from another place."""
     imputed, universe = ProjectionPlan.over(spark, input_dir, settings).gather("imputed", "site_universe")
     reported = (
         imputed.filter(F.col("year") == settings.current_year)

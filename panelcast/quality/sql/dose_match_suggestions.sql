@@ -2,7 +2,7 @@
 -- uses: dose_chart
 WITH names AS (
     SELECT trim(regexp_replace(prod_desc || ' ' || pck_desc, '[ \t\n\v\f\r]+', ' ', 'g'), ' ') AS pack_name
-    FROM (SELECT mkt, prod_desc, pck_desc FROM partner_results UNION SELECT mkt, prod_desc, pck_desc FROM dashboard_history)
+    FROM (SELECT * FROM partner_results UNION ALL BY NAME SELECT * FROM dashboard_history)
     WHERE mkt = 'OAD' AND prod_desc IS NOT NULL AND pck_desc IS NOT NULL
     EXCEPT
     SELECT chart_name FROM dose_chart

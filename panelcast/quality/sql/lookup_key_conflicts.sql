@@ -6,7 +6,8 @@ FROM (
     WHERE coalesce(province, city, province_en, city_en) IS NOT NULL
     UNION ALL SELECT 'product', packid, NULL FROM padded_products
     UNION ALL SELECT 'pack', packid, NULL FROM load_pack_master
-    UNION ALL SELECT 'tier', city, NULL FROM (SELECT DISTINCT city, city_tier FROM city_tiers WHERE NOT isnan(city_tier))
+    UNION ALL SELECT 'tier', city, NULL
+    FROM (SELECT DISTINCT city, city_tier FROM city_tiers WHERE NOT isnan(city_tier))
     UNION ALL SELECT 'segment', segment_key, NULL FROM keyed_segments
     UNION ALL SELECT 'category', atc3, NULL FROM delivery_labels WHERE coalesce(atc3, category) IS NOT NULL
 )

@@ -85,7 +85,7 @@ def approx_site_reach(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("line_count"), F.hll_sketch_agg(F.xxhash64("pchc"), SKETCH_BITS).alias("sketch")
     )
     level = F.when(F.grouping("quarter") == 1, "all").when(F.grouping("province") == 1, "quarter")
-    levels = finest.rollup(*group).agg(
+    levels = finest.groupingSets([group, group[:2], group[:1]], *group).agg(
         level.otherwise("province_quarter").alias("level"),
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"),

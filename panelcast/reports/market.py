@@ -25,7 +25,8 @@ def site_potential(spark: SparkSession, input_dir: str, settings: Settings = DEF
 def leading_products(delivery: DataFrame, top: int) -> DataFrame:
     """The ``top`` products of each city and quarter with their market share. Ties share a rank and all stay."""
     market = Window.partitionBy(*PLACE, "date")
-    ranked = delivery.groupBy(*PLACE, "date", "prod_desc").agg(*totals("sales")).withColumns(
+    products = delivery.groupBy(*PLACE, "date", "prod_desc").agg(*totals("sales"))
+    ranked = products.withColumns(
         {
             "market_share": F.try_divide("sales", F.sum("sales").over(market)),
             "sales_rank": F.rank().over(market.orderBy(F.round("sales", RANKING_DECIMALS).desc())),
@@ -34,7 +35,9 @@ def leading_products(delivery: DataFrame, top: int) -> DataFrame:
     return ranked.filter(F.col("sales_rank") <= top)
 
 
-def product_share_ranking(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
+def product_share_ranking(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, top: int = 10
+) -> DataFrame:
     """Rank the leading products of each city and quarter in the all-city result."""
     return leading_products(DeliveryPlan.over(spark, input_dir, settings).city_delivery, top)
 
@@ -45,7 +48,8 @@ def running_totals(rows: DataFrame) -> DataFrame:
     monthly = rows.groupBy(*series, "date").agg(*totals("sales")).withColumn("month", month_number(F.col("date")))
     year_to_date = Window.partitionBy(*series, F.substring("date", 1, 4)).orderBy("month")
     twelve_months = Window.partitionBy(*series).orderBy("month").rangeBetween(-11, 0)
-    return monthly.dropna(subset="month").repartition(*series).select(
+    by_series = monthly.dropna(subset="month").repartition(*series)
+    return by_series.select(
         *series,
         "date",
         "sales",
@@ -65,11 +69,11 @@ def sales_bridge(panel: DataFrame, settings: Settings) -> DataFrame:
 
     Volume is valued at baseline prices, and the rest of the change in a pack that sold in both years is price.
     """
-    periods = {"old": [settings.baseline_year + quarter[4:] for quarter in settings.quarters], "new": list(settings.quarters)}
-    sold = panel.filter(has_volume() & F.col("quarter").isin(periods["old"] + periods["new"]))
+    periods = {"old": [settings.baseline_year + quarter[4:] for quarter in settings.quarters], "new": settings.quarters}
+    sold = panel.filter(has_volume() & F.col("quarter").isin(*periods["old"], *periods["new"]))
     packs = sold.groupBy(*PLACE, "packid").agg(
         *[
-            F.sum(F.when(F.col("quarter").isin(quarters), F.col(measure))).alias(f"{period}_{measure}")
+            F.sum(F.when(F.col("quarter").isin(*quarters), F.col(measure))).alias(f"{period}_{measure}")
             for period, quarters in periods.items()
             for measure in ("sales", "units")
         ]

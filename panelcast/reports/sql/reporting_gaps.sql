@@ -8,6 +8,11 @@ silent AS (
     JOIN calendar c ON c.n > s.first_month
     ANTI JOIN reported r ON r.pchc = s.pchc AND r.n = c.n
 )
-SELECT pchc, min(date) AS gap_start, max(date) AS gap_end, count(*)::INTEGER AS gap_months, max(date) = '202006' AS still_open
+SELECT
+    pchc,
+    min(date) AS gap_start,
+    max(date) AS gap_end,
+    count(*)::INTEGER AS gap_months,
+    max(date) = '202006' AS still_open
 FROM silent
 GROUP BY pchc, run

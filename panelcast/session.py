@@ -22,4 +22,5 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "panelcast", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle partitions come from ``spark-submit`` or ``overrides``."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    settings = RECOMMENDED_SETTINGS | dict(overrides or {})
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

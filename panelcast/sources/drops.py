@@ -62,7 +62,8 @@ class LoadedFeed:
 
     def control_totals(self) -> DataFrame:
         """Figures per month for the sender to confirm that nothing was lost or mangled on the way."""
-        packs = self.rows().groupBy("date", "packid").agg(
+        rows = self.rows()
+        packs = rows.groupBy("date", "packid").agg(
             F.count("*").alias("row_count"),
             F.sum(F.length("hospital")).alias("name_chars"),
             F.count_if(F.isnull("sales")).alias("missing_sales"),

@@ -61,10 +61,13 @@ class Inputs(Mapping[str, DataFrame]):
     def versions(self) -> dict[str, int]:
         """For each table, a digest of its files' paths, sizes and modification times. No file is opened."""
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        listings = (self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True) for name in self)
-        files = functools.reduce(DataFrame.union, (rows.withColumn("table", F.lit(name)) for name, rows in zip(self, listings)))
+        files = functools.reduce(DataFrame.union, map(self._files, self))
         return dict(files.groupBy("table").agg(digest).collect())
 
+    def _files(self, name: str) -> DataFrame:
+        listing = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return listing.withColumn("table", F.lit(name))
+
     def _problems(self, name: str) -> Iterator[str]:
         try:
             found = dict(self.spark.read.parquet(self.path(name)).dtypes)

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.functions.ordering import ascending
 
 
-def write_table(frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as read back.
+def sorted_for_writing(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort by range, so that the written files, taken in name order, are sorted as a whole.
 
-    With ``order``, rows are range-partitioned and sorted, nulls last, so that the files
-    taken in name order are sorted as a whole without any task holding more than its share.
+    Ties are broken by the task that a row comes from, which lets one very frequent sort key span several files.
     """
-    ordered = frame.orderBy(*ascending(order)) if order else frame
-    ordered.write.mode("overwrite").parquet(path)
+    return frame.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+
+
+def write_table(frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path``, sorted by ``order`` with nulls last, and return it as read back."""
+    rows = sorted_for_writing(frame, ascending(order)) if order else frame
+    rows.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

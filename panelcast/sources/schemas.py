@@ -55,3 +55,6 @@ SCHEMAS = {
 }
 
 FEED_SCHEMA = SCHEMAS["panel_feed"]
+
+# In daily_doses, the sheet that lists doses by name. All other sheets hold matches made by hand.
+CHART_SHEET = "chart"

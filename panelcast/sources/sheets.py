@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelcast.operators.dashboard import CHART_SHEET
 from panelcast.sources.delimited import DIALECT
 from panelcast.sources.inputs import InputError
-from panelcast.sources.schemas import SCHEMAS
+from panelcast.sources.schemas import CHART_SHEET, SCHEMAS
 from panelcast.sources.storage import literal
 
 # Headers of the site register and the product list as analysts write them, and the columns they stand for.
@@ -40,7 +39,8 @@ def _read_columns(
 ) -> DataFrame:
     """``row_no`` and the wanted fields of the rows below the header, wherever on the sheet their columns stand."""
     grid = StructType([StructField(f"cell_{index}", StringType()) for index in range(MAX_COLUMNS)])
-    cells = spark.read.options(**DIALECT, multiLine=True).csv(literal(path), grid).withColumn("row_no", _position())
+    reader = spark.read.options(**DIALECT)
+    cells = reader.csv(literal(path), grid, header=False, multiLine=True).withColumn("row_no", _position())
     titles = cells.filter(F.col("row_no") == header_row).first() or ()
     known = LOCAL_HEADERS | dict(headers)
     found = {known.get(title.strip(), title.strip().lower()): cell for cell, title in zip(grid.names, titles) if title}
@@ -53,7 +53,7 @@ def _read_columns(
 def read_sheet(
     spark: SparkSession, table: str, path: str, header_row: int = 1, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One sheet as the named input table. Codes stay text, and a cell that should be a number but is none fails the job.
+    """One sheet as the named input table. Codes stay text; text in a column of numbers fails the job.
 
     Args:
         spark: The session.
@@ -66,7 +66,9 @@ def read_sheet(
     return _read_columns(spark, path, fields, header_row, headers or {}).select(*SCHEMAS[table].names)
 
 
-def read_dose_sheets(spark: SparkSession, chart: str, manual: Mapping[str, str], chart_header_row: int = 1) -> DataFrame:
+def read_dose_sheets(
+    spark: SparkSession, chart: str, manual: Mapping[str, str], chart_header_row: int = 1
+) -> DataFrame:
     """The table ``daily_doses`` from the dose chart and the sheets of manual matches, given by name."""
     schema = SCHEMAS["daily_doses"]
     doses = _read_columns(spark, chart, [schema["prod_name"], schema["dly_dosage"]], chart_header_row, {})

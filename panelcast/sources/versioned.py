@@ -49,7 +49,7 @@ def period_label(code: Column) -> Column:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimiser can drop from unions and joins."""
-    return spark.range(1).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class VersionedTable:
@@ -101,12 +101,16 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few, well-sized files. Spark splits a large partition among tasks."""
+        return rows.withColumn(_PART, self.partition).hint("rebalance", _PART).drop(_PART)
+
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), batch: Batch | None = None) -> None:
         """In one step, empty the partitions named in ``replacing``, add ``rows`` and note the batch as absorbed."""
         latest = self._latest()
         write = child("data", uuid.uuid4().hex)
         labelled = rows.select(*self.schema.names, self.partition.alias(_PART))
-        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(child(self.path, write))
+        labelled.write.partitionBy(_PART).parquet(child(self.path, write))
 
         folders = {label: paths for label, paths in latest.folders.items() if label not in replacing}
         for folder in self._partition_folders(write):
@@ -115,7 +119,9 @@ class VersionedTable:
         version = _Version(latest.number + 1, folders, batches)
         self._versions.create_json(f"{version.number:012d}.json", asdict(version))
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
         """Rewrite only the partitions that ``changes`` fall into, as ``merge(stored rows, changes)``.
 
         A batch that the table has already absorbed is ignored.
@@ -123,7 +129,7 @@ class VersionedTable:
         if batch and self.has_absorbed(batch):
             return
         touched = self.labels_touched_by(changes)
-        self.commit(merge(self.read(touched), changes), touched, batch)
+        self.commit(self.clustered(merge(self.read(touched), changes)), touched, batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove while the table is idle."""

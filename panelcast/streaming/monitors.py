@@ -46,7 +46,8 @@ class SiteReadiness(FeedConsumer):
 
     def changes(self) -> DataFrame:
         """All status changes published so far, with their ``batch``."""
-        return self.spark.read.schema(self.result().schema.add("batch", "integer")).parquet(child(self.folder, "changes"))
+        schema = self.result().withColumn("batch", F.lit(0)).schema
+        return self.spark.read.schema(schema).parquet(child(self.folder, "changes"))
 
     def _sightings(self, feed: DataFrame) -> DataFrame:
         """The distinct months of a batch, in the shape of stored rows that have no status yet."""
@@ -57,16 +58,18 @@ class SiteReadiness(FeedConsumer):
             F.lit(None).cast("bigint").alias("status_since"),
         )
 
-    def _month_counts(self) -> list[Column]:
-        years = F.col("months.year")
-        return [F.size(years) - F.size(F.array_remove(years, year)) for year in self.settings.years]
+    @staticmethod
+    def _months_in(year: str) -> Column:
+        return F.size(F.filter("months", lambda month: month["year"] == year)).cast("bigint")
 
     def _merge(self, number: int, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        merged = stored.unionByName(sightings).groupBy(*self.KEY).agg(
+        """Unite the months of each key, of which there is one entry per calendar month, and date any new status."""
+        rows = stored.unionByName(sightings)
+        merged = rows.groupBy(*self.KEY).agg(
             F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
             *[F.max(name).alias(name) for name in ("last_received", "status", "status_since")],
         )
-        baseline, current = (count >= self.settings.min_months for count in self._month_counts())
+        baseline, current = (self._months_in(year) >= self.settings.min_months for year in self.settings.years)
         status = F.when(baseline & current, "growth").when(baseline | current, "impute").otherwise("thin")
         since = F.when(F.col("status") == status, F.col("status_since")).otherwise(number)
         return merged.withColumns({"status": status, "status_since": since})
@@ -78,7 +81,7 @@ class SiteReadiness(FeedConsumer):
         changed.write.parquet(child(self.folder, "changes", f"batch={number}"), "overwrite")
 
     def _report(self, stored: DataFrame) -> DataFrame:
-        counts = [count.cast("bigint").alias(f"months_{year}") for year, count in zip(self.settings.years, self._month_counts())]
+        counts = [self._months_in(year).alias(f"months_{year}") for year in self.settings.years]
         return stored.select(*self.KEY, *counts, "status", "last_received")
 
 
@@ -106,7 +109,8 @@ class ArrivalMonitor(FeedConsumer):
 
     def _daily(self, feed: DataFrame) -> DataFrame:
         lag = month_of_day(F.col("arrival_day")) - month_number(F.col("date"))
-        return feed.withColumn("arrival_day", utc_day("received_at")).withColumn("lag", lag).groupBy(*self.KEY).agg(
+        arrivals = feed.withColumn("arrival_day", utc_day("received_at")).withColumn("lag", lag)
+        return arrivals.groupBy(*self.KEY).agg(
             F.count("*").alias("row_count"),
             *totals("sales"),
             F.count_if(F.col("lag") >= LATE_AFTER_MONTHS).alias("late_rows"),

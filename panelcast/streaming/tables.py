@@ -62,7 +62,8 @@ class DistinctLines(FeedConsumer):
             return
         seen = self.table.read(self.table.labels_touched_by(lines)).select("fingerprint")
         distinct = lines.withColumn("fingerprint", line_fingerprint()).dropDuplicates(["fingerprint"])
-        self.table.commit(distinct.join(seen, "fingerprint", "anti"), batch=stream_batch(number))
+        unseen = distinct.join(seen, "fingerprint", "anti")
+        self.table.commit(self.table.clustered(unseen), batch=stream_batch(number))
 
 
 class CityPrices(FeedConsumer):
@@ -74,7 +75,8 @@ class CityPrices(FeedConsumer):
     def table(self) -> VersionedTable:
         """The running prices, by quarter."""
         amounts = self._amounts(self.no_lines)
-        return VersionedTable(self.spark, self.table_path, self._add(amounts, amounts).schema, period_label(F.col("quarter")))
+        schema = self._add(amounts, amounts).schema
+        return VersionedTable(self.spark, self.table_path, schema, period_label(F.col("quarter")))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Add each batch's amounts to the stored ones."""
@@ -90,4 +92,5 @@ class CityPrices(FeedConsumer):
         return priced_lines(feed, self.settings).select(*self.KEY, F.lit(1).alias("line_count"), "sales", "units")
 
     def _add(self, stored: DataFrame, amounts: DataFrame) -> DataFrame:
-        return side_by_side([stored.drop("price"), amounts], self.KEY).withColumn("price", F.try_divide("sales", "units"))
+        sums = side_by_side([stored.drop("price"), amounts], self.KEY)
+        return sums.withColumn("price", F.try_divide("sales", "units"))

@@ -20,8 +20,12 @@ Record = dict[str, Any]
 
 NAN = float("nan")
 POSITIONS = ("row_no", "line_no", "rule_no")
-NEVER_NULL = {"panel_feed": {"year", "date", "quarter", "received_at"}, "master_lines": {"file_kind"}}
-NEVER_NULL |= {"daily_doses": {"sheet"}, "analyst_rules": {"kind"}}
+NEVER_NULL = {
+    "panel_feed": {"year", "date", "quarter", "received_at"},
+    "master_lines": {"file_kind"},
+    "daily_doses": {"sheet"},
+    "analyst_rules": {"kind"},
+}
 MOLECULES = [{"molecule": "Alpha", "molecule_cn": "甲"}]
 
 
@@ -85,7 +89,8 @@ def table(spark: SparkSession, name: str, records: Iterable[Record]) -> DataFram
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Any rows as a DataFrame whose size Spark knows."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -109,14 +114,16 @@ def read_inputs(folder: str) -> dict[str, list[Record]]:
 
 
 def write_damaged_copy(source: str, folder: Path) -> str:
-    """Copy an input folder with deliberate damage: nulls, NaN, zeros, negative numbers, empty text and repeated rows."""
+    """Copy an input folder with deliberate damage: nulls, NaN, zeros, negative numbers, empty text, repeated rows."""
     chance = random.Random(7)
     tables = read_inputs(source)
     for name, records in tables.items():
+        protected = {*POSITIONS, *NEVER_NULL.get(name, ())}
         for record in records:
             for column, value in record.items():
-                if column not in (*POSITIONS, *NEVER_NULL.get(name, ())) and value is not None and chance.random() < 0.02:
-                    record[column] = chance.choice([None, NAN, 0.0, -value] if isinstance(value, float) else [None, None, ""])
+                if column not in protected and value is not None and chance.random() < 0.02:
+                    damage = [None, NAN, 0.0, -value] if isinstance(value, float) else [None, None, ""]
+                    record[column] = chance.choice(damage)
         repeats = chance.sample(records, len(records) // 20)
         records += [record | dict.fromkeys(POSITIONS, 10**9 + index) for index, record in enumerate(repeats)]
         chance.shuffle(records)

@@ -29,7 +29,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     """Sort by the exact columns, then by the numbers at single precision so that noise does not reorder rows."""
     exact = [name for name in table.column_names if not pa.types.is_floating(table[name].type)]
     numbers = [name for name in table.column_names if name not in exact]
-    keys = {name: table[name] for name in exact} | {name: table[name].cast(pa.float32(), safe=False) for name in numbers}
+    keys = {name: table[name] for name in exact}
+    keys |= {name: table[name].cast(pa.float32(), safe=False) for name in numbers}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 

@@ -49,7 +49,9 @@ def weighted_groups():
 
 
 def weighted_rows(spark, groups):
-    return frame(spark, "g string, v double, w long", [(name, *pair) for name, pairs in groups.items() for pair in pairs])
+    return frame(
+        spark, "g string, v double, w long", [(name, *pair) for name, pairs in groups.items() for pair in pairs]
+    )
 
 
 @pytest.mark.parametrize("quantile", [0.5, 0.9])
@@ -61,7 +63,8 @@ def test_exact_quantile_equals_sorting(spark, either_size, weighted_groups, quan
 
 def test_approximate_percentiles_keep_their_rank_error(spark, weighted_groups):
     percents = [0, 50, 90, 99, 100]
-    found = approximate_percentiles(weighted_rows(spark, weighted_groups), ["g"], "v", F.col("w"), percents, 0.02).collect()
+    rows = weighted_rows(spark, weighted_groups)
+    found = approximate_percentiles(rows, ["g"], "v", F.col("w"), percents, 0.02).collect()
     assert len(found) == len(weighted_groups) * len(percents)
     for row in found:
         everything = np.repeat(*zip(*weighted_groups[row.g]))
@@ -74,7 +77,9 @@ def test_centred_ranks_equal_average_ranks(spark, either_size, weighted_groups):
     expected = {}
     for name, pairs in weighted_groups.items():
         everything = pd.Series(np.repeat(*zip(*pairs)))
-        expected |= {(name, value): rank - (len(everything) + 1) / 2 for value, rank in zip(everything, everything.rank())}
+        expected |= {
+            (name, value): rank - (len(everything) + 1) / 2 for value, rank in zip(everything, everything.rank())
+        }
     found = centred_ranks(weighted_rows(spark, weighted_groups), ["g"], "v", "w").collect()
     assert {(row.g, row.v): row.rank for row in found} == expected
 
@@ -136,6 +141,9 @@ def test_closest_names_equal_comparing_all_pairs(spark, max_distance):
         for candidate in candidates:
             by_distance[edit_distance(name.replace("a", "A"), candidate.replace("a", "A"))].append(candidate)
         least = min(by_distance)
-        expected += [(name, match, least) for match in by_distance[least]] if least <= max_distance else [(name, None, None)]
-    found = closest_names(frame(spark, "name string", zip(names)), frame(spark, "name string", zip(candidates)), max_distance)
+        matches = [(name, match, least) for match in by_distance[least]]
+        expected += matches if least <= max_distance else [(name, None, None)]
+    found = closest_names(
+        frame(spark, "name string", zip(names)), frame(spark, "name string", zip(candidates)), max_distance
+    )
     assert values(found, "name", "candidate", "distance") == sorted(expected)

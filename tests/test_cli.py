@@ -22,18 +22,45 @@ def test_help_lists_every_job():
 
 def test_from_text_files_to_a_report_for_another_market_and_year(spark, tmp_path):
     inputs, out = str(tmp_path / "in"), str(tmp_path / "out")
-    csv_writer(table(spark, "panel_feed", [line("202301", market="HTN"), line()])).save(str(tmp_path / "drops" / "first"))
+    csv_writer(table(spark, "panel_feed", [line("202301", market="HTN"), line()])).save(
+        str(tmp_path / "drops" / "first")
+    )
     (tmp_path / "molecules.csv").write_text("Molecule,Molecule_CN\nalpha,甲\n", encoding="utf-8")
 
     main(["load_drops", str(tmp_path / "drops"), "--table", str(tmp_path / "loaded"), "--input", inputs])
     main(["import_sheet", "market_molecules", str(tmp_path / "molecules.csv"), "--input", inputs])
-    main(["panel_continuity", "--input", inputs, "--output", out, "--market", "HTN", "--current-year", "2023", "--quarters", "2023Q1"])
+    main(
+        [
+            "panel_continuity",
+            "--input",
+            inputs,
+            "--output",
+            out,
+            "--market",
+            "HTN",
+            "--current-year",
+            "2023",
+            "--quarters",
+            "2023Q1",
+        ]
+    )
     assert values(spark.read.parquet(f"{out}/panel_continuity"), "market", "months_2023") == [("HTN", 1)]
 
 
 def test_a_stream_catches_up_and_shows_its_result(spark, tmp_path, capsys):
     table(spark, "panel_feed", [line(pchc="STREAMED")]).write.parquet(str(tmp_path / "inbox"))
-    main(["stream", "panel", "--input", write_inputs(tmp_path / "in"), "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path)])
+    main(
+        [
+            "stream",
+            "panel",
+            "--input",
+            write_inputs(tmp_path / "in"),
+            "--inbox",
+            str(tmp_path / "inbox"),
+            "--output",
+            str(tmp_path),
+        ]
+    )
     assert "STREAMED" in capsys.readouterr().out
 
 

@@ -6,7 +6,7 @@ from panelcast.operators import catalogue, dashboard, delivery, rules
 from panelcast.plans.steps import load_pack_master
 from panelcast.quality.audits import rule_effects
 from panelcast.settings import DEFAULTS
-from tests.builders import delivered, frame, table, values, write_inputs
+from tests.builders import delivered, line, table, values, write_inputs
 
 
 def rows(spark, *records):
@@ -18,13 +18,17 @@ def rule_table(spark, kind, *records):
 
 
 def master_lines(packs, corps):
-    return [{"file_kind": kind, "line_text": text} for kind, texts in (("pack", packs), ("corp", corps)) for text in texts]
+    return [
+        {"file_kind": kind, "line_text": text} for kind, texts in (("pack", packs), ("corp", corps)) for text in texts
+    ]
 
 
 def test_master_files_are_parsed_and_bad_lines_quarantined(spark, tmp_path):
     packs = ["Pack_Id|a|b|c|d|e", " 101 |PILL|TAB  10|7| 10.0 |2001", "0000101|PILL|TAB  10|7|10|2002", "202|X||8|1e3|"]
     packs += ["too|short", None]
-    folder = write_inputs(tmp_path / "in", master_lines=master_lines(packs, ["Corp_ID|Corp_Desc", "7|MAKER", "7|MAKER"]))
+    folder = write_inputs(
+        tmp_path / "in", master_lines=master_lines(packs, ["Corp_ID|Corp_Desc", "7|MAKER", "7|MAKER"])
+    )
     master = load_pack_master(spark, folder, str(tmp_path / "out"))
     assert values(master, *master.columns) == [("0000101", "TAB  10", "MAKER", 10), ("0000202", None, None, None)]
     quarantine = spark.read.parquet(str(tmp_path / "out" / "pack_master_quarantine"))
@@ -32,18 +36,20 @@ def test_master_files_are_parsed_and_bad_lines_quarantined(spark, tmp_path):
 
 
 def test_repeated_listings_multiply_amounts_and_partner_cities_are_left_out(spark):
-    priced = frame(spark, "city string", [("C",), (None,), ("partner",)]).selectExpr(
-        "*", "'0000101' AS packid", "100D AS sales", "10D AS units", *[f"'x' AS {name}" for name in ("province", "quarter", "atc3", "market", "molecule")]
-    )
+    priced = table(spark, "panel_feed", [line(sales=100.0, units=10.0, city=city) for city in ("C", None, "partner")])
     lines = table(spark, "master_lines", master_lines(["101|A|TAB|1|6|", "101|B|TAB|1|none|"], []))
     packs = catalogue.pack_lookup(catalogue.pack_master(lines))
     products = catalogue.product_lookup(table(spark, "product_names", [{"pack_id": "101", "prd_desc": "PILL"}] * 3))
-    own = delivery.own_rows(priced, packs, products, rule_table(spark, "partner_city", {"city": "partner"}, {}), DEFAULTS)
+    own = delivery.own_rows(
+        priced, packs, products, rule_table(spark, "partner_city", {"city": "partner"}, {}), DEFAULTS
+    )
     assert values(own, "city", "sales", "units", "dosage_units") == [(None, 600, 60, 180), ("C", 600, 60, 180)]
 
 
 def test_corporations_are_reassigned_and_then_renamed(spark):
-    owners = rule_table(spark, "product_corp", {"prod_desc": "PILL", "new_corp": "OLD"}, {"prod_desc": "PILL", "new_corp": "LATE"})
+    owners = rule_table(
+        spark, "product_corp", {"prod_desc": "PILL", "new_corp": "OLD"}, {"prod_desc": "PILL", "new_corp": "LATE"}
+    )
     renames = rule_table(spark, "corp_rename", {"corp_desc": "OLD", "new_corp": "NEW"}, {"new_corp": "FROM NULL"})
     corrected = rules.correct_corporations(
         rows(spark, delivered(), delivered(prod_desc=None), delivered(prod_desc="SYRUP")), owners.union(renames)
@@ -63,7 +69,9 @@ def test_repricing_leaves_volumes_unknown_where_only_a_null_prevents_a_match(spa
     repriced = rules.reprice(rows(spark, *[delivered(city=city, pack_id=pack) for city, pack in keys]), fixed)
     unknown, kept = (None, None), (10, 50)
     expected = [unknown, unknown, kept, unknown, (25, 50), unknown, kept, kept]
-    assert values(repriced, "city", "pack_id", "units", "dosage_units") == [key + volumes for key, volumes in zip(keys, expected)]
+    assert values(repriced, "city", "pack_id", "units", "dosage_units") == [
+        key + volumes for key, volumes in zip(keys, expected)
+    ]
 
 
 def test_the_first_matching_adjustment_wins_and_blank_conditions_match_anything(spark):
@@ -76,7 +84,11 @@ def test_the_first_matching_adjustment_wins_and_blank_conditions_match_anything(
         {"city": "nowhere", "factor": 5.0},
     )
     unadjusted = rows(spark, delivered(pack_id="1"), delivered(pack_id=None), delivered(pack_id="3", prod_desc=None))
-    assert values(rules.adjust(unadjusted, adjustments), "pack_id", "sales", "units") == [(None, 300, 30), ("1", 200, 20), ("3", 100, 10)]
+    assert values(rules.adjust(unadjusted, adjustments), "pack_id", "sales", "units") == [
+        (None, 300, 30),
+        ("1", 200, 20),
+        ("3", 100, 10),
+    ]
     audit = values(rule_effects(unadjusted, adjustments), "rule_no", "rows_matched", "rows_won", "sales_after")
     assert audit == [(2, 1, 1, 200), (3, 2, 1, 300), (4, 0, 0, 0)]
 
@@ -88,17 +100,31 @@ def test_the_nation_sums_all_cities_but_only_targets_are_delivered(spark):
 
 
 def test_measures_repeat_per_dose_and_have_no_patient_days_for_a_zero_dose(spark):
-    doses = [{"sheet": "chart", "prod_name": "PILL TAB 10 MKR", "dly_dosage": 2.0}, {"sheet": "manual1", "pack_id": "0000101", "dly_dosage": 0.0}]
+    doses = [
+        {"sheet": "chart", "prod_name": "PILL TAB 10 MKR", "dly_dosage": 2.0},
+        {"sheet": "manual1", "pack_id": "0000101", "dly_dosage": 0.0},
+    ]
     labels = [{"atc3": "A1", "category": "Pills"}, {"province": "P", "city": "C", "province_en": "Pe", "city_en": "Ce"}]
     adjusted = rows(spark, delivered(pck_desc="TAB   10"))
-    long = dashboard.measures(adjusted, dashboard.daily_doses(adjusted, table(spark, "daily_doses", doses)), table(spark, "delivery_labels", labels))
+    long = dashboard.measures(
+        adjusted,
+        dashboard.daily_doses(adjusted, table(spark, "daily_doses", doses)),
+        table(spark, "delivery_labels", labels),
+    )
     assert values(long, "category", "city") == [("Pills", "Ce")] * 8
     assert values(long.filter("measurement = 'PDot'"), "value") == [None, 25]
 
 
 def test_only_history_with_a_rule_is_carried_forward(spark):
     figure = {"date": "2020Q1", "city": "Ce", "prod_desc": "PILL", "value": 10.0}
-    history = [figure, figure, figure | {"date": "2019"}, figure | {"value": None}, figure | {"city": "blank"}, figure | {"city": None}]
+    history = [
+        figure,
+        figure,
+        figure | {"date": "2019"},
+        figure | {"value": None},
+        figure | {"city": "blank"},
+        figure | {"city": None},
+    ]
     growth = rule_table(
         spark,
         "extrapolate",

@@ -22,12 +22,19 @@ def test_padding_never_shortens(spark):
 
 
 def test_retired_prefixes_keep_only_two_pack_digits(spark):
-    recoded = apply(spark, codes.current_code("v", Settings().retired_prefixes), ["4777502", "06470019", "47775", "1234567", None])
+    recoded = apply(
+        spark, codes.current_code("v", Settings().retired_prefixes), ["4777502", "06470019", "47775", "1234567", None]
+    )
     assert recoded == ["5890602", "6489501", "58906", "1234567", None]
 
 
 def test_valid_codes_are_exactly_seven_ascii_digits(spark):
-    assert apply(spark, codes.is_valid_code("v"), ["0000101", "0000101\n", "０000101", None]) == [True, False, False, False]
+    assert apply(spark, codes.is_valid_code("v"), ["0000101", "0000101\n", "０000101", None]) == [
+        True,
+        False,
+        False,
+        False,
+    ]
 
 
 def test_months_count_across_years_and_reject_malformed_codes(spark):
@@ -41,12 +48,24 @@ def test_arrival_day_is_utc_in_any_session(spark):
 
 
 def test_whole_numbers_take_halves_to_even_despite_noise(spark):
-    assert apply(spark, amounts.whole_number("v"), [0.5, 1.5, 2.5, 2.5000000001, -1.5, None], "double") == [0, 2, 2, 2, -2, None]
+    assert apply(spark, amounts.whole_number("v"), [0.5, 1.5, 2.5, 2.5000000001, -1.5, None], "double") == [
+        0,
+        2,
+        2,
+        2,
+        -2,
+        None,
+    ]
 
 
 def test_nan_and_infinity_are_not_usable_amounts(spark):
     assert apply(spark, amounts.nan_to_null("v"), [NAN, 1.0], "double") == [None, 1.0]
-    assert apply(spark, amounts.finite_positive("v"), [NAN, float("inf"), 0.0, 1.0], "double") == [False, False, False, True]
+    assert apply(spark, amounts.finite_positive("v"), [NAN, float("inf"), 0.0, 1.0], "double") == [
+        False,
+        False,
+        False,
+        True,
+    ]
 
 
 def test_first_known_skips_nulls_and_totals_of_nothing_are_zero(spark):
@@ -89,7 +108,13 @@ def test_settings_derive_their_periods():
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"current_year": "20"}, {"baseline_year": "2021"}, {"quarters": ()}, {"growth_bounds": (0, 10)}, {"cap_quantile": 2}]
+    "wrong", [
+        {"current_year": "20"},
+        {"baseline_year": "2021"},
+        {"quarters": ()},
+        {"growth_bounds": (0, 10)},
+        {"cap_quantile": 2},
+    ]
 )
 def test_settings_reject_nonsense(wrong):
     with pytest.raises(ValueError):

@@ -37,7 +37,9 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_once(spark, stored):
 
 def test_a_failed_update_loses_nothing_and_can_be_repeated(spark, stored):
     def fail_midway(stored_rows, changes):
-        return add(stored_rows, changes).withColumn("n", F.when(F.col("n") > 10, F.raise_error("lost executor")).otherwise(F.col("n")))
+        return add(stored_rows, changes).withColumn(
+            "n", F.when(F.col("n") > 10, F.raise_error("lost executor")).otherwise(F.col("n"))
+        )
 
     changes = frame(spark, SCHEMA, [("202001", 10), ("202002", 1)])
     with pytest.raises(Exception, match="lost executor"):
@@ -71,4 +73,8 @@ def test_restating_twice_gives_the_same_history(spark, tmp_path):
     for _ in range(2):
         stored_history.start_from(table(spark, "dashboard_history", history))
         stored_history.restate(table(spark, "dashboard_history", [figure, figure | {"value": 9.0}]))
-        assert values(stored_history.table.read(), "origin", "value") == [("batch", None), ("batch", 9), *[("history", 3)] * 2]
+        assert values(stored_history.table.read(), "origin", "value") == [
+            ("batch", None),
+            ("batch", 9),
+            *[("history", 3)] * 2,
+        ]

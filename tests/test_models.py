@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import adjustment_factors, bootstrap, calibration, city_tiers, forecast, site_income, site_segments
+from panelcast.models import (
+    adjustment_factors,
+    bootstrap,
+    calibration,
+    city_tiers,
+    forecast,
+    site_income,
+    site_segments,
+)
 from panelcast.models.donor_options import approx_slope_cap
 from panelcast.models.price_index import place_effects
 from panelcast.models.raking import rake
@@ -21,34 +29,52 @@ from panelcast.specs import spec_sql
 from tests.builders import delivered, frame, line, site, table, values, write_inputs
 from tests.compare import assert_same_rows, run_sql
 
+POINTS = "g string, copies long, x double, y double"
+
 
 def test_rank_correlation_handles_ties_and_constant_sides(spark, either_size):
     points = [("ties", 1, x, y) for x, y in [(1, 2), (2, 1), (2, 5), (4, 5), (9, 5)]]
     points += [("constant", 2, 1, 3), ("constant", 1, 2, 3), (None, 1, 1, 1)]
-    found = calibration.rank_correlation(frame(spark, "g string, copies long, x double, y double", points), ["g"])
-    assert values(found, "g", "pairs", "correlation") == [(None, 1, None), ("constant", 3, None), ("ties", 5, pytest.approx(0.630893))]
+    found = calibration.rank_correlation(frame(spark, POINTS, points), ["g"])
+    assert values(found, "g", "pairs", "correlation") == [
+        (None, 1, None),
+        ("constant", 3, None),
+        ("ties", 5, pytest.approx(0.630893)),
+    ]
 
 
 def test_a_perfect_line_far_from_the_origin_has_no_residual(spark):
     points = [("line", n, 1e7 + n, 3.7 * (1e7 + n) + 5) for n in range(1, 6)] + [("two x", 9, x, x) for x in (1, 2)]
-    (fit,) = calibration.least_squares(frame(spark, "g string, copies long, x double, y double", points), ["g"]).collect()
+    (fit,) = calibration.least_squares(frame(spark, POINTS, points), ["g"]).collect()
     assert (fit.g, fit.points, fit.slope, fit.rmse) == ("line", 15, pytest.approx(3.7), pytest.approx(0, abs=1e-6))
 
 
 def test_raked_weights_meet_both_margins(spark):
     chance = random.Random(5)
     sites = [(str(n), chance.choice("ABC"), chance.uniform(1, 2999), n % 3 == 0) for n in range(150)]
-    ignored = [("unsampled band", "A", 9000, False), ("unsampled province", "Z", 5, False), (None, "A", 5, True), ("debt", "A", -5, True)]
-    weighted = rake(frame(spark, "pchc string, province string, est double, in_panel boolean", sites + ignored), 20).toPandas()
+    ignored = [
+        ("unsampled band", "A", 9000, False),
+        ("unsampled province", "Z", 5, False),
+        (None, "A", 5, True),
+        ("debt", "A", -5, True),
+    ]
+    universe = frame(spark, "pchc string, province string, est double, in_panel boolean", sites + ignored)
+    weighted = rake(universe, 20).toPandas()
     reached = weighted.assign(income=weighted.est * weighted.weight)
-    assert reached[reached.band == "small"].income.sum() == pytest.approx(sum(est for _, _, est, _ in sites if est < 1000))
-    assert reached[reached.province == "A"].income.sum() == pytest.approx(sum(est for _, p, est, _ in sites if p == "A"))
+    assert reached[reached.band == "small"].income.sum() == pytest.approx(
+        sum(est for _, _, est, _ in sites if est < 1000)
+    )
+    assert reached[reached.province == "A"].income.sum() == pytest.approx(
+        sum(est for _, p, est, _ in sites if p == "A")
+    )
 
 
 @pytest.mark.parametrize("broadcast_packs", [0, 100])
 def test_the_price_index_sees_through_the_pack_mix(spark, broadcast_packs):
     cells = [("cheap", "A", 1), ("shared", "A", 10), ("shared", "B", 10 * 0.8), ("dear", "B", 1000 * 0.8)]
-    prices = frame(spark, "packid string, city string, price double", cells).withColumn("province", F.lit(None).cast("string"))
+    prices = frame(spark, "packid string, city string, price double", cells).withColumn(
+        "province", F.lit(None).cast("string")
+    )
     index = dict(values(place_effects(prices, 12, broadcast_packs), "city", "price_index"))
     assert index["B"] / index["A"] == pytest.approx(0.8, rel=1e-3)
 
@@ -73,7 +99,9 @@ def test_price_bands_lie_at_nearly_the_right_rank(spark, tmp_path):
 
 
 def test_site_reach_is_close_and_ignores_repeats(spark, tmp_path):
-    lines = [line(pchc=str(n)) for n in range(30_000)] + [line("202004", pchc=str(n % 50), province=None) for n in range(500)]
+    lines = [line(pchc=str(n)) for n in range(30_000)] + [
+        line("202004", pchc=str(n % 50), province=None) for n in range(500)
+    ]
     reach = approx_site_reach(spark, write_inputs(tmp_path, panel_feed=[*lines, line(pchc=None), line(sales=0.0)]))
     assert values(reach, "level", "province", "quarter", "line_count", "sites") == [
         ("all", None, None, 30_500, pytest.approx(30_000, rel=0.03)),
@@ -91,10 +119,13 @@ def test_learned_segments_are_compact_and_ordered_by_income(spark, medium_dir):
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert list(means.index) == [1, 2, 3, 4] and means.est.is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == sites.segment).mean() >= 0.95
-    assert distances[np.arange(len(sites)), sites.segment - 1].sum() <= 0.3 * ((points - points.mean()) ** 2).to_numpy().sum()
+    to_own_mean = distances[np.arange(len(sites)), sites.segment - 1]
+    assert to_own_mean.mean() <= 0.3 * points.var(ddof=0).sum()
 
 
-@pytest.mark.parametrize(("incomes", "segments"), [([1.0] * 50 + [1.001, 1.002, 1e9], [1] * 50 + [2, 3, 4]), ([5.0, 5.0], [1, 1])])
+@pytest.mark.parametrize(
+    ("incomes", "segments"), [([1.0] * 50 + [1.001, 1.002, 1e9], [1] * 50 + [2, 3, 4]), ([5.0, 5.0], [1, 1])]
+)
 def test_few_distinct_sites_each_get_a_segment(spark, incomes, segments):
     register = [site(str(n), est) for n, est in enumerate([*incomes, None, 0.0, math.inf])]
     found = values(site_segments.cluster_sites(table(spark, "site_register", register), 4), "est", "segment")
@@ -105,10 +136,13 @@ def test_predicted_tiers_beat_the_commonest_and_ignore_the_own_tier(spark, mediu
     predicted = city_tiers.predict_city_tier(spark, medium_dir).toPandas().set_index("city").sort_index()
     known = predicted.dropna()
     assert predicted.predicted_tier.isin(known.known_tier).all()
-    assert (known.known_tier == known.predicted_tier).mean() >= known.known_tier.value_counts(normalize=True).max() + 0.1
+    commonest = known.known_tier.value_counts(normalize=True).max()
+    assert (known.known_tier == known.predicted_tier).mean() >= commonest + 0.1
 
     tables, city = Inputs(spark, medium_dir), known.index[0]
-    changed = tables["city_tiers"].withColumn("city_tier", F.when(F.col("city") == city, 99.0).otherwise(F.col("city_tier")))
+    changed = tables["city_tiers"].withColumn(
+        "city_tier", F.when(F.col("city") == city, 99.0).otherwise(F.col("city_tier"))
+    )
     again = city_tiers.cross_fitted_tiers(site_master(tables["site_register"]), changed).filter(F.col("city") == city)
     assert values(again, "known_tier", "predicted_tier") == [(99, known.predicted_tier[city])]
 
@@ -128,7 +162,9 @@ def test_predicted_income_beats_the_median_and_ignores_the_own_income(spark, dam
 
 def test_nothing_is_predicted_from_fewer_than_ten_examples(spark, tmp_path):
     register = [site(str(n), city=str(n)) for n in range(9)]
-    folder = write_inputs(tmp_path, site_register=register, city_tiers=[{"city": str(n), "city_tier": 2.0} for n in range(9)])
+    folder = write_inputs(
+        tmp_path, site_register=register, city_tiers=[{"city": str(n), "city_tier": 2.0} for n in range(9)]
+    )
     assert values(city_tiers.predict_city_tier(spark, folder), "predicted_tier") == [None] * 9
     assert values(site_income.predict_site_income(spark, folder), "predicted_est") == [None] * 9
 
@@ -136,12 +172,15 @@ def test_nothing_is_predicted_from_fewer_than_ten_examples(spark, tmp_path):
 def test_the_forecast_is_about_as_good_as_repeating_the_last_quarter(spark, medium_dir):
     rows = forecast.forecast_next_quarter(spark, medium_dir).toPandas()
     assert len(rows) >= 500 and (rows.forecast_sales >= 0).all() and (rows.forecast_sales != rows.last_sales).any()
-    assert (rows.forecast_sales - rows.actual_sales).abs().sum() <= 1.1 * (rows.last_sales - rows.actual_sales).abs().sum()
+    errors = rows[["forecast_sales", "last_sales"]].sub(rows.actual_sales, axis=0).abs().sum()
+    assert errors.forecast_sales <= 1.1 * errors.last_sales
 
 
 def test_the_forecast_learns_a_trend_without_seeing_the_outcome(spark):
     months = ["201901", "201904", "201907", "201910", "202001"]
-    past = [line(month, size * 1.2**step, city=str(size)) for size in range(100, 200) for step, month in enumerate(months)]
+    past = [
+        line(month, size * 1.2**step, city=str(size)) for size in range(100, 200) for step, month in enumerate(months)
+    ]
     blind, informed = (
         forecast.forecast(table(spark, "panel_feed", past + later), "2020Q2").filter("city = '100'").first()
         for later in ([], [line("202004", 1e9, city="100")])
@@ -154,10 +193,8 @@ def test_planted_adjustment_factors_are_recovered(spark):
     chance = random.Random(8)
     planted = {f"P{n}": math.exp(chance.gauss(0.3, 0.5)) for n in range(30)}
     packs = [delivered(prod_desc=product, pack_id=f"{product}-{n}") for product in planted for n in range(8)]
-    history = [
-        pack | {"province": "Pe", "city": "Ce", "measurement": "Sales", "value": 100 * planted[pack["prod_desc"]] * chance.uniform(0.9, 1.1)}
-        for pack in packs
-    ]
+    figure = {"province": "Pe", "city": "Ce", "measurement": "Sales"}
+    history = [pack | figure | {"value": planted[pack["prod_desc"]] * chance.uniform(90, 110)} for pack in packs]
     history += [history[0], history[1] | {"value": None}, history[2] | {"measurement": "Units", "value": 1e9}]
     compared = adjustment_factors.compare_with_history(
         table(spark, "partner_results", [*packs, delivered(prod_desc="NEW")]).withColumn("factor", F.lit(1.0)),
@@ -172,13 +209,16 @@ def test_planted_adjustment_factors_are_recovered(spark):
 
 def test_every_delivered_product_gets_a_usable_factor(spark, damaged_dir):
     proposals = adjustment_factors.learn_adjustment_factors(spark, damaged_dir).toArrow()
-    products = f"SELECT DISTINCT province, city, prod_desc FROM ({spec_sql('adjusted_delivery')}) WHERE prod_desc IS NOT NULL"
+    delivery = spec_sql("adjusted_delivery")
+    products = f"SELECT DISTINCT province, city, prod_desc FROM ({delivery}) WHERE prod_desc IS NOT NULL"
     assert_same_rows(proposals.select(["province", "city", "prod_desc"]), run_sql(products, damaged_dir))
     assert np.isfinite(np.log(proposals["proposed_factor"].to_numpy())).all()
 
 
 def test_sites_are_drawn_once_on_average(spark):
-    draws = spark.range(50_000).select(F.col("id").cast("string").alias("pchc")).select(bootstrap.site_draws(F.lit(1), 0).alias("n"))
+    draws = spark.range(50_000).select(F.col("id").cast("string").alias("pchc")).select(
+        bootstrap.site_draws(F.lit(1), 0).alias("n")
+    )
     assert tuple(draws.agg(F.avg("n"), F.var_pop("n")).first()) == pytest.approx((1, 1), abs=0.03)
 
 
@@ -188,7 +228,8 @@ def test_replicates_repeat_the_imputation_with_their_own_sites(spark, damaged_di
     listed = ", ".join(f"({'NULL' if code is None else repr(code)}, {count})" for code, count in draws if count)
     resampled = f"""
         SELECT lines.* REPLACE (sales * draws AS sales, '2' AS market)
-        FROM ({spec_sql("market_lines")}) lines JOIN (VALUES {listed}) drawn(code, draws) ON pchc IS NOT DISTINCT FROM code
+        FROM ({spec_sql("market_lines")}) lines
+        JOIN (VALUES {listed}) drawn(code, draws) ON pchc IS NOT DISTINCT FROM code
     """
     replicate = plan.site_sales.filter("market = '2'").withColumn("sales", F.expr("sales * draws")).drop("draws")
     assert_same_rows(replicate, run_sql(spec_sql("site_quarter_sales", market_lines=resampled), damaged_dir))
@@ -211,4 +252,6 @@ def test_intervals_surround_the_ordinary_projection(spark, damaged_dir):
 def test_a_replicate_without_the_city_counts_as_zero(spark):
     totals = frame(spark, "market string, sales double", [("0", 25), ("1", 10), ("2", 20), ("3", 30), ("5", 40)])
     found = bootstrap.intervals(totals.selectExpr("*", "'Q' AS quarter", "'P' AS province", "'C' AS city"), 5, 0.5)
-    assert values(found, "sales", "lower", "upper", "bias", "std_error") == [(25, 15, 35, -5, pytest.approx(250**0.5))] * 2
+    assert values(found, "sales", "lower", "upper", "bias", "std_error") == [
+        (25, 15, 35, -5, pytest.approx(250**0.5))
+    ] * 2

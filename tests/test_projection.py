@@ -41,7 +41,9 @@ def test_implausible_growth_is_reset_not_clipped(spark):
 
 
 def test_gaps_are_filled_in_both_directions_with_the_growth_of_steady_sites(spark):
-    steady = [line(date, sales) for date, sales in [("201901", 10.0), ("201902", 10.0), ("202001", 20.0), ("202002", 20.0)]]
+    steady = [
+        line(date, sales) for date, sales in [("201901", 10.0), ("201902", 10.0), ("202001", 20.0), ("202002", 20.0)]
+    ]
     left = [line("201901", 5.0, pchc="left", district=None), line("201902", -1.0, pchc="left", district=None)]
     joined = [line("202001", 8.0, pchc="joined"), line("202003", 0.0, pchc="joined")]
     too_thin = [line("201901", pchc="thin"), line("201802", pchc="thin")]
@@ -60,7 +62,10 @@ def test_imputation_follows_the_settings(spark):
 
 def ratio_model(spark, sites, sales):
     site_rows = [(pchc, "P", city, "D", est, "S", city == "C", copies) for pchc, city, est, copies in sites]
-    sales_rows = [("2020", "2020Q1", "P", city, district, pchc, "OAD", "A1", "ALPHA", "1", value) for pchc, city, district, value in sales]
+    sales_rows = [
+        ("2020", "2020Q1", "P", city, district, pchc, "OAD", "A1", "ALPHA", "1", value)
+        for pchc, city, district, value in sales
+    ]
     place = "province string, city string, district string"
     pack = "market string, atc3 string, molecule string, packid string"
     return RatioModel(
@@ -71,8 +76,16 @@ def ratio_model(spark, sites, sales):
 
 def test_unobserved_sites_get_income_times_slope(spark):
     sites = [("c1", "C", 100, 1), ("c2", "C", 300, 1)]
-    sites += [("returned", "X", 50, 1), ("twice", "X", 10, 2), ("moved", "X", 20, 1), ("debt", "X", -99, 1), ("blank", "X", None, 1)]
-    model = ratio_model(spark, sites, [("c1", "C", "D", 40), ("returned", "X", "D", -5), ("moved", "X", "elsewhere", 999)])
+    sites += [
+        ("returned", "X", 50, 1),
+        ("twice", "X", 10, 2),
+        ("moved", "X", 20, 1),
+        ("debt", "X", -99, 1),
+        ("blank", "X", None, 1),
+    ]
+    model = ratio_model(
+        spark, sites, [("c1", "C", "D", 40), ("returned", "X", "D", -5), ("moved", "X", "elsewhere", 999)]
+    )
     assert values(model.parameters(), "frame_rows", "observed_rows", "slope") == [(2, 1, 0.2)]
     assert values(model.city_sales(), "city", "sales") == [("C", 40 + 60), ("X", 2 * 2 + 4)]
     assert values(model.site_sales(), "pchc", "observed_sales", "estimated_sales") == [
@@ -127,17 +140,30 @@ def test_nearest_donors_keep_all_ties_and_stay_in_their_tier(spark, either_size)
 
 def test_unsampled_cities_copy_their_donor_at_a_capped_slope(spark, tmp_path):
     register = [site("S1", 100.0), site("a", 200.0, city="A"), site("b", 300.0, city="B"), site("z", 1000.0, city="Z")]
-    folder = write_inputs(tmp_path, panel_feed=[line()], site_register=register, city_segments=[{"city": "C", "seg_up": "S"}])
+    folder = write_inputs(
+        tmp_path, panel_feed=[line()], site_register=register, city_segments=[{"city": "C", "seg_up": "S"}]
+    )
     projected = values(outputs.project_universe(spark, folder), "city", "flag", "sales")
     assert projected == [("A", 1, 20), ("B", 1, 30), ("C", 0, 10), ("Z", 1, pytest.approx(79))]
 
 
 def test_prices_fall_back_level_by_level(spark):
-    lines = [line("202001", 10.0), line("202004", 30.0), line("202001", 50.0, city=None), line("202001", 120.0, province="Q")]
-    lines += [line("202002", -5.0), line("202007", 999.0)]
+    lines = [line("202001", 10.0), line("202004", 30.0), line("202002", -5.0), line("202007", 999.0)]
+    lines += [line("202001", 50.0, pchc="S2", city=None), line("202001", 120.0, pchc="S3", province="Q")]
     book = pricing.price_book(pricing.level_prices(monthly(spark, lines), DEFAULTS))
-    wanted = [(quarter, *place) for place in [("P", "C"), ("P", "other"), (None, None)] for quarter in ("2020Q1", "2020Q3")]
+    wanted = [
+        (quarter, *place) for place in [("P", "C"), ("P", "other"), (None, None)] for quarter in ("2020Q1", "2020Q3")
+    ]
     rows = frame(spark, "quarter string, province string, city string", [*wanted, ("2020Q1", "P", None)])
     rows = rows.selectExpr("*", "'2020' AS year", "'OAD' AS market", "explode(array('0000101', 'unsold')) AS packid")
     quoted = pricing.with_price(rows, book).select("level", "price").distinct()
-    assert values(quoted, "level", "price") == [(0, None), (1, 10), (1, 50), (2, 20), (3, 30), (4, 30), (5, 60), (6, 52.5)]
+    assert values(quoted, "level", "price") == [
+        (0, None),
+        (1, 10),
+        (1, 50),
+        (2, 20),
+        (3, 30),
+        (4, 30),
+        (5, 60),
+        (6, 52.5),
+    ]

@@ -55,8 +55,13 @@ def test_a_run_on_empty_inputs_replaces_earlier_outputs_with_empty_ones(spark, t
 
 def test_bad_inputs_stop_the_run_before_any_write(spark, tiny_dir, tmp_path):
     pq.write_table(arrow_table("daily_doses", []).drop_columns("dly_dosage"), Path(tiny_dir, "daily_doses.parquet"))
-    pq.write_table(frame(spark, "pack_id long, prd_desc string", [(101, "PILL")]).toArrow(), Path(tiny_dir, "product_names.parquet"))
-    with pytest.raises(InputError, match="product_names.pack_id is bigint, not string; daily_doses lacks column dly_dosage"):
+    pq.write_table(
+        frame(spark, "pack_id long, prd_desc string", [(101, "PILL")]).toArrow(),
+        Path(tiny_dir, "product_names.parquet"),
+    )
+    with pytest.raises(
+        InputError, match="product_names.pack_id is bigint, not string; daily_doses lacks column dly_dosage"
+    ):
         quarterly_run(spark, tiny_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
@@ -74,7 +79,12 @@ def test_resuming_redoes_only_what_is_unfinished_or_out_of_date(spark, tiny_dir,
     names = [output.name for output in OUTPUTS]
 
     def redone(**settings):
-        return set(values(resume_quarterly_run(spark, tiny_dir, str(out), Settings(**settings)).filter("NOT reused"), "output_name"))
+        return set(
+            values(
+                resume_quarterly_run(spark, tiny_dir, str(out), Settings(**settings)).filter("NOT reused"),
+                "output_name",
+            )
+        )
 
     with pytest.raises(OSError, match="disk full"):
         QuarterlyRun.over(spark, tiny_dir, store=FailsWhilePricing(spark, str(out))).run()
@@ -103,7 +113,10 @@ def test_rerunning_some_markets_replaces_only_their_folders(spark, tiny_dir, tmp
     assert set(values(all_markets_run(spark, tiny_dir, str(out)), "market")) == {"OAD", "HTN", "a/b 市"}
     untouched = files_below(out / "priced_markets" / "for_market=OAD")
 
-    pq.write_table(arrow_table("panel_feed", [line(sales=99.0), line(market="HTN", sales=7.0)]), Path(tiny_dir, "panel_feed.parquet"))
+    pq.write_table(
+        arrow_table("panel_feed", [line(sales=99.0), line(market="HTN", sales=7.0)]),
+        Path(tiny_dir, "panel_feed.parquet"),
+    )
     totals = all_markets_run(spark, tiny_dir, str(out), markets=["HTN", "a/b 市"])
     assert values(totals.filter("city = 'C'"), "market", "sales") == [("HTN", 7), ("OAD", 10)]
     assert untouched and files_below(out / "priced_markets" / "for_market=OAD") == untouched
@@ -113,11 +126,15 @@ def test_province_files_are_sorted_exact_and_leave_nothing_stale(spark, as_if_la
     write_province_files(table(spark, "partner_results", [delivered(province="stale")]), str(tmp_path))
     # The awkward pack texts are made up to break a careless CSV writer.
     texts = [' A,  "B" ', "back\\slash\\", "two\nlines", "carriage\rreturn\r\n", "#hash"]
-    records = [delivered(province="省", city=city, pck_desc=text, sales=1 / 3e-9) for city in ("B", None, "A") for text in texts]
+    records = [
+        delivered(province="省", city=city, pck_desc=text, sales=1 / 3e-9) for city in ("B", None, "A") for text in texts
+    ]
     rows = table(spark, "partner_results", [*records, delivered(province=None), delivered(province="")])
 
     read_back = write_province_files(rows, str(tmp_path))
-    assert values(read_back.filter("province = '省'"), *rows.columns) == values(rows.filter("province = '省'"), *rows.columns)
+    assert values(read_back.filter("province = '省'"), *rows.columns) == values(
+        rows.filter("province = '省'"), *rows.columns
+    )
     assert values(control_totals(read_back), "province", "row_count", "cities") == [(None, 2, 1), ("省", 15, 2)]
     assert len({path.parent for path in files_below(tmp_path)}) == 2
     cities = []

@@ -29,7 +29,9 @@ def write_text(path: Path, *lines: str, newline: str = "\n") -> str:
 def test_drops_survive_the_trip_through_text(spark, tmp_path):
     # The awkward names are made up to break a careless CSV reader.
     names = [' 卫生院, "东" ', "two\nlines", "cr\rand\r\ncrlf", "\\", '"', " ", "null", "NaN", "😀", None]
-    lines = [line(hospital=name, sales=0.1 + 0.2, received_at=datetime(2020, 1, 1, 0, 0, 0, 123456, UTC)) for name in names]
+    lines = [
+        line(hospital=name, sales=0.1 + 0.2, received_at=datetime(2020, 1, 1, 0, 0, 0, 123456, UTC)) for name in names
+    ]
     lines.append(line(sales=float("inf"), units=float("-inf")))
     sent = table(spark, "panel_feed", [*lines, line(hospital="", sales=NAN)])
     csv_writer(sent).save(str(tmp_path / "drops" / "2020+01 [100%]"))
@@ -74,7 +76,9 @@ def test_validation_names_every_failed_check_and_keeps_rows_whole(spark, tmp_pat
         (8, "resent"),
         (9, "amount"),
     ]
-    passed, quarantined = (spark.read.parquet(f"{tmp_path}/validated_feed/verdict={name}") for name in ("passed", "quarantined"))
+    passed, quarantined = (
+        spark.read.parquet(f"{tmp_path}/validated_feed/verdict={name}") for name in ("passed", "quarantined")
+    )
     assert values(passed, "row_no") == [1, 10]
     assert values(quarantined.filter("row_no = 6"), "packid", "failed_checks") == [("101", ["packid", "product"])]
 
@@ -105,7 +109,9 @@ def test_dose_sheets_are_stacked_without_their_title_rows(spark, tmp_path):
 def test_master_lines_keep_their_order_when_the_file_is_split(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "200")
     packs = [f"{code}|PILL|TAB|7|10|2001" for code in range(60)]
-    lines = sheets.read_master_files(spark, write_text(tmp_path / "p.txt", *packs), write_text(tmp_path / "c.txt", "7|MAKER"))
+    lines = sheets.read_master_files(
+        spark, write_text(tmp_path / "p.txt", *packs), write_text(tmp_path / "c.txt", "7|MAKER")
+    )
     assert [text for _, text in values(lines, "line_no", "line_text")] == [*packs, "7|MAKER"]
     assert len(set(values(lines, "line_no"))) == 61
     assert values(pack_master(lines), "corp_desc") == ["MAKER"] * 60

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -14,11 +16,20 @@ from tests.compare import assert_same_rows, run_sql
 STATED_JOBS = [job for job in JOBS if job.__name__ in spec_names()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, damaged_dir):
+    """The results of the selected jobs. On inputs this small a job mostly waits, so several run at once."""
+    selected = [test.callspec.params["job"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: job(spark, damaged_dir).toArrow(), job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement_on_damaged_inputs(spark, damaged_dir, job):
+def test_job_matches_its_statement_on_damaged_inputs(results, damaged_dir, job):
     expected = run_sql(spec_sql(job.__name__), damaged_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, damaged_dir), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_each_market_is_projected_as_if_it_were_alone(spark, damaged_dir):

@@ -52,9 +52,16 @@ def test_copies_are_dropped_within_and_across_batches(consume):
 
 
 def test_running_prices_add_up_usable_lines(consume):
-    first = [line(packid="4777501", sales=30.0, city=None), line(sales=float("inf")), line(units=0.0), line(packid=None)]
+    first = [
+        line(packid="4777501", sales=30.0, city=None),
+        line(sales=float("inf")),
+        line(units=0.0),
+        line(packid=None),
+    ]
     prices = consume(CityPrices, first, [line(packid="5890601", units=3.0, city=None)]).result()
-    assert values(prices, "packid", "city", "line_count", "sales", "units", "price") == [("5890601", None, 2, 40, 4, 10)]
+    assert values(prices, "packid", "city", "line_count", "sales", "units", "price") == [
+        ("5890601", None, 2, 40, 4, 10)
+    ]
 
 
 def test_readiness_publishes_each_change_of_status_once(consume):
