@@ -34,3 +34,9 @@ def without_spaces(name: str) -> Column:
 def ascii_upper(name: str) -> Column:
     """Upper-case ASCII letters only, which keeps the length and units such as 'µG' intact."""
     return F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def folder_name(text: Column, ascii_only: bool = True) -> Column:
+    """The text itself if it is a short word that any file system takes, else its digest; null stays null."""
+    letter = "[A-Za-z0-9-]" if ascii_only else r"[\p{L}\p{N}-]"
+    return F.when(text.rlike(rf"\A{letter}{{1,40}}\z"), text).otherwise(F.sha2(text, 256))

@@ -62,11 +62,13 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     steps.pack_daily_dose,
     steps.dashboard_measures,
     feed.validate_panel_feed,
+    feed.resent_sales,
     feed.resolve_uncoded_rows,
     lookups.lookup_key_conflicts,
     lookups.unmatched_pack_report,
     lookups.dose_match_suggestions,
     sites.site_geography_conflicts,
+    sites.unprojected_sites,
     sites.site_identity_clusters,
     prices.price_outliers,
     prices.approx_price_bands,
@@ -77,6 +79,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     coverage.panel_coverage,
     coverage.imputation_share,
     coverage.price_source_mix,
+    coverage.donor_reliance,
     coverage.reporting_gaps,
     coverage.approx_site_reach,
     market.site_potential,

@@ -15,7 +15,6 @@ from panelcast.operators.joins import fan_out, join_on
 from panelcast.operators.ordered import closest, with_adjacent_candidates
 from panelcast.operators.quantiles import exact_quantile
 from panelcast.settings import Settings
-from panelcast.sources.workspace import materialize
 
 DONOR_POOL = ("market", "tier")
 DONOR_INCOME = (*DONOR_POOL, "donor_est")
@@ -78,28 +77,32 @@ def slope_caps(matches: DataFrame, settings: Settings) -> DataFrame:
     return quantiles.select("market", F.col("quantile").alias("cap"))
 
 
-def project_unsampled(matches: DataFrame, caps: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
-    """The donors' ``sales`` times the capped slope, where above 0, for each city not in ``sampled`` (``flag`` 1)."""
+def capped_targets(matches: DataFrame, caps: DataFrame, sampled: DataFrame) -> DataFrame:
+    """The matches of the cities that are not in ``sampled``, whatever their province, with the slope capped."""
     unsampled = join_on(matches, sampled.select("market", "city").distinct(), ["city", "market"], "anti")
-    targets = unsampled.join(caps, "market").select(*DONOR_INCOME, *PLACE, F.least("slope", "cap").alias("slope"))
+    return unsampled.join(caps, "market").select(*DONOR_INCOME, *PLACE, F.least("slope", "cap").alias("slope"))
+
+
+def project_unsampled(targets: DataFrame, sales: DataFrame) -> DataFrame:
+    """For each of the stored ``capped_targets``, its donors' sales times its slope, where above 0 (``flag`` 1)."""
     offered = sales.drop(*PLACE, "pop").withColumnRenamed("est", "donor_est")
-    scaled = fan_out(materialize(targets), offered, DONOR_INCOME).withColumns(
+    scaled = fan_out(targets, offered, DONOR_INCOME).withColumns(
         {"year": F.substring("quarter", 1, 4), "sales": F.expr("sales * slope"), "flag": F.lit(1)}
     )
     return scaled.filter("sales > 0").drop("tier", "donor_est", "slope")
 
 
-def project_all_cities(matches: DataFrame, caps: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
+def project_all_cities(targets: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
     """The sampled cities' projection plus that of all others. Tied donors each give their own rows."""
     columns = (*PROJECTION_KEY, "sales", "flag")
-    return project_unsampled(matches, caps, sales, sampled).select(*columns).union(sampled.select(*columns))
+    return project_unsampled(targets, sales).select(*columns).union(sampled.select(*columns))
 
 
-def project_city_totals(matches: DataFrame, caps: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
+def project_city_totals(targets: DataFrame, sales: DataFrame, sampled: DataFrame) -> DataFrame:
     """``project_all_cities`` summed per market, quarter, city and flag, without copying single packs.
 
     A slope keeps either all of a donor's positive rows or all of its negative ones, so each kind is summed first.
     """
     pooled = sales.groupBy(*DONOR_POOL, "est", "quarter", F.signum("sales").alias("sign")).agg(*totals("sales"))
-    rows = project_unsampled(matches, caps, pooled, sampled).unionByName(sampled, allowMissingColumns=True)
+    rows = project_unsampled(targets, pooled).unionByName(sampled, allowMissingColumns=True)
     return rows.groupBy("market", "quarter", *PLACE, "flag").agg(*totals("sales"))

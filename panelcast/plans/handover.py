@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_MEASURES
 from panelcast.functions.amounts import totals
+from panelcast.functions.names import folder_name
 from panelcast.functions.ordering import ascending
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -26,7 +27,7 @@ def write_province_files(delivery: DataFrame, path: str) -> DataFrame:
     """
     spark = delivery.sparkSession
     province = F.nullif("province", F.lit(""))
-    name = province if Folder(spark, path).takes_any_name() else F.hex(province)
+    name = folder_name(province, ascii_only=not Folder(spark, path).takes_any_name())
     ordered = sorted_for_writing(delivery.withColumn(FOLDER, name), [F.asc(FOLDER), *ascending(ROW_ORDER)])
     csv_writer(ordered).partitionBy(FOLDER).option("partitionOverwriteMode", "static").save(path, mode="overwrite")
     return read_csv(spark, [path], delivery.schema).withColumn("province", province)

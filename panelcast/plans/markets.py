@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import totals
+from panelcast.functions.names import folder_name
 from panelcast.plans.projection import MultiMarketPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
@@ -19,20 +20,15 @@ from panelcast.sources.workspace import output_folder
 FOLDER = "for_market"
 
 
-def _folder_name(market: Column) -> Column:
-    """The market's own name if that is safe in any path, else its digest. The rows keep the exact text."""
-    return F.when(market.rlike(r"\A[A-Za-z0-9-]{1,40}\z"), market).otherwise(F.sha2(market, 256))
-
-
 def _write_markets(priced: DataFrame, path: str, markets: Sequence[str] | None) -> None:
     """Replace the whole table, or only the folders of the given markets, also of those that now have no rows."""
     spark = priced.sparkSession
     if markets is None:
-        writer = priced.withColumn(FOLDER, _folder_name(F.col("market"))).write.partitionBy(FOLDER)
+        writer = priced.withColumn(FOLDER, folder_name(F.col("market"))).write.partitionBy(FOLDER)
         writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
         return
     for market in markets:
-        folder = spark.range(1).select(_folder_name(F.lit(market))).first()[0]
+        folder = spark.range(1).select(folder_name(F.lit(market))).first()[0]
         priced.filter(F.col("market") == market).write.parquet(child(path, f"{FOLDER}={folder}"), "overwrite")
 
 

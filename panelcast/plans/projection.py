@@ -94,15 +94,20 @@ class ProjectionPlan(Plan):
         """The greatest slope that is applied to a donor's sales."""
         return donors.slope_caps(self.donor_matches, self.settings)
 
+    @shared_stage
+    def donor_targets(self) -> DataFrame:
+        """The cities that are projected from donors, with their capped slopes."""
+        return donors.capped_targets(*self.gather("donor_matches", "slope_caps", "sampled_cities"))
+
     @stage
     def projection(self) -> DataFrame:
         """Projected sales of all cities, per quarter and pack."""
-        return donors.project_all_cities(*self.gather("donor_matches", "slope_caps", "donor_sales", "sampled_cities"))
+        return donors.project_all_cities(self.donor_targets, self.donor_sales, self.sampled_cities)
 
     @stage
     def city_totals(self) -> DataFrame:
         """Projected sales of all cities, per quarter."""
-        return donors.project_city_totals(*self.gather("donor_matches", "slope_caps", "donor_sales", "sampled_cities"))
+        return donors.project_city_totals(self.donor_targets, self.donor_sales, self.sampled_cities)
 
     @stage
     def price_levels(self) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.columns import PLACE
+from panelcast.functions.amounts import share, total
 from panelcast.functions.codes import is_valid_code
 from panelcast.functions.fingerprints import line_fingerprint
 from panelcast.functions.names import without_spaces
 from panelcast.functions.periods import month_number, quarter_of_year
 from panelcast.operators.sites import name_mapping
+from panelcast.plans.projection import ProjectionPlan
+from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.storage import child
 from panelcast.sources.workspace import materialize, output_folder
@@ -36,7 +40,7 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
     - 'amount': units or sales are missing or infinite
     - 'resent': an earlier row has the same content
 
-    Copies are found by an aggregation, not a window, so a line sent a billion times costs no more than others.
+    Copies are found by an aggregation, not a window, so those of one line never have to meet in one task.
     """
     rows = feed.withColumn("_line", line_fingerprint())
     copies = rows.groupBy("_line").agg(F.min("row_no").alias("_first_sent"), F.count("*").alias("copies"))
@@ -75,6 +79,19 @@ def validate_panel_feed(spark: SparkSession, input_dir: str, output_dir: str | N
     return quarantine.select("row_no", F.explode("failed_checks").alias("failed_check"))
 
 
+def resent_sales(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how far resent lines, which the panel counts like any other, inflate each city's quarterly sales."""
+    lines = ProjectionPlan.over(spark, input_dir, settings).lines
+    copies = lines.groupBy(line_fingerprint(), "quarter", *PLACE, "sales").agg(F.count("*").alias("copies"))
+    cities = copies.groupBy("quarter", *PLACE).agg(
+        F.sum("copies").alias("line_count"),
+        F.sum(F.expr("copies - 1")).alias("resent_lines"),
+        total(F.expr("sales * copies")).alias("sales"),
+        total(F.expr("sales * nullif(copies - 1, 0)")).alias("resent_sales"),
+    )
+    return cities.filter("resent_lines > 0").withColumn("resent_share", share("resent_sales", F.col("sales")))
+
+
 def match_site_names(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Count the site codes that fit each row's city and name, spaces aside, and give the code if only one does.
 

@@ -9,6 +9,7 @@ from panelcast.columns import GEOGRAPHY
 from panelcast.functions.amounts import totals
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import join_on
+from panelcast.operators.sites import with_segment_key
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
@@ -28,6 +29,22 @@ def site_geography_conflicts(spark: SparkSession, input_dir: str, settings: Sett
     return conflicts.select("pchc", *GEOGRAPHY, *site, "quarters", "sales")
 
 
+def unprojected_sites(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the sites of panel cities that get no estimate because they lack a segment or an income above 0.
+
+    The projection passes over them silently, so each one makes its city's sales too low.
+    """
+    plan = ProjectionPlan.over(spark, input_dir, settings)
+    imputed, universe = plan.gather("imputed", "site_universe")
+    panel_cities = imputed.filter(F.col("year") == settings.current_year).select("city").distinct()
+    keyed = with_segment_key(join_on(universe, panel_cities, ["city"], "semi"), plan.tables["analyst_rules"])
+    listed = plan.segment_table.select("segment_key", F.lit(True).alias("listed")).distinct()
+    checked = join_on(keyed, listed, ["segment_key"], "left").select(
+        *universe.columns, F.isnotnull("listed").alias("has_segment"), (F.zeroifnull("est") > 0).alias("has_income")
+    )
+    return checked.filter("NOT (has_segment AND has_income)")
+
+
 def shared_name_links(register: DataFrame) -> DataFrame:
     """Links between codes that bear the same name or alias in one district.
 

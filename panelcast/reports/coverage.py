@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import finite_positive, share, total, totals
 from panelcast.functions.periods import month_code, month_number
 from panelcast.operators import pricing
+from panelcast.operators.donors import DONOR_INCOME
+from panelcast.operators.joins import join_on, stack
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.workspace import materialize
 
 # Sketches of 2**13 registers count distinct values with a standard error of about 1%.
 SKETCH_BITS = 13
@@ -20,15 +23,21 @@ SKETCH_BITS = 13
 def panel_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which share of sites and of drug income the sample covers, by city, province and nation."""
     sites = ProjectionPlan.over(spark, input_dir, settings).site_universe.dropna(subset="pchc")
-    cities = sites.groupBy(*PLACE).agg(
-        F.count("*").alias("sites"),
-        F.count_if("in_panel").alias("sample_sites"),
-        total("est").alias("est"),
-        total(F.when(F.col("in_panel"), F.col("est"))).alias("sample_est"),
+    measures = {
+        "sites": F.count("*"),
+        "sample_sites": F.count_if("in_panel"),
+        "est": total("est"),
+        "sample_est": total(F.when(F.col("in_panel"), F.col("est"))),
+    }
+    cities = materialize(sites.groupBy(*PLACE).agg(*[measure.alias(name) for name, measure in measures.items()]))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]
+    levels = stack(
+        [
+            cities.withColumn("level", F.lit("city")),
+            cities.groupBy("province").agg(*sums, F.lit("province").alias("level")),
+            cities.agg(*sums, F.lit("national").alias("level")),
+        ]
     )
-    measures = ("sites", "sample_sites", "est", "sample_est")
-    level = F.when(F.grouping("province") == 1, "national").when(F.grouping("city") == 1, "province").otherwise("city")
-    levels = cities.rollup(*PLACE).agg(level.alias("level"), *[F.sum(name).alias(name) for name in measures])
     return levels.select("level", *PLACE, *measures, share("sample_est", F.col("est")).alias("coverage"))
 
 
@@ -53,6 +62,32 @@ def price_source_mix(spark: SparkSession, input_dir: str, settings: Settings = D
     return levels.withColumn("sales_share", F.try_divide("sales", F.sum("sales").over(Window.partitionBy(*group))))
 
 
+def donor_reliance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many unsampled cities, and how much projected sales, rest on each donor city.
+
+    ``leverage`` is projected sales per unit of the donor's own panel sales. Where it
+    is high, one site's reporting error is multiplied into the national figure.
+    """
+    plan = ProjectionPlan.over(spark, input_dir, settings)
+
+    def by_sign(name: str) -> list[Column]:
+        parts = {"positive": F.greatest(name, F.lit(0.0)), "negative": F.least(name, F.lit(0.0))}
+        return [F.sum(part).alias(f"{sign}_{name}") for sign, part in parts.items()]
+
+    demand = plan.donor_targets.groupBy(*DONOR_INCOME).agg(F.count("*").alias("cities"), *by_sign("slope"))
+    donors = plan.donor_sales.withColumnRenamed("est", "donor_est").groupBy(*DONOR_INCOME, *PLACE)
+    supply = donors.agg(F.sum("sales").alias("panel_sales"), *by_sign("sales"))
+    projected = F.expr("positive_slope * positive_sales + negative_slope * negative_sales")
+    return join_on(supply, demand, DONOR_INCOME).select(
+        *PLACE,
+        "tier",
+        "cities",
+        "panel_sales",
+        projected.alias("projected_sales"),
+        share(projected, F.col("panel_sales")).alias("leverage"),
+    )
+
+
 def silent_runs(feed: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Each run of months, after a site's first report and up to ``last_month``, in which the site sent nothing."""
     end = month_number(F.lit(last_month))

@@ -87,6 +87,13 @@ def test_only_a_last_word_without_white_space_is_dropped(spark):
     assert apply(spark, names.without_last_word("v"), ["A B C", "A B ", "A", "A B\n"]) == ["A B", "A B", "A", "A B\n"]
 
 
+def test_folder_names_are_readable_where_that_is_safe(spark):
+    texts = ["甲省", None, "../up", "", "x" * 400]
+    found = apply(spark, names.folder_name(F.col("v"), ascii_only=False), texts)
+    assert found[:2] == ["甲省", None]
+    assert all(len(name) == 64 and name.isalnum() for name in found[2:])
+
+
 def test_fingerprints_tell_content_but_not_arrival_apart(spark):
     lines = [
         line(sales=0.0),

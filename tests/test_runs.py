@@ -39,7 +39,7 @@ def tiny_dir(tmp_path):
 
 
 def test_all_outputs_are_right_and_sorted_with_the_plans_for_large_tables(spark, as_if_large, medium_dir, tmp_path):
-    quarterly_run(spark, medium_dir, str(tmp_path))
+    assert_same_rows(quarterly_run(spark, medium_dir, str(tmp_path)), run_sql(spec_sql("quarterly_run"), medium_dir))
     for output in OUTPUTS:
         assert_same_rows(OutputStore(spark, str(tmp_path)).read(output), run_sql(spec_sql(output.name), medium_dir))
         in_file_order = [row for path in files_below(tmp_path / output.name) for row in pq.read_table(path).to_pylist()]

@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
 from panelcast.jobs import JOBS
 from panelcast.plans.markets import all_markets_run
+from panelcast.plans.quarterly import quarterly_run
+from panelcast.plans.stages import Plan
 from panelcast.quality.audits import restatement_report
+from panelcast.sources.inputs import Inputs
 from panelcast.specs import spec_names, spec_sql
 from tests.compare import assert_same_rows, run_sql
 
-STATED_JOBS = [job for job in JOBS if job.__name__ in spec_names()]
+# The quarterly run must build every stage itself; test_runs.py holds it to its statement.
+STATED_JOBS = [job for job in JOBS if job.__name__ in spec_names() and job is not quarterly_run]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, damaged_dir):
-    """The results of the selected jobs. On inputs this small a job mostly waits, so several run at once."""
-    selected = [test.callspec.params["job"] for test in request.session.items if "results" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(lambda job: job(spark, damaged_dir).toArrow(), job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+def stage_results():
+    return defaultdict(dict)
+
+
+@pytest.fixture(autouse=True)
+def build_common_stages_once(monkeypatch, stage_results):
+    """Let all jobs on one input folder share their upstream stages, instead of each rebuilding the same ones."""
+
+    def over(plan_type, spark, input_dir, *settings, **options):
+        plan = plan_type(spark, Inputs(spark, input_dir), *settings, **options)
+        plan.results = stage_results[input_dir]
+        return plan
+
+    monkeypatch.setattr(Plan, "over", classmethod(over))
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement_on_damaged_inputs(results, damaged_dir, job):
+def test_job_matches_its_statement_on_damaged_inputs(spark, damaged_dir, job):
     expected = run_sql(spec_sql(job.__name__), damaged_dir)
     assert expected.num_rows > 0
-    assert_same_rows(results[job].result(), expected)
+    assert_same_rows(job(spark, damaged_dir), expected)
 
 
 def test_each_market_is_projected_as_if_it_were_alone(spark, damaged_dir):
