@@ -61,10 +61,11 @@ def donor_errors(donors: DataFrame) -> DataFrame:
     includes_itself = (F.col("nearest.est") == F.col("est")).cast("int")
     predicted = F.sum((F.col("nearest.sales") - includes_itself * F.col("sales")) * ratio_or_one("est", "nearest.est"))
     matched = join_on(donors, nearest, ["est", *DONOR_POOL], "left")
-    return matched.groupBy(*PLACE, "tier", F.col("sales").alias("actual_sales")).agg(
+    return matched.groupBy(*PLACE, "tier").agg(
+        F.max("sales").alias("actual_sales"),
         F.zeroifnull(F.sum(F.col("nearest.donors") - includes_itself)).alias("stand_ins"),
         predicted.alias("predicted_sales"),
-        share(predicted, F.col("sales")).alias("ratio"),
+        share(predicted, F.max("sales")).alias("ratio"),
     )
 
 

@@ -50,7 +50,8 @@ class BootstrapPlan(ProjectionPlan):
 
     def _resampled(self, rows: DataFrame) -> DataFrame:
         """Per-site rows, once for each replicate that draws the site, with the number of ``draws``."""
-        copies = scattered(rows).withColumn("market", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(self.replicates))))
+        replicate = F.explode(F.sequence(F.lit(ORIGINAL), F.lit(self.replicates)))
+        copies = scattered(rows, ["pchc"]).withColumn("market", replicate)
         drawn = copies.withColumn("draws", site_draws(F.col("market"), self.seed)).filter("draws > 0")
         return drawn.withColumn("market", F.col("market").cast("string"))
 

@@ -18,6 +18,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
     Sites without a district and packs without a code still carry sales, which a plain
     equi-join would lose. ``how`` is 'inner', 'left', 'full', 'semi' or 'anti'.
+
+    Unless a side is broadcast, both get a shuffle of their own, even one that was just grouped by
+    ``keys``. That is the shape in which adaptive execution can split the partition of a hot key.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
@@ -46,10 +49,13 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def scattered(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows that are about to multiply over all shuffle partitions, which adaptive execution may then not merge."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *(keys or rows.columns))
+def scattered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows that are about to multiply over all shuffle partitions, which adaptive execution may then not merge.
+
+    No key may be a freshly summed double: recomputed after the loss of an
+    executor, it could differ in the last bit and send its row elsewhere.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -61,7 +67,8 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_sal
     is salted into blocks of about ``rows_per_salt``, and its ``right`` rows are copied to each block.
     """
     if is_small(left):
-        return join_on(F.broadcast(left), scattered(right), keys)
+        labels = [name for name, kind in right.dtypes if name in keys or kind != "double"]
+        return join_on(F.broadcast(left), scattered(right, labels), keys)
 
     key_sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot_keys = materialize(key_sizes.filter("_salts > 1"))
@@ -69,7 +76,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_sal
 
     def in_blocks(side: DataFrame, salt: Column) -> DataFrame:
         salted = join_on(side, hot_keys, keys, "left").withColumn("_salt", salt)
-        return scattered(salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")), "_block")
+        return scattered(salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")), ["_block"])
 
     spread = in_blocks(left, F.pmod(F.xxhash64(*left.columns), salts))
     copied = in_blocks(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)

@@ -90,7 +90,10 @@ def match_adjustments(rows: DataFrame, rules: DataFrame, how: str) -> DataFrame:
 def with_factor(delivery: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each delivery row's adjustment ``factor``: that of its first matching rule, else 1."""
     matches = match_adjustments(delivery, rules, "left")
-    return matches.groupBy(*delivery.columns).agg(F.coalesce(F.min_by("factor", "rule_no"), F.lit(1.0)).alias("factor"))
+    return matches.groupBy(*DELIVERY_KEY).agg(
+        *[F.max(name).alias(name) for name in DELIVERY_MEASURES],
+        F.coalesce(F.min_by("factor", "rule_no"), F.lit(1.0)).alias("factor"),
+    )
 
 
 def adjust(delivery: DataFrame, rules: DataFrame) -> DataFrame:

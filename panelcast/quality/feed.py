@@ -11,6 +11,7 @@ from panelcast.functions.codes import is_valid_code
 from panelcast.functions.fingerprints import line_fingerprint
 from panelcast.functions.names import without_spaces
 from panelcast.functions.periods import month_number, quarter_of_year
+from panelcast.operators.joins import join_on
 from panelcast.operators.sites import name_mapping
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -45,7 +46,7 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
     rows = feed.withColumn("_line", line_fingerprint())
     copies = rows.groupBy("_line").agg(F.min("row_no").alias("_first_sent"), F.count("*").alias("copies"))
     repeated = materialize(copies.filter("copies > 1").drop("copies"))
-    registered = register.select("pchc", F.lit(True).alias("_registered")).distinct()
+    registered = register.select("pchc", F.lit(True).alias("_registered")).dropna().distinct()
     failures = {
         "period": ~_has_consistent_period(),
         "site": F.isnull("_registered"),
@@ -55,7 +56,7 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
         "resent": F.col("row_no") > F.col("_first_sent"),
     }
     failed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in failures.items()]))
-    looked_up = rows.join(repeated, "_line", "left").join(registered, "pchc", "left")
+    looked_up = join_on(rows.join(repeated, "_line", "left"), registered, ["pchc"], "left")
     return looked_up.select(*feed.columns, failed.alias("failed_checks"))
 
 
@@ -99,11 +100,11 @@ def match_site_names(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     per name before the joins, so a common name does not multiply the feed.
     """
     name = F.nullif(without_spaces("hospital"), F.lit("")).alias("name")
-    known = materialize(mapping.select(name, "city", "district", "pchc").dropna(subset=["name", "city"]))
+    known = materialize(mapping.select(name, "city", "district", "pchc"))
     found = F.struct(F.count_distinct("pchc").alias("candidates"), F.min("pchc").alias("pchc"))
     matched = rows.select("row_no", name, "city", "district")
     for area, keys in {"in_district": ["name", "city", "district"], "in_city": ["name", "city"]}.items():
-        matched = matched.join(known.groupBy(*keys).agg(found.alias(area)), keys, "left")
+        matched = join_on(matched, known.dropna(subset=keys).groupBy(*keys).agg(found.alias(area)), keys, "left")
     best = F.coalesce("in_district", "in_city")
     return matched.select(
         "row_no",
