@@ -58,31 +58,32 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load_drops(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load text drops of the feed into a table, and publish that as the input table panel_feed."""
+    """Load text drops of the feed into a table; with --input, also create the input table panel_feed from it."""
     loaded = LoadedFeed(spark, args.table)
     loaded.load(args.drops, args.only)
-    write_table(loaded.rows(), Inputs(spark, args.input).path("panel_feed"))
+    if args.input:
+        Inputs(spark, args.input).create("panel_feed", loaded.rows())
     loaded.control_totals().orderBy(F.desc("date")).show(truncate=False)
     loaded.quarantine().groupBy("drop").agg(F.count("*").alias("quarantined")).show(truncate=False)
 
 
 def import_sheet(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace an input table with a sheet that was saved as CSV."""
+    """Create an input table from a sheet that was saved as CSV."""
     table = sheets.read_sheet(spark, args.table, args.file, args.header_row, dict(args.header))
-    write_table(table, Inputs(spark, args.input).path(args.table))
+    Inputs(spark, args.input).create(args.table, table)
 
 
 def import_doses(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the input table daily_doses with the dose chart and the sheets of manual matches."""
+    """Create the input table daily_doses from the dose chart and the sheets of manual matches."""
     manual = {f"manual{number}": path for number, path in enumerate(args.manual, start=1)}
     table = sheets.read_dose_sheets(spark, args.chart, manual, args.header_row)
-    write_table(table, Inputs(spark, args.input).path("daily_doses"))
+    Inputs(spark, args.input).create("daily_doses", table)
 
 
 def import_master(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the input table master_lines with the bar-separated pack and corporation files."""
+    """Create the input table master_lines from the bar-separated pack and corporation files."""
     table = sheets.read_master_files(spark, args.pack_file, args.corp_file)
-    write_table(table, Inputs(spark, args.input).path("master_lines"))
+    Inputs(spark, args.input).create("master_lines", table)
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
@@ -100,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add_command(function: Callable, run: Callable | None = None) -> argparse.ArgumentParser:
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("--input", required=True, help="folder of the input tables")
+        command.add_argument("--input", required=function is not load_drops, help="folder of the input tables")
         command.set_defaults(run=run or function, job=function)
         return command
 

@@ -25,9 +25,10 @@ def cluster_sites(master: DataFrame, segments: int) -> DataFrame:
         return sites.withColumn("segment", F.lit(1))
     points = sites.withColumn("features", array_to_vector(F.array(F.log("est"), F.log("pop"))))
     model = KMeans(k=segments, seed=SEED, initSteps=segments, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(points).select(*sites.columns, numbers[F.col("prediction")].alias("segment"))
+    clustered = model.transform(points)
+    by_income = clustered.groupBy("prediction").agg(F.avg(F.log("est")).alias("income")).orderBy("income", "prediction")
+    order = F.lit([cluster.prediction for cluster in by_income.take(segments)])
+    return clustered.select(*sites.columns, F.array_position(order, F.col("prediction")).cast("int").alias("segment"))
 
 
 def learn_site_segments(spark: SparkSession, input_dir: str, segments: int = 4) -> DataFrame:

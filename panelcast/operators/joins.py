@@ -1,16 +1,20 @@
-"""Joins in which a missing key is a value like any other."""
+"""Joins in which a missing key is a value like any other, and salted joins for hot keys."""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.workspace import is_small, materialize
 
-ROWS_PER_SALT = 500
+# Rows of one key that stay together when it is salted, in a lookup and in a join that multiplies them.
+LOOKUP_BLOCK = 50_000
+FAN_OUT_BLOCK = 500
+
+BROADCAST_KEYS = 100_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,26 +62,44 @@ def scattered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def _salted(left: DataFrame, right: DataFrame, key_counts: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that cuts each key's ``left`` rows into blocks, and copy its ``right`` rows to every block."""
+    keys = key_counts.drop("count").columns
+    hot = key_counts.filter(F.col("count") > block)
+    hot = materialize(hot.select(*keys, F.ceil(F.col("count") / block).alias("_salts")))
+    if hot.count() <= BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    copied = join_on(right, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts"), copied.drop("_salts")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key_counts: DataFrame, block: int = LOOKUP_BLOCK) -> DataFrame:
+    """A left ``join_on`` to a stored ``table``, for rows among which one key may stand for very many copies.
+
+    Copies compress so well that adaptive execution, which goes by bytes, underrates them. Unless the table can be
+    broadcast, hot keys are therefore salted. ``key_counts`` has the keys and the ``count`` of rows of each.
+    """
+    keys = key_counts.drop("count").columns
+    if is_small(table):
+        return join_on(rows, F.broadcast(table), keys, "left")
+    return join_on(*_salted(rows, table, key_counts, block), [*keys, "_salt"], "left").drop("_salt")
+
+
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = FAN_OUT_BLOCK) -> DataFrame:
     """An inner ``join_on`` for results much larger than their inputs. ``left`` must be a stored table.
 
     Adaptive execution sizes tasks by the bytes they read, so it overlooks a key that is small going in
-    and huge coming out. Here the number of tasks is fixed and every key is spread over them: a small
-    ``left`` is broadcast to scattered ``right`` rows. Otherwise a key with many ``left`` rows
-    is salted into blocks of about ``rows_per_salt``, and its ``right`` rows are copied to each block.
+    and huge coming out. Here the number of tasks is fixed and every key is spread over them:
+    a small ``left`` is broadcast to scattered ``right`` rows, and the hot keys of a large one are salted.
     """
     if is_small(left):
         labels = [name for name, kind in right.dtypes if name in keys or kind != "double"]
         return join_on(F.broadcast(left), scattered(right, labels), keys)
 
-    key_sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot_keys = materialize(key_sizes.filter("_salts > 1"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def in_blocks(side: DataFrame, salt: Column) -> DataFrame:
-        salted = join_on(side, hot_keys, keys, "left").withColumn("_salt", salt)
-        return scattered(salted.select(*side.columns, F.struct(*keys, "_salt").alias("_block")), ["_block"])
-
-    spread = in_blocks(left, F.pmod(F.xxhash64(*left.columns), salts))
-    copied = in_blocks(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)
-    return spread.hint("shuffle_hash").join(copied, "_block").drop("_block")
+    spread, copied = (
+        scattered(side.withColumn("_block", F.struct(*keys, "_salt")).drop("_salt"), ["_block"])
+        for side in _salted(left, right, left.groupBy(*keys).count(), block)
+    )
+    return spread.hint("shuffle_hash").join(copied.drop(*keys), "_block").drop("_block")

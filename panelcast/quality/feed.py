@@ -11,7 +11,7 @@ from panelcast.functions.codes import is_valid_code
 from panelcast.functions.fingerprints import line_fingerprint
 from panelcast.functions.names import without_spaces
 from panelcast.functions.periods import month_number, quarter_of_year
-from panelcast.operators.joins import join_on
+from panelcast.operators.joins import join_on, look_up
 from panelcast.operators.sites import name_mapping
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -42,22 +42,27 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
     - 'resent': an earlier row has the same content
 
     Copies are found by an aggregation, not a window, so those of one line never have to meet in one task.
+    Only the exceptions are joined back to the feed, and while they are few it is not shuffled at all.
     """
     rows = feed.withColumn("_line", line_fingerprint())
-    copies = rows.groupBy("_line").agg(F.min("row_no").alias("_first_sent"), F.count("*").alias("copies"))
-    repeated = materialize(copies.filter("copies > 1").drop("copies"))
-    registered = register.select("pchc", F.lit(True).alias("_registered")).dropna().distinct()
+    lines = rows.groupBy("_line").agg(F.min("row_no").alias("_first_sent"), F.count("*").alias("count"))
+    repeated = materialize(lines.filter("count > 1"))
+    rows = look_up(rows, repeated.drop("count"), repeated.drop("_first_sent"))
+
+    codes = feed.groupBy("pchc").count()
+    unknown = materialize(codes.join(register, "pchc", "anti").select("pchc", F.lit(True).alias("_unregistered")))
+    rows = look_up(rows, unknown, codes)
+
     failures = {
         "period": ~_has_consistent_period(),
-        "site": F.isnull("_registered"),
+        "site": F.col("_unregistered"),
         "packid": ~is_valid_code("packid"),
         "product": F.isnull("market") | F.isnull("atc3") | F.isnull("molecule"),
         "amount": _is_unusable("units") | _is_unusable("sales"),
         "resent": F.col("row_no") > F.col("_first_sent"),
     }
     failed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in failures.items()]))
-    looked_up = join_on(rows.join(repeated, "_line", "left"), registered, ["pchc"], "left")
-    return looked_up.select(*feed.columns, failed.alias("failed_checks"))
+    return rows.select(*feed.columns, failed.alias("failed_checks"))
 
 
 def validate_panel_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

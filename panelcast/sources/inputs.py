@@ -29,14 +29,20 @@ def without_nan(table: DataFrame) -> DataFrame:
 
 
 class Inputs(Mapping[str, DataFrame]):
-    """The tables of an input folder by name, read with their declared schemas."""
+    """The tables of an input folder by name, read with their declared schemas.
+
+    A table's files are listed once, so all stages of a run see the same rows even while new files arrive.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        if name not in self._opened:
+            self._opened.setdefault(name, without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))))
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -48,6 +54,10 @@ class Inputs(Mapping[str, DataFrame]):
         """Where the named table lies."""
         return child(self.folder, f"{name}.parquet")
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Add a table to the folder. An existing one is never replaced: past deliveries were made from it."""
+        rows.select(*SCHEMAS[name].names).write.parquet(self.path(name))
+
     def check(self) -> None:
         """Raise ``InputError`` with every absent table and every absent or mistyped column.
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.components import connected_components
-from panelcast.operators.joins import fan_out, join_on
+from panelcast.operators.joins import fan_out, join_on, look_up
 from panelcast.operators.neighbours import nearest_neighbours
 from panelcast.operators.ordered import centred_ranks
 from panelcast.operators.quantiles import approximate_percentiles, exact_quantile
@@ -31,11 +31,19 @@ def test_null_keys_match_each_other_but_not_empty_text(spark):
 def test_fan_out_equals_a_join_and_spreads_a_hot_key(spark, either_size):
     left = frame(spark, "k string, a int", [(None, n) for n in range(400)] + [("cold", 0), ("alone", 0)])
     right = frame(spark, "k string, b int", [(key, n) for key in (None, "cold") for n in range(60)])
-    joined = fan_out(left, right, ["k"], rows_per_salt=10)
+    joined = fan_out(left, right, ["k"], block=10)
     assert_same_rows(joined, join_on(left, right, ["k"]))
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 400 * 60 / 3
 
 
+def test_look_up_equals_a_left_join_and_spreads_hot_keys_whether_listed_or_not(spark, as_if_large):
+    rows = frame(spark, "k string, a int", [(key, n) for key in (None, "unlisted") for n in range(500)] + [("cold", 0)])
+    table = frame(spark, "k string, b int", [(None, 1), ("cold", 2), ("unused", 3)])
+    found = look_up(rows, table, rows.groupBy("k").count(), block=10)
+    assert_same_rows(found, join_on(rows, table, ["k"], "left"))
+    assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) < 300
+
+
 @pytest.fixture(scope="module")
 def weighted_groups():
     chance = random.Random(1)

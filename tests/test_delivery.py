@@ -36,7 +36,8 @@ def test_master_files_are_parsed_and_bad_lines_quarantined(spark, tmp_path):
 
 
 def test_repeated_listings_multiply_amounts_and_partner_cities_are_left_out(spark):
-    priced = table(spark, "panel_feed", [line(sales=100.0, units=10.0, city=city) for city in ("C", None, "partner")])
+    amounts = [line(sales=100.0, units=10.0, city=city) for city in ("C", None, "partner")]
+    priced = table(spark, "panel_feed", amounts).drop("date")
     lines = table(spark, "master_lines", master_lines(["101|A|TAB|1|6|", "101|B|TAB|1|none|"], []))
     packs = catalogue.pack_lookup(catalogue.pack_master(lines))
     products = catalogue.product_lookup(table(spark, "product_names", [{"pack_id": "101", "prd_desc": "PILL"}] * 3))

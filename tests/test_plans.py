@@ -36,7 +36,10 @@ def test_no_stage_broadcasts_unchecked_pairs_all_rows_or_runs_in_one_task(spark,
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     plans.append(physical_plan(DeliveryPlan.over(spark, small_dir).full_dashboard))
     assert len(plans) > 10
-    assert not re.findall("Broadcast|CartesianProduct|SinglePartition|Python", "\n".join(plans))
+    text = "\n".join(plans)
+    assert not re.findall("NestedLoop|CartesianProduct|SinglePartition|Python", text)
+    broadcast_inputs = re.findall("BroadcastExchange.*\n(.*)", text)
+    assert all("_salts" in source for source in broadcast_inputs), "only the counted list of hot keys may be broadcast"
 
 
 def test_one_frequent_sort_key_spans_several_files(spark, as_if_large):

@@ -59,7 +59,7 @@ def test_malformed_records_are_quarantined_until_their_drop_is_corrected(spark,
     assert (loaded.rows().count(), loaded.quarantine().count()) == (3, 0)
 
 
-def test_validation_names_every_failed_check_and_keeps_rows_whole(spark, tmp_path):
+def test_validation_names_every_failed_check_and_keeps_rows_whole(spark, either_size, tmp_path):
     lines = [line(), line(), line("202013"), line(quarter="2020Q2"), line(pchc="s1"), line(packid="101", atc3=None)]
     lines += [line(sales=NAN), line(sales=None), line(units=float("-inf")), line(sales=-1.0)]
     folder = write_inputs(tmp_path / "in", panel_feed=lines, site_register=[site("S1"), site("S1"), site(None)])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -21,27 +22,25 @@ STATED_JOBS = [job for job in JOBS if job.__name__ in spec_names() and job is no
 
 
 @pytest.fixture(scope="module")
-def stage_results():
-    return defaultdict(dict)
-
-
-@pytest.fixture(autouse=True)
-def build_common_stages_once(monkeypatch, stage_results):
-    """Let all jobs on one input folder share their upstream stages, instead of each rebuilding the same ones."""
+def results(request, spark, damaged_dir):
+    """Finished runs of the selected jobs. To save time they run side by side and build common stages once."""
+    selected = [test.callspec.params["job"] for test in request.session.items if "results" in test.fixturenames]
+    common_stages = {}
 
     def over(plan_type, spark, input_dir, *settings, **options):
         plan = plan_type(spark, Inputs(spark, input_dir), *settings, **options)
-        plan.results = stage_results[input_dir]
+        plan.results = common_stages
         return plan
 
-    monkeypatch.setattr(Plan, "over", classmethod(over))
+    with mock.patch.object(Plan, "over", classmethod(over)), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: job(spark, damaged_dir).toArrow(), job) for job in selected}
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement_on_damaged_inputs(spark, damaged_dir, job):
+def test_job_matches_its_statement_on_damaged_inputs(results, damaged_dir, job):
     expected = run_sql(spec_sql(job.__name__), damaged_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, damaged_dir), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_each_market_is_projected_as_if_it_were_alone(spark, damaged_dir):
