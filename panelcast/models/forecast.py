@@ -1,7 +1,8 @@
 """Forecast the newest quarter from the earlier ones, in place of hand-set extrapolation factors.
 
-A series is too short to fit on its own, so all share one model: the next quarter is a blend of the last
-quarter and the mean of the two before it. The two weights are fitted on the quarters already known.
+A series is too short to fit on its own, so all share one model. The next quarter is a blend of the last quarter
+and the mean of the two before it, the latter brought up to date by how its molecule has moved nationally since.
+The two weights are fitted on the quarters already known.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import finite_positive, total
 from panelcast.functions.periods import shift_quarter
+from panelcast.operators.joins import join_on
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.workspace import materialize
@@ -31,19 +33,24 @@ def _known(back: int) -> Column:
     return F.when(finite_positive(f"back_{back}"), F.col(f"back_{back}"))
 
 
-def _predictors(back: int) -> list[Column]:
-    """What was known just before the quarter that lies ``back`` quarters before the forecast one."""
+def _case(back: int) -> Column:
+    """The quarter that lies ``back`` quarters before the forecast one, with what was known just before it."""
     last, second, third = (_known(back + lag) for lag in range(1, LAGS + 1))
-    return [last.alias("last"), F.coalesce((second + third) / 2, second, last).alias("earlier")]
+    earlier = F.when(last.isNotNull(), F.coalesce((second + third) / 2, second, last))
+    fields = {"back": F.lit(back), "last": last, "earlier": earlier, "outcome": F.zeroifnull(_known(back))}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def _example(back: int) -> Column:
-    return F.struct(*_predictors(back), F.zeroifnull(_known(back)).alias("outcome"))
+def _cases(series: DataFrame) -> DataFrame:
+    """Each series' case to forecast (``back`` 0) and its cases to learn from."""
+    cases = series.select("*", F.inline(F.array(*map(_case, range(TRAINING_QUARTERS + 1)))))
+    trends = cases.groupBy("molecule", "back").agg(F.try_divide(F.sum("last"), F.sum("earlier")).alias("trend"))
+    return join_on(cases, trends, ["molecule", "back"]).withColumn("earlier", F.expr("earlier * trend"))
 
 
-def _fit_weights(series: DataFrame) -> list[float]:
+def _fit_weights(cases: DataFrame) -> list[float]:
     """Ridge regression of the known quarters on their predictors, with variance proportional to a series' size."""
-    examples = series.select(F.inline(F.array(*map(_example, range(1, TRAINING_QUARTERS + 1))))).dropna()
+    examples = cases.filter("back > 0").select(*PRIOR_WEIGHTS, "outcome").dropna()
     products = [f"{row} * {column} / (last + earlier)" for row in PRIOR_WEIGHTS for column in examples.columns]
     count, *sums = examples.agg(F.count("*"), *[F.sum(F.expr(product)) for product in products]).first()
     prior = np.array(list(PRIOR_WEIGHTS.values()))
@@ -59,9 +66,9 @@ def forecast(rows: DataFrame, quarter: str) -> DataFrame:
     """Forecast ``quarter`` for each city and molecule that sold in the quarter before, next to what it really sold."""
     columns = {shift_quarter(quarter, -back): f"back_{back}" for back in range(TRAINING_QUARTERS + LAGS + 1)}
     sums = [total(F.when(F.col("quarter") == code, F.col("sales"))).alias(name) for code, name in columns.items()]
-    series = materialize(rows.filter(F.col("quarter").isin(*columns)).groupBy(*SERIES).agg(*sums))
-    blend = sum(weight * predictor for weight, predictor in zip(_fit_weights(series), _predictors(0)))
-    return series.filter("back_1 > 0").select(
+    cases = _cases(materialize(rows.filter(F.col("quarter").isin(*columns)).groupBy(*SERIES).agg(*sums)))
+    blend = sum(weight * F.col(name) for name, weight in zip(PRIOR_WEIGHTS, _fit_weights(cases)))
+    return cases.filter("back = 0 AND back_1 > 0").select(
         *SERIES,
         F.col("back_1").alias("last_sales"),
         F.col("back_0").alias("actual_sales"),

@@ -68,4 +68,4 @@ def rake_site_weights(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, sweeps: int = 20
 ) -> DataFrame:
     """Give each sample site a weight with which the sample stands for all sites of the sampled provinces and sizes."""
-    return rake(ProjectionPlan.over(spark, input_dir, settings).site_universe, sweeps)
+    return rake(ProjectionPlan.over(spark, input_dir, settings, shared={"panel": False}).site_universe, sweeps)

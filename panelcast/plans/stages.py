@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, Self
 
@@ -44,19 +44,22 @@ class shared_stage(stage):
 
 
 class Plan:
-    """Stages over a set of input tables. ``also_shared`` names further stages that the caller reads more than once."""
+    """Stages over a set of input tables.
+
+    ``shared`` overrides, by stage name, whether a stage is stored: for a job that reads it more or less than usual.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         tables: Mapping[str, DataFrame],
         settings: Settings = DEFAULTS,
-        also_shared: Collection[str] = (),
+        shared: Mapping[str, bool] | None = None,
     ) -> None:
         self.spark = spark
         self.tables = tables
         self.settings = settings
-        self.also_shared = also_shared
+        self.shared = shared or {}
         self.results: dict[str, Future] = {}
 
     @classmethod
@@ -67,7 +70,7 @@ class Plan:
     def build(self, wanted: stage) -> Any:
         """Make a stage's result. Subclasses may keep results elsewhere."""
         result = wanted.define(self)
-        return materialize(result) if wanted.shared or wanted.name in self.also_shared else result
+        return materialize(result) if self.shared.get(wanted.name, wanted.shared) else result
 
     def unstored(self, name: str) -> DataFrame:
         """A stage without its scratch table, for a caller that reads it once or stores it elsewhere."""

@@ -45,12 +45,12 @@ def city_growth(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
 
 def site_universe(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List all sites with their income, preferring the panel's geography to the register's, and mark the sample."""
-    return ProjectionPlan.over(spark, input_dir, settings).site_universe
+    return ProjectionPlan.over(spark, input_dir, settings, shared={"panel": False}).site_universe
 
 
 def site_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign each site its projection segment: by district in a calibration city, by city elsewhere."""
-    plan = ProjectionPlan.over(spark, input_dir, settings)
+    plan = ProjectionPlan.over(spark, input_dir, settings, shared={"panel": False})
     assigned = sites.assign_segments(plan.site_universe, plan.segment_table, plan.tables["analyst_rules"])
     return assigned.select(*sites.SITE_COLUMNS, "segment", "calibration")
 

@@ -21,7 +21,7 @@ EARLY_DELIVERY_DELAY = timedelta(days=14)
 
 def stage_reconciliation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each city's quarterly sales through panel, imputation, projection, pricing and delivery."""
-    plan = DeliveryPlan.over(spark, input_dir, settings, also_shared=["projection"])
+    plan = DeliveryPlan.over(spark, input_dir, settings, shared={"projection": True})
     delivered = plan.city_delivery.withColumnRenamed("date", "quarter")
     stages = {
         "panel_sales": plan.panel,

@@ -22,7 +22,8 @@ SKETCH_BITS = 13
 
 def panel_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which share of sites and of drug income the sample covers, by city, province and nation."""
-    sites = ProjectionPlan.over(spark, input_dir, settings).site_universe.dropna(subset="pchc")
+    plan = ProjectionPlan.over(spark, input_dir, settings, shared={"panel": False})
+    sites = plan.site_universe.dropna(subset="pchc")
     measures = {
         "sites": F.count("*"),
         "sample_sites": F.count_if("in_panel"),

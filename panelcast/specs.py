@@ -23,7 +23,10 @@ def spec_names() -> list[str]:
 
 
 def spec_sql(name: str, /, **replacements: str) -> str:
-    """The named statement as one query over the input tables; ``replacements`` stand in for statements it uses."""
+    """The named statement as one query over the input tables.
+
+    ``replacements`` are complete queries that stand in for statements which it uses.
+    """
     return with_dependencies(_files()[name].read_text(encoding="utf-8"), **replacements)
 
 
@@ -34,10 +37,13 @@ def with_dependencies(statement: str, /, **replacements: str) -> str:
 
     def define_uses(text: str) -> None:
         for name in (name for line in _USES.findall(text) for name in line.split(", ")):
-            if name not in definitions:
-                body = replacements.get(name) or files[name].read_text(encoding="utf-8")
+            if name in definitions:
+                continue
+            body = replacements.get(name)
+            if body is None:
+                body = files[name].read_text(encoding="utf-8")
                 define_uses(body)
-                definitions[name] = f"{name} AS MATERIALIZED (\n{body})"
+            definitions[name] = f"{name} AS MATERIALIZED (\n{body})"
 
     define_uses(statement)
     if not definitions:

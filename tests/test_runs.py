@@ -14,6 +14,7 @@ from panelcast.plans.markets import all_markets_run
 from panelcast.plans.outputs import OUTPUTS, PANEL, PRICED, normalize_panel
 from panelcast.plans.quarterly import OutputStore, QuarterlyRun, quarterly_run, resume_quarterly_run
 from panelcast.sources.inputs import InputError
+from panelcast.sources.schemas import SCHEMAS
 from panelcast.specs import spec_sql
 from tests.builders import arrow_table, delivered, frame, line, site, table, values, write_inputs
 from tests.compare import assert_same_rows, run_sql
@@ -100,6 +101,11 @@ def test_resuming_redoes_only_what_is_unfinished_or_out_of_date(spark, tiny_dir,
     assert files_below(out / PANEL.name) == panel_files
 
 
+def test_every_input_and_setting_can_put_an_output_out_of_date():
+    assert {name for output in OUTPUTS for name in output.tables} == set(SCHEMAS)
+    assert {name for output in OUTPUTS for name in output.parameters} == set(vars(Settings()))
+
+
 def test_an_output_that_lost_a_file_is_not_complete(spark, tmp_path):
     store = OutputStore(spark, str(tmp_path))
     store.write(PANEL, spark.range(10), "signature")

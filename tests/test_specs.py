@@ -29,7 +29,8 @@ def results(request, spark, damaged_dir):
 
     def over(plan_type, spark, input_dir, *settings, **options):
         plan = plan_type(spark, Inputs(spark, input_dir), *settings, **options)
-        plan.results = common_stages
+        if not options:
+            plan.results = common_stages
         return plan
 
     with mock.patch.object(Plan, "over", classmethod(over)), ThreadPoolExecutor(4) as pool:
@@ -49,26 +50,11 @@ def test_each_market_is_projected_as_if_it_were_alone(spark, damaged_dir):
     totals = []
     for market in markets.to_pylist():
         lines = f"SELECT * REPLACE ({amounts}) FROM panel_feed WHERE market = '{market}'"
-        statement = f"""
-            SELECT market, quarter, province, city, count(*) AS row_count, sum(sales) AS sales, sum(units) AS units
-            FROM ({spec_sql("price_projection", market_lines=lines)})
-            GROUP BY ALL
-        """
-        totals.append(run_sql(statement, damaged_dir))
+        totals.append(run_sql(spec_sql("market_totals", market_lines=lines), damaged_dir))
     assert_same_rows(all_markets_run(spark, damaged_dir), pa.concat_tables(totals))
 
 
 def test_restatement_compares_two_separate_projections(spark, damaged_dir):
-    early_lines = f"FROM ({spec_sql('market_lines')}) WHERE received_at < TIMESTAMPTZ '2020-07-15 00:00:00+00'"
-    statement = f"""
-        SELECT
-            quarter, province, city, sum(early) AS early_sales, sum(final) AS final_sales,
-            sum(final) / sum(early) AS ratio, max(early_flag) AS early_flag, max(final_flag) AS final_flag
-        FROM (
-            SELECT *, sales AS early, flag AS early_flag FROM ({spec_sql("project_universe", market_lines=early_lines)})
-            UNION ALL BY NAME
-            SELECT *, sales AS final, flag AS final_flag FROM ({spec_sql("project_universe")})
-        )
-        GROUP BY quarter, province, city
-    """
+    early_projection = spec_sql("project_universe", market_lines=spec_sql("early_market_lines"))
+    statement = spec_sql("projection_restatement", early_projection=early_projection)
     assert_same_rows(restatement_report(spark, damaged_dir), run_sql(statement, damaged_dir))
