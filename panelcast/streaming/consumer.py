@@ -46,7 +46,10 @@ class FeedConsumer(ABC):
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The query over the feed stream, up to its sink."""
+        """The query over the feed stream, up to its sink.
+
+        Filters and column choices inside ``foreachBatch`` do not reach the file scan, so they belong here.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelcast.columns import PERIOD
 from panelcast.functions.amounts import totals
 from panelcast.functions.periods import month_number, month_of_day, utc_day
 from panelcast.operators.imputation import with_period_parts
@@ -38,7 +39,7 @@ class SiteReadiness(FeedConsumer):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Add each batch's months to the stored ones, then publish what changed."""
-        return feed.writeStream.foreachBatch(self._update)
+        return feed.select("pchc", "market", *PERIOD, "received_at").writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
         """Month counts, status and time of the last upload per site, market and quarter of the year."""

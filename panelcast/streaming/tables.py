@@ -28,7 +28,8 @@ class LivePanel(FeedConsumer):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Merge each batch into the months it touches."""
-        return feed.writeStream.foreachBatch(lambda lines, number: self.panel.absorb(lines, stream_batch(number)))
+        needed = feed.filter(F.col("market") == self.settings.market).drop("hospital")
+        return needed.writeStream.foreachBatch(lambda lines, number: self.panel.absorb(lines, stream_batch(number)))
 
     def result(self) -> DataFrame:
         """One row per site, month and pack."""
