@@ -73,6 +73,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     prices.price_outliers,
     prices.approx_price_bands,
     audits.stage_reconciliation,
+    audits.dropped_delivery_rows,
     audits.adjustment_audit,
     audits.partner_comparison,
     audits.restatement_report,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, DELIVERY_MEASURES, PLACE
@@ -54,14 +54,23 @@ def own_rows(
     return measured.withColumnsRenamed(DELIVERY_NAMES).select(*DELIVERY_KEY, *DELIVERY_MEASURES)
 
 
-def all_cities(own: DataFrame, partner: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
-    """Own and partner figures, corrected and summed; keys whose measures are not all above 0 are dropped.
+def corrected_totals(own: DataFrame, partner: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+    """Own and partner figures, corrected and summed.
 
     Every correction is linear in the amounts, so one aggregation after them is enough.
     """
     pooled = own.unionByName(partner).withColumn("pack_id", current_code("pack_id", settings.retired_prefixes))
-    corrected = reprice(correct_corporations(pooled, rules), rules)
-    return summed(corrected).filter(F.least(*DELIVERY_MEASURES) > 0)
+    return summed(reprice(correct_corporations(pooled, rules), rules))
+
+
+def missing_measure() -> Column:
+    """The name of a row's first measure that is not above 0; null if the row can be delivered."""
+    return F.coalesce(*[F.when(F.col(name) <= 0, name) for name in DELIVERY_MEASURES])
+
+
+def all_cities(corrected: DataFrame) -> DataFrame:
+    """The ``corrected_totals`` whose measures are all above 0."""
+    return corrected.filter(missing_measure().isNull())
 
 
 def national(cities: DataFrame) -> DataFrame:

@@ -38,10 +38,15 @@ class DeliveryPlan(ProjectionPlan):
         priced, packs = self.gather("priced", "packs")
         return delivery.own_rows(priced, packs, self.products, self.tables["analyst_rules"], self.settings)
 
+    @stage
+    def corrected(self) -> DataFrame:
+        """Own and partner figures for all cities, after the analysts' corrections."""
+        return delivery.corrected_totals(self.own_rows, self.partner_rows, self.tables["analyst_rules"], self.settings)
+
     @stage
     def city_delivery(self) -> DataFrame:
         """The result for all cities."""
-        return delivery.all_cities(self.own_rows, self.partner_rows, self.tables["analyst_rules"], self.settings)
+        return delivery.all_cities(self.corrected)
 
     @stage
     def unadjusted(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, PLACE
 from panelcast.functions.amounts import share
-from panelcast.operators import rules
+from panelcast.operators import delivery, rules
 from panelcast.operators.joins import side_by_side
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.projection import MultiMarketPlan, ProjectionPlan
@@ -35,6 +35,15 @@ def stage_reconciliation(spark: SparkSession, input_dir: str, settings: Settings
     return side_by_side(amounts, keys).filter(F.col("quarter").startswith(settings.current_year))
 
 
+def dropped_delivery_rows(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the rows that the all-city result leaves out, each with its first measure that is not above 0.
+
+    'dosage_units' usually means that the pack master has no size for the pack, so all of its sales are lost.
+    """
+    corrected = DeliveryPlan.over(spark, input_dir, settings).corrected
+    return corrected.withColumn("missing_measure", delivery.missing_measure()).dropna(subset="missing_measure")
+
+
 def rule_effects(unadjusted: DataFrame, analyst_rules: DataFrame) -> DataFrame:
     """Per adjustment rule, the rows it matches and wins, and the sales of the rows won before and after its factor."""
     winner = F.min("rule_no").over(Window.partitionBy(*DELIVERY_KEY))
