@@ -15,6 +15,7 @@ LOOKUP_BLOCK = 50_000
 FAN_OUT_BLOCK = 500
 
 BROADCAST_KEYS = 100_000
+BROADCAST_BYTES = 64 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,6 +54,12 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
+def broadcast_if_compact(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its rows, measured as text, take at most ``BROADCAST_BYTES``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def scattered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows that are about to multiply over all shuffle partitions, which adaptive execution may then not merge.
 

@@ -53,6 +53,12 @@ def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], scans:
     return join_on(within, summary.select(*slice_key, *carried), slice_key).select(*rows.columns, *merged)
 
 
+def with_offsets(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """Add each row's ``offset``: the total ``weight`` of the rows before it in its group."""
+    offsets = with_scans(rows, by, order, {"offset": Scan(weight, F.sum, _add)})
+    return offsets.withColumn("offset", F.zeroifnull("offset"))
+
+
 def centred_ranks(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """The ``rank`` of each distinct value of a group, less the group's mean rank.
 
