@@ -168,7 +168,8 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> Da
 
     identity = F.struct("doc_id", "digest").alias("identity")
     wanted = materialize(candidates.select(identity, "node", "cell", "copies", "bytes").join(partners, "node"))
-    texts = _once_each(rows.select("identity", "text").join(wanted, "identity")).drop("identity")
+    # A merge join leaves the rows sorted as the removal of repeated ones needs them.
+    texts = _once_each(rows.select("identity", "text").join(wanted.hint("merge"), "identity")).drop("identity")
     verify = functools.partial(_verify_tiles, settings=settings)
     return materialize(_tiled(texts, "cell", [], order="node").mapInArrow(verify, "node long, root long, links long"))
 
