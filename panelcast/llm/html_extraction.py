@@ -168,7 +168,8 @@ def _mark_chrome(blocks: list[_Element], lines: list[_Line]) -> None:
         block.parent.holds_title |= block.holds_title
     for block in blocks[1:]:
         signs = (block.hints & CHROME_HINTS) | ({block.tag} & CHROME)
-        wraps_page = block.holds_title and 2 * (chars[block.end] - chars[block.first]) > chars[-1]
+        is_article = bool(({block.tag} | block.hints) & ARTICLE_HINTS)
+        wraps_page = block.holds_title and (is_article or 2 * (chars[block.end] - chars[block.first]) > chars[-1])
         if "header" in signs:
             is_chrome = not (block.holds_title and block.parent.in_article and len(signs) == 1)
         else:
@@ -176,7 +177,7 @@ def _mark_chrome(blocks: list[_Element], lines: list[_Line]) -> None:
         # Of an article's own header only the title is text.
         in_header = block.parent.tag == "header" or "header" in block.parent.hints
         block.chrome = block.parent.chrome or is_chrome or (in_header and not block.holds_title)
-        block.in_article = block.parent.in_article or bool(({block.tag} | block.hints) & ARTICLE_HINTS)
+        block.in_article = block.parent.in_article or is_article
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:

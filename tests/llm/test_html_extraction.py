@@ -37,6 +37,7 @@ LAYOUTS = {
         <section><h2>Part two</h2><p>{SECOND}</p></section><section><p>Short.</p></section></div><div>Imprint</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{FIRST}<br><br><b>Part two</b><br>{SECOND}<p>Short.
         <tr><td>Imprint</table>""",
+    "misleading name": f"<aside>{REMARK * 3}</aside><article class='comments-open'><h1>Title</h1>{BODY}</article>",
     "form around the page": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "unclosed": f"<nav>{LINKS}</nav></span><article><h1>Title</h1><p><b>{FIRST}<h2>Part two</h2><p>{SECOND}<p>Short.",
 }
