@@ -40,3 +40,4 @@ DASHBOARD_LABELS = (
     "corp_desc",
 )
 DASHBOARD_ORDER = ("channel", "date", "province", "city", "mkt", "pack_id")
+DASHBOARD_CELL = ("channel", "mkt", "date", "province", "city", "pack_id", "measurement")

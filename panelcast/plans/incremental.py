@@ -3,68 +3,73 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import PANEL_COLUMNS
+from panelcast.columns import DASHBOARD_CELL, PANEL_COLUMNS
 from panelcast.operators import panel
 from panelcast.operators.joins import replace_matching
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import FEED_SCHEMA, SCHEMAS
-from panelcast.sources.storage import child
+from panelcast.sources.storage import child, literal
 from panelcast.sources.versioned import Batch, VersionedTable, empty_table, period_label
 from panelcast.sources.workspace import materialize, scratch_path
 
-ARRIVALS = "received_at"
-HISTORY_KEY = ("channel", "mkt", "date", "province", "city", "pack_id", "measurement")
+LATE_FEED = "late feed"
 
 
 class StoredPanel:
-    """The monthly panel as a table that absorbs feed lines in any order, rewriting only the months they belong to."""
+    """The monthly panel as a table that absorbs feed lines in any order, writing only the rows that they belong to."""
 
     def __init__(self, spark: SparkSession, path: str, molecules: DataFrame, settings: Settings = DEFAULTS) -> None:
         self.molecules = molecules
         self.settings = settings
         schema = self._entries(empty_table(spark, FEED_SCHEMA)).schema
         self.table = VersionedTable(spark, path, schema, period_label(F.col("date")))
+        self._sums = Accumulated(self.table, self._combine)
 
     def absorb(self, feed: DataFrame, batch: Batch) -> None:
         """Merge a batch of raw feed rows into the panel, unless it has been merged before."""
-        self.table.upsert(self._entries(feed), self._merge, batch)
-
-    def catch_up(self, feed: DataFrame, before: datetime | None = None) -> None:
-        """Absorb, as one batch, the rows of a growing feed that were received after all those absorbed so far."""
-        absorbed = self.table.position(ARRIVALS)
-        if absorbed is not None:
-            feed = feed.filter(F.col("received_at") > F.timestamp_micros(F.lit(absorbed)))
-        if before is not None:
-            feed = feed.filter(F.col("received_at") < F.lit(before))
-        (newest,) = feed.agg(F.unix_micros(F.max("received_at"))).first()
-        if newest is not None:
-            self.absorb(feed, Batch(ARRIVALS, newest))
+        self._sums.add(self._entries(feed), batch)
+
+    def next_batch(self, feed: DataFrame) -> tuple[DataFrame, Batch]:
+        """The rows of a growing feed that no earlier batch from here had, whenever they were received.
+
+        Rows are known by ``row_no``. A batch's numbers are listed first, and the list counts once it is absorbed.
+        """
+        if others := set(self.table.sources()) - {LATE_FEED}:
+            raise ValueError(f"{self.table.path} was filled by {', '.join(others)}, so it is unknown which rows it has")
+        batch = Batch(LATE_FEED, (self.table.position(LATE_FEED) or 0) + 1)
+        *absorbed, offered = (child(self.table.path, "rows", str(number)) for number in range(1, batch.number + 1))
+        lists = feed.sparkSession.read.schema("row_no long")
+        unseen = panel.market_lines(feed, self.molecules, self.settings).select("row_no")
+        if absorbed:
+            unseen = unseen.join(lists.parquet(*map(literal, absorbed)), "row_no", "anti")
+        unseen.write.parquet(offered, "overwrite")
+        return feed.join(lists.parquet(literal(offered)), "row_no", "semi"), batch
 
     def rows(self) -> DataFrame:
         """The panel."""
-        return self.table.read().select(*PANEL_COLUMNS)
+        return self._sums.read().select(*PANEL_COLUMNS)
 
     def rows_with_state(self, since: datetime) -> DataFrame:
         """The panel, and in ``merge_state`` whether lines received since then 'inserted', 'updated' or 'kept' a row."""
         state = F.when(F.col("first_received") >= since, "inserted").when(F.col("last_received") >= since, "updated")
-        return self.table.read().select(*PANEL_COLUMNS, state.otherwise("kept").alias("merge_state"))
+        return self._sums.read().select(*PANEL_COLUMNS, state.otherwise("kept").alias("merge_state"))
 
     def _entries(self, feed: DataFrame) -> DataFrame:
         received = [F.col("received_at").alias(name) for name in ("first_received", "last_received")]
         return panel.panel_entries(panel.market_lines(feed, self.molecules, self.settings), self.settings, *received)
 
     @staticmethod
-    def _merge(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    def _combine(entries: DataFrame) -> DataFrame:
         received = F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
-        return panel.combine(stored.unionByName(entries), *received)
+        return panel.combine(entries, *received)
 
 
 class StoredHistory:
@@ -79,41 +84,50 @@ class StoredHistory:
         if self.table.version == 0:
             self.table.commit(history.withColumn("origin", F.lit("history")))
 
-    def restate(self, figures: DataFrame, batch: Batch | None = None) -> None:
+    def restate(self, figures: DataFrame) -> None:
         """Add the figures and remove all stored rows for the same place, pack, period and measurement.
 
-        Doing so twice gives the same rows; naming the ``batch`` also saves the second rewrite.
+        Doing so twice gives the same rows.
         """
         changes = figures.withColumn("origin", F.lit("batch"))
-        self.table.upsert(changes, functools.partial(replace_matching, keys=HISTORY_KEY), batch)
+        self.table.upsert(changes, functools.partial(replace_matching, keys=DASHBOARD_CELL))
 
 
-def _apply_and_retry(table: VersionedTable, update: Callable[[], None]) -> None:
-    """Apply an update, then offer it again as a retry would, to confirm that the table has recorded it."""
-    update()
-    version = table.version
-    update()
-    if table.version != version:
-        raise RuntimeError(f"{table.path} changed when a batch was offered again")
+def open_panel(tables: Inputs, output_dir: str | None, settings: Settings = DEFAULTS) -> StoredPanel:
+    """``<output_dir>/stored_panel``. If new, it gets the rows received before the newest delivered quarter closed."""
+    path = child(output_dir or scratch_path(tables.spark), "stored_panel")
+    stored = StoredPanel(tables.spark, path, tables["market_molecules"], settings)
+    if stored.table.version == 0:
+        stored.absorb(*stored.next_batch(tables["panel_feed"].filter(F.col("received_at") < settings.closing_time)))
+    return stored
 
 
 def merge_late_feed(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge newly arrived feed rows into the stored panel, and return it with what the merge did to each row.
+    """Merge newly arrived feed rows into the stored panel, and return it with what late lines did to each row.
 
     If ``<output_dir>/stored_panel`` is new, it is first built from the rows that had been
     received when the newest delivered quarter closed.
     """
     tables = Inputs(spark, input_dir)
-    path = child(output_dir or scratch_path(spark), "stored_panel")
-    stored = StoredPanel(spark, path, tables["market_molecules"], settings)
-    feed = tables["panel_feed"]
-    stored.catch_up(feed, before=settings.closing_time)
-    _apply_and_retry(stored.table, lambda: stored.catch_up(feed))
+    stored = open_panel(tables, output_dir, settings)
+    stored.absorb(*stored.next_batch(tables["panel_feed"]))
     return stored.rows_with_state(since=settings.closing_time)
 
 
+def open_history(plan: DeliveryPlan, output_dir: str | None) -> StoredHistory:
+    """``<output_dir>/stored_history``. If new, it starts from the plan's earlier deliveries."""
+    stored = StoredHistory(plan.spark, child(output_dir or scratch_path(plan.spark), "stored_history"))
+    stored.start_from(plan.tables["dashboard_history"])
+    return stored
+
+
+def restated_figures(plan: DeliveryPlan) -> DataFrame:
+    """The plan's unrounded dashboard figures for the delivered quarters."""
+    return materialize(plan.measures.filter(F.col("date").isin(*plan.settings.quarters)))
+
+
 def upsert_dashboard_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -122,9 +136,7 @@ def upsert_dashboard_history(
     Returns the table ``<output_dir>/stored_history``, in which ``origin`` is 'history' or 'batch'.
     """
     plan = DeliveryPlan.over(spark, input_dir, settings)
-    stored = StoredHistory(spark, child(output_dir or scratch_path(spark), "stored_history"))
-    stored.start_from(plan.tables["dashboard_history"])
-    figures = materialize(plan.measures.filter(F.col("date").isin(*settings.quarters)))
-    batch = Batch("restatement", stored.table.version)
-    _apply_and_retry(stored.table, lambda: stored.restate(figures, batch))
+    figures = restated_figures(plan)
+    stored = open_history(plan, output_dir)
+    stored.restate(figures)
     return stored.table.read()

@@ -40,6 +40,10 @@ class Folder:
         """The number of entries whose name matches a glob pattern."""
         return len(self._fs.globStatus(self._locate(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._locate()).getLength()
+
     def takes_any_name(self) -> bool:
         """Whether entries can have non-ASCII names. On a local disk that needs a JVM with a UTF-8 locale."""
         return self._fs.getScheme() != "file" or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
@@ -72,5 +76,9 @@ class Folder:
         self._fs.deleteOnExit(self._locate(name))
         return child(self.path, name)
 
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that the caller has just made."""
+        self._fs.delete(self._locate(), True)
+
     def _locate(self, *names: str) -> Any:
         return self._hadoop_path(child(self.path, *names))

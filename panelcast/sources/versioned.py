@@ -41,6 +41,10 @@ class _Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def period_label(code: Column) -> Column:
     """A partition label for a year, month or quarter code. All malformed codes share one, so labels stay few."""
     is_period = code.rlike(r"\A(?=.)((19|20)[0-9]{2})?(0[1-9]|1[0-2]|Q[1-4])?\z")
@@ -68,12 +72,18 @@ class VersionedTable:
         self.schema = schema
         self.partition = partition
         self._versions = Folder(spark, child(path, "versions"))
+        number = self._versions.count("[0-9]*.json")
+        self._known = _Version(**self._versions.read_json(_file_name(number))) if number else _Version()
 
     @property
     def version(self) -> int:
         """The number of updates so far."""
         return self._latest().number
 
+    def sources(self) -> list[str]:
+        """The sources that batches were absorbed from."""
+        return sorted(self._latest().batches)
+
     def position(self, source: str) -> int | None:
         """The number of the last batch absorbed from a source, if any."""
         return self._latest().batches.get(source)
@@ -93,12 +103,20 @@ class VersionedTable:
         touched = rows.select(self.partition.alias(_PART)).distinct().filter(F.col(_PART).isin(existing))
         return [label for (label,) in touched.collect()] if existing else []
 
+    def folders(self, labels: Collection[str] | None = None) -> list[str]:
+        """The live folders of all partitions or of those named. Those of one partition come oldest first."""
+        partitions = self._latest().folders
+        return [folder for label in partitions if labels is None or label in labels for folder in partitions[label]]
+
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
-        wanted = (folders for label, folders in self._latest().folders.items() if labels is None or label in labels)
-        paths = [literal(child(self.path, folder)) for folders in wanted for folder in folders]
-        if not paths:
+        return self.read_folders(self.folders(labels))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
+        if not folders:
             return empty_table(self.spark, self.schema)
+        paths = [literal(child(self.path, folder)) for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -107,17 +125,22 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), batch: Batch | None = None) -> None:
         """In one step, empty the partitions named in ``replacing``, add ``rows`` and note the batch as absorbed."""
+        self.swap(self.folders(replacing), rows, batch)
+
+    def swap(self, old_folders: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Like ``commit``, but for single folders instead of whole partitions."""
         latest = self._latest()
         write = child("data", uuid.uuid4().hex)
         labelled = rows.select(*self.schema.names, self.partition.alias(_PART))
         labelled.write.partitionBy(_PART).parquet(child(self.path, write))
 
-        folders = {label: paths for label, paths in latest.folders.items() if label not in replacing}
-        for folder in self._partition_folders(write):
+        kept = [folder for folders in latest.folders.values() for folder in folders if folder not in old_folders]
+        folders: dict[str, list[str]] = {}
+        for folder in kept + self._partition_folders(write):
             folders.setdefault(unquote(folder.partition("=")[2]), []).append(folder)
         batches = latest.batches | ({batch.source: batch.number} if batch else {})
         version = _Version(latest.number + 1, folders, batches)
-        self._versions.create_json(f"{version.number:012d}.json", asdict(version))
+        self._versions.create_json(_file_name(version.number), asdict(version))
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
@@ -133,7 +156,7 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove while the table is idle."""
-        live = {folder for folders in self._latest().folders.values() for folder in folders}
+        live = set(self.folders())
         writes = Folder(self.spark, child(self.path, "data")).names()
         written = (folder for write in writes for folder in self._partition_folders(child("data", write)))
         return [child(self.path, folder) for folder in written if folder not in live]
@@ -143,5 +166,6 @@ class VersionedTable:
         return [child(write, name) for name in names if name.startswith(f"{_PART}=")]
 
     def _latest(self) -> _Version:
-        number = self._versions.count("[0-9]*.json")
-        return _Version(**self._versions.read_json(f"{number:012d}.json")) if number else _Version()
+        while newer := self._versions.read_json(_file_name(self._known.number + 1)):
+            self._known = _Version(**newer)
+        return self._known

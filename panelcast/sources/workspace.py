@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
-import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +13,30 @@ from panelcast.sources.storage import Folder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_own_folders: dict[str, str] = {}
+
+
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    """This application's folder below ``parent``. It is made on first use and removed when the application ends."""
+    if parent not in _own_folders:
+        _own_folders.setdefault(parent, Folder(spark, parent).temporary_child("panelcast"))
+    return _own_folders[parent]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session may leave it unset."""
+    """The folder that all executors reach. Only a local session, which is a single process, may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
-    return context.getCheckpointDir()
+    return _own_folder(spark, spark._jvm.System.getProperty("java.io.tmpdir"))
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which lasts until the application ends."""
-    folder = shared_folder(spark)
-    if folder not in _scratch_roots:
-        _scratch_roots[folder] = Folder(spark, folder).temporary_child("panelcast-scratch")
-    return child(_scratch_roots[folder], uuid.uuid4().hex)
+    return child(_own_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
 
 
 def output_folder(spark: SparkSession, job: str, input_dir: str, output_dir: str | None) -> str:
@@ -49,10 +53,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors. It also cuts the plan, lets each reader
     prune columns, and gives Spark a measured size on which to decide about broadcasting.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
+    return _stored(frame, scratch_path(frame.sparkSession))
+
+
+@contextlib.contextmanager
+def working_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for applications that never end: the table is removed when the block is left."""
+    path = scratch_path(frame.sparkSession)
+    try:
+        yield _stored(frame, path)
+    finally:
+        Folder(frame.sparkSession, path).remove()
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def is_small(frame: DataFrame) -> bool:

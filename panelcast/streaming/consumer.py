@@ -1,7 +1,8 @@
 """What all feed consumers share: the source, saved progress, and the way they are run.
 
 Sites send lines months late and no line may be dropped for that, so there are no watermarks. State that
-grows with the feed is therefore kept in a partitioned table, not in the executors' state stores.
+grows with the feed is therefore kept in a partitioned table, not in the executors' state stores. A batch
+only appends to that table.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import without_nan
 from panelcast.sources.schemas import FEED_SCHEMA
-from panelcast.sources.storage import child
-from panelcast.sources.versioned import Batch, empty_table
+from panelcast.sources.storage import Folder, child
+from panelcast.sources.versioned import Batch, VersionedTable, empty_table
 
 
 def read_feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,11 +27,6 @@ def read_feed_stream(spark: SparkSession, inbox: str, files_per_batch: int | Non
     return without_nan(reader.parquet(inbox))
 
 
-def stream_batch(number: int) -> Batch:
-    """The identity under which a table remembers a micro-batch, so that Spark's replay of it has no effect."""
-    return Batch("stream", number)
-
-
 class FeedConsumer(ABC):
     """A streaming job that keeps its result in ``<folder>/table`` and its progress in ``<folder>/progress``.
 
@@ -42,6 +38,7 @@ class FeedConsumer(ABC):
         self.folder = str(folder)
         self.settings = settings
         self.table_path = child(folder, "table")
+        self.progress_path = child(folder, "progress")
         self.no_lines = empty_table(spark, FEED_SCHEMA)
 
     @abstractmethod
@@ -55,11 +52,22 @@ class FeedConsumer(ABC):
     def result(self) -> DataFrame:
         """The stored result of all batches so far."""
 
+    def batch(self, table: VersionedTable, number: int) -> Batch:
+        """The identity under which a table remembers a micro-batch, so that Spark's replay of it has no effect.
+
+        Raises ``ValueError`` if the table was filled under other progress. Batch numbers and the list of files read
+        have then begun anew, and going on would lose or double rows.
+        """
+        source = f"stream {Folder(self.spark, self.progress_path).read_json('metadata')['id']}"
+        if set(table.sources()) - {source}:
+            raise ValueError(f"{table.path} does not belong to {self.progress_path}; restore it or use a new folder")
+        return Batch(source, number)
+
     def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as '5 minutes'; without one, stop after the files now there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(read_feed_stream(self.spark, str(inbox), files_per_batch))
-        return writer.option("checkpointLocation", child(self.folder, "progress")).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Consume the files that have arrived since the last run, and return when that is done."""

@@ -15,13 +15,23 @@ from panelcast.operators.imputation import with_period_parts
 from panelcast.operators.panel import priced_lines
 from panelcast.quality.prices import deviation
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.storage import child
 from panelcast.sources.versioned import VersionedTable, period_label
-from panelcast.streaming.consumer import FeedConsumer, stream_batch
+from panelcast.sources.workspace import working_table
+from panelcast.streaming.consumer import FeedConsumer
 
 LATE_AFTER_MONTHS = 2
 
 
+def _union_of(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
+def _months_in(months: str, year: str) -> Column:
+    return F.size(F.filter(months, lambda month: month["year"] == year)).cast("bigint")
+
+
 class SiteReadiness(FeedConsumer):
     """Tracks whether each site has reported enough months of a quarter for the imputation to use it.
 
@@ -33,8 +43,8 @@ class SiteReadiness(FeedConsumer):
 
     @functools.cached_property
     def table(self) -> VersionedTable:
-        """The months seen per site, market and quarter of the year."""
-        schema = self._sightings(self.no_lines).schema
+        """The months that the batches showed per site, market and quarter of the year."""
+        schema = self._sightings(self.no_lines, 0).schema
         return VersionedTable(self.spark, self.table_path, schema, period_label(F.col("qtr")))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -43,47 +53,41 @@ class SiteReadiness(FeedConsumer):
 
     def result(self) -> DataFrame:
         """Month counts, status and time of the last upload per site, market and quarter of the year."""
-        return self._report(self.table.read())
+        return self._report(self._united(self.table.read()))
 
     def changes(self) -> DataFrame:
         """All status changes published so far, with their ``batch``."""
         schema = self.result().withColumn("batch", F.lit(0)).schema
         return self.spark.read.schema(schema).parquet(child(self.folder, "changes"))
 
-    def _sightings(self, feed: DataFrame) -> DataFrame:
-        """The distinct months of a batch, in the shape of stored rows that have no status yet."""
+    def _sightings(self, feed: DataFrame, number: int) -> DataFrame:
+        """The distinct months of a batch, in the shape of stored rows."""
         lines = with_period_parts(feed.dropna(subset="pchc").filter(F.col("year").isin(*self.settings.years)))
-        return lines.groupBy(*self.KEY, F.array(F.struct("year", "month")).alias("months")).agg(
-            F.max("received_at").alias("last_received"),
-            F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("bigint").alias("status_since"),
-        )
-
-    @staticmethod
-    def _months_in(year: str) -> Column:
-        return F.size(F.filter("months", lambda month: month["year"] == year)).cast("bigint")
+        months = lines.groupBy(*self.KEY, F.array(F.struct("year", "month")).alias("months"))
+        return months.agg(F.max("received_at").alias("last_received"), F.lit(number).cast("bigint").alias("batch"))
 
-    def _merge(self, number: int, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        """Unite the months of each key, of which there is one entry per calendar month, and date any new status."""
-        rows = stored.unionByName(sightings)
-        merged = rows.groupBy(*self.KEY).agg(
-            F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
-            *[F.max(name).alias(name) for name in ("last_received", "status", "status_since")],
-        )
-        baseline, current = (self._months_in(year) >= self.settings.min_months for year in self.settings.years)
-        status = F.when(baseline & current, "growth").when(baseline | current, "impute").otherwise("thin")
-        since = F.when(F.col("status") == status, F.col("status_since")).otherwise(number)
-        return merged.withColumns({"status": status, "status_since": since})
+    def _united(self, sightings: DataFrame, *extra: Column) -> DataFrame:
+        """One row per key. Its months, of which there is one entry per calendar month, are united."""
+        latest = [F.max(name).alias(name) for name in ("last_received", "batch")]
+        return sightings.groupBy(*self.KEY).agg(_union_of(F.col("months")).alias("months"), *latest, *extra)
 
     def _update(self, lines: DataFrame, number: int) -> None:
         """Changes are read from the table, so a batch that is replayed after a crash publishes the same ones."""
-        self.table.upsert(self._sightings(lines), functools.partial(self._merge, number), stream_batch(number))
-        changed = self._report(self.table.read().filter(F.col("status_since") == number))
-        changed.write.parquet(child(self.folder, "changes", f"batch={number}"), "overwrite")
-
-    def _report(self, stored: DataFrame) -> DataFrame:
-        counts = [self._months_in(year).alias(f"months_{year}") for year in self.settings.years]
-        return stored.select(*self.KEY, *counts, "status", "last_received")
+        batch, stored = self.batch(self.table, number), Accumulated(self.table, self._united)
+        with working_table(self._sightings(lines, number)) as sightings:
+            stored.add(sightings, batch)
+            before = _union_of(F.when(F.col("batch") < number, F.col("months"))).alias("before")
+            touched = self._united(stored.parts_matching(sightings, self.KEY), before)
+            changed = touched.filter((F.size("before") == 0) | (self._status("before") != self._status("months")))
+            self._report(changed).write.parquet(child(self.folder, "changes", f"batch={number}"), "overwrite")
+
+    def _status(self, months: str) -> Column:
+        baseline, current = (_months_in(months, year) >= self.settings.min_months for year in self.settings.years)
+        return F.when(baseline & current, "growth").when(baseline | current, "impute").otherwise("thin")
+
+    def _report(self, united: DataFrame) -> DataFrame:
+        counts = [_months_in("months", year).alias(f"months_{year}") for year in self.settings.years]
+        return united.select(*self.KEY, *counts, self._status("months").alias("status"), "last_received")
 
 
 class ArrivalMonitor(FeedConsumer):

@@ -15,8 +15,10 @@ from panelcast.operators.joins import side_by_side
 from panelcast.operators.panel import priced_lines
 from panelcast.plans.incremental import StoredPanel
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.versioned import VersionedTable, period_label
-from panelcast.streaming.consumer import FeedConsumer, stream_batch
+from panelcast.sources.workspace import working_table
+from panelcast.streaming.consumer import FeedConsumer
 
 
 class LivePanel(FeedConsumer):
@@ -27,9 +29,11 @@ class LivePanel(FeedConsumer):
         self.panel = StoredPanel(spark, self.table_path, molecules, settings)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """Merge each batch into the months it touches."""
+        """Add each batch's sums to the panel."""
         needed = feed.filter(F.col("market") == self.settings.market).drop("hospital")
-        return needed.writeStream.foreachBatch(lambda lines, number: self.panel.absorb(lines, stream_batch(number)))
+        return needed.writeStream.foreachBatch(
+            lambda lines, number: self.panel.absorb(lines, self.batch(self.panel.table, number))
+        )
 
     def result(self) -> DataFrame:
         """One row per site, month and pack."""
@@ -59,12 +63,11 @@ class DistinctLines(FeedConsumer):
 
     def _append_new(self, lines: DataFrame, number: int) -> None:
         """Copies share their month of sale, so only the fingerprints of the batch's months are read."""
-        if self.table.has_absorbed(stream_batch(number)):
-            return
-        seen = self.table.read(self.table.labels_touched_by(lines)).select("fingerprint")
+        batch, kept = self.batch(self.table, number), Accumulated(self.table, lambda rows: rows)
         distinct = lines.withColumn("fingerprint", line_fingerprint()).dropDuplicates(["fingerprint"])
-        unseen = distinct.join(seen, "fingerprint", "anti")
-        self.table.commit(self.table.clustered(unseen), batch=stream_batch(number))
+        with working_table(distinct) as arrived:
+            seen = kept.parts_matching(arrived, ["fingerprint"])
+            kept.add(arrived.join(seen, "fingerprint", "anti"), batch)
 
 
 class CityPrices(FeedConsumer):
@@ -74,24 +77,23 @@ class CityPrices(FeedConsumer):
 
     @cached_property
     def table(self) -> VersionedTable:
-        """The running prices, by quarter."""
-        amounts = self._amounts(self.no_lines)
-        schema = self._add(amounts, amounts).schema
+        """The batches' sums, by quarter."""
+        schema = self._summed(self._amounts(self.no_lines)).schema
         return VersionedTable(self.spark, self.table_path, schema, period_label(F.col("quarter")))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Add each batch's amounts to the stored ones."""
+        sums = Accumulated(self.table, self._summed)
         return self._amounts(feed).writeStream.foreachBatch(
-            lambda amounts, number: self.table.upsert(amounts, self._add, stream_batch(number))
+            lambda amounts, number: sums.add(amounts, self.batch(self.table, number))
         )
 
     def result(self) -> DataFrame:
         """Line count, sales, units and price per pack, quarter and city."""
-        return self.table.read()
+        return self._summed(self.table.read()).withColumn("price", F.try_divide("sales", "units"))
 
     def _amounts(self, feed: DataFrame) -> DataFrame:
         return priced_lines(feed, self.settings).select(*self.KEY, F.lit(1).alias("line_count"), "sales", "units")
 
-    def _add(self, stored: DataFrame, amounts: DataFrame) -> DataFrame:
-        sums = side_by_side([stored.drop("price"), amounts], self.KEY)
-        return sums.withColumn("price", F.try_divide("sales", "units"))
+    def _summed(self, amounts: DataFrame) -> DataFrame:
+        return side_by_side([amounts], self.KEY)

@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.plans.incremental import StoredHistory, merge_late_feed
+from panelcast.plans.incremental import StoredHistory, StoredPanel, merge_late_feed
+from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.versioned import Batch, VersionedTable, period_label
-from tests.builders import frame, line, table, values, write_inputs
+from tests.builders import MOLECULES, frame, line, table, values, write_inputs
 
 SCHEMA = "date string, n long"
 
@@ -66,6 +67,37 @@ def test_late_lines_are_merged_as_the_feed_grows(spark, tmp_path):
     ]
 
 
+def test_rows_that_turn_up_with_an_equal_or_earlier_stamp_are_merged_too(spark, tmp_path):
+    june, july, august = (datetime(2020, month, 1, tzinfo=UTC) for month in (6, 7, 8))
+    lines = [line(received_at=august, row_no=50)]
+    merge_late_feed(spark, write_inputs(tmp_path / "in", panel_feed=lines), str(tmp_path))
+    lines += [line(received_at=august), line("202002", received_at=july), line("202003", received_at=june)]
+    for _ in range(2):
+        merged = merge_late_feed(spark, write_inputs(tmp_path / "in", panel_feed=lines), str(tmp_path))
+        assert values(merged, "date", "sales") == [("202001", 20), ("202002", 10), ("202003", 10)]
+
+
+def test_a_batch_that_was_listed_but_never_absorbed_is_offered_again(spark, tmp_path):
+    stored_panel = StoredPanel(spark, str(tmp_path), table(spark, "market_molecules", MOLECULES))
+    feed = table(spark, "panel_feed", [line()])
+    stored_panel.next_batch(feed)
+    retry = stored_panel.next_batch(feed)
+    for _ in range(2):
+        stored_panel.absorb(*retry)
+    assert values(stored_panel.rows(), "sales") == [10]
+
+
+def test_small_batches_are_compacted_among_themselves(spark, stored, monkeypatch):
+    monkeypatch.setattr("panelcast.sources.accumulated.FOLDERS_PER_PARTITION", 4)
+    sums = Accumulated(stored, lambda rows: rows.groupBy("date").agg(F.sum("n").alias("n")))
+    stored.commit(spark.range(5000).selectExpr("md5(string(id)) AS date", "0L AS n"), replacing=["other"])
+    (large,) = stored.folders(["other"])
+    for number in range(6):
+        sums.add(frame(spark, SCHEMA, [(None, 1)]), Batch("small", number))
+    assert stored.folders(["other"])[0] == large and len(stored.folders(["other"])) <= 4
+    assert values(sums.read().filter("n > 0"), "date", "n") == [(None, 6), ("202001", 1), ("202002", 2)]
+
+
 def test_restating_twice_gives_the_same_history(spark, tmp_path):
     figure = {"date": "2020Q1", "city": None, "pack_id": "1", "measurement": "Sales"}
     history = [figure | {"value": 1.0}, figure | {"value": 2.0}, *[figure | {"measurement": "Units", "value": 3.0}] * 2]

@@ -7,11 +7,12 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelcast.sources.inputs import Inputs
 from panelcast.specs import spec_sql
 from panelcast.streaming import ArrivalMonitor, CityPrices, DistinctLines, LivePanel, PriceAlerts, SiteReadiness
-from tests.builders import NAN, arrow_table, line, read_inputs, table, values
+from tests.builders import MOLECULES, NAN, arrow_table, line, read_inputs, table, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -87,3 +88,30 @@ def test_alerts_use_the_base_prices_of_the_first_start(spark, consume):
     restarted = partial(PriceAlerts, history=table(spark, "panel_feed", [line("201901", 3.0)]))
     alerts = consume(restarted, [line(sales=3.0, row_no=4), line("201901", 999.0, row_no=5)]).result()
     assert values(alerts, "row_no", "base_price", "direction") == [(1, 10, "high"), (4, 10, "low")]
+
+
+@pytest.fixture(params=[LivePanel, DistinctLines, CityPrices, SiteReadiness])
+def table_keeper(request, spark):
+    """A consumer that adds each batch to a stored table."""
+    if request.param is LivePanel:
+        return partial(LivePanel, molecules=table(spark, "market_molecules", MOLECULES))
+    return request.param
+
+
+def test_a_batch_writes_only_its_own_rows_and_new_progress_is_refused(spark, table_keeper, tmp_path):
+    def deliver(consumer, first_site: int, sites: int) -> None:
+        lines = [line(pchc=str(n), city=str(n)) for n in range(first_site, first_site + sites)]
+        pq.write_table(arrow_table("panel_feed", lines), inbox / f"{first_site}.parquet")
+        consumer.catch_up(inbox)
+
+    inbox, folder = tmp_path / "inbox", tmp_path / "consumer"
+    inbox.mkdir()
+    consumer = table_keeper(spark, folder)
+    deliver(consumer, 0, 5000)
+    deliver(consumer, 4950, 100)
+    assert sum(pq.read_metadata(file).num_rows for file in folder.glob("table/data/**/*.parquet")) <= 5100
+
+    consumer.progress_path = str(tmp_path / "other progress")
+    with pytest.raises(StreamingQueryException, match="does not belong to"):
+        deliver(consumer, 9000, 1)
+    assert consumer.result().count() == 5050
