@@ -46,6 +46,12 @@ class Settings:
             raise ValueError(f"the baseline year must precede the current year, got {self.years}")
         if not self.quarters or not all(re.fullmatch("[0-9]{4}Q[1-4]", quarter) for quarter in self.quarters):
             raise ValueError(f"quarters must look like '2020Q1', got {self.quarters}")
+        if not all(quarter.startswith(self.current_year) for quarter in self.quarters):
+            raise ValueError(f"quarters must lie in the current year {self.current_year}, got {self.quarters}")
+        if not all(re.fullmatch("[0-9]{5}", prefix) for remap in self.retired_prefixes for prefix in remap):
+            raise ValueError(f"product prefixes must be five digits, got {self.retired_prefixes}")
+        if len(dict(self.retired_prefixes)) < len(self.retired_prefixes):
+            raise ValueError(f"a prefix can be retired only once, got {self.retired_prefixes}")
         if self.min_months < 1:
             raise ValueError(f"min_months must be at least 1, got {self.min_months}")
         if not 0 < self.growth_bounds[0] <= self.growth_bounds[1]:

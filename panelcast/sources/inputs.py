@@ -32,6 +32,7 @@ class Inputs(Mapping[str, DataFrame]):
     """The tables of an input folder by name, read with their declared schemas.
 
     A table's files are listed once, so all stages of a run see the same rows even while new files arrive.
+    Opening a table that is absent, or has an absent or mistyped column, raises ``InputError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,7 +42,7 @@ class Inputs(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened.setdefault(name, without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))))
+            self._opened.setdefault(name, without_nan(self._open(name)))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -59,12 +60,13 @@ class Inputs(Mapping[str, DataFrame]):
         rows.select(*SCHEMAS[name].names).write.parquet(self.path(name))
 
     def check(self) -> None:
-        """Raise ``InputError`` with every absent table and every absent or mistyped column.
-
-        A declared schema reads an absent column as nulls, so a run that skipped this
-        check could deliver zeros instead of failing.
-        """
-        problems = [problem for name in self for problem in self._problems(name)]
+        """Open all tables now, and raise one ``InputError`` that names everything that is wrong with them."""
+        problems = []
+        for name in self:
+            try:
+                self[name]
+            except InputError as error:
+                problems.append(str(error))
         if problems:
             raise InputError("; ".join(problems))
 
@@ -78,15 +80,20 @@ class Inputs(Mapping[str, DataFrame]):
         listing = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
         return listing.withColumn("table", F.lit(name))
 
-    def _problems(self, name: str) -> Iterator[str]:
+    def _open(self, name: str) -> DataFrame:
+        """A declared schema alone would read an absent column as nulls, and a run would deliver zeros."""
+        schema = SCHEMAS[name]
         try:
-            found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            stored = self.spark.read.parquet(self.path(name))
         except AnalysisException as error:
-            yield f"{name} cannot be read ({error.getCondition()})"
-            return
-        for field in SCHEMAS[name]:
-            declared = field.dataType.simpleString()
-            if field.name not in found:
-                yield f"{name} lacks column {field.name}"
-            elif found[field.name] not in (declared, *READABLE_AS.get(declared, ())):
-                yield f"{name}.{field.name} is {found[field.name]}, not {declared}"
+            raise InputError(f"{name} cannot be read ({error.getCondition()})") from error
+        found, declared = dict(stored.dtypes), {field.name: field.dataType.simpleString() for field in schema}
+        problems = [
+            f"{name}.{column} is {found[column]}, not {kind}" if column in found else f"{name} lacks column {column}"
+            for column, kind in declared.items()
+            if found.get(column) not in (kind, *READABLE_AS.get(kind, ()))
+        ]
+        if problems:
+            raise InputError("; ".join(problems))
+        is_as_declared = list(found.items()) == list(declared.items())
+        return stored if is_as_declared else self.spark.read.schema(schema).parquet(self.path(name))

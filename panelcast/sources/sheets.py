@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,6 @@ LOCAL_HEADERS = {
     "其中：西药药品收入（千元）": "est",
     "商品名": "prd_desc",
 }
-MAX_COLUMNS = 256
 
 
 def _position() -> Column:
@@ -34,11 +35,17 @@ def _position() -> Column:
     return F.col("_metadata.file_block_start") * 2 + within_block + 1
 
 
+def _width(spark: SparkSession, path: str, header_row: int) -> int:
+    """The most cells that a row has, up to the row of the headers."""
+    lines = (line for (line,) in spark.read.text(literal(path)).toLocalIterator() if line.strip())
+    return max(map(len, itertools.islice(csv.reader(lines), header_row)), default=1)
+
+
 def _read_columns(
     spark: SparkSession, path: str, fields: list[StructField], header_row: int, headers: Mapping[str, str]
 ) -> DataFrame:
     """``row_no`` and the wanted fields of the rows below the header, wherever on the sheet their columns stand."""
-    grid = StructType([StructField(f"cell_{index}", StringType()) for index in range(MAX_COLUMNS)])
+    grid = StructType([StructField(f"cell_{index}", StringType()) for index in range(_width(spark, path, header_row))])
     reader = spark.read.options(**DIALECT)
     cells = reader.csv(literal(path), grid, header=False, multiLine=True).withColumn("row_no", _position())
     titles = cells.filter(F.col("row_no") == header_row).first() or ()

@@ -121,6 +121,9 @@ def test_settings_derive_their_periods():
         {"quarters": ()},
         {"growth_bounds": (0, 10)},
         {"cap_quantile": 2},
+        {"current_year": "2021"},
+        {"retired_prefixes": (("4777", "58906"),)},
+        {"retired_prefixes": (("47775", "58906"), ("47775", "64895"))},
     ]
 )
 def test_settings_reject_nonsense(wrong):

@@ -6,16 +6,18 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.operators.catalogue import pack_master
+from panelcast.plans.outputs import normalize_panel
 from panelcast.quality.feed import validate_panel_feed
 from panelcast.sources import sheets, workspace
 from panelcast.sources.delimited import csv_writer
 from panelcast.sources.drops import LoadedFeed
 from panelcast.sources.inputs import InputError
 from panelcast.sources.schemas import FEED_SCHEMA
-from tests.builders import NAN, line, site, table, values, write_inputs
+from tests.builders import NAN, arrow_table, line, site, table, values, write_inputs
 
 GOOD_RECORD = "1,2020,202001,2020Q1,S1,Site,P,C,D,OAD,A1,ALPHA,0000101,1,10,2020-02-01 00:00:00"
 
@@ -99,6 +101,19 @@ def test_a_register_sheet_is_read_by_its_local_headers_in_row_order(spark, tmp_p
         sheets.read_sheet(spark, "site_register", path)
 
 
+def test_a_column_is_found_however_wide_the_sheet(spark, tmp_path):
+    path = write_text(tmp_path / "wide.csv", 'city,"two\nlines"' + "," * 300 + "city_tier", '"A\nB",' + "," * 300 + "2")
+    assert values(sheets.read_sheet(spark, "city_tiers", path), "city", "city_tier") == [("A\nB", 2)]
+
+
+def test_every_job_stops_on_an_absent_column_before_it_writes(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in")
+    pq.write_table(arrow_table("panel_feed", [line()]).drop_columns("sales"), Path(folder, "panel_feed.parquet"))
+    with pytest.raises(InputError, match="panel_feed lacks column sales"):
+        normalize_panel(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_dose_sheets_are_stacked_without_their_title_rows(spark, tmp_path):
     chart = write_text(tmp_path / "chart.csv", "Daily doses", ",", "PROD_NAME,DLY_DOSAGE", "PILL TAB 10 MKR,2")
     manual = write_text(tmp_path / "manual.csv", "DLY_DOSAGE,Pack_ID", "3,0000101")
