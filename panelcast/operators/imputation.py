@@ -61,6 +61,28 @@ def year_cells(panel: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
+    """``year_cells`` summed to the current year's quarters within the same shuffle, for jobs that need no months.
+
+    ``carried`` is the part of ``baseline`` that fills months of the current year, null if there are none.
+    """
+    is_baseline, is_current = (F.col("year") == year for year in settings.years)
+    site, pack = Window.partitionBy(*SITE_QUARTER), (*SITE_QUARTER, "atc3", "molecule", "packid")
+    rows = with_period_parts(panel.filter(is_baseline | is_current)).repartition(*SITE_QUARTER)
+    rows = rows.withColumn("reported", F.max(is_current).over(Window.partitionBy(*pack, "month")))
+    months = [F.size(F.collect_set(F.when(year, F.col("month"))).over(site)) for year in (is_baseline, is_current)]
+    rows = rows.withColumns({"fewest": F.least(*months), "most": F.greatest(*months)})
+
+    quarter = F.when(is_current, F.col("quarter")).otherwise(F.concat(F.lit(settings.current_year), "qtr"))
+    is_carried = ~F.col("reported") & (F.col("most") >= settings.min_months)
+    parts = {"baseline": is_baseline, "current": is_current, "carried": is_carried}
+    return rows.groupBy(*pack, quarter.alias("quarter")).agg(
+        F.lit(settings.current_year).alias("year"),
+        (F.max("fewest") >= settings.min_months).alias("steady"),
+        *[F.sum(F.when(condition, F.col("sales"))).alias(name) for name, condition in parts.items()],
+    )
+
+
 def plausible_growth(baseline: Column | str, current: Column | str, settings: Settings) -> Column:
     """``current / baseline``, reset to 1 (not clipped) if it is undefined or out of bounds."""
     growth = F.try_divide(current, baseline)
@@ -98,3 +120,15 @@ def quarter_totals(imputed: DataFrame, settings: Settings) -> DataFrame:
     """The current year's sales per site, quarter and pack, under the geography they were reported with."""
     current = imputed.filter(F.col("year") == settings.current_year)
     return current.groupBy(*SITE_SALES_KEY).agg(*totals("sales"))
+
+
+def imputed_quarters(parts: DataFrame, settings: Settings) -> DataFrame:
+    """The ``quarter_totals`` of the imputed panel, straight from its ``quarter_parts``."""
+    growth = same_site_growth(parts, settings).select(*GROWTH_KEY, "growth")
+    rows = join_on(parts.filter("current IS NOT NULL OR carried IS NOT NULL"), growth, GROWTH_KEY, "left")
+    return rows.select(*SITE_SALES_KEY, quarter_sales(F.col("growth")).alias("sales"))
+
+
+def quarter_sales(growth: Column) -> Column:
+    """The imputed sales of a row of ``quarter_parts`` under some growth, which is 1 where it is null."""
+    return F.zeroifnull("current") + F.zeroifnull("carried") * F.coalesce(growth, F.lit(1.0))

@@ -6,26 +6,34 @@ unit of income) that the calibration city shows for the quarter, segment and pac
 
 That frame grows with sites times packs times quarters and is never built. The estimate is linear in
 income, so sites are pooled into strata, and the unobserved part of a stratum is its total income less
-that of its observed sites. Only values above 0 count, which is why strata also split by the sign of the income.
+that of its observed sites. Strata also split by the income's ``band``: by its sign, because only values above 0
+count, and by the magnitude of outlandish incomes, which would otherwise swallow the others in that difference.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import GEOGRAPHY, PACK, PLACE, PROJECTION_KEY
-from panelcast.functions.amounts import total
+from panelcast.functions.amounts import totals
 from panelcast.operators.joins import join_on
 from panelcast.sources.workspace import materialize
 
-STRATUM = (*PLACE, "calibration", "segment", "sign")
+STRATUM = (*PLACE, "calibration", "segment", "band")
 SEGMENT_PACK = ("segment", "market", "packid")
 CALIBRATION_GROUP = ("quarter", *SEGMENT_PACK)
 
 
+def _income_band() -> Column:
+    """The income's sign, times 1 up to 2**32 and one more for each factor of 16 beyond. Infinity has its own band."""
+    doublings = F.least(F.log2(F.greatest(F.abs("est"), F.lit(2.0**32))), F.lit(2048)) - 32
+    return (F.signum("est") * (1 + F.ceil(doublings / 4))).cast("int")
+
+
 def _positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
@@ -39,7 +47,7 @@ class RatioModel:
     """Ratio estimation for the cities that have sample sites.
 
     Args:
-        sales: Sales per site, quarter and pack. An optional ``draws`` column counts a site several times.
+        sales: Sales per site, quarter and pack.
         sites: One row per site and segment, with ``est``, ``calibration`` and ``copies``.
             With a ``market`` column, each market has its own sites.
 
@@ -48,13 +56,12 @@ class RatioModel:
 
     def __init__(self, sales: DataFrame, sites: DataFrame) -> None:
         self.sales = sales
-        self.sites = sites.withColumn("sign", F.signum("est").cast("int"))
+        self.sites = sites.withColumn("band", _income_band())
         self._scope = ["market"] if "market" in sites.columns else []
 
     def observations(self, how: str = "inner") -> DataFrame:
         """The observed frame rows: sales that were reported under their site's own geography."""
-        rows = join_on(self.sales, self.sites, ["pchc", *GEOGRAPHY, *self._scope], how)
-        return rows.withColumn("copies", F.expr("copies * draws")) if "draws" in self.sales.columns else rows
+        return join_on(self.sales, self.sites, ["pchc", *GEOGRAPHY, *self._scope], how)
 
     @cached_property
     def _observed(self) -> DataFrame:
@@ -83,10 +90,10 @@ class RatioModel:
         return join_on(self._city_packs, strata, ["city", *self._scope])
 
     @cached_property
-    def _calibration_income(self) -> DataFrame:
+    def calibration_income(self) -> DataFrame:
         """Size and mean income of the calibration frame, which are the same in every quarter."""
         frame = self._with_city_packs(self._strata.filter("calibration"))
-        sites_with_income = F.sum(F.when(F.isnotnull("sign"), F.col("sites")))
+        sites_with_income = F.sum(F.when(F.isnotnull("band"), F.col("sites")))
         return frame.groupBy(*SEGMENT_PACK).agg(
             F.sum("sites").alias("frame_rows"), F.try_divide(F.sum("est"), sites_with_income).alias("mean_est")
         )
@@ -102,14 +109,14 @@ class RatioModel:
     @cached_property
     def slopes(self) -> DataFrame:
         """The slopes that exist: mean observed sales over mean income of all sites, per calibration group."""
-        means = join_on(self._calibration_sales, self._calibration_income, SEGMENT_PACK)
+        means = join_on(self._calibration_sales, self.calibration_income, SEGMENT_PACK)
         slopes = means.select("year", *CALIBRATION_GROUP, F.try_divide("mean_sales", "mean_est").alias("slope"))
         return slopes.dropna(subset="slope")
 
     def parameters(self) -> DataFrame:
         """Row counts, means and slope of every calibration group, also of those without observations."""
         quarters = self._observed.select("market", "quarter").distinct()
-        groups = join_on(self._calibration_income, quarters, ["market"])
+        groups = join_on(self.calibration_income, quarters, ["market"])
         return join_on(groups, self._calibration_sales, CALIBRATION_GROUP, "left").select(
             *CALIBRATION_GROUP,
             "frame_rows",
@@ -120,23 +127,33 @@ class RatioModel:
             F.lit(0.0).alias("intercept"),
         )
 
+    def frame_incomes(self) -> DataFrame:
+        """The ``sites`` and the income ``est`` of each stratum that has any, once for each pack of its city."""
+        return self._with_city_packs(self._strata.filter("band != 0"))
+
     def city_sales(self) -> DataFrame:
-        """Projected sales per sampled city, quarter and pack, with ``flag`` 0.
+        """Projected sales per sampled city, quarter and pack, with ``flag`` 0."""
+        return self.city_estimates().drop("estimated_sales")
+
+    def city_estimates(self) -> DataFrame:
+        """``city_sales`` with the ``estimated_sales`` that they include for unobserved sites.
 
         Whole strata and their negated observations are summed. What is left of
         ``sites`` tells exactly whether what is left of ``est`` is income or rounding noise.
         """
-        strata = self._with_city_packs(self._strata.filter("sign != 0"))
-        whole = join_on(strata, self.slopes, SEGMENT_PACK).filter("sign * slope > 0")
+        whole = join_on(self.frame_incomes(), self.slopes, SEGMENT_PACK).filter("band * slope > 0")
         observed = self._observed.withColumns({"sites": -F.col("sites"), "est": -F.col("est")})
-        estimated = F.when(F.sum("sites") > 0, _positive(F.sum("est") * F.max("slope")))
+        income = F.nanvl(F.sum("est"), F.col("band") * math.inf)
+        estimated = F.when(F.sum("sites") > 0, _positive(income * F.max("slope")))
         cells = (
             whole.unionByName(observed, allowMissingColumns=True)
             .repartition(*PROJECTION_KEY)
-            .groupBy(*PROJECTION_KEY, "segment", "sign")
-            .agg((total("kept_sales") + F.zeroifnull(estimated)).alias("sales"))
+            .groupBy(*PROJECTION_KEY, "segment", "band")
+            .agg(*totals("kept_sales"), F.zeroifnull(estimated).alias("estimated_sales"))
+        )
+        cities = cells.groupBy(*PROJECTION_KEY).agg(
+            F.lit(0).alias("flag"), F.expr("sum(kept_sales + estimated_sales) AS sales"), *totals("estimated_sales")
         )
-        cities = cells.groupBy(*PROJECTION_KEY).agg(F.lit(0).alias("flag"), F.sum("sales").alias("sales"))
         return cities.filter("sales > 0")
 
     def site_sales(self) -> DataFrame:
@@ -145,11 +162,11 @@ class RatioModel:
         A site is first estimated for every pack at once, from the summed
         slopes of its city and segment. Its observed packs are then taken back out.
         """
-        city_segment = ["city", "segment", "sign", *self._scope]
+        city_segment = ["city", "segment", "band", *self._scope]
         slopes = materialize(self.slopes)
         pack_slopes = join_on(self._with_city_packs(self.sites.select(*city_segment).distinct()), slopes, SEGMENT_PACK)
         baskets = (
-            pack_slopes.filter("sign * slope > 0")
+            pack_slopes.filter("band * slope > 0")
             .groupBy(*city_segment, "quarter")
             .agg(F.count("*").alias("packs"), F.sum("slope").alias("slope"))
         )
@@ -161,12 +178,13 @@ class RatioModel:
         observed_packs = join_on(self.observations(), slopes, ["year", *CALIBRATION_GROUP], "left").select(
             *site_quarter, "copies", F.when(estimate > 0, -1).alias("packs"), (-estimate).alias("estimate"), "sales"
         )
+        remainder = F.nanvl(_counted(F.col("estimate")), F.lit(math.inf))
         sums = (
             every_pack.unionByName(observed_packs, allowMissingColumns=True)
             .groupBy(*site_quarter)
             .agg(
                 F.zeroifnull(_counted(_positive(F.col("sales")))).alias("observed_sales"),
-                F.when(F.sum("packs") > 0, _counted(F.col("estimate"))).otherwise(0.0).alias("estimated_sales"),
+                F.when(F.sum("packs") > 0, remainder).otherwise(0.0).alias("estimated_sales"),
             )
         )
         return sums.withColumn("sales", F.expr("observed_sales + estimated_sales")).filter("sales > 0")

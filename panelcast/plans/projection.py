@@ -32,10 +32,15 @@ class ProjectionPlan(Plan):
         """The panel with its missing months filled."""
         return imputation.impute(self.panel, self.cells, self.settings)
 
+    @shared_stage
+    def quarter_parts(self) -> DataFrame:
+        """Per site, quarter and pack, the observed sales and those that the imputation carries over."""
+        return imputation.quarter_parts(self.panel, self.settings)
+
     @shared_stage
     def site_sales(self) -> DataFrame:
-        """Current-year sales per site, quarter and pack."""
-        return imputation.quarter_totals(self.imputed, self.settings)
+        """Current-year sales per site, quarter and pack, imputed ones included."""
+        return imputation.imputed_quarters(self.quarter_parts, self.settings)
 
     @shared_stage
     def site_master(self) -> DataFrame:

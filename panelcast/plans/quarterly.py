@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.amounts import total
 from panelcast.operators.dashboard import SALES
+from panelcast.operators.imputation import quarter_totals
 from panelcast.operators.joins import stack
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.outputs import OUTPUTS, Output
-from panelcast.plans.stages import stage
+from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.outputs import write_table
@@ -74,6 +75,11 @@ class QuarterlyRun(DeliveryPlan):
         self.reused: set[str] = set()
         self._table_versions = tables.versions()
 
+    @shared_stage
+    def site_sales(self) -> DataFrame:
+        """Summed from the stored imputed panel, so that a resumed run does not impute again."""
+        return quarter_totals(self.imputed, self.settings)
+
     def signature(self, output: Output) -> str:
         """A digest of all input files and settings that the output depends on."""
         basis = [

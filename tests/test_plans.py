@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.stages import Plan, stage
+from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.outputs import sorted_for_writing
+from panelcast.sources.versioned import Batch, VersionedTable
+from panelcast.sources.workspace import materialize
 from tests.builders import values
 
 
@@ -26,6 +29,21 @@ def test_the_panel_reads_only_its_market_and_columns_and_shuffles_once(spark, co
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_sum" in plan
 
 
+def test_the_panel_reaches_imputed_quarters_in_one_shuffle_of_site_rows(spark, small_dir):
+    plan = DeliveryPlan.over(spark, small_dir)
+    text = physical_plan(plan.unstored("quarter_parts")) + physical_plan(plan.unstored("site_sales"))
+    assert len(re.findall("Exchange hashpartitioning.*pchc", text)) == 1
+    assert not {"cells", "imputed"} & plan.results.keys()
+
+
+def test_stored_rows_are_matched_to_a_batch_without_a_shuffle(spark, as_if_large, tmp_path):
+    rows = spark.range(1000).selectExpr("md5(string(id)) AS fingerprint")
+    stored = Accumulated(VersionedTable(spark, str(tmp_path), rows.schema, F.lit("all")), lambda parts: parts)
+    stored.add(rows, Batch("test"))
+    matching = stored.parts_matching(materialize(rows.limit(10)), ["fingerprint"])
+    assert matching.count() == 10 and "hashpartitioning" not in physical_plan(matching)
+
+
 def test_no_stage_broadcasts_unchecked_pairs_all_rows_or_runs_in_one_task(spark, as_if_large, small_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

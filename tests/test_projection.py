@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from panelcast import Settings
@@ -101,6 +103,14 @@ def test_a_negative_slope_projects_only_sites_with_negative_income(spark):
     assert values(model.city_sales(), "sales") == [5]
 
 
+@pytest.mark.parametrize("income", [1e18, -1e18, math.inf])
+def test_the_income_of_an_observed_site_does_not_disturb_its_city(spark, income):
+    sites = [("c1", "C", 100, 1), ("huge", "X", income, 1), ("unobserved", "X", 50, 1)]
+    model = ratio_model(spark, sites, [("c1", "C", "D", 40), ("huge", "X", "D", 7)])
+    assert values(model.city_sales(), "city", "sales") == [("C", 40), ("X", 27)]
+    assert values(model.site_sales(), "pchc", "sales") == [("c1", 40), ("huge", 7), ("unobserved", 20)]
+
+
 def test_a_fully_observed_city_gains_nothing_from_rounding(spark):
     sites = [("c1", "C", 100, 1)] + [(f"x{n}", "X", 0.1 * n, 1) for n in range(1, 30)]
     sales = [("c1", "C", "D", 40)] + [(f"x{n}", "X", "D", 0) for n in range(29, 0, -1)]
