@@ -19,6 +19,12 @@ def month_number(code: Column) -> Column:
     return F.when(valid, code.substr(1, 4).try_cast("int") * 12 + code.substr(5, 2).try_cast("int") - 1)
 
 
+def quarter_number(code: Column) -> Column:
+    """Quarters since the first of year 0; null for a malformed code."""
+    valid = code.rlike(r"\A[0-9]{4}Q[1-4]\z")
+    return F.when(valid, code.substr(1, 4).try_cast("int") * 4 + code.substr(6, 1).try_cast("int") - 1)
+
+
 def month_of_day(day: Column) -> Column:
     """The month number of a date."""
     return F.year(day) * 12 + F.month(day) - 1

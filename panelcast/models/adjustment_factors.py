@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import PLACE
+from panelcast.columns import DELIVERY_KEY, PLACE
 from panelcast.functions.amounts import finite_positive
 from panelcast.operators import dashboard, rules
 from panelcast.operators.joins import join_on
@@ -33,8 +33,10 @@ def compare_with_history(delivery: DataFrame, history: DataFrame, labels: DataFr
     names = places.groupBy(*PLACE).agg(F.min(english_place).alias("english"))
 
     # Repeated and corrected copies of a history row are versions of one figure, so they are averaged.
+    # A pack with several names or owners has several figures, in the history as in the delivery, and those add up.
     sales = history.filter((F.col("measurement") == dashboard.SALES) & finite_positive("value"))
-    delivered = sales.groupBy(F.struct(*PLACE).alias("english"), *figure).agg(F.avg("value").alias("delivered"))
+    figures = sales.groupBy(*DELIVERY_KEY).agg(F.avg("value").alias("value"))
+    delivered = figures.groupBy(F.struct(*PLACE).alias("english"), *figure).agg(F.sum("value").alias("delivered"))
 
     paired = join_on(delivery, names, PLACE, "left").join(delivered, ["english", *figure], "left")
     computed = F.sum("sales").over(Window.partitionBy(*PLACE, *figure))

@@ -1,45 +1,45 @@
-"""Uncertainty of the projection, from resampling the panel's sites.
+"""Uncertainty of the projection, from reweighting the panel's sites (Rubin, "The Bayesian bootstrap", 1981).
 
-Each replicate draws every site a Poisson(1) number of times, which needs no coordination between tasks, and
-repeats everything that depends on the sample: growth, imputation, slopes, donors and the cap. Replicates are
-labelled as markets, so the ordinary operators compute all of them in one plan. Where a site lies is taken as known.
+A replicate gives every site a random weight above 0, with a mean of 1 in its city, and repeats what depends on the
+sample's sales: growth, imputation, slopes and the donors' totals. Leaving sites out, as drawing them would, also takes
+their packs and cities out of the frame, and the replicates would measure a smaller estimator than the real one.
+
+Weights, growth and slopes are arrays with an entry per replicate, so every join has the size of a single projection.
+Rows are multiplied only on their way into an aggregation.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import PLACE
-from panelcast.functions.amounts import total, totals
-from panelcast.functions.periods import within_year
-from panelcast.operators import donors
-from panelcast.operators.imputation import GROWTH_KEY, SITE_SALES_KEY, plausible_growth
-from panelcast.operators.joins import join_on, scattered, side_by_side
+from panelcast.columns import GEOGRAPHY, PLACE, PROJECTION_KEY
+from panelcast.functions.amounts import totals
+from panelcast.operators.donors import DONOR_INCOME
+from panelcast.operators.imputation import GROWTH_KEY, plausible_growth, quarter_sales
+from panelcast.operators.joins import fan_out, join_on, scattered, side_by_side
+from panelcast.operators.ratio_model import CALIBRATION_GROUP, SEGMENT_PACK
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
 
-ORIGINAL = 0
-UNIFORM_BITS = 32
+SITE = ("pchc", "city")
+CITY_QUARTER = ("quarter", *PLACE)
+
 
-# P(draws <= k) of the Poisson distribution with mean 1; beyond the last k, the rest is below 2**-32.
-POISSON_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+def _own(array: str) -> Column:
+    """The entry of the row's ``replicate``."""
+    return F.get(array, "replicate")
 
 
-def site_draws(replicate: Column, seed: int) -> Column:
-    """How often a replicate draws the row's site. It is a hash, so a recomputed task draws the same."""
-    uniform = F.pmod(F.xxhash64(F.lit(seed), replicate, "pchc"), F.lit(2**UNIFORM_BITS)) / 2**UNIFORM_BITS
-    drawn = F.coalesce(*[F.when(uniform < bound, k) for k, bound in enumerate(POISSON_CDF)])
-    return F.when(replicate == ORIGINAL, 1).otherwise(drawn)
+def _above_zero(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))
 
 
 class BootstrapPlan(ProjectionPlan):
-    """The projection of the original sample, as market '0', and of its replicates, as markets '1' and up."""
+    """The ordinary projection, and its city totals under other weights of the sites."""
 
     def __init__(
         self, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings, *, replicates: int, seed: int
@@ -48,95 +48,122 @@ class BootstrapPlan(ProjectionPlan):
         self.replicates = replicates
         self.seed = seed
 
-    def _resampled(self, rows: DataFrame) -> DataFrame:
-        """Per-site rows, once for each replicate that draws the site, with the number of ``draws``."""
-        replicate = F.explode(F.sequence(F.lit(ORIGINAL), F.lit(self.replicates)))
-        copies = scattered(rows, ["pchc"]).withColumn("market", replicate)
-        drawn = copies.withColumn("draws", site_draws(F.col("market"), self.seed)).filter("draws > 0")
-        return drawn.withColumn("market", F.col("market").cast("string"))
+    def _replicated(self, rows: DataFrame, keys: Sequence[str], aggregate: Column) -> DataFrame:
+        """The aggregate per key and ``replicate``, as ``value``."""
+        copies = rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(self.replicates - 1))))
+        return copies.groupBy(*keys, "replicate").agg(aggregate.alias("value"))
 
-    @stage
+    def _as_array(self, rows: DataFrame, keys: Sequence[str], aggregate: Column, name: str) -> DataFrame:
+        """The aggregate per key, as an array over the replicates."""
+        values = F.sort_array(F.collect_list(F.struct("replicate", "value")))["value"]
+        return self._replicated(rows, keys, aggregate).groupBy(*keys).agg(values.alias(name))
+
+    @shared_stage
+    def weights(self) -> DataFrame:
+        """Each site's ``weights``. They are hashes, so a recomputed task gives the same ones.
+
+        The only site of a city is not rescaled to 1, which would make the city look certain.
+        """
+        uniform = f"(pmod(xxhash64({self.seed}, replicate, pchc), {2**32}) + 0.5D) / {2**32}"
+        draws = F.expr(f"transform(sequence(0, {self.replicates - 1}), replicate -> -ln({uniform}))")
+        sites = self.quarter_parts.select(*SITE).distinct().withColumn("draws", draws)
+        mean = F.when(F.count("*") > 1, F.avg(_own("draws"))).otherwise(1.0)
+        scaled = join_on(sites, self._as_array(sites, ["city"], mean, "means"), ["city"])
+        return scaled.select(*SITE, F.zip_with("draws", "means", lambda draw, mean: draw / mean).alias("weights"))
+
+    @shared_stage
     def growth(self) -> DataFrame:
-        """Each replicate's growth, from the steady sites that it draws."""
-        steady = self.cells.filter("steady").groupBy("pchc", *GROWTH_KEY).agg(*totals("baseline", "current"))
-        growth = plausible_growth(F.expr("sum(draws * baseline)"), F.expr("sum(draws * current)"), self.settings)
-        return self._resampled(steady).groupBy(*GROWTH_KEY).agg(growth.alias("growth"))
+        """The replicates' ``growth``, from the weighted steady sites, where there are months to fill with it."""
+        needed = self.quarter_parts.filter("carried IS NOT NULL").select(*GROWTH_KEY).distinct()
+        steady = join_on(self.quarter_parts.filter("steady"), needed, GROWTH_KEY, "semi")
+        sums = steady.groupBy("pchc", *GROWTH_KEY).agg(*totals("baseline", "current"))
+        baseline, current = (F.sum(_own("weights") * F.col(year)) for year in ("baseline", "current"))
+        growth = plausible_growth(baseline, current, self.settings)
+        return self._as_array(join_on(sums, self.weights, SITE), GROWTH_KEY, growth, "growth")
 
     @stage
-    def quarter_parts(self) -> DataFrame:
-        """Per site, quarter and pack, the observed ``sales`` and the ``baseline`` sales of the months to be filled.
+    def site_rows(self) -> DataFrame:
+        """The rows of ``site_sales`` in their parts, with the arrays of ``weights`` and ``growth``."""
+        rows = scattered(self.quarter_parts.filter("current IS NOT NULL OR carried IS NOT NULL"), ["pchc", "packid"])
+        return join_on(join_on(rows, self.weights, SITE), self.growth, GROWTH_KEY, "left")
 
-        Only growth differs between replicates, so months can be summed before rows are multiplied.
-        """
-        year = F.lit(self.settings.current_year)
-        observed = self.panel.filter(F.col("year") == year).select(*SITE_SALES_KEY, "sales")
-        gaps = self.cells.filter("fillable AND current IS NULL AND baseline IS NOT NULL")
-        carried = gaps.withColumns({"year": year, "quarter": F.concat(year, "qtr")}).select(*SITE_SALES_KEY, "baseline")
-        return side_by_side([observed, carried], SITE_SALES_KEY).withColumn("qtr", within_year("quarter"))
+    @stage
+    def observations(self) -> DataFrame:
+        """The ``site_rows`` that the ratio model observes, with their site's segment and income."""
+        return join_on(*self.gather("site_rows", "segmented_sites"), ["pchc", *GEOGRAPHY])
 
     @shared_stage
-    def site_sales(self) -> DataFrame:
-        """Each replicate's imputed sales per site, quarter and pack."""
-        rows = join_on(self._resampled(self.quarter_parts), self.growth, GROWTH_KEY, "left")
-        imputed = F.expr("coalesce(sales, 0) + coalesce(baseline, 0) * coalesce(growth, 1)")
-        return rows.select(*SITE_SALES_KEY, "draws", imputed.alias("sales"))
+    def slopes(self) -> DataFrame:
+        """The replicates' ``slopes``, from the weighted mean sales in the calibration city."""
+        rows = join_on(self.observations.filter("calibration"), self.ratio_model.calibration_income, SEGMENT_PACK)
+        weight = F.col("copies") * _own("weights")
+        slope = F.try_divide(F.sum(weight * quarter_sales(_own("growth"))), F.sum(weight) * F.max("mean_est"))
+        return self._as_array(rows, CALIBRATION_GROUP, slope, "slopes")
 
     @shared_stage
-    def donor_sales(self) -> DataFrame:
-        """Each replicate's donor cities, whose sites count as often as they were drawn."""
-        site_sales, cities = self.gather("site_sales", "city_sizes")
-        return donors.donor_sales(site_sales.withColumn("sales", F.expr("sales * draws")), cities)
+    def sampled_replicates(self) -> DataFrame:
+        """Per sampled city, the estimate for all its sites, plus the weighted surplus of the observed ones over it."""
+        estimate = _above_zero(F.col("est") * _own("slopes"))
+        surplus = F.col("copies") * _own("weights") * (_above_zero(quarter_sales(_own("growth"))) - estimate)
+        frame = join_on(scattered(self.ratio_model.frame_incomes(), ["city", "packid"]), self.slopes, SEGMENT_PACK)
+        observed = join_on(self.observations, self.slopes, CALIBRATION_GROUP, "left")
+        terms = (frame, estimate), (observed, surplus)
+        sums = [self._replicated(rows, CITY_QUARTER, F.sum(term)) for rows, term in terms]
+        return side_by_side(sums, [*CITY_QUARTER, "replicate"])
 
+    @shared_stage
+    def unsampled_replicates(self) -> DataFrame:
+        """Per other city, the weighted sales behind the donor rows that it copies, times its slope."""
+        copied = self.donor_sales.selectExpr(*PROJECTION_KEY, "tier", "est AS donor_est", "signum(sales) AS sign")
+        weighted = F.sum(_own("weights") * quarter_sales(_own("growth")))
+        rows = join_on(self.site_rows, copied, PROJECTION_KEY)
+        offered = self._as_array(rows, [*DONOR_INCOME, "quarter", "sign"], weighted, "offered")
+        scaled = fan_out(self.donor_targets, offered, DONOR_INCOME).filter("sign * slope > 0")
+        return self._replicated(scaled, CITY_QUARTER, F.sum(F.col("slope") * _own("offered")))
+
+    @stage
+    def replicate_totals(self) -> DataFrame:
+        """Projected ``sales`` per quarter, city and ``replicate``."""
+        sampled, unsampled = self.gather("sampled_replicates", "unsampled_replicates")
+        return sampled.unionByName(unsampled).withColumnRenamed("value", "sales")
 
-def intervals(city_totals: DataFrame, replicates: int, confidence: float) -> DataFrame:
-    """Summarise the replicates' city totals into one row per quarter and city, and per quarter for the nation.
 
-    A replicate has fewer distinct sites, and so fewer packs per city, than the sample. Its totals therefore run low by
-    ``bias``, and the percentile interval is moved to have the replicates' median at the projected ``sales``.
+def intervals(projected: DataFrame, replicated: DataFrame, confidence: float) -> DataFrame:
+    """One row per quarter and city, and per quarter for the nation, from city totals and their replicates.
+
+    ``lower`` and ``upper`` are plain percentiles of the replicates, raised to 0 if below. ``bias`` is the mean of the
+    replicates less the projected ``sales``.
     """
-    level = F.when(F.grouping("city") == 1, "national").otherwise("city").alias("level")
-    run = ["market", "quarter"]
-    levels = city_totals.groupingSets([[*run, *PLACE], run], *run, *PLACE).agg(level, *totals("sales"))
-
-    is_original = F.col("market") == str(ORIGINAL)
-    found = F.collect_list(F.when(~is_original, F.col("sales")))
-    outcomes = F.sort_array(F.concat(found, F.array_repeat(F.lit(0.0), replicates - F.size(found))))
-    groups = levels.groupBy("level", "quarter", *PLACE).agg(
-        total(F.when(is_original, F.col("sales"))).alias("sales"),
-        (total(F.when(~is_original, F.col("sales"))) / replicates).alias("mean"),
-        outcomes.alias("outcomes"),
-    )
 
-    def quantile(fraction: float) -> Column:
-        position = fraction * (replicates - 1)
-        below, above = (F.col("outcomes")[index] for index in (math.floor(position), math.ceil(position)))
-        return below + (above - below) * (position % 1)
-
-    tail = (1 - confidence) / 2
-    squares = F.aggregate("outcomes", F.lit(0.0), lambda so_far, outcome: so_far + (outcome - F.col("mean")) ** 2)
-    return groups.filter("sales > 0").select(
-        "level",
-        "quarter",
-        *PLACE,
-        "sales",
-        F.greatest(F.col("sales") + (quantile(tail) - quantile(0.5)), F.lit(0.0)).alias("lower"),
-        (F.col("sales") + (quantile(1 - tail) - quantile(0.5))).alias("upper"),
-        F.sqrt(squares / (replicates - 1)).alias("std_error"),
-        F.expr("mean - sales").alias("bias"),
-        F.lit(replicates).alias("replicates"),
+    def with_nation(cities: DataFrame, *run: str) -> DataFrame:
+        level = F.when(F.grouping("city") == 1, "national").otherwise("city").alias("level")
+        return cities.groupingSets([[*run, *PLACE], run], *run, *PLACE).agg(level, *totals("sales"))
+
+    key, tail = ["level", *CITY_QUARTER], (1 - confidence) / 2
+    spread = with_nation(replicated, "replicate", "quarter").groupBy(key).agg(
+        _above_zero(F.percentile("sales", tail)).alias("lower"),
+        _above_zero(F.percentile("sales", 1 - tail)).alias("upper"),
+        F.stddev("sales").alias("std_error"),
+        F.avg("sales").alias("mean"),
+        F.count("*").cast("int").alias("replicates"),
     )
+    both = join_on(with_nation(projected, "quarter"), spread, key)
+    return both.selectExpr(*key, "sales", "lower", "upper", "std_error", "mean - sales AS bias", "replicates")
 
 
 def bootstrap_projection_intervals(
     spark: SparkSession,
     input_dir: str,
     settings: Settings = DEFAULTS,
-    replicates: int = 50,
+    replicates: int = 100,
     confidence: float = 0.9,
     seed: int = 0,
 ) -> DataFrame:
-    """Put an interval and a standard error on each city's and the nation's projected quarterly sales."""
+    """Put an interval and a standard error on each city's and the nation's projected quarterly sales.
+
+    They show how much depends on which sites are in the panel, not whether donors and slopes suit other cities.
+    """
     if replicates < 2 or not 0 < confidence < 1:
         raise ValueError("intervals need at least two replicates and a confidence between 0 and 1")
     plan = BootstrapPlan.over(spark, input_dir, settings, replicates=replicates, seed=seed)
-    return intervals(plan.city_totals, replicates, confidence)
+    return intervals(*plan.gather("city_totals", "replicate_totals"), confidence)

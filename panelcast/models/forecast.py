@@ -2,25 +2,25 @@
 
 A series is too short to fit on its own, so all share one model. The next quarter is a blend of the last quarter
 and the mean of the two before it, the latter brought up to date by how its molecule has moved nationally since.
-The two weights are fitted on the quarters already known.
+The two weights are fitted on all quarters already known. A quarter that the panel covers only thinly, such as the
+one before it began in earnest, counts for little.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
-from panelcast.functions.amounts import finite_positive, total
-from panelcast.functions.periods import shift_quarter
+from panelcast.functions.amounts import finite_positive, totals
+from panelcast.functions.periods import quarter_number
 from panelcast.operators.joins import join_on
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.workspace import materialize
 
 SERIES = (*PLACE, "molecule")
-TRAINING_QUARTERS = 2
 LAGS = 3
 
 # The weights that the fit starts from, and how many average examples they count as.
@@ -28,31 +28,43 @@ PRIOR_WEIGHTS = {"last": 0.8, "earlier": 0.2}
 PRIOR_EXAMPLES = 1.0
 
 
-def _known(back: int) -> Column:
-    """The sales of ``back`` quarters before the forecast one, or null if they say nothing about demand."""
-    return F.when(finite_positive(f"back_{back}"), F.col(f"back_{back}"))
-
-
-def _case(back: int) -> Column:
-    """The quarter that lies ``back`` quarters before the forecast one, with what was known just before it."""
-    last, second, third = (_known(back + lag) for lag in range(1, LAGS + 1))
-    earlier = F.when(last.isNotNull(), F.coalesce((second + third) / 2, second, last))
-    fields = {"back": F.lit(back), "last": last, "earlier": earlier, "outcome": F.zeroifnull(_known(back))}
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+def _series(rows: DataFrame, quarter: str) -> DataFrame:
+    """Per series, a map from the number of quarters ``back`` to its ``sales`` and the panel's ``coverage`` then."""
+    back = (quarter_number(F.lit(quarter)) - quarter_number(F.col("quarter"))).alias("back")
+    sums = rows.groupBy(*SERIES, back).agg(*totals("sales"), F.count("*").alias("rows")).filter("back >= 0")
+    sums = materialize(sums)
+    sizes = sums.filter("back > 0").groupBy("back").agg(F.sum("rows").alias("rows"))
+    coverage = sizes.select("back", (F.col("rows") / sizes.agg(F.max("rows")).scalar()).alias("coverage"))
+    quarters = F.map_from_entries(F.collect_list(F.struct("back", F.struct("sales", "coverage"))))
+    return materialize(sums.join(coverage, "back", "left").groupBy(*SERIES).agg(quarters.alias("quarters")))
 
 
 def _cases(series: DataFrame) -> DataFrame:
-    """Each series' case to forecast (``back`` 0) and its cases to learn from."""
-    cases = series.select("*", F.inline(F.array(*map(_case, range(TRAINING_QUARTERS + 1)))))
+    """For each quarter after one with sales, its ``outcome`` and what was known before. ``back`` 0 is forecast."""
+    lagged = {f"lag_{lag}": F.try_element_at("quarters", F.col("back") + lag) for lag in range(LAGS + 1)}
+    cases = series.withColumn("back", F.explode(F.transform(F.map_keys("quarters"), lambda back: back - 1)))
+    cases = cases.filter("back >= 0").withColumns({name: entry["sales"] for name, entry in lagged.items()})
+
+    # Sums that are not above 0 say nothing about demand.
+    outcome, last, second, third = (F.when(finite_positive(name), F.col(name)) for name in lagged)
+    cases = cases.withColumns(
+        {
+            "last": last,
+            "earlier": F.when(last.isNotNull(), F.coalesce((second + third) / 2, second, last)),
+            "outcome": F.zeroifnull(outcome),
+            "weight": F.least(*[entry["coverage"] for entry in lagged.values()]) ** 2,
+        }
+    )
     trends = cases.groupBy("molecule", "back").agg(F.try_divide(F.sum("last"), F.sum("earlier")).alias("trend"))
     return join_on(cases, trends, ["molecule", "back"]).withColumn("earlier", F.expr("earlier * trend"))
 
 
 def _fit_weights(cases: DataFrame) -> list[float]:
     """Ridge regression of the known quarters on their predictors, with variance proportional to a series' size."""
-    examples = cases.filter("back > 0").select(*PRIOR_WEIGHTS, "outcome").dropna()
-    products = [f"{row} * {column} / (last + earlier)" for row in PRIOR_WEIGHTS for column in examples.columns]
-    count, *sums = examples.agg(F.count("*"), *[F.sum(F.expr(product)) for product in products]).first()
+    columns = [*PRIOR_WEIGHTS, "outcome"]
+    examples = cases.filter("back > 0").dropna(subset=columns)
+    products = [f"weight * {row} * {column} / (last + earlier)" for row in PRIOR_WEIGHTS for column in columns]
+    count, *sums = examples.agg(F.sum("weight"), *[F.sum(F.expr(product)) for product in products]).first()
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     if not count or not np.isfinite(sums).all():
         return prior.tolist()
@@ -64,14 +76,12 @@ def _fit_weights(cases: DataFrame) -> list[float]:
 
 def forecast(rows: DataFrame, quarter: str) -> DataFrame:
     """Forecast ``quarter`` for each city and molecule that sold in the quarter before, next to what it really sold."""
-    columns = {shift_quarter(quarter, -back): f"back_{back}" for back in range(TRAINING_QUARTERS + LAGS + 1)}
-    sums = [total(F.when(F.col("quarter") == code, F.col("sales"))).alias(name) for code, name in columns.items()]
-    cases = _cases(materialize(rows.filter(F.col("quarter").isin(*columns)).groupBy(*SERIES).agg(*sums)))
+    cases = _cases(_series(rows, quarter))
     blend = sum(weight * F.col(name) for name, weight in zip(PRIOR_WEIGHTS, _fit_weights(cases)))
-    return cases.filter("back = 0 AND back_1 > 0").select(
+    return cases.filter("back = 0 AND lag_1 > 0").select(
         *SERIES,
-        F.col("back_1").alias("last_sales"),
-        F.col("back_0").alias("actual_sales"),
+        F.col("lag_1").alias("last_sales"),
+        F.zeroifnull("lag_0").alias("actual_sales"),
         F.greatest(blend, F.lit(0.0)).alias("forecast_sales"),
     )
 

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from panelcast.models import (
 from panelcast.models.donor_options import approx_slope_cap
 from panelcast.models.price_index import place_effects
 from panelcast.models.raking import rake
+from panelcast.operators.imputation import GROWTH_KEY
 from panelcast.operators.sites import site_master
 from panelcast.quality.prices import BANDS, approx_price_bands
 from panelcast.reports.coverage import approx_site_reach
@@ -189,10 +191,39 @@ def test_the_forecast_learns_a_trend_without_seeing_the_outcome(spark):
     assert (informed.actual_sales, informed.forecast_sales) == (1e9, pytest.approx(blind.forecast_sales, rel=1e-9))
 
 
+def test_the_forecast_learns_from_all_earlier_quarters_but_little_from_a_thin_one(spark):
+    def forecast_after(sales_by_month: dict, sites_in: dict) -> float:
+        lines = [
+            line(month, sales, city=str(city), pchc=str(n))
+            for month, sales in sales_by_month.items()
+            for city in range(20)
+            for n in range(sites_in.get(month, 30))
+        ]
+        return forecast.forecast(table(spark, "panel_feed", lines), "2020Q2").first().forecast_sales
+
+    flat = {f"{2018 + quarter // 4}{1 + quarter % 4 * 3:02}": 10.0 for quarter in range(9)}
+    assert forecast_after(flat | {"201710": 10.0}, {"201710": 1}) == pytest.approx(300, rel=0.01)
+    assert forecast_after(flat | {"201710": 1.0}, {}) > 315
+
+
+def test_a_history_that_equals_the_delivery_proposes_no_adjustment(spark):
+    variants = [{}, {"prod_desc": "OTHER NAME"}, {"corp_desc": "OTHER OWNER"}, {"pack_id": "0000102"}]
+    rows = [delivered(sales=10.0 + n, **variant) for n, variant in enumerate(variants)]
+    history = [row | {"province": "Pe", "city": "Ce", "measurement": "Sales", "value": row["sales"]} for row in rows]
+    compared = adjustment_factors.compare_with_history(
+        table(spark, "partner_results", rows).withColumn("factor", F.lit(1.0)),
+        table(spark, "dashboard_history", [*history, history[0], history[1] | {"category": "OLDER"}]),
+        table(spark, "delivery_labels", [{"province": "P", "city": "C", "province_en": "Pe", "city_en": "Ce"}]),
+    )
+    proposals = adjustment_factors.propose_factors(compared)
+    assert values(proposals, "observed_factor", "proposed_factor") == [(1, 1)] * 2
+
+
 def test_planted_adjustment_factors_are_recovered(spark):
     chance = random.Random(8)
     planted = {f"P{n}": math.exp(chance.gauss(0.3, 0.5)) for n in range(30)}
     packs = [delivered(prod_desc=product, pack_id=f"{product}-{n}") for product in planted for n in range(8)]
+    packs += [pack | {"corp_desc": "SECOND OWNER"} for pack in packs[::3]]
     figure = {"province": "Pe", "city": "Ce", "measurement": "Sales"}
     history = [pack | figure | {"value": planted[pack["prod_desc"]] * chance.uniform(90, 110)} for pack in packs]
     history += [history[0], history[1] | {"value": None}, history[2] | {"measurement": "Units", "value": 1e9}]
@@ -215,43 +246,61 @@ def test_every_delivered_product_gets_a_usable_factor(spark, damaged_dir):
     assert np.isfinite(np.log(proposals["proposed_factor"].to_numpy())).all()
 
 
-def test_sites_are_drawn_once_on_average(spark):
-    draws = spark.range(50_000).select(F.col("id").cast("string").alias("pchc")).select(
-        bootstrap.site_draws(F.lit(1), 0).alias("n")
-    )
-    assert tuple(draws.agg(F.avg("n"), F.var_pop("n")).first()) == pytest.approx((1, 1), abs=0.03)
+@pytest.fixture(scope="module")
+def reweighted(spark, damaged_dir):
+    return bootstrap.BootstrapPlan.over(spark, damaged_dir, replicates=60, seed=0)
+
+
+def test_site_weights_are_positive_and_average_one_in_each_city(reweighted):
+    weights = reweighted.weights.toPandas()
+    for _, city in weights.groupby("city", dropna=False):
+        table_of_weights = np.stack(city.weights)
+        assert (table_of_weights > 0).all()
+        assert len(city) == 1 or table_of_weights.mean(axis=0) == pytest.approx(1)
 
 
-def test_replicates_repeat_the_imputation_with_their_own_sites(spark, damaged_dir):
-    plan = bootstrap.BootstrapPlan.over(spark, damaged_dir, replicates=2, seed=0)
-    draws = plan.panel.select("pchc", bootstrap.site_draws(F.lit(2), 0)).distinct().collect()
-    listed = ", ".join(f"({'NULL' if code is None else repr(code)}, {count})" for code, count in draws if count)
-    resampled = f"""
-        SELECT lines.* REPLACE (sales * draws AS sales, '2' AS market)
-        FROM ({spec_sql("market_lines")}) lines
-        JOIN (VALUES {listed}) drawn(code, draws) ON pchc IS NOT DISTINCT FROM code
+def test_a_replicate_repeats_the_growth_with_its_own_weights(reweighted, damaged_dir, tmp_path):
+    pq.write_table(reweighted.weights.toArrow(), tmp_path / "weights.parquet")
+    weighted_panel = f"""
+        SELECT p.* REPLACE (sales * weights[3] AS sales)
+        FROM ({spec_sql("normalize_panel")}) p
+        JOIN '{tmp_path}/weights.parquet' w ON [p.pchc, p.city] IS NOT DISTINCT FROM [w.pchc, w.city]
     """
-    replicate = plan.site_sales.filter("market = '2'").withColumn("sales", F.expr("sales * draws")).drop("draws")
-    assert_same_rows(replicate, run_sql(spec_sql("site_quarter_sales", market_lines=resampled), damaged_dir))
+    stated = run_sql(spec_sql("city_growth", normalize_panel=weighted_panel), damaged_dir).to_pylist()
+    expected = {tuple(row[name] for name in GROWTH_KEY): row["growth"] for row in stated}
+    found = {row[:-1]: row.growth[2] for row in reweighted.growth.collect()}
+    assert len(set(found.values())) > 20 and found == pytest.approx({key: expected[key] for key in found})
 
 
-def test_intervals_surround_the_ordinary_projection(spark, damaged_dir):
-    found = bootstrap.bootstrap_projection_intervals(spark, damaged_dir, replicates=10).toArrow()
+def test_replicates_centre_on_the_ordinary_projection_by_themselves(reweighted, damaged_dir):
+    found = bootstrap.intervals(reweighted.city_totals, reweighted.replicate_totals, 0.9).toArrow()
     totals = f"""
         SELECT if(grouping(city) = 1, 'national', 'city') AS level, quarter, province, city, sum(sales) AS sales
         FROM ({spec_sql("project_universe")})
         GROUP BY GROUPING SETS ((quarter, province, city), (quarter))
     """
     assert_same_rows(found.select(["level", "quarter", "province", "city", "sales"]), run_sql(totals, damaged_dir))
-    rows = found.to_pandas()
-    assert ((0 <= rows.lower) & (rows.lower <= rows.sales) & (rows.sales <= rows.upper)).all()
-    relative_error = (rows.std_error / rows.sales).groupby(rows.level).median()
-    assert 0 < relative_error["national"] < relative_error["city"]
-
-
-def test_a_replicate_without_the_city_counts_as_zero(spark):
-    totals = frame(spark, "market string, sales double", [("0", 25), ("1", 10), ("2", 20), ("3", 30), ("5", 40)])
-    found = bootstrap.intervals(totals.selectExpr("*", "'Q' AS quarter", "'P' AS province", "'C' AS city"), 5, 0.5)
-    assert values(found, "sales", "lower", "upper", "bias", "std_error") == [
-        (25, 15, 35, -5, pytest.approx(250**0.5))
-    ] * 2
+    rows = found.to_pandas().query("quarter in ('2020Q1', '2020Q2')")
+    assert ((rows.lower < rows.sales) & (rows.sales < rows.upper)).all()
+    # A city whose growth lies near a bound can jump when the growth is reset, so single cities may stray further.
+    worst = (rows.bias.abs() / rows.std_error).groupby(rows.level).max()
+    assert worst["national"] < 0.5 and worst["city"] < 1
+
+
+def test_nine_in_ten_intervals_cover_a_planted_truth(spark, tmp_path):
+    """Each of 150 panel cities is the donor of a twin, whose true sales are 40 sites times a mean of 20."""
+    chance, cities = random.Random(9), range(150)
+    sample = [(f"panel {n}", f"{n}-{k}") for n in cities for k in range(40)]
+    lines = [line(sales=chance.gammavariate(4, 5), city=city, pchc=pchc) for city, pchc in sample]
+    register = [site(f"{kind} {n}", 100.0 + n, city=f"{kind} {n}") for n in cities for kind in ("panel", "twin")]
+    folder = write_inputs(tmp_path, panel_feed=lines, site_register=register)
+    twins = bootstrap.bootstrap_projection_intervals(spark, folder).filter("city LIKE 'twin%'").toPandas()
+    assert len(twins) == 150 and 0.82 <= ((twins.lower <= 800) & (800 <= twins.upper)).mean() <= 0.96
+
+
+def test_intervals_are_percentiles_of_the_replicates(spark):
+    place = "'Q' AS quarter", "'P' AS province", "'C' AS city"
+    replicated = frame(spark, "replicate int, sales double", enumerate([0, 10, 20, 30, 40])).selectExpr("*", *place)
+    found = bootstrap.intervals(spark.range(1).selectExpr("35D AS sales", *place), replicated, 0.5)
+    expected = (35, 10, 30, -15, pytest.approx(250**0.5))
+    assert values(found, "sales", "lower", "upper", "bias", "std_error") == [expected] * 2
