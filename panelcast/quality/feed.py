@@ -11,7 +11,7 @@ from panelcast.functions.codes import is_valid_code
 from panelcast.functions.fingerprints import line_fingerprint
 from panelcast.functions.names import without_spaces
 from panelcast.functions.periods import month_number, quarter_of_year
-from panelcast.operators.joins import join_on, look_up
+from panelcast.operators.joins import look_up
 from panelcast.operators.sites import name_mapping
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -102,14 +102,15 @@ def match_site_names(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Count the site codes that fit each row's city and name, spaces aside, and give the code if only one does.
 
     Codes in the row's own district take precedence. The mapping is reduced to one row
-    per name before the joins, so a common name does not multiply the feed.
+    per name before the joins, so a common name does not multiply the feed, and the joins are salted.
     """
     name = F.nullif(without_spaces("hospital"), F.lit("")).alias("name")
     known = materialize(mapping.select(name, "city", "district", "pchc"))
     found = F.struct(F.count_distinct("pchc").alias("candidates"), F.min("pchc").alias("pchc"))
-    matched = rows.select("row_no", name, "city", "district")
+    matched = named = materialize(rows.select("row_no", name, "city", "district"))
     for area, keys in {"in_district": ["name", "city", "district"], "in_city": ["name", "city"]}.items():
-        matched = join_on(matched, known.dropna(subset=keys).groupBy(*keys).agg(found.alias(area)), keys, "left")
+        codes = materialize(known.dropna(subset=keys).groupBy(*keys).agg(found.alias(area)))
+        matched = look_up(matched, codes, named.groupBy(*keys).count())
     best = F.coalesce("in_district", "in_city")
     return matched.select(
         "row_no",

@@ -30,19 +30,28 @@ def site_geography_conflicts(spark: SparkSession, input_dir: str, settings: Sett
 
 
 def unprojected_sites(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the sites of panel cities that get no estimate because they lack a segment or an income above 0.
+    """List the sites of panel cities that get no estimate for want of a segment with a slope or an income above 0.
 
-    The projection passes over them silently, so each one makes its city's sales too low.
+    The projection passes over them silently, so each one makes its city's sales too low. ``reason`` is the first of
+    'no segment', 'blank segment', 'uncalibrated segment' and 'no income' that applies.
     """
     plan = ProjectionPlan.over(spark, input_dir, settings)
-    imputed, universe = plan.gather("imputed", "site_universe")
-    panel_cities = imputed.filter(F.col("year") == settings.current_year).select("city").distinct()
-    keyed = with_segment_key(join_on(universe, panel_cities, ["city"], "semi"), plan.tables["analyst_rules"])
-    listed = plan.segment_table.select("segment_key", F.lit(True).alias("listed")).distinct()
-    checked = join_on(keyed, listed, ["segment_key"], "left").select(
-        *universe.columns, F.isnotnull("listed").alias("has_segment"), (F.zeroifnull("est") > 0).alias("has_income")
+    sales, universe, model = plan.gather("site_sales", "site_universe", "ratio_model")
+    calibrated = model.slopes.select("segment", F.lit(True).alias("calibrated")).distinct()
+    entries = join_on(plan.segment_table, calibrated, ["segment"], "left").groupBy("segment_key")
+    segments = entries.agg(F.count("segment").alias("named"), F.max("calibrated").alias("calibrated"))
+
+    sites = join_on(universe, sales.select("city").distinct(), ["city"], "semi")
+    keyed = join_on(with_segment_key(sites, plan.tables["analyst_rules"]), segments, ["segment_key"], "left")
+    has_segment, has_income = F.isnotnull("calibrated"), F.zeroifnull("est") > 0
+    reason = (
+        F.when(F.isnull("named"), "no segment")
+        .when(~has_segment & (F.col("named") == 0), "blank segment")
+        .when(~has_segment, "uncalibrated segment")
+        .when(~has_income, "no income")
     )
-    return checked.filter("NOT (has_segment AND has_income)")
+    flags = has_segment.alias("has_segment"), has_income.alias("has_income")
+    return keyed.select(*universe.columns, *flags, reason.alias("reason")).dropna(subset="reason")
 
 
 def shared_name_links(register: DataFrame) -> DataFrame:
