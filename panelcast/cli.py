@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -33,12 +35,26 @@ STATIC_TABLES = {"panel": ["market_molecules"], "price_alerts": ["panel_feed"]}
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.market, args.channel, args.baseline_year, args.current_year, tuple(args.quarters))
+    remaps = DEFAULTS.retired_prefixes if args.remaps is None else tuple(args.remaps)
+    try:
+        return Settings(
+            market=args.market,
+            channel=args.channel,
+            baseline_year=args.baseline_year,
+            current_year=args.current_year,
+            quarters=tuple(args.quarters),
+            min_months=args.min_months,
+            growth_bounds=tuple(args.growth_bounds),
+            cap_quantile=args.cap_quantile,
+            retired_prefixes=remaps,
+        )
+    except ValueError as error:
+        raise SystemExit(f"panelcast: {error}") from error
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(args.job).parameters
-    options = {"markets": args.markets} if "markets" in accepted else {}
+    options = {name: getattr(args, name) for name in ("markets", "scenarios") if getattr(args, name, None)}
     if "settings" in accepted:
         options["settings"] = _settings(args)
     if "output_dir" in accepted:
@@ -86,12 +102,24 @@ def import_master(spark: SparkSession, args: argparse.Namespace) -> None:
     Inputs(spark, args.input).create("master_lines", table)
 
 
+def _remap(text: str) -> tuple[str, str]:
+    retired, _, current = text.partition("=")
+    return retired, current
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("what to deliver")
     for name in ("market", "channel", "baseline_year", "current_year"):
         group.add_argument(f"--{name.replace('_', '-')}", default=getattr(DEFAULTS, name), help="default: %(default)s")
     group.add_argument("--quarters", nargs="+", default=DEFAULTS.quarters, help="default: %(default)s")
 
+    add = functools.partial(command.add_argument_group("the method").add_argument, help="default: %(default)s")
+    add("--min-months", type=int, default=DEFAULTS.min_months)
+    add("--growth-bounds", type=float, nargs=2, metavar=("LOW", "HIGH"), default=DEFAULTS.growth_bounds)
+    add("--cap-quantile", type=float, default=DEFAULTS.cap_quantile)
+    usual = " ".join(map("=".join, DEFAULTS.retired_prefixes))
+    add("--remaps", type=_remap, nargs="*", metavar="OLD=NEW", help=f"all retired product prefixes; default: {usual}")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per batch job, plus those for streaming and for loading inputs."""
@@ -113,6 +141,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_settings(command)
         if "markets" in accepted:
             command.add_argument("--markets", nargs="+", help="replace only these markets")
+        if "scenarios" in accepted:
+            command.add_argument("--scenarios", type=json.loads, help='JSON such as {"strict": {"min_months": 3}}')
 
     command = add_command(stream)
     command.add_argument("consumer", choices=CONSUMERS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def sales_parts(rows: DataFrame) -> list[str]:
+    """The columns named ``<origin>_sales``. They split ``sales``, and pricing and delivery carry them along."""
+    return [name for name in rows.columns if name.endswith("_sales")]
+
+
 def share(part: Column | str, whole: Column) -> Column:
     """``part / whole``, or null unless the whole is above 0."""
     return F.try_divide(part, F.when(whole > 0, whole))

@@ -16,20 +16,23 @@ from panelcast.models import (
     forecast,
     price_index,
     raking,
+    sensitivity,
     site_income,
     site_segments,
 )
 from panelcast.plans import handover, incremental, markets, outputs, quarterly, steps
-from panelcast.quality import audits, feed, lookups, prices, sites
-from panelcast.reports import coverage, market
+from panelcast.quality import audits, feed, lookups, prices, profile, release, sites
+from panelcast.reports import coverage, market, provenance
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
+    profile.check_run_inputs,
     quarterly.quarterly_run,
     quarterly.resume_quarterly_run,
     markets.all_markets_run,
     incremental.merge_late_feed,
     incremental.upsert_dashboard_history,
     handover.export_province_files,
+    handover.export_client_files,
     outputs.normalize_panel,
     outputs.feed_qc_report,
     outputs.impute_panel,
@@ -67,6 +70,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     lookups.lookup_key_conflicts,
     lookups.unmatched_pack_report,
     lookups.dose_match_suggestions,
+    lookups.suggest_pack_remaps,
     sites.site_geography_conflicts,
     sites.unprojected_sites,
     sites.site_identity_clusters,
@@ -77,6 +81,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     audits.adjustment_audit,
     audits.partner_comparison,
     audits.restatement_report,
+    release.dashboard_release_check,
+    provenance.delivery_provenance,
     coverage.panel_coverage,
     coverage.imputation_share,
     coverage.price_source_mix,
@@ -90,7 +96,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     calibration.calibration_rank_correlation,
     calibration.segment_regression,
     backtests.imputation_backtest,
+    backtests.slope_transfer_error,
     backtests.donor_backtest,
+    sensitivity.settings_sensitivity,
     bootstrap.bootstrap_projection_intervals,
     donor_options.approx_slope_cap,
     donor_options.knn_donor_projection,

@@ -1,4 +1,4 @@
-"""The error of the imputation and of the donor method, measured where the truth is known."""
+"""The error of the imputation, of the slopes and of the donor method, measured where the truth is known."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
-from panelcast.functions.amounts import ratio_or_one, share, total
+from panelcast.functions.amounts import ratio_or_one, share, total, totals
 from panelcast.operators.donors import DONOR_POOL
 from panelcast.operators.imputation import GROWTH_KEY, plausible_growth
 from panelcast.operators.joins import join_on
 from panelcast.operators.ordered import closest, with_adjacent_candidates
+from panelcast.operators.ratio_model import CALIBRATION_GROUP, RatioModel
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.workspace import materialize
@@ -18,15 +19,25 @@ from panelcast.sources.workspace import materialize
 SITE_GROWTH_KEY = ("pchc", *GROWTH_KEY)
 
 # In decimals, a total less one of its terms is exactly the sum of the others, however large that term.
-EXACT = "decimal(28, 10)"
+EXACT, EXACT_TOTAL = "decimal(28, 10)", "decimal(37, 10)"
 
 
 def growth_without_own_site(cells: DataFrame, settings: Settings) -> DataFrame:
-    """For each steady site, the growth that its city would show without it: the city's sums less the site's own."""
+    """For each steady site, the growth that its city would show without it: the city's sums less the site's own.
+
+    Amounts too large for a decimal are summed apart, so that they neither get lost nor swallow the others.
+    """
     years = ("baseline", "current")
-    own = materialize(cells.groupBy(*SITE_GROWTH_KEY).agg(*[total(year).try_cast(EXACT).alias(year) for year in years]))
-    cities = own.groupBy(*GROWTH_KEY).agg(*[F.sum(year).try_cast(EXACT).alias(f"city_{year}") for year in years])
-    baseline, current = ((F.col(f"city_{year}") - F.col(year)).cast("double") for year in years)
+    own = materialize(cells.groupBy(*SITE_GROWTH_KEY).agg(*totals(*years)))
+    usual = {year: F.zeroifnull(F.col(year).try_cast(EXACT)) for year in years}
+    huge = {year: F.when(F.col(year).try_cast(EXACT).isNull(), F.col(year)).otherwise(0.0) for year in years}
+    cities = own.groupBy(*GROWTH_KEY).agg(
+        *[F.sum(usual[year]).cast(EXACT_TOTAL).alias(f"usual_{year}") for year in years],
+        *[F.sum(huge[year]).alias(f"huge_{year}") for year in years],
+    )
+    baseline, current = (
+        (F.col(f"usual_{year}") - usual[year]).cast("double") + (F.col(f"huge_{year}") - huge[year]) for year in years
+    )
     growth = plausible_growth(baseline, current, settings)
     return join_on(own, cities, GROWTH_KEY).select(*SITE_GROWTH_KEY, growth.alias("growth"))
 
@@ -51,6 +62,27 @@ def imputation_backtest(spark: SparkSession, input_dir: str, settings: Settings
     return imputation_errors(ProjectionPlan.over(spark, input_dir, settings).cells, settings)
 
 
+def transfer_errors(model: RatioModel) -> DataFrame:
+    """Predict the observed sales outside the calibration cities from income, and total the errors by segment."""
+    pairs = join_on(model.observations().filter("NOT calibration"), model.slopes, ["year", *CALIBRATION_GROUP], "left")
+    prediction = F.expr("if(est * slope < 0, 0, est * slope)")
+    counted = F.when(prediction.isNotNull(), F.col("copies"))
+    error = total(counted * F.abs(prediction - F.col("sales")))
+    return pairs.groupBy("quarter", *PLACE, "segment").agg(
+        F.sum("copies").alias("pairs"),
+        F.zeroifnull(F.sum(counted)).alias("predicted_pairs"),
+        total(counted * F.col("sales")).alias("actual_sales"),
+        total(counted * prediction).alias("predicted_sales"),
+        error.alias("abs_error"),
+        F.try_divide(error, F.sum(counted * F.abs("sales"))).alias("error_rate"),
+    )
+
+
+def slope_transfer_error(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether the calibration city's slopes hold elsewhere, against the panel sales of the other cities."""
+    return transfer_errors(ProjectionPlan.over(spark, input_dir, settings).ratio_model)
+
+
 def donor_errors(donors: DataFrame) -> DataFrame:
     """Predict each donor's sales from the other donors nearest to it, uncapped and with all ties counting."""
     pooled = F.struct("est", F.count("*").alias("donors"), F.sum("sales").alias("sales"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, DELIVERY_MEASURES, PLACE
-from panelcast.functions.amounts import totals
+from panelcast.functions.amounts import sales_parts, totals
 from panelcast.functions.codes import current_code, pad_code
-from panelcast.operators.joins import join_on
+from panelcast.operators.joins import join_on, stack
 from panelcast.operators.panel import market_definition
 from panelcast.operators.rules import correct_corporations, is_listed, listed_cities, reprice
 from panelcast.settings import Settings
@@ -18,8 +18,8 @@ DELIVERY_NAMES = {"packid": "pack_id", "quarter": "date", "market": "mkt", "mole
 
 
 def summed(rows: DataFrame) -> DataFrame:
-    """One row per delivery key, with the totals of the three measures."""
-    return rows.groupBy(*DELIVERY_KEY).agg(*totals(*DELIVERY_MEASURES))
+    """One row per delivery key, with the totals of the three measures and of any parts of sales."""
+    return rows.groupBy(*DELIVERY_KEY).agg(*totals(*rows.drop(*DELIVERY_KEY).columns))
 
 
 def partner_rows(results: DataFrame, molecules: DataFrame, settings: Settings) -> DataFrame:
@@ -40,18 +40,18 @@ def own_rows(
 
     A pack counts once for every listing in each lookup. The listings multiply the amounts, not the rows.
     """
+    parts = sales_parts(priced)
     own = priced.join(listed_cities(rules, "partner_city"), "city", "anti")
     described = join_on(join_on(own, packs, ["packid"], "left"), products, ["packid"], "left")
     listings = F.coalesce("pack_listings", F.lit(1)) * F.coalesce("name_listings", F.lit(1))
     measured = described.withColumns(
         {
             "channel": F.lit(settings.channel),
-            "sales": F.col("sales") * listings,
-            "units": F.col("units") * listings,
+            **{name: F.col(name) * listings for name in ("sales", "units", *parts)},
             "dosage_units": F.col("units") * listings * F.col("pack_size"),
         }
     )
-    return measured.withColumnsRenamed(DELIVERY_NAMES).select(*DELIVERY_KEY, *DELIVERY_MEASURES)
+    return measured.withColumnsRenamed(DELIVERY_NAMES).select(*DELIVERY_KEY, *DELIVERY_MEASURES, *parts)
 
 
 def corrected_totals(own: DataFrame, partner: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
@@ -59,7 +59,7 @@ def corrected_totals(own: DataFrame, partner: DataFrame, rules: DataFrame, setti
 
     Every correction is linear in the amounts, so one aggregation after them is enough.
     """
-    pooled = own.unionByName(partner).withColumn("pack_id", current_code("pack_id", settings.retired_prefixes))
+    pooled = stack([own, partner]).withColumn("pack_id", current_code("pack_id", settings.retired_prefixes))
     return summed(reprice(correct_corporations(pooled, rules), rules))
 
 

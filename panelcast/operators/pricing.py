@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE, PROJECTION_KEY
-from panelcast.functions.amounts import finite_positive, totals
+from panelcast.functions.amounts import finite_positive, sales_parts, totals
 from panelcast.operators.joins import join_on
 from panelcast.settings import Settings
 
@@ -71,4 +71,5 @@ def with_price(projection: DataFrame, book: DataFrame) -> DataFrame:
 def derive_units(projection: DataFrame, book: DataFrame) -> DataFrame:
     """The projection with ``price`` and ``units``. Rows without a usable price are dropped."""
     priced = with_price(projection, book).filter(finite_positive("price"))
-    return priced.select(*PROJECTION_KEY, "price", F.try_divide("sales", "price").alias("units"), "sales")
+    units = F.try_divide("sales", "price").alias("units")
+    return priced.select(*PROJECTION_KEY, "price", units, "sales", *sales_parts(projection))

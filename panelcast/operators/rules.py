@@ -91,7 +91,7 @@ def with_factor(delivery: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each delivery row's adjustment ``factor``: that of its first matching rule, else 1."""
     matches = match_adjustments(delivery, rules, "left")
     return matches.groupBy(*DELIVERY_KEY).agg(
-        *[F.max(name).alias(name) for name in DELIVERY_MEASURES],
+        *[F.max(name).alias(name) for name in delivery.drop(*DELIVERY_KEY).columns],
         F.coalesce(F.min_by("factor", "rule_no"), F.lit(1.0)).alias("factor"),
     )
 

@@ -1,4 +1,4 @@
-"""Hand the all-city result over as text files that regional teams can open in a spreadsheet."""
+"""Hand results over as text files that regional teams and the client can open in a spreadsheet."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_MEASURES
-from panelcast.functions.amounts import totals
+from panelcast.functions.amounts import total, totals
 from panelcast.functions.names import folder_name
 from panelcast.functions.ordering import ascending
+from panelcast.operators.dashboard import MEASUREMENTS
+from panelcast.operators.joins import stack
 from panelcast.plans.delivery import DeliveryPlan
+from panelcast.plans.outputs import ADJUSTED, FULL_DASHBOARD, LATEST_DASHBOARD
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.delimited import csv_writer, read_csv
 from panelcast.sources.outputs import sorted_for_writing
@@ -49,3 +52,36 @@ def export_province_files(
     """Write the all-city result to ``<output_dir>/province_files`` and return control totals from those files."""
     path = child(output_folder(spark, "export_province_files", input_dir, output_dir), "province_files")
     return control_totals(write_province_files(DeliveryPlan.over(spark, input_dir, settings).city_delivery, path))
+
+
+def _measurement_totals(name: str, rows: DataFrame) -> DataFrame:
+    """Counts and sums per period and measurement of a delivery or a dashboard, in which empty text is null."""
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    rows = rows.replace("", None).withColumn("chars", sum(F.zeroifnull(F.length(column)) for column in texts))
+    if "measurement" not in rows.columns:
+        measures = [F.col(measure).alias(MEASUREMENTS[measure]) for measure in DELIVERY_MEASURES]
+        rows = rows.unpivot(["date", "pack_id", "chars"], measures, "measurement", "value")
+    return rows.groupBy(F.lit(name).alias("output_name"), "date", "measurement").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("value")).alias("missing_values"),
+        F.count_distinct("pack_id").alias("packs"),
+        F.sum("chars").alias("text_chars"),
+        total("value").alias("total"),
+    )
+
+
+def export_client_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the adjusted delivery and both dashboards as comma-separated files, and total what those files hold.
+
+    Each result replaces its folder below ``<output_dir>/client_files``. Taken in name order, its files are sorted.
+    """
+    plan = DeliveryPlan.over(spark, input_dir, settings, shared={"measures": True})
+    results = {output: getattr(plan, output.stage) for output in (ADJUSTED, FULL_DASHBOARD, LATEST_DASHBOARD)}
+    reports = []
+    for output, rows in results.items():
+        path = child(output_folder(spark, "export_client_files", input_dir, output_dir), "client_files", output.name)
+        csv_writer(sorted_for_writing(rows, ascending(output.order))).save(path, mode="overwrite")
+        reports.append(_measurement_totals(output.name, read_csv(spark, [path], rows.schema)))
+    return stack(reports)

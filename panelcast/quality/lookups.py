@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.codes import pad_code
@@ -13,6 +13,7 @@ from panelcast.operators.similar_names import closest_names
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.workspace import materialize
 
 
 def lookup_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,3 +68,26 @@ def dose_match_suggestions(
     chart = dashboard.dose_chart(tables["daily_doses"]).select(F.col("chart_name").alias("name"))
     suggestions = closest_names(names.subtract(chart), chart.distinct(), max_distance)
     return suggestions.toDF("pack_name", "chart_name", "distance")
+
+
+def likely_remaps(feed: DataFrame, master: DataFrame) -> DataFrame:
+    """For each feed code that the master lacks, the listed codes of its molecule that most of its sites also sell.
+
+    The feed is first reduced to distinct sites and codes, so a site pairs at most the codes of one molecule.
+    """
+    sold = materialize(feed.dropna(subset="packid").select("pchc", "molecule", "packid").distinct())
+    unlisted = materialize(sold.join(master, "packid", "anti"))
+    listed = sold.join(master, "packid", "semi").withColumnRenamed("packid", "suggested_packid")
+    pairs = unlisted.join(listed, ["pchc", "molecule"]).groupBy("packid", "suggested_packid")
+    shared = pairs.agg(F.count_distinct("pchc").alias("shared_sites"))
+    rank = F.rank().over(Window.partitionBy("packid").orderBy(F.desc("shared_sites")))
+    best = shared.withColumn("rank", rank).filter("rank = 1").withColumnRenamed("packid", "code")
+    codes = unlisted.groupBy("packid").agg(F.count_distinct("pchc").alias("sites"))
+    suggested = codes.join(best, F.expr("packid = code AND 2 * shared_sites > sites"), "left")
+    return suggested.select("packid", "suggested_packid", "sites", "shared_sites")
+
+
+def suggest_pack_remaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Suggest the listed pack behind each retired or mistyped feed code, where over half of its sites point to one."""
+    tables = Inputs(spark, input_dir)
+    return likely_remaps(tables["panel_feed"], catalogue.pack_master(tables["master_lines"]))

@@ -67,3 +67,14 @@ def test_a_stream_catches_up_and_shows_its_result(spark, tmp_path, capsys):
 def test_missing_inputs_end_with_a_plain_message(tmp_path):
     with pytest.raises(SystemExit, match="panel_feed cannot be read"):
         main(["quarterly_run", "--input", str(tmp_path), "--output", str(tmp_path / "out")])
+
+
+def test_the_code_remaps_can_be_replaced(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", panel_feed=[line(packid="1111101"), line(packid="4777501")])
+    main(["normalize_panel", "--input", inputs, "--output", str(tmp_path), "--remaps", "11111=22222"])
+    assert values(spark.read.parquet(str(tmp_path / "normalize_panel")), "packid") == ["2222201", "4777501"]
+
+
+def test_impossible_settings_end_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="growth bounds must be positive and ascending"):
+        main(["city_growth", "--input", str(tmp_path), "--growth-bounds", "5", "0.2"])

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 
 from panelcast.jobs import JOBS
+from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.markets import all_markets_run
+from panelcast.plans.projection import ProjectionPlan
 from panelcast.plans.quarterly import quarterly_run
 from panelcast.plans.stages import Plan
 from panelcast.quality.audits import restatement_report
@@ -29,7 +31,7 @@ def results(request, spark, damaged_dir):
 
     def over(plan_type, spark, input_dir, *settings, **options):
         plan = plan_type(spark, Inputs(spark, input_dir), *settings, **options)
-        if not options:
+        if not options and plan_type in (ProjectionPlan, DeliveryPlan):
             plan.results = common_stages
         return plan
 
