@@ -77,7 +77,8 @@ def _salted(left: DataFrame, right: DataFrame, key_counts: DataFrame, block: int
     if hot.count() <= BROADCAST_KEYS:
         hot = F.broadcast(hot)
     salts = F.coalesce("_salts", F.lit(1))
-    spread = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    hashable = [name for name, kind in left.dtypes if "map<" not in kind]
+    spread = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
     copied = join_on(right, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts"), copied.drop("_salts")
 
