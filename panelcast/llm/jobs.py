@@ -112,7 +112,7 @@ def shard_placement(spark: SparkSession, input_dir: str) -> DataFrame:
     size = (F.octet_length(text).cast("long") + 1).alias("size")
     docs = read_table(spark, input_dir, "documents")
     docs = docs.select("doc_id", size, F.crc32(text).alias("text_crc32"), F.unhex(_sha256(text)).alias("digest"))
-    placed = sharding.assign_shards(docs, group=F.col("digest"), size=F.col("size"), order=F.col("doc_id"))
+    placed = sharding.assign_shards(docs, group=F.col("digest"), size=F.col("size"), key=F.col("doc_id"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

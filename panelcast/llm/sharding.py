@@ -23,6 +23,9 @@ from panelcast.operators.joins import look_up
 from panelcast.operators.ordered import with_offsets
 from panelcast.sources.workspace import materialize
 
+# All shards together have about this many cells, which bounds the table of their sizes.
+CELLS = 1 << 16
+
 
 def deal(heap: list[tuple[int, int]], size: int, count: int) -> Counter[int]:
     """Give ``count`` groups of one size in turn to the top of a heap of (load, shard). Returns each shard's number."""
@@ -62,29 +65,30 @@ def schedule_groups(groups: DataFrame, shards: int) -> DataFrame:
     return ranked.join(materialize(quotas), "size").select("group", shard.alias("shard"))
 
 
-def assign_shards(rows: DataFrame, group: Column, size: Column, order: Column, shards: int = 16) -> DataFrame:
-    """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0 in the given ``order``.
+def assign_shards(rows: DataFrame, group: Column, size: Column, key: Column, shards: int = 16) -> DataFrame:
+    """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0 and shuffled by a hash of its ``key``.
 
-    Rows with the same ``group`` share a shard, and the largest shard is within 4/3 of the best possible. The rows
-    themselves are shuffled once; all planning is done on ``group``, ``size`` and ``order``, which should be narrow.
+    Rows with the same ``group``, which should be narrow, share a shard. The largest shard is within 4/3 of the best
+    possible. Slots are counted within small cells of a shard and then shifted by the rows of the cells before.
 
-    A null ``group`` is a group, a null ``order`` comes first, and a size that is null or below 1 counts as 1. Of
-    equally loaded shards the lowest is taken, and groups of equal size are placed by their key. Repeated rows get
+    A null ``group`` or ``key`` is a value like any other, and a size that is null or below 1 counts as 1. Of equally
+    loaded shards the lowest is taken, and groups of equal size are placed in their own order. Repeated rows get
     consecutive slots. Other columns pass through, whatever their length, existing ``shard`` and ``slot`` are replaced,
     and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    unit = F.struct(order.alias("order"), group.alias("group")).alias("unit")
-    keyed = rows.select(unit, F.greatest(size.cast("long"), F.lit(1)).alias("size"), F.struct("*").alias("row"))
-    totals = F.sum("size").alias("size"), F.count("*").alias("count")
-    units = materialize(keyed.groupBy("unit").agg(*totals)).withColumn("group", F.col("unit.group"))
-    groups = materialize(units.groupBy("group").agg(*totals))
-
-    placed = look_up(units, materialize(schedule_groups(groups, shards)), groups.select("group", "count"))
-    slots = with_offsets(materialize(placed.select("shard", "unit", "count")), ["shard"], ["unit"], "count")
-    slot = F.col("offset") + F.row_number().over(Window.partitionBy("unit").orderBy("size")) - 1
-    numbered = keyed.join(slots, "unit").withColumn("slot", slot)
+    counted = F.greatest(size.cast("long"), F.lit(1))
+    keyed = rows.select(group, counted, F.xxhash64(key, group), F.struct("*")).toDF("group", "size", "draw", "row")
+    groups = materialize(keyed.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("count")))
+    placed = look_up(keyed, schedule_groups(groups, shards), groups.select("group", "count"))
+    cell = F.pmod("draw", F.lit(CELLS // shards + 1)).alias("cell")
+    placed = materialize(placed.select("shard", cell, "draw", "row"))
+
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
+    cells = placed.groupBy("shard", "cell").count().withColumn("before", before)
+    slot = F.col("before") + F.row_number().over(Window.partitionBy("shard", "cell").orderBy("draw")) - 1
+    numbered = placed.join(F.broadcast(cells), ["shard", "cell"]).withColumn("slot", slot)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return numbered.select(row.alias("row")).select("row.*")
 
