@@ -259,7 +259,7 @@ def test_both_dashboards_as_the_client_gets_them(spark, quarter, tmp_path):
         ("C", "0000101", "PILL"),
     ]
     sales = totals.filter("output_name = 'adjusted_delivery' AND measurement = 'Sales'")
-    assert values(sales, "row_count", "missing_values", "packs", "total") == [(3, 0, 2, 500)]
+    assert values(sales, "row_count", "missing_values", "packs", "total") == [(3, 0, 2, 240 + 144 + 100)]
 
 
 def test_delivered_sales_are_traced_to_their_origins(spark, quarter):
