@@ -3,10 +3,13 @@
 Each category has a logistic model of a document's words and word beginnings, and of the probabilities of the
 categories before it. It is trained on out-of-fold probabilities: those of a model that has seen the answer would be
 better than any that it meets later, and it would trust them too much.
+
+The executors choose the features, each from its slice of the ids. Only the chosen ones are collected for the fit.
 """
 
 from __future__ import annotations
 
+import functools
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,12 +25,17 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.llm.batches import offsets_of, packed, ranges, run_bounds, text_slices, unpacked
 from panelcast.llm.words import combine, split_terms
+from panelcast.sources.workspace import materialize
 
 FEATURE_BITS = 22
 # Word beginnings of these lengths let a stem be learnt across its inflections and compounds.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+FEATURE_SLICES = 8
 NEWTON_STEPS = 25
+HESSIAN_BLOCKS = 16
+
+VECTOR_SCHEMA = "draw long, version long, answers array<double>, ids binary, values binary"
 
 
 class Features(NamedTuple):
@@ -37,12 +45,17 @@ class Features(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    def only(self, kept: np.ndarray) -> Features:
+        """The same texts with the entries that the mask selects."""
+        found = np.flatnonzero(kept)
+        return Features(self.ids[found], self.values[found], np.searchsorted(found, self.bounds))
+
     def columns(self, wanted: np.ndarray) -> np.ndarray:
         """A dense matrix with a row for each text and a column for each of the sorted ``wanted`` ids."""
         is_wanted = np.zeros(1 << FEATURE_BITS, dtype=bool)
         is_wanted[wanted] = True
         found = np.flatnonzero(is_wanted[self.ids])
-        matrix = np.zeros((len(self.bounds) - 1, len(wanted)))
+        matrix = np.zeros((len(self.bounds) - 1, len(wanted)), dtype=self.values.dtype)
         rows = np.searchsorted(self.bounds, found, side="right") - 1
         matrix[rows, np.searchsorted(wanted, self.ids[found])] = self.values[found]
         return matrix
@@ -100,11 +113,10 @@ class Link(NamedTuple):
 
     def predict(self, features: Features, earlier: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of each text."""
-        return _sigmoid(_inputs(features, self.ids, earlier) @ self.weights)
+        return _sigmoid(_inputs(features.columns(self.ids), earlier) @ self.weights)
 
 
-def _inputs(features: Features, ids: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
-    words = features.columns(ids)
+def _inputs(words: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([words, *earlier, np.ones(len(words))])
 
 
@@ -125,7 +137,10 @@ class Training:
     penalty: float = 0.02
 
 
-def _telling_features(features: Features, labels: np.ndarray, known: np.ndarray, training: Training) -> np.ndarray:
+def _telling_features(
+    features: Features, labels: np.ndarray, known: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of the features to use, and the evidence for each. Of equally good ones the least ids win."""
     classes = known & (labels == 1), known & (labels == 0)
     sizes = np.array([[chosen.sum()] for chosen in classes])
     counts = [features.texts_with_feature(chosen) for chosen in classes]
@@ -136,15 +151,23 @@ def _telling_features(features: Features, labels: np.ndarray, known: np.ndarray,
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     evidence[present[0] <= expected[0, 0]] = 0
     best = np.argsort(-evidence, kind="stable")[: training.max_features]
-    return np.sort(ids[best[evidence[best] >= training.min_evidence]])
+    best = np.sort(best[evidence[best] >= training.min_evidence])
+    return ids[best], evidence[best]
+
+
+def _hessian(inputs: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """Summed over blocks of rows, so that the inputs are not held twice."""
+    spread = np.sqrt(predicted * (1 - predicted))[:, None]
+    blocks = map(np.multiply, np.array_split(inputs, HESSIAN_BLOCKS), np.array_split(spread, HESSIAN_BLOCKS))
+    return sum(block.T @ block for block in blocks)
 
 
 def _fit_link(
     features: Features, earlier: Sequence[np.ndarray], labels: np.ndarray, known: np.ndarray, training: Training
 ) -> Link:
     """Choose features and fit their weights by Newton's method, looking only at the labels that are ``known``."""
-    ids = _telling_features(features, labels, known, training)
-    inputs, truth = _inputs(features, ids, earlier)[known], labels[known]
+    ids, _ = _telling_features(features, labels, known, training)
+    inputs, truth = _inputs(features.columns(ids)[known], [column[known] for column in earlier]), labels[known]
     ridge = training.penalty * np.eye(inputs.shape[1])
 
     def loss(weights: np.ndarray) -> float:
@@ -153,8 +176,7 @@ def _fit_link(
     weights = np.zeros(inputs.shape[1])
     for _ in range(NEWTON_STEPS):
         predicted = _sigmoid(inputs @ weights)
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge, inputs.T @ (predicted - truth) + ridge @ weights)
+        step = np.linalg.solve(_hessian(inputs, predicted) + ridge, inputs.T @ (predicted - truth) + ridge @ weights)
         if np.abs(step).max() < 1e-3:
             break
         while loss(weights - step) > loss(weights):
@@ -194,11 +216,58 @@ class Chain(NamedTuple):
         return probabilities
 
 
+def _vectors(batch: pa.RecordBatch, features: Features) -> pa.RecordBatch:
+    ids, values, bounds = features
+    rest = batch.select(["draw", "version", "answers"])
+    return rest.append_column("ids", packed(ids, bounds)).append_column("values", packed(values, bounds))
+
+
+def _features_of(vectors: pa.RecordBatch | pa.Table) -> Features:
+    ids, bounds = unpacked(vectors["ids"], np.uint32)
+    return Features(ids, unpacked(vectors["values"], np.float16)[0], bounds)
+
+
+def _examples(vectors: pa.Table, categories: int, training: Training) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The features, labels and folds, as ``fit_links`` takes them."""
+    labels = pc.list_flatten(vectors["answers"]).to_numpy().reshape(-1, categories).T
+    return _features_of(vectors), labels, vectors["version"].to_numpy() % training.folds
+
+
 def _featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        ids, values, bounds = text_features(batch["text"])
-        rest = batch.drop_columns("text")
-        yield rest.append_column("ids", packed(ids, bounds)).append_column("values", packed(values, bounds))
+        yield _vectors(batch, text_features(batch["text"]))
+
+
+def _slice_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = _features_of(batch)
+        slices = features.ids % FEATURE_SLICES
+        for number in range(FEATURE_SLICES):
+            yield _vectors(batch, features.only(slices == number)).append_column("slice", pa.repeat(number, len(batch)))
+
+
+def _keep_features(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = _features_of(batch)
+        yield _vectors(batch, features.only(np.isin(features.ids, wanted)))
+
+
+def _shortlist(vectors: DataFrame, categories: int, training: Training) -> np.ndarray:
+    """The ids of all features that ``fit_links`` would choose, for any category and with any fold held out."""
+
+    def best_of_slice(table: pa.Table) -> pa.Table:
+        features, labels, folds = _examples(table, categories, training)
+        models = [(category, ~np.isnan(category)) for category in labels]
+        models += [(category, known & (folds != fold)) for category, known in models[:-1] for fold in np.unique(folds)]
+        ids, evidence = zip(*(_telling_features(features, *model, training) for model in models))
+        numbers = np.repeat(np.arange(len(models)), list(map(len, ids)))
+        return pa.table({"model": numbers, "id": np.concatenate(ids), "evidence": np.concatenate(evidence)})
+
+    slices = vectors.mapInArrow(_slice_features, f"{VECTOR_SCHEMA}, slice long").repartition(FEATURE_SLICES, "slice")
+    best = slices.groupBy("slice").applyInArrow(best_of_slice, "model long, id long, evidence double")
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), "id"))
+    chosen = best.withColumn("rank", rank).filter(F.col("rank") <= training.max_features)
+    return np.unique([row.id for row in chosen.collect()]).astype(np.uint32)
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training()) -> Chain:
@@ -212,18 +281,18 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(training.max_documents)
     sample = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     sample = sample.select("draw", F.xxhash64("text").alias("version"), "answers", "text").distinct()
-    vectors = sample.mapInArrow(_featurise, "draw long, version long, answers array<double>, ids binary, values binary")
+    vectors = materialize(sample.mapInArrow(_featurise, VECTOR_SCHEMA))
 
     so_far = Window.orderBy("draw", "version")
     documents, entries = F.count("*").over(so_far), F.sum(F.length("ids") / 4).over(so_far)
     fits = (documents <= training.max_documents) & (entries <= training.max_entries)
-    table = vectors.withColumn("fits", fits).filter("fits").toArrow()
+    within_bounds = vectors.withColumn("fits", fits).filter("fits").select("draw", "version")
+    vectors = vectors.join(F.broadcast(within_bounds), ["draw", "version"], "semi")
 
-    ids, bounds = unpacked(table["ids"], np.uint32)
-    features = Features(ids, unpacked(table["values"], np.float16)[0], bounds)
-    answers = pc.list_flatten(table["answers"]).to_numpy().reshape(-1, len(categories)).T
-    folds = table["version"].to_numpy() % training.folds
-    return Chain(tuple(categories), fit_links(features, answers, folds, training))
+    narrow = functools.partial(_keep_features, wanted=_shortlist(vectors, len(categories), training))
+    table = vectors.mapInArrow(narrow, VECTOR_SCHEMA).toArrow()
+    table = table.sort_by([("draw", "ascending"), ("version", "ascending")])
+    return Chain(tuple(categories), fit_links(*_examples(table, len(categories), training), training))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:

@@ -51,6 +51,19 @@ def test_a_later_link_is_not_taught_to_trust_a_memorised_category():
     assert second.weights[-2] < 1
 
 
+def test_choosing_features_by_slices_gives_the_model_of_all_features(spark):
+    examples = [example(doc_id) for doc_id in range(200)]
+    docs = frame(spark, [row[:2] for row in examples])
+    labels = frame(spark, [(doc_id, *answers) for doc_id, _, *answers in examples], LABELS)
+    training = Training(max_features=20, min_evidence=1)
+    folds = np.ravel(docs.orderBy("doc_id").select(F.xxhash64("text")).collect()) % training.folds
+    features = text_features(pa.array([row[1] for row in examples]))
+    expected = fit_links(features, np.array([row[2:] for row in examples], dtype=float).T, folds, training)
+    for link, plain in zip(fit_chain(docs, labels, CATEGORIES, training).links, expected, strict=True):
+        assert link.ids.tolist() == plain.ids.tolist()
+        assert link.weights == pytest.approx(plain.weights, abs=1e-6)
+
+
 def test_odd_rows(spark, chain):
     rows = odd_docs() + [(1, f"{prose(1, 20_000)} {'wrax ' * 1000}")]
     docs = frame(spark, rows).withColumn("rejected", F.lit("old"))
