@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,19 @@ def cuts_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
     return itertools.pairwise(run_bounds(before[:-1] * parts // (before[-1] + 1)).tolist())
 
 
+def batched_by_weight(rows: Iterable[dict], weight: Callable[[dict], int], limit: int) -> Iterator[list[dict]]:
+    """Consecutive rows of a stream in lists, none of which exceeds ``limit`` by more than its last row."""
+    group, total = [], 0
+    for row in rows:
+        group.append(row)
+        total += weight(row)
+        if total >= limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:

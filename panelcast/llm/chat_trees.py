@@ -2,7 +2,8 @@
 
 Conversations that begin with the same turns share those turns' tokens. Sorted by their turns, they arrive in
 depth-first order of their tree, so a task needs only the current path to build it. The sort is range-partitioned:
-a system prompt that a third of all conversations share is spread over many tasks and trees.
+a system prompt that a third of all conversations share is spread over many tasks and trees. So is a conversation
+that has a third of all turns, because it is cut into parts before its turns are gathered.
 
 A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. In a text, one backslash is added after the ``<`` of
 every ``<|``, ``<\\|`` and so on, so that no text can hold a control string. Roles are URL-encoded.
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.batches import cuts_by_weight
+from panelcast.llm.batches import batched_by_weight, cuts_by_weight
 from panelcast.llm.tokens import Encoder, broadcast_tokenizer
+from panelcast.operators.joins import broadcast_if_compact, join_on
+from panelcast.operators.ordered import with_offsets
+from panelcast.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _RENDERED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
@@ -33,14 +37,16 @@ _RENDERED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN
 TREE_SCHEMA = (
     "tree_id long, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "turns array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, last_turn: int>>"
+    "conversations array<struct<conv_id: long, part: long, last_turn: int>>"
 )
 CONVERSATION_SCHEMA = (
-    "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
+    "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
 )
 
 SLICE_BYTES = 4 << 20
-ROWS_PER_BATCH = 200
+OUTPUT_BATCH_TOKENS = 1 << 19
+PART_BYTES = 1 << 20
+TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
 
 
 def escape(text: str) -> str:
@@ -61,6 +67,14 @@ class _Turn(NamedTuple):
     trained: np.ndarray
 
 
+class _Part(NamedTuple):
+    """The turns of a whole conversation, or those of its part with this ``number``."""
+
+    conv_id: int | None
+    number: int | None
+    turns: list[_Turn]
+
+
 class _Node(NamedTuple):
     """A turn's tokens in its tree, and the intervals of earlier tokens that they attend to."""
 
@@ -79,7 +93,7 @@ class _Tree:
 
     def __init__(self) -> None:
         self.size = 0
-        self.conversations: list[tuple[int | None, int]] = []
+        self.conversations: list[tuple[int | None, int | None, int]] = []
         self._turns: list[_Turn] = []
         self._nodes: list[_Node] = []
         self._path: list[int] = []
@@ -88,15 +102,15 @@ class _Tree:
         same = (self._turns[index].key == turn.key for index, turn in zip(self._path, turns))
         return sum(itertools.takewhile(bool, same))
 
-    def add(self, conv_id: int | None, turns: Sequence[_Turn]) -> None:
-        del self._path[self.shared_turns(turns) :]
-        for turn in turns[len(self._path) :]:
+    def add(self, part: _Part) -> None:
+        del self._path[self.shared_turns(part.turns) :]
+        for turn in part.turns[len(self._path) :]:
             ancestors = self._nodes[self._path[-1]].lineage() if self._path else []
             self._path.append(len(self._nodes))
             self._nodes.append(_Node(self.size, self.size + len(turn.ids), ancestors))
             self._turns.append(turn)
             self.size += len(turn.ids)
-        self.conversations.append((conv_id, self._path[-1]))
+        self.conversations.append((part.conv_id, part.number, self._path[-1]))
 
     def row(self, tree_id: int) -> dict:
         depths = (sum(end - start for start, end in node.ancestors) for node in self._nodes)
@@ -120,7 +134,7 @@ def _control_ids(encoder: Encoder) -> list[int]:
 
 def _tokenised(
     batch: pa.RecordBatch, encoder: Encoder, trained_roles: Sequence[str], train_on_end: bool
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[_Part]:
     start_id, end_id = _control_ids(encoder)
     keys = [(turn["role"], turn["text"]) for turn in batch["turns"].flatten().to_pylist()]
     pieces = [piece for role, text in keys for piece in (f"{quote(role)}\n", escape(text))]
@@ -134,71 +148,102 @@ def _tokenised(
         return _Turn(key, tokens, trained)
 
     turns = map(turn, keys, encoded[::2], encoded[1::2])
-    for conv_id, length in zip(batch["conv_id"].to_pylist(), batch["turns"].value_lengths().to_pylist()):
-        yield conv_id, list(itertools.islice(turns, length))
+    lengths = batch["turns"].value_lengths().to_pylist()
+    for conv_id, number, length in zip(batch["conv_id"].to_pylist(), batch["part"].to_pylist(), lengths):
+        yield _Part(conv_id, number, list(itertools.islice(turns, length)))
 
 
-def _grow(conversations: Iterable[tuple[int | None, list[_Turn]]], max_tokens: int) -> Iterator[_Tree]:
+def _grow(parts: Iterable[_Part], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for conv_id, turns in conversations:
-        shared = tree.shared_turns(turns)
-        new_tokens = sum(len(turn.ids) for turn in turns[shared:])
+    for part in parts:
+        shared = tree.shared_turns(part.turns)
+        new_tokens = sum(len(turn.ids) for turn in part.turns[shared:])
         is_full = (new_tokens and tree.size + new_tokens > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.size and (is_full or not shared):
             yield tree
             tree = _Tree()
-        tree.add(conv_id, turns)
+        tree.add(part)
     if tree.size:
         yield tree
 
 
+def _with_part_numbers(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add the ``part`` of its conversation in which each turn begins, or null if the conversation needs no cut."""
+    sizes = turns.groupBy("conv_id").agg(F.sum("bytes").alias("bytes"))
+    overlong = materialize(sizes.filter(F.col("bytes") > part_bytes).select("conv_id"))
+    uncut = turns.withColumn("part", F.lit(None).cast("long"))
+    if overlong.isEmpty():
+        return uncut
+    overlong = broadcast_if_compact(overlong)
+    placed = with_offsets(join_on(turns, overlong, ["conv_id"], "semi"), ["conv_id"], ["order"], "bytes")
+    cut = placed.withColumn("part", F.floor(F.col("offset") / part_bytes)).drop("offset")
+    return join_on(uncut, overlong, ["conv_id"], "anti").unionByName(cut)
+
+
+def _gather_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per ``conv_id`` and ``part``, with its ``turns`` in order and their ``bytes``."""
+    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, text).select(
+        "conv_id",
+        F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("hash")).alias("order"),
+        F.struct("role", "text").alias("said"),
+        (F.octet_length("text").cast("long") + F.octet_length("role") + TEMPLATE_BYTES).alias("bytes"),
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("order.*", "said")))["said"]
+    parts = _with_part_numbers(rows, part_bytes).groupBy("conv_id", "part")
+    return parts.agg(ordered.alias("turns"), F.sum("bytes").alias("bytes"))
+
+
 def build_trees(
     turns: DataFrame,
     tokenizer_path: str | None = None,
     max_tokens: int = 16_384,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per tree.
 
     ``position_ids`` are each token's position in its own conversations. A token attends causally within its entry of
     ``turns`` and to that entry's ``ancestors``. ``loss_mask`` covers the texts of ``trained_roles``, and with
     ``train_on_end`` also the marker that ends them. ``conversations`` names each conversation's last turn. A tree is
-    closed before it would exceed ``max_tokens`` tokens or conversations, but a conversation is never cut.
+    closed before it would exceed ``max_tokens`` tokens or conversations, and a longer conversation gets its own.
 
-    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and text.
-    Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. A conversation, like a
-    document, must fit in a task's memory. Other columns are ignored, and no rows give no trees.
+    Only a conversation of more than ``part_bytes``, by default some hundred thousand tokens, is cut. Each ``part``,
+    counted from 0, has the turns that begin within that many bytes, and is a context of its own, with positions from
+    0. No turn is cut or lost. For all other conversations ``part`` is null.
+
+    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and a hash of
+    the text. Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. Other columns are
+    ignored, and no rows give no trees.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        conversations = (
-            conversation
+        parts = (
+            part
             for batch in batches
             for start, end in cuts_by_weight(batch["bytes"].to_numpy(), SLICE_BYTES)
-            for conversation in _tokenised(batch[start:end], encoder, trained_roles, train_on_end)
+            for part in _tokenised(batch[start:end], encoder, trained_roles, train_on_end)
         )
-        trees = enumerate(_grow(conversations, max_tokens), start=TaskContext.get().partitionId() << 32)
-        for group in itertools.batched(trees, ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist([tree.row(tree_id) for tree_id, tree in group], schema)
+        trees = enumerate(_grow(parts, max_tokens), start=TaskContext.get().partitionId() << 32)
+        rows = (tree.row(tree_id) for tree_id, tree in trees)
+        for group in batched_by_weight(rows, lambda row: len(row["input_ids"]), OUTPUT_BATCH_TOKENS):
+            yield pa.RecordBatch.from_pylist(group, schema)
 
-    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct(role, text).alias("said"))))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        ordered["said"].alias("turns"), F.sum(F.octet_length(text)).alias("bytes")
-    )
-    paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    return paths.orderBy("path", "conv_id").drop("path").mapInArrow(build, TREE_SCHEMA)
+    paths = _gather_parts(turns, part_bytes).withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    return paths.orderBy("path", "conv_id", "part").drop("path").mapInArrow(build, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Decode what a model would see of each conversation, to audit ``build_trees``.
 
-    Returns ``conv_id``, the ``formatted`` text of the tokens that its last turn attends to, the ``turns`` parsed from
-    that text, and the unescaped ``loss_text`` under the mask.
+    Returns, per ``conv_id`` and ``part``, the ``formatted`` text of the tokens that its last turn attends to, the
+    ``turns`` parsed from that text, and the unescaped ``loss_text`` under the mask.
     """
     definition = broadcast_tokenizer(trees.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_SCHEMA))
@@ -213,6 +258,7 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
             formatted = "".join(texts)
             yield {
                 "conv_id": member["conv_id"],
+                "part": member["part"],
                 "turns": [(unquote(role), unescape(text)) for role, text in _RENDERED_TURN.findall(formatted)],
                 "loss_text": "".join(map(unescape, texts[1::2])),
                 "formatted": formatted,
@@ -223,7 +269,7 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
         for batch in batches:
             _control_ids(encoder)
             rows = (row for tree in batch.to_struct_array() for row in decode(tree, encoder))
-            for group in itertools.batched(rows, ROWS_PER_BATCH):
+            for group in batched_by_weight(rows, lambda row: len(row["formatted"]), SLICE_BYTES):
                 yield pa.RecordBatch.from_pylist(group, schema)
 
     return trees.select("input_ids", "loss_mask", "turns", "conversations").mapInArrow(read, CONVERSATION_SCHEMA)

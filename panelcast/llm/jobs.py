@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
+    chat_digests,
     chat_trees,
     decontamination,
     html_extraction,
@@ -35,14 +36,10 @@ def _sha256(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def _length(text: str) -> Column:
-    return F.length(text).cast("long")
-
-
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = html_extraction.extract_main_text(read_table(spark, input_dir, "pages"))
-    return pages.select("page_id", "url", "text", _length("text").alias("n_chars"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,16 +60,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, and digest the turns and the trained text that are read back from them."""
-    decoded = chat_trees.read_conversations(chat_trees.build_trees(turns))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return decoded.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        _length("loss_text").alias("loss_chars"),
-        _sha256("loss_text").alias("loss_sha256"),
-        _length("formatted").alias("formatted_chars"),
-    )
+    return chat_digests.digest_conversations(chat_trees.read_conversations(chat_trees.build_trees(turns)))
 
 
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelcast.llm import jobs
+from panelcast.llm.chat_digests import digest_conversations
 from panelcast.llm.chat_trees import build_trees, escape, read_conversations, unescape
-from tests.llm.corpora import frame, prose, rows_of
+from panelcast.sources.workspace import materialize
+from tests.llm.corpora import frame, in_order, prose, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 SYSTEM, ASK, OTHER_ASK = ("system", "Be brief."), ("user", "Two and two?"), ("user", "Three and one?")
@@ -67,6 +69,30 @@ def test_a_hot_first_turn_is_spread_over_bounded_trees(spark, as_if_large):
     assert read_back(trees) == conversations
 
 
+def test_a_hot_conversation_is_cut_into_bounded_parts_and_digested_whole(spark, either_size):
+    endless = [(("user", "assistant")[n % 2], prose(n, n % 9) + "é" * (n % 3)) for n in range(600)]
+    conversations = FAMILY | {7: endless, None: endless[:90]}
+    rows = turn_rows(conversations) + [(8, None, "assistant", None)] * 200
+    conversations[8] = [("assistant", "")] * 200
+    trees = build_trees(frame(spark, rows, SCHEMA), part_bytes=1000)
+    parts = materialize(read_conversations(trees))
+
+    found = parts.orderBy("conv_id", "part").collect()
+    assert max(len(part.formatted.encode()) for part in found) < 1200
+    assert {part.conv_id for part in found if part.part is None} == set(FAMILY)
+    assert [tuple(turn) for part in found if part.conv_id == 7 for turn in part.turns] == endless
+
+    def digest(conv_id: int | None, said: list[tuple[str, str]]) -> tuple:
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        sha256 = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        markers = len(said) * len("<|im_start|><|im_end|>")
+        return conv_id, len(said), sha256[0], len(trained), sha256[1], len(whole) + markers
+
+    assert rows_of(digest_conversations(parts), "*") == in_order(digest(*item) for item in conversations.items())
+    assert digest_conversations(parts.limit(0)).collect() == []
+
+
 def test_the_end_marker_can_be_trained_on(spark):
     (tree,) = build_trees(frame(spark, [(1, 0, "assistant", "")], SCHEMA), train_on_end=True).collect()
     assert [token for token, trained in zip(tree.input_ids, tree.loss_mask) if trained] == [50258]
