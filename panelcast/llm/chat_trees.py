@@ -11,6 +11,7 @@ every ``<|``, ``<\\|`` and so on, so that no text can hold a control string. Rol
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.batches import batched_by_weight, cuts_by_weight
-from panelcast.llm.tokens import Encoder, broadcast_tokenizer
+from panelcast.llm.batches import batched_by_weight, cuts_by_weight, run_bounds
+from panelcast.llm.tokens import ENCODER_BYTES, Encoder, broadcast_tokenizer
 from panelcast.operators.joins import broadcast_if_compact, join_on
 from panelcast.operators.ordered import with_offsets
 from panelcast.sources.workspace import materialize
@@ -43,7 +44,7 @@ CONVERSATION_SCHEMA = (
     "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
 )
 
-SLICE_BYTES = 4 << 20
+OUTPUT_BATCH_CHARS = 1 << 21
 OUTPUT_BATCH_TOKENS = 1 << 19
 PART_BYTES = 1 << 20
 TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
@@ -126,16 +127,18 @@ class _Tree:
         }
 
 
-def _control_ids(encoder: Encoder) -> list[int]:
-    """The ids of the two turn markers. A tokenizer that lacks them gets them after its own."""
+@functools.lru_cache(maxsize=1)
+def _chat_encoder(definition: str) -> Encoder:
+    """An encoder that a worker keeps between tasks. A tokenizer that lacks the turn markers gets them after its own."""
+    encoder = Encoder(definition)
     encoder.tokenizer.add_special_tokens([TURN_START, TURN_END])
-    return [encoder.tokenizer.token_to_id(marker) for marker in (TURN_START, TURN_END)]
+    return encoder
 
 
 def _tokenised(
     batch: pa.RecordBatch, encoder: Encoder, trained_roles: Sequence[str], train_on_end: bool
 ) -> Iterator[_Part]:
-    start_id, end_id = _control_ids(encoder)
+    start_id, end_id = map(encoder.tokenizer.token_to_id, (TURN_START, TURN_END))
     keys = [(turn["role"], turn["text"]) for turn in batch["turns"].flatten().to_pylist()]
     pieces = [piece for role, text in keys for piece in (f"{quote(role)}\n", escape(text))]
     ids, bounds = encoder.encode(pa.array([*pieces, "\n"]))
@@ -223,12 +226,11 @@ def build_trees(
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
         parts = (
             part
             for batch in batches
-            for start, end in cuts_by_weight(batch["bytes"].to_numpy(), SLICE_BYTES)
-            for part in _tokenised(batch[start:end], encoder, trained_roles, train_on_end)
+            for start, end in cuts_by_weight(batch["bytes"].to_numpy(), ENCODER_BYTES)
+            for part in _tokenised(batch[start:end], _chat_encoder(definition.value), trained_roles, train_on_end)
         )
         trees = enumerate(_grow(parts, max_tokens), start=TaskContext.get().partitionId() << 32)
         rows = (tree.row(tree_id) for tree_id, tree in trees)
@@ -253,8 +255,7 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
         for member in tree["conversations"].as_py():
             last = tree["turns"][member["last_turn"]].as_py()
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in [*last["ancestors"], last]])
-            runs = np.split(ids[seen], np.flatnonzero(np.diff(mask[seen])) + 1)
-            texts = [encoder.tokenizer.decode(run.tolist(), skip_special_tokens=False) for run in runs]
+            texts = encoder.decode(ids[seen], run_bounds(mask[seen]))
             formatted = "".join(texts)
             yield {
                 "conv_id": member["conv_id"],
@@ -265,11 +266,10 @@ def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> D
             }
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
         for batch in batches:
-            _control_ids(encoder)
+            encoder = _chat_encoder(definition.value)
             rows = (row for tree in batch.to_struct_array() for row in decode(tree, encoder))
-            for group in batched_by_weight(rows, lambda row: len(row["formatted"]), SLICE_BYTES):
+            for group in batched_by_weight(rows, lambda row: len(row["formatted"]), OUTPUT_BATCH_CHARS):
                 yield pa.RecordBatch.from_pylist(group, schema)
 
     return trees.select("input_ids", "loss_mask", "turns", "conversations").mapInArrow(read, CONVERSATION_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from array import array
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from panelcast.llm.batches import packed, unpacked
 
@@ -85,6 +86,25 @@ class Encoder:
         ids, bounds = unpacked(word_ids.take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(starts, text_bounds)]
 
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """Undo ``encode``, keeping special tokens. Any tokens must be added to the tokenizer before the first call."""
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            runs = (ids[start:end].tolist() for start, end in itertools.pairwise(bounds))
+            return [self.tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+        data, token_bounds = unpacked(self._token_bytes.take(ids), np.uint8)
+        spans = itertools.pairwise(token_bounds[bounds].tolist())
+        return [data[start:end].tobytes().decode(errors="replace") for start, end in spans]
+
+    @functools.cached_property
+    def _token_bytes(self) -> pa.Array:
+        """What each id of a byte-level vocabulary stands for."""
+        byte_of = {letter: byte for byte, letter in enumerate(_in_byte_alphabet(np.arange(256)))}
+        vocabulary = self.tokenizer.get_vocab()
+        spelled = [b""] * (max(vocabulary.values()) + 1)
+        for token, number in vocabulary.items():
+            spelled[number] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+        return pa.array(spelled, pa.large_binary())
+
     def _encode_each(self, texts: pa.Array, is_plain: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         """Plain words go straight to the model, which saves the two thirds of the time spent on tracking offsets."""
         data, bounds = unpacked(texts, np.uint8)
