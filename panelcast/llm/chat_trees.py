@@ -3,7 +3,8 @@
 Conversations that begin with the same turns share those turns' tokens. Sorted by their turns, they arrive in
 depth-first order of their tree, so a task needs only the current path to build it. The sort is range-partitioned:
 a system prompt that a third of all conversations share is spread over many tasks and trees. So is a conversation
-that has a third of all turns, because it is cut into parts before its turns are gathered.
+that has a third of all turns, because it is cut into parts before its turns are gathered. A conversation whose first
+turn no other has can share nothing, so it skips the sort and its text is shuffled only once.
 
 A turn is rendered as ``<|im_start|>role\\ntext<|im_end|>\\n``. In a text, one backslash is added after the ``<`` of
 every ``<|``, ``<\\|`` and so on, so that no text can hold a control string. Roles are URL-encoded.
@@ -170,10 +171,9 @@ def _grow(parts: Iterable[_Part], max_tokens: int) -> Iterator[_Tree]:
         yield tree
 
 
-def _with_part_numbers(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _with_part_numbers(turns: DataFrame, outlines: DataFrame, part_bytes: int) -> DataFrame:
     """Add the ``part`` of its conversation in which each turn begins, or null if the conversation needs no cut."""
-    sizes = turns.groupBy("conv_id").agg(F.sum("bytes").alias("bytes"))
-    overlong = materialize(sizes.filter(F.col("bytes") > part_bytes).select("conv_id"))
+    overlong = outlines.filter(F.col("bytes") > part_bytes).select("conv_id")
     uncut = turns.withColumn("part", F.lit(None).cast("long"))
     if overlong.isEmpty():
         return uncut
@@ -183,8 +183,15 @@ def _with_part_numbers(turns: DataFrame, part_bytes: int) -> DataFrame:
     return join_on(uncut, overlong, ["conv_id"], "anti").unionByName(cut)
 
 
-def _gather_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, with its ``turns`` in order and their ``bytes``."""
+def _lone_conversations(outlines: DataFrame) -> DataFrame:
+    """The ``key``, as an uncut conversation has it, of each one whose ``opening`` turn is no other's."""
+    openings = outlines.groupBy("opening").agg(F.count("*").alias("count"), F.min("conv_id").alias("conv_id"))
+    key = F.struct("conv_id", F.lit(None).cast("long").alias("part")).alias("key")
+    return materialize(openings.filter("count = 1").select(key))
+
+
+def _depth_first_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per ``conv_id`` and ``part``, with its ``turns`` and their ``bytes``, those that begin alike adjacent."""
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role, text).select(
         "conv_id",
@@ -192,9 +199,15 @@ def _gather_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         F.struct("role", "text").alias("said"),
         (F.octet_length("text").cast("long") + F.octet_length("role") + TEMPLATE_BYTES).alias("bytes"),
     )
+    size, opening = F.sum("bytes").alias("bytes"), F.xxhash64(F.min("order")["role"], F.min("order")["hash"])
+    outlines = materialize(rows.groupBy("conv_id").agg(size, opening.alias("opening")))
+    keyed = _with_part_numbers(rows, outlines, part_bytes).withColumn("key", F.struct("conv_id", "part"))
     ordered = F.sort_array(F.collect_list(F.struct("order.*", "said")))["said"]
-    parts = _with_part_numbers(rows, part_bytes).groupBy("conv_id", "part")
-    return parts.agg(ordered.alias("turns"), F.sum("bytes").alias("bytes"))
+    parts, lone = keyed.groupBy("key").agg(ordered.alias("turns"), size), _lone_conversations(outlines)
+
+    paths = parts.join(lone, "key", "anti").withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    alone = parts.join(lone, "key", "semi").sortWithinPartitions("key")
+    return alone.union(paths.orderBy("path", "key").drop("path")).select("key.*", "turns", "bytes")
 
 
 def build_trees(
@@ -237,8 +250,7 @@ def build_trees(
         for group in batched_by_weight(rows, lambda row: len(row["input_ids"]), OUTPUT_BATCH_TOKENS):
             yield pa.RecordBatch.from_pylist(group, schema)
 
-    paths = _gather_parts(turns, part_bytes).withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    return paths.orderBy("path", "conv_id", "part").drop("path").mapInArrow(build, TREE_SCHEMA)
+    return _depth_first_parts(turns, part_bytes).mapInArrow(build, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -93,6 +93,13 @@ def test_a_hot_conversation_is_cut_into_bounded_parts_and_digested_whole(spark,
     assert digest_conversations(parts.limit(0)).collect() == []
 
 
+def test_an_opening_is_shared_whatever_its_turn_number(spark):
+    rows = [(1, 0, *ASK), (2, 7, *ASK), (2, None, *SYSTEM), (None, None, *ASK), (3, 0, *SYSTEM), (3, 1, *ASK)]
+    trees = build_trees(frame(spark, rows, SCHEMA)).collect()
+    members = [in_order(member.conv_id for member in tree.conversations) for tree in trees]
+    assert in_order(members) == [[1, 2, None], [3]]
+
+
 def test_the_end_marker_can_be_trained_on(spark):
     (tree,) = build_trees(frame(spark, [(1, 0, "assistant", "")], SCHEMA), train_on_end=True).collect()
     assert [token for token, trained in zip(tree.input_ids, tree.loss_mask) if trained] == [50258]
