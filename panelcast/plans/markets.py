@@ -15,7 +15,7 @@ from panelcast.plans.projection import MultiMarketPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.storage import child
-from panelcast.sources.workspace import output_folder
+from panelcast.sources.workspace import materialize, output_folder
 
 FOLDER = "for_market"
 
@@ -27,6 +27,8 @@ def _write_markets(priced: DataFrame, path: str, markets: Sequence[str] | None)
         writer = priced.withColumn(FOLDER, folder_name(F.col("market"))).write.partitionBy(FOLDER)
         writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite")
         return
+    if len(markets) > 1:
+        priced = materialize(priced)
     for market in markets:
         folder = spark.range(1).select(folder_name(F.lit(market))).first()[0]
         priced.filter(F.col("market") == market).write.parquet(child(path, f"{FOLDER}={folder}"), "overwrite")
