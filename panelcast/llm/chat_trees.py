@@ -48,6 +48,8 @@ CONVERSATION_SCHEMA = (
 OUTPUT_BATCH_CHARS = 1 << 21
 OUTPUT_BATCH_TOKENS = 1 << 19
 PART_BYTES = 1 << 20
+# Characters of a text that go into a turn's sort key, which has to stay narrow.
+KEY_CHARS = 32
 TEMPLATE_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
 
 
@@ -193,16 +195,17 @@ def _lone_conversations(outlines: DataFrame) -> DataFrame:
 def _depth_first_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with its ``turns`` and their ``bytes``, those that begin alike adjacent."""
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
+    text_key = F.substring("text", 1, KEY_CHARS).alias("beginning"), F.xxhash64("text").alias("hash")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role, text).select(
         "conv_id",
-        F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("hash")).alias("order"),
+        F.struct(F.isnull("turn").alias("last"), "turn", "role", *text_key).alias("order"),
         F.struct("role", "text").alias("said"),
         (F.octet_length("text").cast("long") + F.octet_length("role") + TEMPLATE_BYTES).alias("bytes"),
     )
     size, opening = F.sum("bytes").alias("bytes"), F.xxhash64(F.min("order")["role"], F.min("order")["hash"])
     outlines = materialize(rows.groupBy("conv_id").agg(size, opening.alias("opening")))
     keyed = _with_part_numbers(rows, outlines, part_bytes).withColumn("key", F.struct("conv_id", "part"))
-    ordered = F.sort_array(F.collect_list(F.struct("order.*", "said")))["said"]
+    ordered = F.sort_array(F.collect_list(F.struct("order.last", "order.turn", "said")))["said"]
     parts, lone = keyed.groupBy("key").agg(ordered.alias("turns"), size), _lone_conversations(outlines)
 
     paths = parts.join(lone, "key", "anti").withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
@@ -229,9 +232,9 @@ def build_trees(
     counted from 0, has the turns that begin within that many bytes, and is a context of its own, with positions from
     0. No turn is cut or lost. For all other conversations ``part`` is null.
 
-    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and a hash of
-    the text. Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. Other columns are
-    ignored, and no rows give no trees.
+    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and text; only
+    where a cut falls among such texts that begin alike does a hash decide. Repeated rows are repeated turns, and rows
+    without a ``conv_id`` are one conversation. Other columns are ignored, and no rows give no trees.
     """
     if part_bytes < 1:
         raise ValueError("part_bytes must be positive")

@@ -100,6 +100,12 @@ def test_an_opening_is_shared_whatever_its_turn_number(spark):
     assert in_order(members) == [[1, 2, None], [3]]
 
 
+def test_rows_with_the_same_turn_and_role_are_ordered_by_text(spark):
+    texts = [f"{beginning} {prose(n, 2)}" for n in range(6) for beginning in ("", prose(0, 30))]
+    trees = build_trees(frame(spark, [(1, 0, "user", text) for text in texts], SCHEMA))
+    assert read_back(trees) == {1: [("user", text) for text in sorted(texts)]}
+
+
 def test_the_end_marker_can_be_trained_on(spark):
     (tree,) = build_trees(frame(spark, [(1, 0, "assistant", "")], SCHEMA), train_on_end=True).collect()
     assert [token for token, trained in zip(tree.input_ids, tree.loss_mask) if trained] == [50258]
