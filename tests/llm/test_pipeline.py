@@ -60,6 +60,17 @@ def test_the_run_packs_what_every_stage_kept(spark, corpus):
     assert packed == {doc_id for doc_id, _ in CLEAN + FOOTED + odd_docs()}
 
 
+def test_no_remnant_of_a_near_copy_with_many_edited_lines_is_packed(spark, corpus, tmp_path):
+    lines = [prose(300 + n, 10 + n % 21) for n in range(42)]
+    copied = [edited(line, n, n % 2) for n, line in enumerate(lines)]
+    docs = [*CLEAN, *TOXIC, (300, "\n".join(lines)), (301, "\n".join(copied))]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("labels.parquet", "benchmark.parquet"):
+        spark.read.parquet(f"{corpus[1]}/{name}").write.parquet(str(tmp_path / name))
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == {*dict(CLEAN), 300}
+
+
 def test_no_rows_pass_through_every_stage(spark, corpus):
     docs, folder = corpus
     for _, stage in corpus_pipeline.STAGES:
