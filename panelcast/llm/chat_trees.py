@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.llm.batches import batched_by_weight, cuts_by_weight, run_bounds
 from panelcast.llm.tokens import ENCODER_BYTES, Encoder, broadcast_tokenizer
 from panelcast.operators.joins import broadcast_if_compact, join_on
-from panelcast.operators.ordered import with_offsets
+from panelcast.operators.ordered import Scan, with_offsets, with_scans
 from panelcast.sources.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -39,7 +39,7 @@ _RENDERED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN
 TREE_SCHEMA = (
     "tree_id long, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "turns array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, part: long, last_turn: int>>"
+    "conversations array<struct<conv_id: long, part: long, last_turn: int, offset: long, previous_part: long>>"
 )
 CONVERSATION_SCHEMA = (
     "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
@@ -72,11 +72,16 @@ class _Turn(NamedTuple):
 
 
 class _Part(NamedTuple):
-    """The turns of a whole conversation, or those of its part with this ``number``."""
+    """The turns of a whole conversation, or those of its part with this ``number``, after ``offset`` tokens."""
 
     conv_id: int | None
     number: int | None
     turns: list[_Turn]
+    offset: int = 0
+    previous: int | None = None
+
+
+_Tokenise = Callable[[Iterable[pa.RecordBatch]], Iterator[_Part]]
 
 
 class _Node(NamedTuple):
@@ -97,27 +102,32 @@ class _Tree:
 
     def __init__(self) -> None:
         self.size = 0
-        self.conversations: list[tuple[int | None, int | None, int]] = []
+        self.conversations: list[tuple[int | None, int | None, int, int, int | None]] = []
+        self._offset = 0
         self._turns: list[_Turn] = []
         self._nodes: list[_Node] = []
         self._path: list[int] = []
 
-    def shared_turns(self, turns: Sequence[_Turn]) -> int:
-        same = (self._turns[index].key == turn.key for index, turn in zip(self._path, turns))
+    def shared_turns(self, part: _Part) -> int:
+        # A later part continues its own conversation, so even equal turns have another context.
+        if self._offset or part.offset:
+            return 0
+        same = (self._turns[index].key == turn.key for index, turn in zip(self._path, part.turns))
         return sum(itertools.takewhile(bool, same))
 
     def add(self, part: _Part) -> None:
-        del self._path[self.shared_turns(part.turns) :]
+        del self._path[self.shared_turns(part) :]
+        self._offset = part.offset
         for turn in part.turns[len(self._path) :]:
             ancestors = self._nodes[self._path[-1]].lineage() if self._path else []
             self._path.append(len(self._nodes))
             self._nodes.append(_Node(self.size, self.size + len(turn.ids), ancestors))
             self._turns.append(turn)
             self.size += len(turn.ids)
-        self.conversations.append((part.conv_id, part.number, self._path[-1]))
+        self.conversations.append((part.conv_id, part.number, self._path[-1], part.offset, part.previous))
 
     def row(self, tree_id: int) -> dict:
-        depths = (sum(end - start for start, end in node.ancestors) for node in self._nodes)
+        depths = (self._offset + sum(end - start for start, end in node.ancestors) for node in self._nodes)
         return {
             "tree_id": tree_id,
             "input_ids": np.concatenate([turn.ids for turn in self._turns]),
@@ -155,14 +165,15 @@ def _tokenised(
 
     turns = map(turn, keys, encoded[::2], encoded[1::2])
     lengths = batch["turns"].value_lengths().to_pylist()
-    for conv_id, number, length in zip(batch["conv_id"].to_pylist(), batch["part"].to_pylist(), lengths):
-        yield _Part(conv_id, number, list(itertools.islice(turns, length)))
+    places = zip(*(batch[name].to_pylist() for name in ("conv_id", "part", "offset", "previous_part")))
+    for (conv_id, number, offset, previous), length in zip(places, lengths):
+        yield _Part(conv_id, number, list(itertools.islice(turns, length)), offset or 0, previous)
 
 
 def _grow(parts: Iterable[_Part], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
     for part in parts:
-        shared = tree.shared_turns(part.turns)
+        shared = tree.shared_turns(part)
         new_tokens = sum(len(turn.ids) for turn in part.turns[shared:])
         is_full = (new_tokens and tree.size + new_tokens > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.size and (is_full or not shared):
@@ -192,7 +203,23 @@ def _lone_conversations(outlines: DataFrame) -> DataFrame:
     return materialize(openings.filter("count = 1").select(key))
 
 
-def _depth_first_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _continued(parts: DataFrame, tokenise: _Tokenise) -> DataFrame:
+    """Fill in the token ``offset`` and the ``previous_part`` of the parts of conversations that were cut."""
+    schema = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "tokens": pa.int64()})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tokenise(batches):
+            tokens = sum(len(turn.ids) for turn in part.turns)
+            yield pa.record_batch([[part.conv_id], [part.number], [tokens]], schema=schema)
+
+    sizes = materialize(parts.select("key.*", "*").mapInArrow(count, from_arrow_schema(schema)))
+    chained = with_scans(sizes, ["conv_id"], ["part"], {"previous_part": Scan("part", F.max, F.greatest)})
+    places = with_offsets(chained, ["conv_id"], ["part"], "tokens")
+    places = materialize(places.select(F.struct("conv_id", "part").alias("key"), "offset", "previous_part"))
+    return parts.drop("offset", "previous_part").join(broadcast_if_compact(places), "key")
+
+
+def _depth_first_parts(turns: DataFrame, part_bytes: int, tokenise: _Tokenise) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with its ``turns`` and their ``bytes``, those that begin alike adjacent."""
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     text_key = F.substring("text", 1, KEY_CHARS).alias("beginning"), F.xxhash64("text").alias("hash")
@@ -206,11 +233,18 @@ def _depth_first_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     outlines = materialize(rows.groupBy("conv_id").agg(size, opening.alias("opening")))
     keyed = _with_part_numbers(rows, outlines, part_bytes).withColumn("key", F.struct("conv_id", "part"))
     ordered = F.sort_array(F.collect_list(F.struct("order.last", "order.turn", "said")))["said"]
-    parts, lone = keyed.groupBy("key").agg(ordered.alias("turns"), size), _lone_conversations(outlines)
+    unplaced = dict.fromkeys(("offset", "previous_part"), F.lit(None).cast("long"))
+
+    def gathered(some: DataFrame) -> DataFrame:
+        return some.groupBy("key").agg(ordered.alias("turns"), size).withColumns(unplaced)
+
+    parts, lone = gathered(keyed.filter("part IS NULL")), _lone_conversations(outlines)
+    if not outlines.filter(F.col("bytes") > part_bytes).isEmpty():
+        parts = parts.unionByName(_continued(gathered(keyed.filter("part IS NOT NULL")), tokenise))
 
     paths = parts.join(lone, "key", "anti").withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     alone = parts.join(lone, "key", "semi").sortWithinPartitions("key")
-    return alone.union(paths.orderBy("path", "key").drop("path")).select("key.*", "turns", "bytes")
+    return alone.union(paths.orderBy("path", "key").drop("path")).select("key.*", "turns", "bytes", *unplaced)
 
 
 def build_trees(
@@ -229,8 +263,10 @@ def build_trees(
     closed before it would exceed ``max_tokens`` tokens or conversations, and a longer conversation gets its own.
 
     Only a conversation of more than ``part_bytes``, by default some hundred thousand tokens, is cut. Each ``part``,
-    counted from 0, has the turns that begin within that many bytes, and is a context of its own, with positions from
-    0. No turn is cut or lost. For all other conversations ``part`` is null.
+    counted from 0, has the turns that begin within that many bytes. No turn is cut or lost. A later part has a tree
+    to itself. Its positions go on from its ``offset``, the number of tokens before it, and its tokens also attend to
+    the last turn of its ``previous_part`` and to all that this turn attends to. For all other conversations ``part``
+    and ``previous_part`` are null and ``offset`` is 0.
 
     A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and text; only
     where a cut falls among such texts that begin alike does a hash decide. Repeated rows are repeated turns, and rows
@@ -241,19 +277,21 @@ def build_trees(
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
+    def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[_Part]:
+        return (
             part
             for batch in batches
             for start, end in cuts_by_weight(batch["bytes"].to_numpy(), ENCODER_BYTES)
             for part in _tokenised(batch[start:end], _chat_encoder(definition.value), trained_roles, train_on_end)
         )
-        trees = enumerate(_grow(parts, max_tokens), start=TaskContext.get().partitionId() << 32)
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = enumerate(_grow(tokenise(batches), max_tokens), start=TaskContext.get().partitionId() << 32)
         rows = (tree.row(tree_id) for tree_id, tree in trees)
         for group in batched_by_weight(rows, lambda row: len(row["input_ids"]), OUTPUT_BATCH_TOKENS):
             yield pa.RecordBatch.from_pylist(group, schema)
 
-    return _depth_first_parts(turns, part_bytes).mapInArrow(build, TREE_SCHEMA)
+    return _depth_first_parts(turns, part_bytes, tokenise).mapInArrow(build, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

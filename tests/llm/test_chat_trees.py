@@ -93,6 +93,26 @@ def test_a_hot_conversation_is_cut_into_bounded_parts_and_digested_whole(spark,
     assert digest_conversations(parts.limit(0)).collect() == []
 
 
+def test_parts_chain_to_the_positions_and_context_of_the_uncut_conversation(spark, either_size):
+    # The long turn makes part numbers skip, and the equal endings must not be shared.
+    ending = [("assistant", prose(1, 150)), *[ASK, ("assistant", "Four.")] * 12]
+    turns = frame(spark, turn_rows(FAMILY | {7: [SYSTEM, *ending], None: [OTHER_ASK, *ending]}), SCHEMA)
+
+    def views(trees: list) -> dict:
+        members, seen, whole = [(member, tree) for tree in trees for member in tree.conversations], {}, {}
+        for member, tree in sorted(members, key=lambda item: item[0].part or 0):
+            before = [] if member.previous_part is None else seen[member.conv_id, member.previous_part]
+            assert member.offset == len(before)
+            last, tokens = tree.turns[member.last_turn], list(zip(tree.input_ids, tree.position_ids, tree.loss_mask))
+            own = [token for span in [*last.ancestors, last] for token in tokens[span.start : span.end]]
+            whole[member.conv_id] = seen[member.conv_id, member.part] = before + own
+        return whole
+
+    cut = build_trees(turns, part_bytes=300).collect()
+    assert len(cut) > 8
+    assert views(cut) == views(build_trees(turns).collect())
+
+
 def test_an_opening_is_shared_whatever_its_turn_number(spark):
     rows = [(1, 0, *ASK), (2, 7, *ASK), (2, None, *SYSTEM), (None, None, *ASK), (3, 0, *SYSTEM), (3, 1, *ASK)]
     trees = build_trees(frame(spark, rows, SCHEMA)).collect()
