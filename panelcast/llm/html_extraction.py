@@ -45,7 +45,7 @@ CHROME_HINTS = frozenset(
 )
 ARTICLE_HINTS = frozenset("article content entry main post story".split())
 
-ARTICLE_BONUS = 4
+TITLE_BONUS = 4
 SIBLING_SHARE = 0.25
 
 
@@ -199,7 +199,10 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _content_region(blocks: list[_Element], lines: list[_Line], dense: np.ndarray) -> _Element:
-    """The container with the most dense text, widened to its ``article`` or to the sections that continue it."""
+    """The container with the most dense text, widened to its ``article`` or to the sections that continue it.
+
+    Text beside the page's title counts ``TITLE_BONUS`` times. Article markup only decides between equal containers.
+    """
     container = {blocks[0]: blocks[0]}
     for block in blocks[1:]:
         is_layout_cell = block.tag == "td" and block.end - block.first > 1
@@ -207,9 +210,9 @@ def _content_region(blocks: list[_Element], lines: list[_Line], dense: np.ndarra
         container[block] = container[block.parent] if is_part else block
     weights: Counter[_Element] = Counter()
     for line, is_dense in zip(lines, dense):
-        if is_dense or line.block.in_article:
+        if is_dense:
             weights[container[line.block]] += line.prose_chars
-    core = max(weights, key=lambda block: weights[block] * ARTICLE_BONUS ** (block.in_article + block.holds_title))
+    core = max(weights, key=lambda block: (weights[block] * TITLE_BONUS**block.holds_title, block.in_article))
 
     kinds = Counter((block.parent, block.tag, block.hints) for block, weight in weights.items() if weight)
     region = next((element for element in core.lineage() if element.tag == "article"), core)

@@ -48,6 +48,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_dense_text_chooses_the_region_and_article_markup_only_breaks_ties():
+    teasers = "".join(f"<p><b><i>{prose(n, 2)}</i></b></p>" for n in range(30))
+    assert main_text(f"<article>{teasers}</article><div><p>{FIRST}</p><p>{SECOND}</p></div>") == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<div><p>{FIRST.upper()}</p></div>{LINKS}<article><p>{FIRST}</p></article>") == FIRST
+
+
 def test_references_are_decoded_and_white_space_is_squeezed():
     page = "<p> a &amp;amp;\n\tb<i>c</i> &#233;&#x4e2d; <a href=x>link</a> <span hidden>no</span>&lt;p&gt; </p>"
     assert main_text(page) == "a &amp; bc é中 link <p>"
