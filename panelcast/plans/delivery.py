@@ -23,9 +23,9 @@ class DeliveryPlan(ProjectionPlan):
         return catalogue.pack_lookup(catalogue.pack_master(self.tables["master_lines"]))
 
     @stage
-    def baseline_summary(self) -> DataFrame:
+    def baseline_summary(self, lines: DataFrame, products: DataFrame) -> DataFrame:
         """The baseline year's feed totals, for analysts to check."""
-        return panel.baseline_summary(self.lines, self.products, self.settings)
+        return panel.baseline_summary(lines, products, self.settings)
 
     @stage
     def partner_rows(self) -> DataFrame:
@@ -33,40 +33,39 @@ class DeliveryPlan(ProjectionPlan):
         return delivery.partner_rows(self.tables["partner_results"], self.tables["market_molecules"], self.settings)
 
     @stage
-    def own_rows(self) -> DataFrame:
+    def own_rows(self, priced: DataFrame, packs: DataFrame, products: DataFrame) -> DataFrame:
         """The priced projection in the delivery's terms, outside the partner's cities."""
-        priced, packs = self.gather("priced", "packs")
-        return delivery.own_rows(priced, packs, self.products, self.tables["analyst_rules"], self.settings)
+        return delivery.own_rows(priced, packs, products, self.tables["analyst_rules"], self.settings)
 
     @stage
-    def corrected(self) -> DataFrame:
+    def corrected(self, own_rows: DataFrame, partner_rows: DataFrame) -> DataFrame:
         """Own and partner figures for all cities, after the analysts' corrections."""
-        return delivery.corrected_totals(self.own_rows, self.partner_rows, self.tables["analyst_rules"], self.settings)
+        return delivery.corrected_totals(own_rows, partner_rows, self.tables["analyst_rules"], self.settings)
 
     @stage
-    def city_delivery(self) -> DataFrame:
+    def city_delivery(self, corrected: DataFrame) -> DataFrame:
         """The result for all cities."""
-        return delivery.all_cities(self.corrected)
+        return delivery.all_cities(corrected)
 
     @stage
-    def unadjusted(self) -> DataFrame:
+    def unadjusted(self, city_delivery: DataFrame) -> DataFrame:
         """Target cities and the nation, before the analysts' factors."""
-        return delivery.targets_and_nation(self.city_delivery, self.tables["analyst_rules"])
+        return delivery.targets_and_nation(city_delivery, self.tables["analyst_rules"])
 
     @shared_stage
-    def adjusted(self) -> DataFrame:
+    def adjusted(self, unadjusted: DataFrame) -> DataFrame:
         """Target cities and the nation, as delivered."""
-        return rules.adjust(self.unadjusted, self.tables["analyst_rules"])
+        return rules.adjust(unadjusted, self.tables["analyst_rules"])
 
     @stage
-    def daily_doses(self) -> DataFrame:
+    def daily_doses(self, adjusted: DataFrame) -> DataFrame:
         """Daily doses by pack."""
-        return dashboard.daily_doses(self.adjusted, self.tables["daily_doses"])
+        return dashboard.daily_doses(adjusted, self.tables["daily_doses"])
 
     @stage
-    def measures(self) -> DataFrame:
+    def measures(self, adjusted: DataFrame, daily_doses: DataFrame) -> DataFrame:
         """The delivery in the dashboard's long form."""
-        return dashboard.measures(self.adjusted, self.daily_doses, self.tables["delivery_labels"])
+        return dashboard.measures(adjusted, daily_doses, self.tables["delivery_labels"])
 
     @stage
     def extrapolated(self) -> DataFrame:
@@ -74,12 +73,11 @@ class DeliveryPlan(ProjectionPlan):
         return dashboard.extrapolate(self.tables["dashboard_history"], self.tables["analyst_rules"], self.settings)
 
     @stage
-    def full_dashboard(self) -> DataFrame:
+    def full_dashboard(self, measures: DataFrame, extrapolated: DataFrame) -> DataFrame:
         """The dashboard that restates all current quarters."""
-        return dashboard.full_edition(self.measures, self.tables["dashboard_history"], self.extrapolated, self.settings)
+        return dashboard.full_edition(measures, self.tables["dashboard_history"], extrapolated, self.settings)
 
     @stage
-    def latest_dashboard(self) -> DataFrame:
+    def latest_dashboard(self, measures: DataFrame, extrapolated: DataFrame) -> DataFrame:
         """The dashboard that adds only the newest quarter."""
-        history = self.tables["dashboard_history"]
-        return dashboard.latest_edition(self.measures, history, self.extrapolated, self.settings)
+        return dashboard.latest_edition(measures, self.tables["dashboard_history"], extrapolated, self.settings)

@@ -21,6 +21,7 @@ from panelcast.sources.workspace import output_folder
 
 FOLDER = "for_province"
 ROW_ORDER = ("date", "city", "pack_id")
+CLIENT_OUTPUTS = (ADJUSTED, FULL_DASHBOARD, LATEST_DASHBOARD)
 
 
 def write_province_files(delivery: DataFrame, path: str) -> DataFrame:
@@ -51,7 +52,8 @@ def export_province_files(
 ) -> DataFrame:
     """Write the all-city result to ``<output_dir>/province_files`` and return control totals from those files."""
     path = child(output_folder(spark, "export_province_files", input_dir, output_dir), "province_files")
-    return control_totals(write_province_files(DeliveryPlan.over(spark, input_dir, settings).city_delivery, path))
+    with DeliveryPlan.over(spark, input_dir, settings, shared={"city_delivery": True}, goals=["city_delivery"]) as plan:
+        return control_totals(write_province_files(plan.city_delivery, path))
 
 
 def _measurement_totals(name: str, rows: DataFrame) -> DataFrame:
@@ -77,11 +79,11 @@ def export_client_files(
 
     Each result replaces its folder below ``<output_dir>/client_files``. Taken in name order, its files are sorted.
     """
-    plan = DeliveryPlan.over(spark, input_dir, settings, shared={"measures": True})
-    results = {output: getattr(plan, output.stage) for output in (ADJUSTED, FULL_DASHBOARD, LATEST_DASHBOARD)}
-    reports = []
-    for output, rows in results.items():
-        path = child(output_folder(spark, "export_client_files", input_dir, output_dir), "client_files", output.name)
-        csv_writer(sorted_for_writing(rows, ascending(output.order))).save(path, mode="overwrite")
-        reports.append(_measurement_totals(output.name, read_csv(spark, [path], rows.schema)))
+    folder = child(output_folder(spark, "export_client_files", input_dir, output_dir), "client_files")
+    goals, reports = [output.stage for output in CLIENT_OUTPUTS], []
+    with DeliveryPlan.over(spark, input_dir, settings, shared={"measures": True}, goals=goals) as plan:
+        for output, rows in zip(CLIENT_OUTPUTS, plan.gather(*goals)):
+            path = child(folder, output.name)
+            csv_writer(sorted_for_writing(rows, ascending(output.order))).save(path, mode="overwrite")
+            reports.append(_measurement_totals(output.name, read_csv(spark, [path], rows.schema)))
     return stack(reports)

@@ -49,8 +49,8 @@ def all_markets_run(
     tables = Inputs(spark, input_dir)
     if markets is not None:
         tables = ChainMap({"panel_feed": tables["panel_feed"].filter(F.col("market").isin(*markets))}, tables)
-    priced = MultiMarketPlan(spark, tables, settings).priced
     path = child(output_folder(spark, "all_markets_run", input_dir, output_dir), "priced_markets")
-    _write_markets(priced, path, markets)
-    stored = spark.read.schema(priced.schema).parquet(path, recursiveFileLookup=True)
+    with MultiMarketPlan(spark, tables, settings, goals=["priced"]) as plan:
+        _write_markets(plan.priced, path, markets)
+        stored = spark.read.schema(plan.priced.schema).parquet(path, recursiveFileLookup=True)
     return stored.groupBy("market", "quarter", *PLACE).agg(F.count("*").alias("row_count"), *totals("sales", "units"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelcast.operators import donors, imputation, panel, pricing, sites
+from panelcast.operators import donors, imputation, pricing, sites
+from panelcast.operators.panel import market_lines, monthly_panel
 from panelcast.operators.ratio_model import RatioModel
 from panelcast.plans.stages import Plan, shared_stage, stage
 
@@ -15,32 +16,32 @@ class ProjectionPlan(Plan):
     @stage
     def lines(self) -> DataFrame:
         """The feed lines to project."""
-        return panel.market_lines(self.tables["panel_feed"], self.tables["market_molecules"], self.settings)
+        return market_lines(self.tables["panel_feed"], self.tables["market_molecules"], self.settings)
 
     @shared_stage
-    def panel(self) -> DataFrame:
+    def panel(self, lines: DataFrame) -> DataFrame:
         """Observed sales per site, month and pack."""
-        return panel.monthly_panel(self.lines, self.settings)
+        return monthly_panel(lines, self.settings)
 
     @shared_stage
-    def cells(self) -> DataFrame:
+    def cells(self, panel: DataFrame) -> DataFrame:
         """The panel with the two years side by side."""
-        return imputation.year_cells(self.panel, self.settings)
+        return imputation.year_cells(panel, self.settings)
 
     @stage
-    def imputed(self) -> DataFrame:
+    def imputed(self, panel: DataFrame, cells: DataFrame) -> DataFrame:
         """The panel with its missing months filled."""
-        return imputation.impute(self.panel, self.cells, self.settings)
+        return imputation.impute(panel, cells, self.settings)
 
     @shared_stage
-    def quarter_parts(self) -> DataFrame:
+    def quarter_parts(self, panel: DataFrame) -> DataFrame:
         """Per site, quarter and pack, the observed sales and those that the imputation carries over."""
-        return imputation.quarter_parts(self.panel, self.settings)
+        return imputation.quarter_parts(panel, self.settings)
 
     @shared_stage
-    def site_sales(self) -> DataFrame:
+    def site_sales(self, quarter_parts: DataFrame) -> DataFrame:
         """Current-year sales per site, quarter and pack, imputed ones included."""
-        return imputation.imputed_quarters(self.quarter_parts, self.settings)
+        return imputation.imputed_quarters(quarter_parts, self.settings)
 
     @shared_stage
     def site_master(self) -> DataFrame:
@@ -48,10 +49,9 @@ class ProjectionPlan(Plan):
         return sites.site_master(self.tables["site_register"])
 
     @stage
-    def site_universe(self) -> DataFrame:
+    def site_universe(self, panel: DataFrame, site_master: DataFrame) -> DataFrame:
         """All sites, sampled or not."""
-        observed, master = self.gather("panel", "site_master")
-        return sites.universe(sites.reported_geography(observed), master)
+        return sites.universe(sites.reported_geography(panel), site_master)
 
     @stage
     def segment_table(self) -> DataFrame:
@@ -59,75 +59,75 @@ class ProjectionPlan(Plan):
         return sites.segment_table(self.tables["city_segments"], self.tables["analyst_rules"])
 
     @shared_stage
-    def segmented_sites(self) -> DataFrame:
+    def segmented_sites(self, site_universe: DataFrame, segment_table: DataFrame) -> DataFrame:
         """The sites that have a segment."""
-        return sites.segmented_sites(self.site_universe, self.segment_table, self.tables["analyst_rules"])
+        return sites.segmented_sites(site_universe, segment_table, self.tables["analyst_rules"])
 
     @stage
-    def ratio_model(self) -> RatioModel:
+    def ratio_model(self, site_sales: DataFrame, segmented_sites: DataFrame) -> RatioModel:
         """The estimator for sampled cities."""
-        return RatioModel(*self.gather("site_sales", "segmented_sites"))
+        return RatioModel(site_sales, segmented_sites)
 
     @shared_stage
-    def sampled_cities(self) -> DataFrame:
+    def sampled_cities(self, ratio_model: RatioModel) -> DataFrame:
         """Projected sales of the cities that have sample sites."""
-        return self.ratio_model.city_sales()
+        return ratio_model.city_sales()
 
     @shared_stage
-    def city_sizes(self) -> DataFrame:
+    def city_sizes(self, site_master: DataFrame) -> DataFrame:
         """Population, income and tier of all cities."""
         tiers = donors.tier_table(self.tables["city_tiers"], self.settings)
-        return donors.city_sizes(self.site_master, tiers, self.settings)
+        return donors.city_sizes(site_master, tiers, self.settings)
 
     @shared_stage
-    def donor_sales(self) -> DataFrame:
+    def donor_sales(self, site_sales: DataFrame, city_sizes: DataFrame) -> DataFrame:
         """Panel sales of the cities that can stand in for others."""
-        return donors.donor_sales(*self.gather("site_sales", "city_sizes"))
+        return donors.donor_sales(site_sales, city_sizes)
 
     @stage
-    def donor_cities(self) -> DataFrame:
+    def donor_cities(self, donor_sales: DataFrame) -> DataFrame:
         """The cities that can stand in for others."""
-        return donors.donor_cities(self.donor_sales)
+        return donors.donor_cities(donor_sales)
 
     @shared_stage
-    def donor_matches(self) -> DataFrame:
+    def donor_matches(self, city_sizes: DataFrame, donor_sales: DataFrame) -> DataFrame:
         """Each city's nearest donor income and its slope."""
-        return donors.match_incomes(*self.gather("city_sizes", "donor_sales"))
+        return donors.match_incomes(city_sizes, donor_sales)
 
     @stage
-    def slope_caps(self) -> DataFrame:
+    def slope_caps(self, donor_matches: DataFrame) -> DataFrame:
         """The greatest slope that is applied to a donor's sales."""
-        return donors.slope_caps(self.donor_matches, self.settings)
+        return donors.slope_caps(donor_matches, self.settings)
 
     @shared_stage
-    def donor_targets(self) -> DataFrame:
+    def donor_targets(self, donor_matches: DataFrame, slope_caps: DataFrame, sampled_cities: DataFrame) -> DataFrame:
         """The cities that are projected from donors, with their capped slopes."""
-        return donors.capped_targets(*self.gather("donor_matches", "slope_caps", "sampled_cities"))
+        return donors.capped_targets(donor_matches, slope_caps, sampled_cities)
 
     @stage
-    def projection(self) -> DataFrame:
+    def projection(self, donor_targets: DataFrame, donor_sales: DataFrame, sampled_cities: DataFrame) -> DataFrame:
         """Projected sales of all cities, per quarter and pack."""
-        return donors.project_all_cities(self.donor_targets, self.donor_sales, self.sampled_cities)
+        return donors.project_all_cities(donor_targets, donor_sales, sampled_cities)
 
     @stage
-    def city_totals(self) -> DataFrame:
+    def city_totals(self, donor_targets: DataFrame, donor_sales: DataFrame, sampled_cities: DataFrame) -> DataFrame:
         """Projected sales of all cities, per quarter."""
-        return donors.project_city_totals(self.donor_targets, self.donor_sales, self.sampled_cities)
+        return donors.project_city_totals(donor_targets, donor_sales, sampled_cities)
 
     @stage
-    def price_levels(self) -> DataFrame:
+    def price_levels(self, panel: DataFrame) -> DataFrame:
         """Observed pack prices at the six fallback levels."""
-        return pricing.level_prices(self.panel, self.settings)
+        return pricing.level_prices(panel, self.settings)
 
     @shared_stage
-    def price_book(self) -> DataFrame:
+    def price_book(self, price_levels: DataFrame) -> DataFrame:
         """The price levels arranged for lookups."""
-        return pricing.price_book(self.price_levels)
+        return pricing.price_book(price_levels)
 
     @stage
-    def priced(self) -> DataFrame:
+    def priced(self, projection: DataFrame, price_book: DataFrame) -> DataFrame:
         """The projection with prices and units."""
-        return pricing.derive_units(*self.gather("projection", "price_book"))
+        return pricing.derive_units(projection, price_book)
 
 
 class MultiMarketPlan(ProjectionPlan):
@@ -142,11 +142,11 @@ class MultiMarketPlan(ProjectionPlan):
         return self.tables["panel_feed"].dropna(subset="market")
 
     @shared_stage
-    def reported_geography(self) -> DataFrame:
+    def reported_geography(self, panel: DataFrame) -> DataFrame:
         """Where each market's rows place each sample site."""
-        return sites.reported_geography(self.panel)
+        return sites.reported_geography(panel)
 
     @stage
-    def site_universe(self) -> DataFrame:
+    def site_universe(self, reported_geography: DataFrame, site_master: DataFrame, site_sales: DataFrame) -> DataFrame:
         """The sites of each market's sampled cities."""
-        return sites.universe_by_market(*self.gather("reported_geography", "site_master", "site_sales"))
+        return sites.universe_by_market(reported_geography, site_master, site_sales)

@@ -68,7 +68,8 @@ class QuarterlyRun(DeliveryPlan):
     def __init__(
         self, spark: SparkSession, tables: Inputs, settings: Settings, *, store: OutputStore, resume: bool = False
     ) -> None:
-        super().__init__(spark, tables, settings)
+        outputs = [output.stage for output in OUTPUTS]
+        super().__init__(spark, tables, settings, shared=dict.fromkeys(outputs, True), goals=outputs)
         tables.check()
         self.store = store
         self.resume = resume
@@ -76,9 +77,9 @@ class QuarterlyRun(DeliveryPlan):
         self._table_versions = tables.versions()
 
     @shared_stage
-    def site_sales(self) -> DataFrame:
+    def site_sales(self, imputed: DataFrame) -> DataFrame:
         """Summed from the stored imputed panel, so that a resumed run does not impute again."""
-        return quarter_totals(self.imputed, self.settings)
+        return quarter_totals(imputed, self.settings)
 
     def signature(self, output: Output) -> str:
         """A digest of all input files and settings that the output depends on."""
@@ -99,13 +100,14 @@ class QuarterlyRun(DeliveryPlan):
             self.reused.add(output.name)
             log.info("%s is up to date", output.name)
             return stored
-        stored = self.store.write(output, wanted.define(self), signature)
+        stored = self.store.write(output, self.unstored(wanted.name), signature)
         log.info("%s written", output.name)
         return stored
 
     def run(self) -> DataFrame:
         """Produce all outputs, and give each one's stored row count and sales total and whether it was ``reused``."""
-        stored = self.gather(*[output.stage for output in OUTPUTS])
+        with self:
+            stored = self.gather(*self.goals)
         return stack(map(self._summary, OUTPUTS, stored))
 
     def _summary(self, output: Output, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import contextvars
+import inspect
+import threading
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, Self
 
@@ -11,17 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import Scratch, materialize
 
 
 class stage:
-    """Decorator for a plan attribute that is built on first use, once, whichever threads ask for it."""
+    """Decorator for a plan attribute that is built on first use, once, whichever threads ask for it.
+
+    The method's parameters name the stages that it reads.
+    """
 
     shared = False
 
-    def __init__(self, define: Callable[[Any], Any]) -> None:
+    def __init__(self, define: Callable[..., Any]) -> None:
         self.define = define
         self.name = define.__name__
+        self.reads = tuple(inspect.signature(define).parameters)[1:]
         self.__doc__ = define.__doc__
 
     def __get__(self, plan: Plan | None, owner: type) -> Any:
@@ -31,7 +38,7 @@ class stage:
         result = plan.results.setdefault(self.name, mine)
         if result is mine:
             try:
-                result.set_result(plan.build(self))
+                result.set_result(plan.advance(self) if plan.goals else plan.build(self))
             except BaseException as error:
                 result.set_exception(error)
         return result.result()
@@ -47,6 +54,10 @@ class Plan:
     """Stages over a set of input tables.
 
     ``shared`` overrides, by stage name, whether a stage is stored: for a job that reads it more or less than usual.
+
+    A plan without ``goals`` keeps every stage for whoever may ask next. With them, only these stages may be asked for,
+    and each scratch table is removed as soon as the last stage that reads it is stored. Use such a plan in a ``with``
+    block, at whose end the rest goes too.
     """
 
     def __init__(
@@ -55,29 +66,80 @@ class Plan:
         tables: Mapping[str, DataFrame],
         settings: Settings = DEFAULTS,
         shared: Mapping[str, bool] | None = None,
+        goals: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.tables = tables
         self.settings = settings
         self.shared = shared or {}
+        self.goals = goals
         self.results: dict[str, Future] = {}
+        self._scratch: dict[str, Scratch] = {}
+        self._stored: set[str] = set()
+        self._lock = threading.Lock()
 
     @classmethod
     def over(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, **options: Any) -> Self:
         """The plan for the tables of an input folder."""
         return cls(spark, Inputs(spark, input_dir), settings, **options)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._forget(set(self._scratch))
+
+    def stores(self, wanted: stage) -> bool:
+        """Whether a stage is written to a table, after which it no longer reads the stages before it."""
+        return self.shared.get(wanted.name, wanted.shared)
+
     def build(self, wanted: stage) -> Any:
         """Make a stage's result. Subclasses may keep results elsewhere."""
-        result = wanted.define(self)
-        return materialize(result) if self.shared.get(wanted.name, wanted.shared) else result
+        result = self.unstored(wanted.name)
+        return materialize(result) if self.stores(wanted) else result
+
+    def advance(self, wanted: stage) -> Any:
+        """``build`` a stage on the way to the goals, and remove the tables that have thereby lost their last reader."""
+        with self._lock:
+            if wanted.name not in self._needed():
+                raise ValueError(f"{wanted.name} is not, or no longer, on the way to {', '.join(self.goals)}")
+            scratch = self._scratch[wanted.name] = Scratch()
+        with scratch.collecting():
+            result = self.build(wanted)
+        if self.stores(wanted):
+            scratch.keep_only(result)
+            with self._lock:
+                self._stored.add(wanted.name)
+                self._forget(self._scratch.keys() - self._needed())
+        return result
 
     def unstored(self, name: str) -> DataFrame:
         """A stage without its scratch table, for a caller that reads it once or stores it elsewhere."""
-        return getattr(type(self), name).define(self)
+        wanted = getattr(type(self), name)
+        return wanted.define(self, *self.gather(*wanted.reads))
 
     def gather(self, *names: str) -> list[Any]:
         """The named stages, built side by side so that the small ones do not leave the cluster idle."""
+        if sum(name not in self.results for name in names) < 2:
+            in_turn = {name: getattr(self, name) for name in sorted(names, key=self.results.__contains__)}
+            return [in_turn[name] for name in names]
         with ThreadPoolExecutor(len(names)) as pool:
-            builds = [pool.submit(inheritable_thread_target(self.spark)(getattr), self, name) for name in names]
+            builds = [
+                pool.submit(contextvars.copy_context().run, inheritable_thread_target(self.spark)(getattr), self, name)
+                for name in names
+            ]
             return [build.result() for build in builds]
+
+    def _needed(self) -> set[str]:
+        """The goals, and all that they read through stages which are not stored, or not yet."""
+        needed, waiting = set(), set(self.goals)
+        while waiting:
+            needed |= waiting
+            waiting = {read for name in waiting - self._stored for read in getattr(type(self), name).reads} - needed
+        return needed
+
+    def _forget(self, names: set[str]) -> None:
+        for name in names:
+            self.results.pop(name)
+            self._stored.discard(name)
+            self._scratch.pop(name).keep_only()

@@ -1,11 +1,19 @@
-"""Working tables in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Working tables in the shared folder that ``spark.checkpoint.dir`` names.
+
+A table belongs to the innermost ``Scratch`` that is collecting when it is made, and is removed once that no longer
+needs it. A table without an owner lasts until the application ends. Nothing but these tables is ever removed.
+"""
 
 from __future__ import annotations
 
 import contextlib
+import functools
 import hashlib
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +22,7 @@ from panelcast.sources.storage import Folder, child
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_owner: ContextVar[Scratch | None] = ContextVar("owner of new working tables", default=None)
 
 
 def _own_folder(spark: SparkSession, parent: str) -> str:
@@ -47,28 +56,93 @@ def output_folder(spark: SparkSession, job: str, input_dir: str, output_dir: str
     return child(shared_folder(spark), "panelcast-outputs", spark.sparkContext.applicationId, source, job)
 
 
+def _items(sequence: Any) -> list[Any]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _folders_read(frame: DataFrame) -> set[str]:
+    """The names of the folders that a frame scans, in its subqueries too."""
+    plan = frame._jdf.queryExecution().analyzed()
+    leaves = [leaf for part in [plan, *_items(plan.subqueriesAll())] for leaf in _items(part.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    on_files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {root.getName() for relation in on_files for root in _items(relation.location().rootPaths().take(1))}
+
+
+class Scratch:
+    """The working tables of one step of a job."""
+
+    def __init__(self) -> None:
+        self._outer = _owner.get()
+        self._tables: dict[str, Folder] = {}
+
+    @contextlib.contextmanager
+    def collecting(self) -> Iterator[Self]:
+        """Own the tables that are made within the block."""
+        token = _owner.set(self)
+        try:
+            yield self
+        finally:
+            _owner.reset(token)
+
+    def new_path(self, spark: SparkSession) -> str:
+        """An unused path for one more table."""
+        path = scratch_path(spark)
+        self._tables[posixpath.basename(path)] = Folder(spark, path)
+        return path
+
+    def keep_only(self, *frames: DataFrame) -> None:
+        """Remove the step's tables that none of the frames reads."""
+        for name in self._tables.keys() - set().union(*map(_folders_read, frames)):
+            self._tables.pop(name).remove()
+
+    def hand_over(self, result: DataFrame) -> DataFrame:
+        """Pass the tables that the result reads on to the enclosing step, and return the result."""
+        for name in self._tables.keys() & _folders_read(result):
+            table = self._tables.pop(name)
+            if self._outer:
+                self._outer._tables[name] = table
+        return result
+
+
+@contextlib.contextmanager
+def working_tables() -> Iterator[Scratch]:
+    """A step whose tables are removed when the block is left, also by an error, unless they were handed over."""
+    with Scratch().collecting() as scratch:
+        try:
+            yield scratch
+        finally:
+            scratch.keep_only()
+
+
+def tidy[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorator: of the working tables that a function makes, only those that its result reads outlive the call."""
+
+    @functools.wraps(step)
+    def tidied(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with working_tables() as scratch:
+            return scratch.hand_over(step(*arguments, **options))
+
+    return tidied
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
     Unlike a cache, the table outlives lost executors. It also cuts the plan, lets each reader
     prune columns, and gives Spark a measured size on which to decide about broadcasting.
     """
-    return _stored(frame, scratch_path(frame.sparkSession))
+    spark, owner = frame.sparkSession, _owner.get()
+    path = owner.new_path(spark) if owner else scratch_path(spark)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextlib.contextmanager
 def working_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for applications that never end: the table is removed when the block is left."""
-    path = scratch_path(frame.sparkSession)
-    try:
-        yield _stored(frame, path)
-    finally:
-        Folder(frame.sparkSession, path).remove()
-
-
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """``materialize`` for applications that never end: all tables of the block are removed when it is left."""
+    with working_tables():
+        yield materialize(frame)
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -78,5 +152,5 @@ def is_small(frame: DataFrame) -> bool:
     use it to skip the extra passes that guard against large groups.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size())) <= limit
+    tables = _items(frame._jdf.queryExecution().analyzed().collectLeaves())
+    return sum(int(str(table.computeStats().sizeInBytes())) for table in tables) <= limit
