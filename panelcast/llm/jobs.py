@@ -18,13 +18,19 @@ from panelcast.llm import (
     line_dedup,
     packing,
     phrase_index,
+    pii,
+    pii_labels,
     quality,
     sharding,
     substring_dedup,
     toxicity,
+    vector_codes,
 )
+from panelcast.llm.pii_patterns import KINDS
 from panelcast.llm.tokens import ID_BYTES
+from panelcast.operators.joins import look_up
 from panelcast.sources.storage import child
+from panelcast.sources.workspace import materialize
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -110,3 +116,31 @@ def passage_removal(spark: SparkSession, input_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeated_passages(read_table(spark, input_dir, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(words).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code in hexadecimal, what is lost by it, and what its whole label loses."""
+    embeddings = read_table(spark, input_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = vector_codes.train_codebooks(embeddings)
+    coded = materialize(vector_codes.compress_vectors(embeddings, codebooks))
+    labels = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("count"))
+    labels = materialize(labels)
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.digest()).alias("codebooks_sha256")
+    rows = look_up(coded, labels.drop("count"), labels.drop("label_error"))
+    return rows.select("vec_id", code, "error", "label_error", digest)
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of what the patterns alone find."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii_labels.weak_labels(docs)))
+    standard = F.filter("spans", lambda span: span["by_pattern"])
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = _sha256(listed(standard)).alias("base_sha256")
+    return found.select("doc_id", *map(counted, KINDS), digest, listed(F.col("spans")).alias("spans"))
