@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.functions.amounts import nan_to_null
+from panelcast.sources.files import column_faults, list_files, read_files, with_faults
 from panelcast.sources.schemas import SCHEMAS
-from panelcast.sources.storage import child
+from panelcast.sources.storage import Folder, child
+from panelcast.sources.workspace import working_tables
 
-# Stored types that the Parquet reader converts to a declared type without loss.
-READABLE_AS = {"bigint": ("int",), "double": ("int", "float"), "timestamp": ("timestamp_ntz",)}
+FILES_NAMED = 50
 
 
 class InputError(ValueError):
@@ -28,11 +31,35 @@ def without_nan(table: DataFrame) -> DataFrame:
     return table.withColumns({name: nan_to_null(name) for name in numbers})
 
 
+def _complaint(table: str, column: str | None, problem: str) -> str:
+    return f"{table}.{problem}" if column and problem.startswith(f"{column} is") else f"{table} {problem}"
+
+
+def require_sound_files(table: str, files: DataFrame, supplied: Collection[str] = ()) -> None:
+    """Raise an ``InputError`` that names those of a table's listed files which lack or mistype one of its columns."""
+    with working_tables():
+        faulty = with_faults(files, SCHEMAS[table], supplied).filter(F.size("faults") > 0)
+        named = faulty.orderBy("file").take(FILES_NAMED)
+        problems = [f"{_complaint(table, *fault)} in {row.file}" for row in named for fault in row.faults]
+        if len(named) == FILES_NAMED:
+            problems.append(f"{faulty.count()} files of {table} are faulty in all")
+    if problems:
+        raise InputError("; ".join(problems))
+
+
+@contextlib.contextmanager
+def _reading(table: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        raise InputError(f"{table} cannot be read ({error.getCondition()})") from error
+
+
 class Inputs(Mapping[str, DataFrame]):
     """The tables of an input folder by name, read with their declared schemas.
 
     A table's files are listed once, so all stages of a run see the same rows even while new files arrive.
-    Opening a table that is absent, or has an absent or mistyped column, raises ``InputError``.
+    Opening a table raises ``InputError`` if it is absent, or if any one of its files lacks or mistypes a column.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -72,28 +99,37 @@ class Inputs(Mapping[str, DataFrame]):
 
     def versions(self) -> dict[str, int]:
         """For each table, a digest of its files' paths, sizes and modification times. No file is opened."""
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        files = functools.reduce(DataFrame.union, map(self._files, self))
+        digest = F.bit_xor(F.xxhash64("file", "bytes", "modified"))
+        files = functools.reduce(DataFrame.union, (self.files(name).withColumn("table", F.lit(name)) for name in self))
         return dict(files.groupBy("table").agg(digest).collect())
 
-    def _files(self, name: str) -> DataFrame:
-        listing = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
-        return listing.withColumn("table", F.lit(name))
+    def files(self, name: str) -> DataFrame:
+        """The table's files, as ``list_files`` gives them."""
+        with _reading(name):
+            return list_files(self.spark, self.path(name))
+
+    def read_some(self, name: str, files: DataFrame) -> DataFrame:
+        """The rows of some of a table's ``files``. These are checked as when the table is opened; no other is read."""
+        self._check_files(name, files)
+        root = {} if Folder(self.spark, self.path(name)).is_file() else {"basePath": self.path(name)}
+        return without_nan(read_files(files, SCHEMAS[name], **root).select(*SCHEMAS[name].names))
+
+    def _check_files(self, name: str, files: DataFrame) -> bool:
+        """Raise for faulty files, and tell whether there are any files. Partition folders supply their columns."""
+        if first := files.first():
+            folders = first.file.removeprefix(Folder(self.spark, self.path(name)).qualified_path())
+            require_sound_files(name, files, supplied=re.findall("([^/=]+)=[^/]*/", folders))
+        return bool(first)
 
     def _open(self, name: str) -> DataFrame:
         """A declared schema alone would read an absent column as nulls, and a run would deliver zeros."""
-        schema = SCHEMAS[name]
-        try:
-            stored = self.spark.read.parquet(self.path(name))
-        except AnalysisException as error:
-            raise InputError(f"{name} cannot be read ({error.getCondition()})") from error
-        found, declared = dict(stored.dtypes), {field.name: field.dataType.simpleString() for field in schema}
-        problems = [
-            f"{name}.{column} is {found[column]}, not {kind}" if column in found else f"{name} lacks column {column}"
-            for column, kind in declared.items()
-            if found.get(column) not in (kind, *READABLE_AS.get(kind, ()))
-        ]
-        if problems:
-            raise InputError("; ".join(problems))
-        is_as_declared = list(found.items()) == list(declared.items())
-        return stored if is_as_declared else self.spark.read.schema(schema).parquet(self.path(name))
+        schema, path = SCHEMAS[name], self.path(name)
+        with _reading(name):
+            # Listed first, so that the check covers at least the files that will be read.
+            table = self.spark.read.schema(schema).parquet(path)
+            if not Folder(self.spark, path).is_file():
+                if not self._check_files(name, self.files(name)):
+                    raise InputError(f"{name} has no files")
+            elif faults := column_faults(self.spark.read.parquet(path), schema):
+                raise InputError("; ".join(_complaint(name, *fault) for fault in faults))
+        return table.select(*schema.names)

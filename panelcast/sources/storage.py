@@ -36,6 +36,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate()))
 
+    def qualified_path(self) -> str:
+        """The folder's absolute path with its scheme, as Spark's file listings give it."""
+        return self._fs.makeQualified(self._locate()).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._fs.isFile(self._locate())
+
     def count(self, pattern: str) -> int:
         """The number of entries whose name matches a glob pattern."""
         return len(self._fs.globStatus(self._locate(pattern)) or ())

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.inputs import without_nan
+from panelcast.sources.files import list_files
+from panelcast.sources.inputs import require_sound_files, without_nan
 from panelcast.sources.schemas import FEED_SCHEMA
 from panelcast.sources.storage import Folder, child
 from panelcast.sources.versioned import Batch, VersionedTable, empty_table
@@ -64,7 +65,11 @@ class FeedConsumer(ABC):
         return Batch(source, number)
 
     def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
-        """Look for new files every ``interval``, such as '5 minutes'; without one, stop after the files now there."""
+        """Look for new files every ``interval``, such as '5 minutes'; without one, stop after the files now there.
+
+        Raises ``InputError`` if one of the files now there lacks or mistypes a column.
+        """
+        require_sound_files("panel_feed", list_files(self.spark, str(inbox), recursive=True))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(read_feed_stream(self.spark, str(inbox), files_per_batch))
         return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import os
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -108,6 +110,36 @@ def write_inputs(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def feed_folder(folder: Path, **tables: Iterable[Record]) -> Path:
+    """Write an input folder whose feed is a folder without files yet, and return that."""
+    feed = Path(write_inputs(folder, **tables), "panel_feed.parquet")
+    feed.unlink()
+    feed.mkdir()
+    return feed
+
+
+def write_feed_file(path: Path, lines: Iterable[Record], without: Sequence[str] = (), **types: pa.DataType) -> Path:
+    """Write one file of feed lines, deliberately without some columns or with other types if so asked."""
+    rows = arrow_table("panel_feed", lines).drop_columns(list(without))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.cast(pa.schema(dict(zip(rows.schema.names, rows.schema.types)) | types)), path)
+    return path
+
+
+@contextlib.contextmanager
+def unreadable(path: Path) -> Iterator[None]:
+    """Within the block, the file has its usual size and time but is deliberately corrupt, so opening it would fail."""
+    content, status = path.read_bytes(), path.stat()
+
+    def replace(new_content: bytes) -> None:
+        path.write_bytes(new_content)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    replace(bytes(len(content)))
+    yield
+    replace(content)
+
+
 def read_inputs(folder: str) -> dict[str, list[Record]]:
     """All tables of a small input folder."""
     return {name: pq.read_table(Path(folder, f"{name}.parquet")).to_pylist() for name in SCHEMAS}
