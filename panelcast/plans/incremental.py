@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import DASHBOARD_CELL, PANEL_COLUMNS
 from panelcast.operators import panel
-from panelcast.operators.joins import replace_matching
+from panelcast.operators.joins import broadcast_if_compact, replace_matching
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.accumulated import Accumulated
+from panelcast.sources.files import FILE_SCHEMA
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.ledger import Ledger
 from panelcast.sources.schemas import FEED_SCHEMA, SCHEMAS
-from panelcast.sources.storage import child, literal
+from panelcast.sources.storage import child
 from panelcast.sources.versioned import Batch, VersionedTable, empty_table, period_label
-from panelcast.sources.workspace import materialize, scratch_path
+from panelcast.sources.workspace import materialize, scratch_path, working_table
 
 LATE_FEED = "late feed"
 
@@ -32,26 +34,27 @@ class StoredPanel:
         schema = self._entries(empty_table(spark, FEED_SCHEMA)).schema
         self.table = VersionedTable(spark, path, schema, period_label(F.col("date")))
         self._sums = Accumulated(self.table, self._combine)
+        self._files = Ledger(self.table, LATE_FEED, "files", FILE_SCHEMA)
+        self._rows = Ledger(self.table, LATE_FEED, "rows", "row_no long")
 
     def absorb(self, feed: DataFrame, batch: Batch) -> None:
         """Merge a batch of raw feed rows into the panel, unless it has been merged before."""
         self._sums.add(self._entries(feed), batch)
 
     def next_batch(self, feed: DataFrame) -> tuple[DataFrame, Batch]:
-        """The rows of a growing feed that no earlier batch from here had, whenever they were received.
+        """The rows of any part of the feed that no earlier batch had, whenever they were received."""
+        self._files.offer(None)
+        return self._unseen(feed), self._rows.next_batch()
 
-        Rows are known by ``row_no``. A batch's numbers are listed first, and the list counts once it is absorbed.
+    def next_files(self, tables: Inputs) -> tuple[DataFrame, Batch]:
+        """Like ``next_batch`` for the whole feed, but without opening the files that an earlier batch had in full.
+
+        A file is known by its path, size and time of modification. One that was rewritten, renamed or sent again is
+        read, and its rows that are known by their ``row_no`` are left out.
         """
-        if others := set(self.table.sources()) - {LATE_FEED}:
-            raise ValueError(f"{self.table.path} was filled by {', '.join(others)}, so it is unknown which rows it has")
-        batch = Batch(LATE_FEED, (self.table.position(LATE_FEED) or 0) + 1)
-        *absorbed, offered = (child(self.table.path, "rows", str(number)) for number in range(1, batch.number + 1))
-        lists = feed.sparkSession.read.schema("row_no long")
-        unseen = panel.market_lines(feed, self.molecules, self.settings).select("row_no")
-        if absorbed:
-            unseen = unseen.join(lists.parquet(*map(literal, absorbed)), "row_no", "anti")
-        unseen.write.parquet(offered, "overwrite")
-        return feed.join(lists.parquet(literal(offered)), "row_no", "semi"), batch
+        files = tables.files("panel_feed")
+        new_files = self._files.offer(files.join(self._files.absorbed(), files.columns, "anti"))
+        return self._unseen(tables.read_some("panel_feed", new_files)), self._rows.next_batch()
 
     def rows(self) -> DataFrame:
         """The panel."""
@@ -62,6 +65,14 @@ class StoredPanel:
         state = F.when(F.col("first_received") >= since, "inserted").when(F.col("last_received") >= since, "updated")
         return self._sums.read().select(*PANEL_COLUMNS, state.otherwise("kept").alias("merge_state"))
 
+    def _unseen(self, feed: DataFrame) -> DataFrame:
+        """List and return the new rows. The earlier lists are sorted, so only their blocks within reach are read."""
+        with working_table(panel.market_lines(feed, self.molecules, self.settings).select("row_no")) as numbers:
+            reach = F.col("row_no").between(*numbers.agg(F.min("row_no"), F.max("row_no")).first())
+            known = self._rows.absorbed().filter(reach).join(broadcast_if_compact(numbers), "row_no", "semi")
+            unseen = self._rows.offer(numbers.join(known, "row_no", "anti").orderBy("row_no"))
+        return feed.join(unseen, "row_no", "semi")
+
     def _entries(self, feed: DataFrame) -> DataFrame:
         received = [F.col("received_at").alias(name) for name in ("first_received", "last_received")]
         return panel.panel_entries(panel.market_lines(feed, self.molecules, self.settings), self.settings, *received)
@@ -107,12 +118,12 @@ def merge_late_feed(
 ) -> DataFrame:
     """Merge newly arrived feed rows into the stored panel, and return it with what late lines did to each row.
 
-    If ``<output_dir>/stored_panel`` is new, it is first built from the rows that had been
-    received when the newest delivered quarter closed.
+    If ``<output_dir>/stored_panel`` is new, it is first built from the rows that had been received when the newest
+    delivered quarter closed. Later merges read only the feed files that are new or have changed.
     """
     tables = Inputs(spark, input_dir)
     stored = open_panel(tables, output_dir, settings)
-    stored.absorb(*stored.next_batch(tables["panel_feed"]))
+    stored.absorb(*stored.next_files(tables))
     return stored.rows_with_state(since=settings.closing_time)
 
 

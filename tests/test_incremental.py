@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans.incremental import StoredHistory, StoredPanel, merge_late_feed
+from panelcast.plans.outputs import normalize_panel
 from panelcast.sources.accumulated import Accumulated
+from panelcast.sources.inputs import InputError, Inputs
 from panelcast.sources.versioned import Batch, VersionedTable, period_label
-from tests.builders import MOLECULES, frame, line, table, values, write_inputs
+from tests.builders import MOLECULES, feed_folder, frame, line, table, unreadable, values, write_feed_file, write_inputs
+from tests.compare import assert_same_rows
 
 SCHEMA = "date string, n long"
 
@@ -87,6 +90,35 @@ def test_a_batch_that_was_listed_but_never_absorbed_is_offered_again(spark, tmp_
     assert values(stored_panel.rows(), "sales") == [10]
 
 
+def test_a_merge_opens_only_new_files_and_equals_the_rebuilt_panel(spark, tmp_path):
+    feed, folder = feed_folder(tmp_path / "in"), str(tmp_path / "in")
+    old = write_feed_file(feed / "old.parquet", [line(row_no=5), line("202002", row_no=9)])
+    merge_late_feed(spark, folder, str(tmp_path))
+
+    write_feed_file(feed / "new [1].parquet", [line(city="late but first", row_no=2), line("202003", row_no=7)])
+    with unreadable(old):
+        merged = merge_late_feed(spark, folder, str(tmp_path)).drop("merge_state").toArrow()
+    assert merged.num_rows == 3
+    assert_same_rows(merged, normalize_panel(spark, folder))
+
+    old.rename(feed / "compacted.parquet")
+    assert_same_rows(merge_late_feed(spark, folder, str(tmp_path)).drop("merge_state"), merged)
+
+
+def test_files_of_a_failed_merge_are_read_again(spark, tmp_path):
+    feed, tables = feed_folder(tmp_path / "in"), Inputs(spark, str(tmp_path / "in"))
+    stored_panel = StoredPanel(spark, str(tmp_path / "panel"), tables["market_molecules"])
+    write_feed_file(feed / "market=OAD" / "a.parquet", [line(row_no=1)], without=["market"])
+    write_feed_file(feed / "market=OAD" / "b.parquet", [line(row_no=2)], without=["market", "sales"])
+    with pytest.raises(InputError, match="^panel_feed lacks column sales in [^;]*b.parquet$"):
+        stored_panel.next_files(tables)
+
+    stored_panel.absorb(*stored_panel.next_batch(table(spark, "panel_feed", [line(row_no=3)])))
+    write_feed_file(feed / "market=OAD" / "b.parquet", [line(row_no=2)], without=["market"])
+    stored_panel.absorb(*stored_panel.next_files(tables))
+    assert values(stored_panel.rows(), "sales") == [30]
+
+
 def test_small_batches_are_compacted_among_themselves(spark, stored, monkeypatch):
     monkeypatch.setattr("panelcast.sources.accumulated.FOLDERS_PER_PARTITION", 4)
     sums = Accumulated(stored, lambda rows: rows.groupBy("date").agg(F.sum("n").alias("n")))
