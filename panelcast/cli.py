@@ -19,10 +19,13 @@ from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import sheets
 from panelcast.sources.drops import LoadedFeed
 from panelcast.sources.inputs import InputError, Inputs
+from panelcast.sources.intake import FAULTY, FeedIntake
 from panelcast.sources.outputs import write_table
 from panelcast.sources.schemas import SCHEMAS
 from panelcast.sources.storage import child
 
+log = logging.getLogger(__name__)
+
 CONSUMERS = {
     "panel": streaming.LivePanel,
     "distinct_lines": streaming.DistinctLines,
@@ -83,6 +86,25 @@ def load_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     loaded.quarantine().groupBy("drop").agg(F.count("*").alias("quarantined")).show(truncate=False)
 
 
+def admit_feed_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take each new Parquet file of an inbox into a stored feed; with --input, also create panel_feed from that.
+
+    While any waiting file lacks or mistypes a column, none is admitted, and the command fails.
+    """
+    intake = FeedIntake(spark, args.table)
+    report = intake.admit(args.inbox)
+    intake.monthly_summary(report).orderBy(F.desc("arrival_month")).show(truncate=False)
+    for (name,) in report.filter("resized").select("name").toLocalIterator():
+        log.warning("%s has changed since it was admitted, and was not read again", name)
+    faults = report.filter(F.col("status") == FAULTY).select("name", F.explode("faults.problem")).orderBy("name")
+    for name, problem in faults.toLocalIterator():
+        log.error("%s: %s", name, problem)
+    if not faults.isEmpty():
+        raise InputError("no file was admitted")
+    if args.input:
+        Inputs(spark, args.input).create("panel_feed", intake.rows())
+
+
 def import_sheet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create an input table from a sheet that was saved as CSV."""
     table = sheets.read_sheet(spark, args.table, args.file, args.header_row, dict(args.header))
@@ -129,7 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     def add_command(function: Callable, run: Callable | None = None) -> argparse.ArgumentParser:
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("--input", required=function is not load_drops, help="folder of the input tables")
+        needs_input = function not in (load_drops, admit_feed_files)
+        command.add_argument("--input", required=needs_input, help="folder of the input tables")
         command.set_defaults(run=run or function, job=function)
         return command
 
@@ -157,6 +180,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", required=True, help="folder of the loaded drops and their quarantine")
     command.add_argument("--only", nargs="+", help="load only these drops")
 
+    command = add_command(admit_feed_files)
+    command.add_argument("inbox", help="folder with one subfolder per month of arrival")
+    command.add_argument("--table", required=True, help="folder of the stored feed")
+
     command = add_command(import_sheet)
     command.add_argument("table", choices=sorted(SCHEMAS.keys() - {"panel_feed", "master_lines", "daily_doses"}))
     command.add_argument("file")
