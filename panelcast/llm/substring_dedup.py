@@ -4,39 +4,39 @@ Most windows of a corpus occur once, so grouping them all would be wasted. A cou
 Muthukrishnan, 2005) never underestimates: what it counts once is unique, and only the rest is grouped.
 
 A sketch that stays selective grows with the corpus and can be neither collected nor broadcast. It is therefore cut
-into shards of fixed width. Each block of documents sends every shard its part of the block's sketch, in sparse form
-at four bytes a window. The shard adds these up, and tells each block which of its windows may be repeated.
+into shards of fixed width. The documents are shuffled once, into blocks, and each block is then read three times:
+
+1. It sends its sketch to the shards, in sparse form. They add the sketches up, and answer with the repeated keys.
+2. It sends the fingerprints of the windows with those keys. The shards answer with the ones that are not the first.
+3. It cuts these windows out.
+
+All these messages travel in parcels, whose number is proportional to that of the blocks.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import offsets_of, packed, run_bounds, text_slices, unpacked
+from panelcast.llm.batches import offsets_of, packed, run_bounds, unpacked
+from panelcast.llm.parcels import PARCEL_SCHEMA, Route, opened
 from panelcast.llm.words import combine, covered, split_words, window_hashes
-from panelcast.operators.joins import join_on
-from panelcast.sources.workspace import materialize
+from panelcast.operators.joins import scattered
 
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
+# What a row weighs apart from its text.
+ROW_BYTES = 32
 SKETCH_DEPTH = 3
 
-ROW_KEY = ["doc_id", "version"]
 RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
 
-def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Each window's shard in the upper 32 bits, and the key that selects its counters there in the lower."""
-    return (hashes >> 32) % np.uint64(shards) << 32 | hashes & 0xFFFFFFFF
-
-
 def count_min_estimates(keys: np.ndarray, width: int, depth: int = SKETCH_DEPTH) -> np.ndarray:
     """Add the keys to a sketch and read each back. Counters stop at 2, since only 'more than once' matters."""
     estimates = np.full(len(keys), 2, dtype=np.uint8)
@@ -50,97 +50,133 @@ def count_min_estimates(keys: np.ndarray, width: int, depth: int = SKETCH_DEPTH)
     return estimates
 
 
-def _sketch_block(block: pa.Table, window: int, shards: int) -> pa.Table:
-    """A block's sketch, one row per shard. A key is listed once per count, so twice at most, however hot it is."""
-    words = split_words(block["text"])
-    starts, _ = words.windows(window)
-    addresses = np.sort(_addresses(window_hashes(words.hashes()[0], window)[starts], shards))
-    addresses = np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
-    shard = (addresses >> 32).astype(np.int64)
-    bounds = run_bounds(shard)
-    source = np.full(len(bounds) - 1, block["block"][0].as_py())
-    return pa.table({"block": source, "shard": shard[bounds[:-1]], "keys": packed(addresses.astype("<u4"), bounds)})
-
-
-def _merge_shard(sketches: pa.Table, width: int) -> pa.Table:
-    """The rows of one shard, each reduced to the keys that the merged sketch counts more than once."""
-    keys, bounds = unpacked(sketches["keys"], "<u4")
-    repeated = count_min_estimates(keys, width) > 1
-    kept = offsets_of(repeated)[bounds]
-    answers = sketches.drop_columns("keys").append_column("keys", packed(keys[repeated], kept))
-    return answers.filter(np.diff(kept) > 0)
-
-
-def _suspect_windows(block: pa.Table, answers: pa.Table, window: int, shards: int) -> pa.Table:
-    """The block's windows that may be repeated. One is ``settled`` if an earlier document of the block has it."""
-    words = split_words(block["text"])
-    starts, rows = words.windows(window)
-    high, low = (window_hashes(half, window)[starts] for half in words.hashes())
-    keys, bounds = unpacked(answers["keys"], "<u4")
-    repeated = np.repeat(answers["shard"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | keys
-    suspects = np.flatnonzero(pc.is_in(_addresses(high, shards), pa.array(repeated)).to_numpy(zero_copy_only=False))
-
-    suspects = suspects[np.argsort(high[suspects])]
-    doc_ids = block["doc_id"].to_numpy()[rows]
-    groups = run_bounds(high[suspects], low[suspects])
-    earliest = doc_ids.copy()
-    earliest[suspects] = np.repeat(np.minimum.reduceat(doc_ids[suspects], groups[:-1]), np.diff(groups))
-    columns = {
-        "high": high.view(np.int64),
-        "low": low.view(np.int64),
-        "start": starts - words.bounds[rows],
-        "doc_id": doc_ids,
-        "version": block["version"].to_numpy()[rows],
-        "settled": doc_ids > earliest,
-    }
-    return pa.table(columns).take(np.sort(suspects))
-
-
-def suspect_windows(rows: DataFrame, window: int, block_bytes: int, shard_bytes: int, sketch_width: int) -> DataFrame:
-    """Every window of (``doc_id``, ``version``, ``text``) rows that the sketch counts more than once."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // shard_bytes + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*ROW_KEY), F.lit(size // block_bytes + 1)))
-    sketch_schema = "block long, shard long, keys binary"
-    sketches = dealt.groupBy("block").applyInArrow(lambda block: _sketch_block(block, window, shards), sketch_schema)
-    answers = sketches.groupBy("shard").applyInArrow(lambda shard: _merge_shard(shard, sketch_width), sketch_schema)
-    return (
-        dealt.groupBy("block")
-        .cogroup(materialize(answers).groupBy("block"))
-        .applyInArrow(
-            lambda block, answered: _suspect_windows(block, answered, window, shards),
-            "high long, low long, start long, doc_id long, version long, settled boolean",
-        )
-    )
-
-
-def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Take the words under the windows at ``starts`` out of each text, each with the white space after it."""
-    for batch in text_slices(batches):
-        data, bounds = unpacked(batch["text"], np.uint8)
+def _is_later(addresses: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Which windows have the address and the check value of one with a smaller ``doc_id``."""
+    order = np.lexsort((checks, addresses))
+    groups, ids = run_bounds(addresses[order], checks[order]), doc_ids.view(np.int64)[order]
+    later = np.empty(len(order), dtype=bool)
+    later[order] = ids > np.repeat(np.minimum.reduceat(ids, groups[:-1]), np.diff(groups))
+    return later
+
+
+def _in_order(block: pa.Table) -> tuple[int, pa.Table]:
+    """A block's number, and its rows in an order that is the same at each reading. Those without an id come last."""
+    return block["block"][0].as_py(), block.sort_by([("doc_id", "ascending"), ("version", "ascending")])
+
+
+@dataclass(frozen=True)
+class Deduplication:
+    """The steps for a corpus of so many ``blocks``, whose sketch has so many ``shards``."""
+
+    window: int
+    blocks: int
+    shards: int
+    sketch_width: int
+    sketches: Route
+    repeated_keys: Route
+    suspects: Route
+    verdicts: Route
+
+    @classmethod
+    def sized(cls, window: int, blocks: int, shards: int, sketch_width: int) -> Deduplication:
+        """With routes for the four kinds of messages."""
+        routes = [(blocks, shards, 2), (shards, blocks, 2), (blocks, shards, 5), (shards, blocks, 1)]
+        return cls(window, blocks, shards, sketch_width, *[Route.between(*route) for route in routes])
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in their blocks. Spark runs this shuffle once, however often one query reads it."""
+        versions = rows.withColumn("version", F.xxhash64("text"))
+        return scattered(versions.withColumn("block", F.pmod(F.xxhash64("doc_id", "version"), self.blocks)), ["block"])
+
+    def suspect_windows(self, dealt: DataFrame) -> DataFrame:
+        """Parcels with a record for each window that the merged sketch counts more than once."""
+        sketches = dealt.groupBy("block").applyInArrow(lambda block: self._sketch(block), PARCEL_SCHEMA)
+        shards = self.sketches.deliver(sketches).groupBy("place")
+        answers = self.repeated_keys.deliver(shards.applyInArrow(lambda parts: self._merge(parts), PARCEL_SCHEMA))
+        answered = dealt.groupBy("block").cogroup(answers.groupBy("place"))
+        return answered.applyInArrow(lambda block, keys: self._fingerprint(block, keys), PARCEL_SCHEMA)
+
+    def result(self, dealt: DataFrame) -> DataFrame:
+        """The rows without their repeated passages."""
+        shards = self.suspects.deliver(self.suspect_windows(dealt)).groupBy("place")
+        answers = self.verdicts.deliver(shards.applyInArrow(lambda windows: self._compare(windows), PARCEL_SCHEMA))
+        answered = dealt.groupBy("block").cogroup(answers.groupBy("place"))
+        return answered.applyInArrow(lambda block, later: self._cut(block, later), RESULT_SCHEMA)
+
+    def _addresses(self, hashes: np.ndarray) -> np.ndarray:
+        """Each window's shard in the upper 32 bits, and the key that selects its counters there in the lower."""
+        return (hashes >> 32) % np.uint64(self.shards) << 32 | hashes & 0xFFFFFFFF
+
+    def _sketch(self, block: pa.Table) -> pa.Table:
+        """A block's sketch. A key is listed once for each count, so twice at most, however hot it is."""
+        number = block["block"][0].as_py()
+        words = split_words(block["text"].filter(block["doc_id"].is_valid()))
+        starts, _ = words.windows(self.window)
+        addresses = np.sort(self._addresses(window_hashes(words.hashes()[0], self.window)[starts]))
+        addresses = np.concatenate([addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]]])
+        return self.sketches.send(np.stack([addresses, np.full_like(addresses, number << 32)]), number)
+
+    def _merge(self, sketches: pa.Table) -> pa.Table:
+        """Return to each block those of its keys that a shard of the merged sketch counts more than once."""
+        records = opened(sketches, self.sketches.fields)
+        repeated = count_min_estimates(records[0], self.sketch_width) > 1
+        return self.repeated_keys.send(records[::-1].compress(repeated, axis=1), sketches["place"][0].as_py())
+
+    def _fingerprint(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """A block's windows that may be repeated. One is settled if an earlier document of the block has it."""
+        number, rows = _in_order(block)
+        rows = rows.filter(rows["doc_id"].is_valid())
+        words = split_words(rows["text"])
+        starts, owners = words.windows(self.window)
+        hashes, checks = (window_hashes(half, self.window)[starts] for half in words.hashes())
+        addresses, repeated = self._addresses(hashes), opened(answers, self.repeated_keys.fields)[1]
+        chosen = np.flatnonzero(pc.is_in(addresses, pa.array(repeated)).to_numpy(zero_copy_only=False))
+
+        windows = np.stack([addresses[chosen], checks[chosen], rows["doc_id"].to_numpy()[owners[chosen]].view("u8")])
+        settled = _is_later(*windows)
+        # Settled windows need not meet their copies. So of a hot one, a shard gets only each block's first document.
+        windows[:, settled] = np.array([[number % self.shards << 32], [0], [0]], dtype=np.uint64)
+        notes = np.stack([starts[chosen] + (number << 32), settled]).astype(np.uint64)
+        return self.suspects.send(np.vstack([windows, notes]), number)
+
+    def _compare(self, suspects: pa.Table) -> pa.Table:
+        """Return to each block the positions of its windows that an earlier document has."""
+        addresses, checks, doc_ids, origins, settled = opened(suspects, self.suspects.fields)
+        later, is_open = settled > 0, settled == 0
+        later[is_open] = _is_later(addresses[is_open], checks[is_open], doc_ids[is_open])
+        return self.verdicts.send(origins[None, later], suspects["place"][0].as_py())
+
+    def _cut(self, block: pa.Table, verdicts: pa.Table) -> pa.Table:
+        """Take the words under the given windows out of a block's texts, each with the white space after it."""
+        _, rows = _in_order(block)
+        data, bounds = unpacked(rows["text"], np.uint8)
         in_word = (data != 32) & ((data < 9) | (data > 13))
         follows_gap = np.concatenate([[True], ~in_word])
         follows_gap[bounds] = True
         word_starts = np.flatnonzero(in_word & follows_gap[:-1])
         word_bounds = np.searchsorted(word_starts, bounds)
-
-        keep = np.ones(len(data), dtype=bool)
-        spans: list[list[tuple[int, int]]] = [[] for _ in range(len(batch))]
-        for row in np.flatnonzero(batch["starts"].is_valid()):
-            edges = np.append(word_starts[word_bounds[row] : word_bounds[row + 1]], bounds[row + 1])
-            removed = covered(batch["starts"][row].values.to_numpy(), window, len(edges) - 1)
-            for start, end in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2).tolist():
+        starts = (opened(verdicts, self.verdicts.fields)[0] & 0xFFFFFFFF).astype(np.int64)
+        removed = covered(starts, self.window, len(word_starts))
+        n_removed = np.diff(offsets_of(removed)[word_bounds])
+
+        keep, sizes = np.ones(len(data), dtype=bool), np.diff(bounds)
+        spans: list[list[tuple[int, int]]] = [[] for _ in range(len(rows))]
+        for row in np.flatnonzero(n_removed):
+            own = slice(word_bounds[row], word_bounds[row + 1])
+            edges = np.append(word_starts[own], bounds[row + 1])
+            for start, end in np.flatnonzero(np.diff(removed[own], prepend=False, append=False)).reshape(-1, 2):
                 keep[edges[start] : edges[end]] = False
+                sizes[row] -= edges[end] - edges[start]
                 spans[row].append((start, end))
-        text = packed(data[keep], offsets_of(keep)[bounds]).view(pa.string())
+        text = packed(data[keep], offsets_of(sizes)).view(pa.string())
         columns = {
-            "doc_id": batch["doc_id"],
-            "text": pc.if_else(batch["text"].is_valid(), text, None),
+            "doc_id": rows["doc_id"],
+            "text": pc.if_else(rows["text"].is_valid(), text, None),
             "n_words": np.diff(word_bounds),
-            "n_removed": pa.array([sum(end - start for start, end in row) for row in spans], pa.int64()),
+            "n_removed": n_removed,
             "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
         }
-        yield pa.record_batch(columns)
+        return pa.table(columns)
 
 
 def remove_repeated_passages(
@@ -152,10 +188,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word under a run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
 
-    Words are what lies between ASCII white space, and compare exactly. Windows are judged on the input and grouped by
-    128-bit fingerprints. Each row gives its ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the
-    removed ``spans`` as word positions. A sketch shard has ``sketch_width`` counters a row for ``shard_bytes`` of
-    text. These sizes and ``block_bytes`` change the cost, never the result.
+    Words are what lies between ASCII white space, and compare exactly. Windows are judged on the input, and told apart
+    within their shard by 96-bit fingerprints. Each row gives its ``doc_id``, the remaining ``text``, ``n_words``,
+    ``n_removed`` and the removed ``spans`` as word positions. A sketch shard has ``sketch_width`` counters a row for
+    ``shard_bytes`` of text. These sizes and ``block_bytes`` change the cost, never the result.
 
     A null text stays null and has no words; a long one is read whole. Repeats within one document stay. Rows with the
     same ``doc_id`` take nothing from each other, and a row without one neither loses words nor makes others lose any.
@@ -163,13 +199,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text)
-    suspects = suspect_windows(rows.dropna(), window, block_bytes, shard_bytes, sketch_width)
-    # Of a hot window, only each block's earliest document reaches the task that compares the blocks.
-    same_words = Window.partitionBy("high", "low", F.when(F.col("settled"), F.col("doc_id")))
-    is_later = F.col("settled") | (F.col("doc_id") > F.min("doc_id").over(same_words))
-    later = suspects.withColumn("later", is_later).filter("later")
-    starts = materialize(later.groupBy(*ROW_KEY).agg(F.collect_list("start").alias("starts")))
-    cut = functools.partial(_cut_passages, window=window)
-    return join_on(rows, starts, ROW_KEY, "left").mapInArrow(cut, RESULT_SCHEMA)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES)).first()[0] or 0
+    steps = Deduplication.sized(window, size // block_bytes + 1, size // shard_bytes + 1, sketch_width)
+    return steps.result(steps.dealt(rows))

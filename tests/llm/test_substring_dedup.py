@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
+from panelcast.llm.parcels import Route, opened
 from panelcast.llm.statements import PASSAGE_REMOVAL_SQL
-from panelcast.llm.substring_dedup import count_min_estimates, remove_repeated_passages, suspect_windows
+from panelcast.llm.substring_dedup import Deduplication, count_min_estimates, remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.corpora import edited, frame, in_order, odd_docs, prose, rows_of, stated, words_of
 
@@ -37,12 +40,34 @@ def test_the_sketch_never_underestimates():
 
 def test_only_repeated_windows_reach_the_exact_pass(spark):
     docs = [(n, f"{prose(n, 300)} {prose(0, 59) * (n % 10 == 1)}") for n in range(1, 40)]
-    rows = frame(spark, docs).select("doc_id", F.xxhash64("text").alias("version"), "text")
-    assert suspect_windows(rows, 50, block_bytes=9000, shard_bytes=20_000, sketch_width=1 << 20).count() == 4 * 10
-
-
-@pytest.mark.parametrize("sketch_width", [16, 1 << 20])
-def test_odd_rows_equal_all_windows_however_full_the_sketch(spark, as_if_large, sketch_width):
+    steps = Deduplication.sized(50, blocks=12, shards=6, sketch_width=1 << 20)
+    parcels = steps.suspect_windows(steps.dealt(frame(spark, docs).select("doc_id", "text")))
+    assert sum(parcel.records for parcel in parcels.collect()) == 4 * 10
+
+
+@pytest.mark.parametrize("size", [4, 16, 61])
+def test_parcels_reach_their_places_and_grow_in_proportion_to_the_sources(spark, monkeypatch, size):
+    monkeypatch.setattr("panelcast.llm.parcels.FAN_OUT", 4)
+    route = Route.between(size, size, fields=2)
+    records = np.random.default_rng(0).integers(0, size << 32, (size, 2, 500), dtype=np.uint64)
+    sent = pa.concat_tables(map(route.send, records, range(size)))
+    arrived = route.deliver(spark.createDataFrame(sent)).toArrow()
+    assert max(len(sent), len(arrived)) <= 4 * size
+    found = opened(arrived, fields=2)
+    assert (found[0] >> 32 == np.repeat(arrived["place"], arrived["records"])).all()
+    assert sorted(zip(*found)) == sorted(zip(*np.hstack(records)))
+
+
+def test_the_text_is_shuffled_once(spark, small_dir):
+    result = remove_repeated_passages(jobs.read_table(spark, small_dir, "documents"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sorted(re.findall(r"(\w*Exchange) .*hashpartitioning\(block", plan)) == ["Exchange", *["ReusedExchange"] * 2]
+
+
+@pytest.mark.parametrize("sketch_width, fan_out", [(16, 1024), (1 << 20, 1024), (1 << 20, 3)])
+def test_odd_rows_equal_all_windows_however_full_the_sketch(spark, as_if_large, monkeypatch, sketch_width, fan_out):
+    monkeypatch.setattr("panelcast.llm.parcels.FAN_OUT", fan_out)
     docs = odd_docs() + [(n, f"{prose(n, n)} {edited(prose(0, 40), n, n % 3)}\n{prose(n % 9, 7)}") for n in range(40)]
     docs += [(50, "ha " * 30), (51, "ha " * 8), (52, "ha " * 7), (-1, prose(9007, 20)), (9999, prose(9005, 39_000))]
     docs += [(None, prose(0, 40)), (53, prose(9009, 70))]
