@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.phrase_index import DOCUMENT_KEY, PhraseIndex, build_index, locate_phrases
-from panelcast.operators.joins import join_on
+from panelcast.operators.joins import broadcast_if_compact, join_on
+from panelcast.sources.workspace import materialize, tidy
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -53,8 +54,9 @@ def find_contamination(index: PhraseIndex, benchmark: DataFrame, window: int = 1
     )
 
 
+@tidy
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, but for those whose ``doc_id``, null included, is that of a contaminated one."""
     found = find_contamination(build_index(docs), benchmark, window, slop).filter("contaminated")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_on(rows, found.select("doc_id"), ["doc_id"], "anti").select("row.*")
+    return join_on(rows, broadcast_if_compact(materialize(found.select("doc_id"))), ["doc_id"], "anti").select("row.*")

@@ -1,8 +1,11 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is cut into segments of consecutive documents, not by term, so even the list of the commonest word comes in
-pieces of bounded size and building it takes no shuffle. A phrase is sent only to the segments that have its rarest
-term. There that term's positions, less its offset in the phrase, are intersected with those of the next rarest.
+pieces of bounded size and building it takes no shuffle.
+
+Phrases never become a row for each segment. Equal ones are merged, and they reach the tasks as arrays of term numbers,
+in passes of bounded size. A segment drops every phrase of which it lacks a term. For the rest, the positions of the
+rarest term, less its offset in the phrase, are intersected with those of the next rarest. Only matches are stored.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.batches import cuts_by_weight, offsets_of, packed, ranges, text_slices, unpacked
 from panelcast.llm.words import split_terms
-from panelcast.operators.joins import broadcast_if_compact, join_on
-from panelcast.sources.workspace import materialize
+from panelcast.operators.joins import broadcast_if_compact, stack
+from panelcast.sources.workspace import materialize, tidy
 
 SEGMENT_BYTES = 16 << 20
-PHRASES_PER_TASK = 200_000
+PHRASES_PER_TASK = 500_000
+PHRASE_BYTES_PER_TASK = 64 << 20
 
 # Stands, like a term, at the first position of every document.
 DOCUMENT_START = ""
@@ -123,12 +128,33 @@ class _PostingLists:
         return np.minimum(self._keys[np.searchsorted(self._keys, bases + positions)] - bases, 1 << 31)
 
 
-def _search_segment(postings: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
+class _Phrases(NamedTuple):
+    """Phrases with these ``ids`` and ``lengths``. Their terms, end to end, are the ``codes`` of a ``vocabulary``."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    vocabulary: pa.Array
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Phrases:
+        lists = rows["terms"].combine_chunks()
+        terms = lists.flatten().dictionary_encode()
+        ids, lengths = rows["phrase"].to_numpy(), lists.value_lengths().to_numpy()
+        return cls(ids, lengths, terms.indices.to_numpy(), terms.dictionary)
+
+    def having_only(self, is_present: np.ndarray) -> _Phrases:
+        """Those whose terms are all marked in the vocabulary."""
+        kept = np.logical_and.reduceat(is_present[self.codes], offsets_of(self.lengths)[:-1])
+        return _Phrases(self.ids[kept], self.lengths[kept], self.codes[np.repeat(kept, self.lengths)], self.vocabulary)
+
+
+def _search_segment(postings: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
     lists = _PostingLists(postings)
-    numbers = lists.numbers(phrases["terms"].combine_chunks().flatten())
-    lengths = pc.list_value_length(phrases["terms"]).to_numpy()
-    firsts = offsets_of(lengths)[:-1]
-    owners = np.repeat(np.arange(len(phrases)), lengths)
+    list_of = lists.numbers(phrases.vocabulary)
+    ids, lengths, codes, _ = phrases.having_only(lists.sizes[list_of] > 0)
+    numbers, firsts = list_of[codes], offsets_of(lengths)[:-1]
+    owners = np.repeat(np.arange(len(ids)), lengths)
     # Each phrase's offsets, from that of its rarest term to that of its commonest.
     by_rarity = np.lexsort((lists.sizes[numbers], owners)) - firsts[owners]
     rarest = numbers[firsts + by_rarity[firsts]]
@@ -154,12 +180,27 @@ def _search_segment(postings: pa.Table, phrases: pa.Table, slop: int) -> pa.Tabl
     phrase, start, end = np.hstack(found)
     documents = lists.positions(lists.numbers(pa.array([DOCUMENT_START])))
     row, last_row = (np.searchsorted(documents, position, side="right") - 1 for position in (start, end - 1))
-    matches = phrases.select(["segment", "item_id"]).take(phrase)
-    for name, column in {"row": row, "start": start - documents[row], "end": end - documents[row]}.items():
-        matches = matches.append_column(name, pa.array(column))
-    return matches.filter(row == last_row)
+    labels = {"phrase": ids[phrase], "segment": np.full(len(row), postings["segment"][0].as_py()), "row": row}
+    return pa.table(labels | {"start": start - documents[row], "end": end - documents[row]}).filter(row == last_row)
+
+
+@tidy
+def _matches(index: PhraseIndex, phrases: DataFrame, slop: int) -> DataFrame:
+    """The stored matches of each ``phrase`` of a share that is small enough to be sent to every task."""
+    needed = materialize(phrases.select(F.explode(F.array_append("terms", DOCUMENT_START)).alias("term")).distinct())
+    lists = index.postings.select("segment", "term", "gaps").join(broadcast_if_compact(needed), "term", "semi")
+    sought = phrases.sparkSession.sparkContext.broadcast(tuple(_Phrases.of(phrases.toArrow())))
+    found = lists.groupBy("segment").applyInArrow(
+        lambda postings: _search_segment(postings, _Phrases(*sought.value), slop),
+        "phrase long, segment long, row long, start long, end long",
+    )
+    try:
+        return materialize(found)
+    finally:
+        sought.destroy()
 
 
+@tidy
 def locate_phrases(
     index: PhraseIndex, phrases: DataFrame, slop: int = 0, per_task: int = PHRASES_PER_TASK
 ) -> DataFrame:
@@ -167,26 +208,14 @@ def locate_phrases(
     if slop < 0:
         raise ValueError("slop must not be negative")
     terms = F.array_remove(F.array_compact("terms"), DOCUMENT_START).alias("terms")
-    phrases = materialize(phrases.select(F.col("item_id").cast("string"), terms).filter(F.size("terms") > 0))
-    shares = phrases.count() // per_task + 1
-    phrases = phrases.withColumn("share", F.pmod(F.xxhash64("item_id", "terms"), F.lit(shares)))
-    uses = phrases.withColumn("term", F.explode("terms"))
-    needed = phrases.select("share", F.explode(F.array_append("terms", DOCUMENT_START)).alias("term")).distinct()
-    lists = index.postings.join(broadcast_if_compact(materialize(needed)), "term")
-
-    totals = lists.groupBy("share", "term").agg(F.sum("count").alias("total"))
-    rarest = F.min_by("term", F.struct(F.zeroifnull("total"), "term")).alias("term")
-    anchored = join_on(uses, totals, ["share", "term"], "left").groupBy("share", "item_id", "terms").agg(rarest)
-    probes = anchored.join(lists.select("share", "term", "segment"), ["share", "term"])
-    return (
-        lists.select("segment", "share", "term", "gaps")
-        .groupBy("segment", "share")
-        .cogroup(materialize(probes.drop("term")).groupBy("segment", "share"))
-        .applyInArrow(
-            lambda postings, sought: _search_segment(postings, sought, slop),
-            "segment long, item_id string, row long, start long, end long",
-        )
-    )
+    items = materialize(phrases.select(F.col("item_id").cast("string"), terms).filter(F.size("terms") > 0).distinct())
+    distinct = materialize(items.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    count, size = distinct.agg(F.count("*"), F.sum(F.octet_length(F.to_json("terms")))).first()
+    shares = max(count // per_task, (size or 0) // PHRASE_BYTES_PER_TASK) + 1
+    share = F.pmod(F.xxhash64("terms"), F.lit(shares))
+    matches = stack(_matches(index, distinct.filter(share == number), slop) for number in range(shares))
+    owners = materialize(items.join(distinct, "terms").select("phrase", "item_id"))
+    return matches.join(broadcast_if_compact(owners), "phrase").select("segment", "item_id", "row", "start", "end")
 
 
 def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0, per_task: int = PHRASES_PER_TASK) -> DataFrame:

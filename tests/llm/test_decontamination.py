@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, phrase_index
 from panelcast.llm.decontamination import TERM, drop_contaminated, find_contamination
 from panelcast.llm.phrase_index import PhraseIndex, build_index, find_phrases
 from panelcast.llm.statements import BENCHMARK_OVERLAP_SQL
+from panelcast.sources.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rows_of, stated
 
@@ -83,6 +84,22 @@ def test_the_report_equals_a_scan_on_odd_rows(spark, as_if_large, monkeypatch):
     assert in_order(actual) == in_order(report(*doc) for doc in docs)
 
 
+def test_stored_rows_follow_the_windows_and_matches_not_their_product_with_the_segments(spark, monkeypatch):
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    # Every segment has every word, so no term rules a segment out.
+    docs, sizes = [(n, prose(n, 400, vocabulary=20)) for n in range(60)], []
+    items = [(n, prose(1000 + n, 29, vocabulary=20)) for n in range(100)] + [(100, prose(7, 12, vocabulary=20))]
+    index = build_index(frame(spark, docs), segment_bytes=2000)
+    monkeypatch.setattr(phrase_index, "materialize", counted)
+    found = find_contamination(index, frame(spark, items, ITEMS)).filter("contaminated")
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == [(7, 12, ["100"])]
+    assert index.documents.select("segment").distinct().count() == 60 and max(sizes) == 100 * 20 + 3
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(1, "some words"), (2, None)])
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).orderBy("doc_id").collect() == docs.collect()
