@@ -184,6 +184,15 @@ def _grow(parts: Iterable[_Part], max_tokens: int) -> Iterator[_Tree]:
         yield tree
 
 
+def _in_exact_order(turns: DataFrame) -> DataFrame:
+    """Add an ``exact_order``, which holds the whole text of just those turns that nothing shorter tells apart."""
+    rows = turns.withColumn("alike", F.col("order").dropFields("hash"))
+    tied = rows.groupBy("conv_id", "alike").agg((F.min("order.hash") != F.max("order.hash")).alias("tied"))
+    rows = join_on(rows, broadcast_if_compact(materialize(tied.filter("tied"))), ["conv_id", "alike"], "left")
+    order = F.col("alike").withField("text", F.when(F.col("tied"), F.col("said.text")))
+    return rows.withColumn("exact_order", order).drop("alike", "tied")
+
+
 def _with_part_numbers(turns: DataFrame, outlines: DataFrame, part_bytes: int) -> DataFrame:
     """Add the ``part`` of its conversation in which each turn begins, or null if the conversation needs no cut."""
     overlong = outlines.filter(F.col("bytes") > part_bytes).select("conv_id")
@@ -191,8 +200,9 @@ def _with_part_numbers(turns: DataFrame, outlines: DataFrame, part_bytes: int) -
     if overlong.isEmpty():
         return uncut
     overlong = broadcast_if_compact(overlong)
-    placed = with_offsets(join_on(turns, overlong, ["conv_id"], "semi"), ["conv_id"], ["order"], "bytes")
-    cut = placed.withColumn("part", F.floor(F.col("offset") / part_bytes)).drop("offset")
+    ordered = _in_exact_order(join_on(turns, overlong, ["conv_id"], "semi"))
+    placed = with_offsets(ordered, ["conv_id"], ["exact_order"], "bytes")
+    cut = placed.withColumn("part", F.floor(F.col("offset") / part_bytes)).drop("offset", "exact_order")
     return join_on(uncut, overlong, ["conv_id"], "anti").unionByName(cut)
 
 
@@ -268,9 +278,9 @@ def build_trees(
     the last turn of its ``previous_part`` and to all that this turn attends to. For all other conversations ``part``
     and ``previous_part`` are null and ``offset`` is 0.
 
-    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and text; only
-    where a cut falls among such texts that begin alike does a hash decide. Repeated rows are repeated turns, and rows
-    without a ``conv_id`` are one conversation. Other columns are ignored, and no rows give no trees.
+    A null role or text is empty, null turns come last, and rows with the same turn are ordered by role and text,
+    wherever the cuts fall. Repeated rows are repeated turns, and rows without a ``conv_id`` are one conversation. Other
+    columns are ignored, and no rows give no trees.
     """
     if part_bytes < 1:
         raise ValueError("part_bytes must be positive")

@@ -126,6 +126,12 @@ def test_rows_with_the_same_turn_and_role_are_ordered_by_text(spark):
     assert read_back(trees) == {1: [("user", text) for text in sorted(texts)]}
 
 
+def test_tied_turns_keep_their_order_wherever_the_cuts_fall(spark, either_size):
+    turns = frame(spark, [(1, 0, "assistant", f"{prose(0, 30)} {prose(n % 8, 2)}") for n in range(10)], SCHEMA)
+    cut, whole = (digest_conversations(read_conversations(build_trees(turns, part_bytes=n))) for n in (600, 10**6))
+    assert cut.collect() == whole.collect()
+
+
 def test_the_end_marker_can_be_trained_on(spark):
     (tree,) = build_trees(frame(spark, [(1, 0, "assistant", "")], SCHEMA), train_on_end=True).collect()
     assert [token for token, trained in zip(tree.input_ids, tree.loss_mask) if trained] == [50258]
