@@ -6,6 +6,7 @@ document's Jensen-Shannon distances from them, and counts the repetition that th
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -29,10 +30,11 @@ COUNTED_SYMBOLS = b"#*$%&|<>"
 
 REPEAT_WINDOW = 8
 MAX_LANGUAGES = 10_000
+POOLED = "all"
 
 MEASURES_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "char_distance double, word_distance double"
+    "reference_lang string, char_distance double, word_distance double"
 )
 
 
@@ -126,10 +128,15 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     """Learn from all documents a reference for each ``lang`` that has ``min_documents`` non-empty texts.
 
     The corpus has junk in it, so common words are those in the most documents, ties going by spelling, and character
-    shares are averaged as square roots, where a few extreme documents weigh little. Raises ``ValueError`` if more than
-    ``MAX_LANGUAGES`` languages qualify.
+    shares are averaged as square roots, where a few extreme documents weigh little. If no language qualifies, all
+    documents give one reference named ``POOLED``. Raises ``ValueError`` if more than ``MAX_LANGUAGES`` do.
     """
-    rows = docs.select(*_lang_and_text()).filter("lang != '' AND text != ''")
+    rows = docs.select(*_lang_and_text()).filter("text != ''")
+    references = _references(rows.filter("lang != ''"), common_words, min_documents)
+    return references or _references(rows.withColumn("lang", F.lit(POOLED)), common_words, min_documents=1)
+
+
+def _references(rows: DataFrame, common_words: int, min_documents: int) -> dict[str, Reference]:
     counts = rows.mapInArrow(_count_usage, "lang string, is_word boolean, item string, documents long, amount long")
     totals = [F.sum(name).alias(name) for name in ("documents", "amount")]
     rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("documents"), "item"))
@@ -168,16 +175,46 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _listed_word_counts(terms: Words, words: list[str]) -> np.ndarray:
+    """For each text, the uses of each listed word and then of all others."""
+    bins = pc.fill_null(pc.index_in(terms.vocabulary, pa.array(words)), len(words)).to_numpy()
+    return _histograms(bins[terms.codes], terms.bounds, len(words) + 1)
+
+
+def _ranked_word_counts(terms: Words, size: int) -> np.ndarray:
+    """For each text, the uses of its own ``size`` most frequent words and then of all others."""
+    kinds, uses = np.unique(terms.owners << 32 | terms.codes, return_counts=True)
+    owners = kinds >> 32
+    ranks = np.minimum(np.arange(len(owners)) - np.searchsorted(owners, owners), size)
+    counts = np.zeros((len(terms.counts), size + 1))
+    np.add.at(counts, (owners, ranks), uses[np.lexsort((-uses, owners))])
+    return counts
+
+
+def _nearest(texts: pa.Array, language: str, references: Mapping[str, Reference]) -> tuple[np.ndarray, np.ndarray]:
+    """For texts of one language, the reference to judge each by, and its character and word distances from that."""
+    chars, terms = _char_histograms(texts), split_terms(texts)
+    ranked = functools.cache(functools.partial(_ranked_word_counts, terms))
+    chosen, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
+    least = np.full(len(texts), np.inf)
+    for name in [language] if language in references else sorted(references):
+        char_shares, words, word_shares = references[name]
+        if language in (name, ""):
+            word_counts = _listed_word_counts(terms, words)
+        else:
+            word_counts, word_shares = ranked(len(words)), np.append(np.sort(word_shares[:-1])[::-1], word_shares[-1])
+        own = np.stack([jensen_shannon_distance(chars, char_shares), jensen_shannon_distance(word_counts, word_shares)])
+        combined = np.nansum(own**2, axis=0)
+        nearer = combined < least
+        chosen[nearer], distances[:, nearer], least[nearer] = name, own[:, nearer], combined[nearer]
+    return chosen, distances
+
+
 def _measure(batch: pa.RecordBatch, references: Mapping[str, Reference]) -> pa.StructArray:
     texts = batch["text"]
-    distances = np.full((2, len(batch)), np.nan)
+    chosen, distances = np.full(len(batch), None), np.empty((2, len(batch)))
     for language, rows, own_texts in _by_language(batch):
-        if reference := references.get(language):
-            terms, other = split_terms(own_texts), len(reference.words)
-            bins = pc.fill_null(pc.index_in(terms.vocabulary, pa.array(reference.words)), other).to_numpy()
-            word_counts = _histograms(bins[terms.codes], terms.bounds, other + 1)
-            distances[0, rows] = jensen_shannon_distance(_char_histograms(own_texts), reference.char_shares)
-            distances[1, rows] = jensen_shannon_distance(word_counts, reference.word_shares)
+        chosen[rows], distances[:, rows] = _nearest(own_texts, language, references)
 
     words = split_words(texts)
     data, bounds = unpacked(texts, np.uint8)
@@ -188,6 +225,7 @@ def _measure(batch: pa.RecordBatch, references: Mapping[str, Reference]) -> pa.S
         "n_symbols": np.diff(np.searchsorted(symbols, bounds)),
         "n_dup_lines": np.array([_duplicate_lines(text) for text in texts.cast(pa.binary()).to_pylist()]),
         "n_repeat_words": _repeat_words(words),
+        "reference_lang": pa.array(chosen, pa.string()),
         "char_distance": pa.array(distances[0], from_pandas=True),
         "word_distance": pa.array(distances[1], from_pandas=True),
     }
@@ -203,9 +241,12 @@ def judge_quality(
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
     8-word windows that occur twice. Without ``references``, they are learnt from ``docs``.
 
-    A null text counts as empty and is too short; a long one is measured whole. Where ``lang`` is null or has no
-    reference, both distances are null and the base rules decide alone. A value equal to its limit passes. Repeated rows
-    stay repeated, other columns pass through unless a result column replaces them, and no rows give no rows.
+    ``reference_lang`` names the reference that was used. Where ``lang`` is null or has none, that is the nearest, the
+    first by name of equally near ones. The common words of a named language without a reference are unknown, so the
+    document's own most frequent words stand in for them, rank by rank.
+
+    A null text counts as empty and is too short; a long one is measured whole. A value equal to its limit passes.
+    Repeated rows stay repeated, other columns pass through unless a result column replaces them, and no rows give none.
     """
     references = fit_references(docs) if references is None else references
     shared = docs.sparkSession.sparkContext.broadcast({name: tuple(entry) for name, entry in references.items()})

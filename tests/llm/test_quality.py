@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -71,17 +72,58 @@ def test_each_rule_gives_its_reason(spark):
         4: (prose(103, 300), "en", "words"),
         5: (sentences(104, 300, "der die und"), "en", "words"),
         6: (prose(105, 30), "en", None),
-        7: (prose(106, 300).upper(), "rare", None),
+        7: (prose(106, 300).upper(), "rare", "characters"),
         8: (sentences(107, 20) * 5, "en", "repetitive"),
         9: (None, None, "short"),
+        10: (sentences(108, 300).replace(" ", "$$$ "), None, "characters"),
+        11: (prose(109, 300), None, "words"),
+        12: (prose(110, 300), "rare", "words"),
+        13: (sentences(111, 300), None, None),
+        14: (sentences(112, 300, "der die und"), "rare", None),
     }
     docs = frame(spark, corpus + [(doc_id, *case[:2]) for doc_id, case in cases.items()], SCHEMA)
     judged = judge_quality(docs.withColumn("kept", F.lit("old"))).filter("doc_id IS NOT NULL")
     expected = [(doc_id, case[2], case[2] is None) for doc_id, case in cases.items()]
-    assert rows_of(judged, "doc_id", "reason", "kept") == expected
+    assert rows_of(judged, "doc_id", "reason", "kept") == in_order(expected)
     assert judged.columns[: len(docs.columns)] == docs.columns
 
 
+def test_distances_and_verdicts_equal_a_plain_version(spark):
+    def distance(counts: list[int], shares: list[float]) -> float:
+        pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+        return math.sqrt(sum(x * math.log2(2 * x / sum(pair)) for pair in pairs for x in pair if x) / 2)
+
+    def distances(text: str, lang: str | None, name: str) -> tuple[float, float]:
+        char_shares, common, shares = references[name]
+        uses = Counter(text.lower().split())
+        counts = [uses[word] for word in common]
+        if lang not in (name, None):
+            counts, shares = [n for _, n in uses.most_common(16)], [*sorted(shares[:-1], reverse=True), shares[-1]]
+        chars = [sum(map(str.islower, text)), sum(map(str.isupper, text)), 0, 0, text.count(" "), 0, 0, 0]
+        return distance(chars, char_shares), distance([*counts, uses.total() - sum(counts)], shares)
+
+    styles = {"en": "the of and", "de": "der die und", "it": "il di che la"}
+    rows = [(n, sentences(n, 200, styles[lang]), lang) for lang in ("en", "de") for n in range(12)]
+    references = fit_references(frame(spark, rows, SCHEMA))
+    texts = [sentences(n, length, style) for n, style in enumerate(styles.values()) for length in (36, 60, 400)]
+    texts += [texts[2].upper(), texts[2].title(), prose(1, 300)]
+    docs = frame(spark, [(1, text, lang) for text in texts for lang in ("en", "it", None)], SCHEMA)
+    for row in judge_quality(docs, references).collect():
+        options = {name: distances(row.text, row.lang, name) for name in sorted(references)}
+        name = row.lang if row.lang in options else min(options, key=lambda name: math.hypot(*options[name]))
+        assert (row.reference_lang, (row.char_distance, row.word_distance)) == (name, pytest.approx(options[name]))
+        sizes = zip(options[name], (0.3, 0.2), (7, 16), (row.word_chars, row.n_words), (50, 40))
+        far = [n >= least and x**2 > most**2 + 1.25 * bins / (n * math.log(256)) for x, most, bins, n, least in sizes]
+        assert row.kept == (not any(far))
+
+
+def test_a_corpus_without_any_frequent_language_is_judged_by_all_its_documents(spark):
+    # The last text is deliberately spoilt.
+    texts = [sentences(n, 200) for n in range(6)] + [sentences(9, 200).replace(" ", "$$$ ")]
+    judged = judge_quality(frame(spark, [(n, text, None) for n, text in enumerate(texts)], SCHEMA))
+    assert rows_of(judged, "doc_id", "reference_lang", "kept") == [(n, "all", n < 6) for n in range(7)]
+
+
 def test_no_rows(spark):
     assert judge_quality(frame(spark, [], SCHEMA)).collect() == []
 
