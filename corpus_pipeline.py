@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the input folder with the ``documents``, their ``labels``
-and the ``benchmark``. All but the last return the columns that they were given. Nulls, empty and long texts, repeated
-rows and empty tables are treated as the operator of each stage describes.
+and the ``benchmark``. All but the last return the columns that they were given, whatever their names.
+
+Null and empty texts pass every filter and are packed as an end token alone. Long texts are read whole. Of equal lines
+and of near duplicates, that with the least ``doc_id`` stays, and of repeated rows one. Nulls in other columns pass
+through, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
 from panelcast.llm.jobs import read_table, toxicity_chain
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy, working_tables
 
 
+@tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that a chain trained on the folder's labels rejects. The others stay as they are."""
     rows = docs.select("text", F.struct("*").alias("row"))
@@ -33,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.select(row.alias("row")).select("row.*")
 
 
+@tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each class of near duplicates, and all that have no words."""
     return jaccard_join.drop_near_duplicates(docs)
@@ -58,8 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and read back for the next stage. The copy before it is then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with working_tables() as scratch:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            scratch.keep_only(docs)
+        return scratch.hand_over(docs)
