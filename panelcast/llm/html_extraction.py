@@ -1,183 +1,35 @@
 """The main text of web pages, found by text-to-tag ratios (after Weninger, Hsu and Han, "CETR", WWW 2010).
 
-Parser events are turned into lines, one per block of text, so that minified and indented pages read alike. The
-lines' ratios are smoothed and split into two clusters. The element in which the upper cluster is concentrated is the
-content region; taking all of it keeps the headings and short paragraphs that a line-by-line cut would lose.
+Parser events are turned into lines. The ratios of all lines, whatever their markup claims, are smoothed and split into
+two clusters. Where the upper, dense cluster is concentrated lies the content region: a container, or on a page without
+one the heaviest runs of dense lines. Taking all of it keeps the headings and short paragraphs that a line-by-line cut
+would lose.
+
+Ratios cannot tell an article from a wordy comment or advert, so what declares itself as such is then struck from the
+cluster and from the region. A name that is merely suspect never removes prose, nor an element around the region.
 """
 
 from __future__ import annotations
 
-import re
+import itertools
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HTML elements by the part that they play in a page's text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
-)
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary ul".split()
-)
-TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
-CHROME = frozenset("aside dialog footer form header menu nav".split())
-BLOCKS = PROSE | TABLE_PARTS | CHROME | frozenset("article center details div fieldset hr main section".split())
-
-# Open elements that a start tag ends.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ENDED_BY |= {"tr": {"td", "th", "tr"}}
-
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-CHROME_HINTS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot
-    footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-ARTICLE_HINTS = frozenset("article content entry main post story".split())
+from panelcast.llm.page_lines import HEADINGS, PROSE, TABLE_PARTS, Element, Line, Totals, read_page
+from panelcast.llm.page_roles import Role, element_role
 
+# Dense text under the title counts so many times more, and that within a form or a suspect name so many times less.
 TITLE_BONUS = 4
+# Text beside the heaviest belongs to the article if it weighs this share of it.
 SIBLING_SHARE = 0.25
-
-
-@dataclass(eq=False, repr=False, slots=True)
-class _Element:
-    """An element that spans the lines from ``first`` up to ``end``."""
-
-    tag: str
-    hints: frozenset[str]
-    parent: _Element | None
-    first: int
-    end: int = 0
-    unseen: bool = False
-    chrome: bool = False
-    in_article: bool = False
-    holds_title: bool = False
-
-    def lineage(self) -> Iterator[_Element]:
-        element: _Element | None = self
-        while element:
-            yield element
-            element = element.parent
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    tags: int
-    link_chars: int
-    block: _Element
-
-    @property
-    def prose_chars(self) -> int:
-        return 0 if self.block.chrome else max(len(self.text) - self.link_chars, 0)
-
-
-def _hints(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    # Names such as "has-sidebar" and "tag-cookies" say what an element has, not what it is.
-    names = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names)
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-
-
-class _LineReader(HTMLParser):
-    """Collects lines and the block elements around them. Like a browser, it tolerates missing and stray end tags."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.blocks = [_Element("body", frozenset(), None, 0)]
-        self._block = self.blocks[0]
-        self._open = [self._block]
-        self._open_tags: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._tags = self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag == "br":
-            self._end_line()
-        while tag in BLOCKS and (self._block.tag == "p" or self._block.tag in ENDED_BY.get(tag, ())):
-            self._close(self._block.tag)
-        self._tags += 1
-        if tag in VOID or tag in ("html", "head", "body"):
-            return
-        attributes = dict(attrs)
-        element = _Element(tag, _hints(attributes) if attrs else frozenset(), self._block, len(self.lines))
-        element.unseen = self._open[-1].unseen or tag in UNSEEN or _is_hidden(attributes)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in BLOCKS:
-            self.blocks.append(element)
-            self._block = element
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._parts.append(data)
-            if self._open_tags["a"]:
-                self._link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...]>`` as browsers do; the base class raises on keywords that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-        for element in self._open:
-            element.end = len(self.lines)
-
-    def _close(self, tag: str) -> None:
-        while True:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            if element is self._block:
-                self._end_line()
-                element.end, self._block = len(self.lines), element.parent
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._tags, self._link_chars, self._block))
-        self._parts, self._tags, self._link_chars = [], 0, 0
-
-
-def _mark_chrome(blocks: list[_Element], lines: list[_Line]) -> None:
-    """Mark the blocks that declare themselves page furniture, unless they wrap the title and the article."""
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
-    for block in reversed(blocks[1:]):
-        block.holds_title |= block.tag in ("h1", "main")
-        block.parent.holds_title |= block.holds_title
-    for block in blocks[1:]:
-        signs = (block.hints & CHROME_HINTS) | ({block.tag} & CHROME)
-        is_article = bool(({block.tag} | block.hints) & ARTICLE_HINTS)
-        wraps_page = block.holds_title and (is_article or 2 * (chars[block.end] - chars[block.first]) > chars[-1])
-        if "header" in signs:
-            is_chrome = not (block.holds_title and block.parent.in_article and len(signs) == 1)
-        else:
-            is_chrome = bool(signs) and not wraps_page
-        # Of an article's own header only the title is text.
-        in_header = block.parent.tag == "header" or "header" in block.parent.hints
-        block.chrome = block.parent.chrome or is_chrome or (in_header and not block.holds_title)
-        block.in_article = block.parent.in_article or is_article
+# A menu has at least so many links in a row, of at most so many characters on average.
+MENU_LINKS = 3
+MENU_LINK_CHARS = 80
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -188,68 +40,261 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     return means[radius : radius + len(values)]
 
 
-def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the two clusters that leave the least variance."""
-    ordered = np.sort(values)
-    if len(ordered) == 1:
-        return ordered[0]
-    below = np.arange(1, len(ordered))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * below[::-1])
-    return ordered[np.argmax(separation) + 1]
-
-
-def _content_region(blocks: list[_Element], lines: list[_Line], dense: np.ndarray) -> _Element:
-    """The container with the most dense text, widened to its ``article`` or to the sections that continue it.
-
-    Text beside the page's title counts ``TITLE_BONUS`` times. Article markup only decides between equal containers.
-    """
-    container = {blocks[0]: blocks[0]}
-    for block in blocks[1:]:
-        is_layout_cell = block.tag == "td" and block.end - block.first > 1
-        is_part = block.tag in PROSE or block.tag == "header" or (block.tag in TABLE_PARTS and not is_layout_cell)
-        container[block] = container[block.parent] if is_part else block
-    weights: Counter[_Element] = Counter()
-    for line, is_dense in zip(lines, dense):
-        if is_dense:
-            weights[container[line.block]] += line.prose_chars
-    core = max(weights, key=lambda block: (weights[block] * TITLE_BONUS**block.holds_title, block.in_article))
-
-    kinds = Counter((block.parent, block.tag, block.hints) for block, weight in weights.items() if weight)
-    region = next((element for element in core.lineage() if element.tag == "article"), core)
-    while region.parent and region.tag not in ("article", "main") and not region.holds_title:
-        has_twin = kinds[region.parent, region.tag, region.hints] > 1
-        if not has_twin and weights[region.parent] < SIBLING_SHARE * weights[core]:
-            break
-        region = region.parent
-    return region
+def cluster_threshold(values: np.ndarray, weights: np.ndarray | float = 1.0) -> float:
+    """The least value of the upper of the two clusters that leave the least weighted variance."""
+    if len(values) == 1:
+        return values[0]
+    order = np.argsort(values)
+    ordered, weights = values[order], np.broadcast_to(weights, values.shape)[order]
+    below = np.cumsum(weights)
+    deviations = np.cumsum(weights * (ordered - weights @ ordered / below[-1]))
+    return ordered[np.argmax(deviations[:-1] ** 2 / (below * (below[-1] - below))[:-1]) + 1]
+
+
+class Clusters:
+    """The ``dense`` lines of a page, and among them the ``solid`` ones, which need no help from their neighbours."""
+
+    def __init__(self, lines: list[Line], sigma: float) -> None:
+        self._ratios = np.log1p([line.prose_chars / max(line.tags, 1) for line in lines])
+        # Smoothing lifts short lines among long ones, but must not sink a lone paragraph between menus.
+        self._density = np.maximum(smoothed(self._ratios, sigma), self._ratios)
+        self.dense: set[Line] = set()
+        self.solid: set[Line] = set()
+        self.split(lines)
+
+    def split(self, lines: list[Line]) -> None:
+        """Cluster some lines among themselves, unless one of them is dense already. That finds very short articles."""
+        if lines and self.dense.isdisjoint(lines):
+            numbers = [line.number for line in lines]
+            # Longer lines weigh more, or a long table would be split in two and half of it called dense.
+            threshold = cluster_threshold(self._density[numbers], np.sqrt([len(line.text) for line in lines]))
+            self.dense.update(itertools.compress(lines, self._density[numbers] >= threshold))
+            self.solid.update(itertools.compress(lines, self._ratios[numbers] >= threshold))
+
+
+class _Markup:
+    """What a page says about itself: the ``roles`` of its blocks, which are ``furniture``, and its ``menus``."""
+
+    def __init__(self, blocks: list[Element], lines: list[Line]) -> None:
+        self.blocks, self.lines = blocks, lines
+        self.roles = {block: self._role(block) for block in blocks}
+        self.menus = self._menu_lines()
+        self.in_article = self.within(lambda block: self.roles[block] is Role.ARTICLE)
+        self.furniture = self._furniture()
+        self.containers = {blocks[0]: blocks[0]}
+        for block in blocks[1:]:
+            is_layout_cell = block.tag == "td" and block.end - block.first > 1
+            is_part = block.tag in PROSE or self.roles[block] is Role.HEADER or block.tag in TABLE_PARTS
+            self.containers[block] = self.containers[block.parent] if is_part and not is_layout_cell else block
+
+    def within(self, test: Callable[[Element], bool]) -> set[Element]:
+        """The blocks that pass a test, and all inside them."""
+        found: set[Element] = set()
+        for block in self.blocks[1:]:
+            if block.parent in found or test(block):
+                found.add(block)
+        return found
+
+    def is_whole_page(self, block: Element) -> bool:
+        """Whether a block sets nothing apart."""
+        return block.end - block.first == len(self.lines) and block.tag not in ("article", "main")
+
+    def _role(self, block: Element) -> Role:
+        if block.tag in HEADINGS:
+            role = element_role(block.tag, block.classes, "")
+            return role if role > Role.HEADER and block.tag != "h1" else Role.PLAIN
+        opening = self.lines[block.first] if block.first < block.end else None
+        is_headed = opening and opening.is_heading and opening.block.tag != "h1"
+        return element_role(block.tag, block.classes, block.anchor, opening.text if is_headed else "")
+
+    def _menu_lines(self) -> set[Line]:
+        menus: set[Line] = set()
+        for are_links, group in itertools.groupby(self.lines, lambda line: line.is_link and not line.is_heading):
+            run = list(group)
+            links = sum(line.links for line in run)
+            if are_links and MENU_LINKS <= links and sum(len(line.text) for line in run) <= links * MENU_LINK_CHARS:
+                menus.update(run)
+        return menus
+
+    def _furniture(self) -> set[Element]:
+        """Layout names such as 'right-sidebar' also stand on wrappers, which have the title and most of the prose."""
+        in_menus = Totals(line in self.menus for line in self.lines)
+        main = next((block for block in self.blocks if block.tag == "main"), self.blocks[0])
+        around_main = set(main.lineage())
+
+        def is_page_header(block: Element) -> bool:
+            if self.roles[block] is not Role.HEADER or block.parent.tag in ("article", "section"):
+                return False
+            opens_prose = any(line.block.tag == "p" for line in self.lines[block.end : block.end + 1])
+            return in_menus[block] > 0 or not (block.parent in self.in_article or (block.parent.parent and opens_prose))
+
+        certain = self.within(
+            lambda block: block not in around_main and (self.roles[block] >= Role.FURNITURE or is_page_header(block))
+        )
+        prose = Totals(line.prose_chars * (line.block not in certain) for line in self.lines)
+        subtitles = Totals(line.block.tag == "h2" and line.block not in certain for line in self.lines)
+        titles = Totals(
+            line.block.tag == "h1" and line.block not in certain and after not in self.menus
+            for line, after in itertools.zip_longest(self.lines, self.lines[1:])
+        )
+
+        def is_wrapper(block: Element) -> bool:
+            has_title = titles[block] if titles.page else subtitles[block]
+            return block in around_main or (has_title and (block.tag == "article" or 2 * prose[block] > prose.page))
+
+        return certain | self.within(lambda block: self.roles[block] is Role.LAYOUT and not is_wrapper(block))
+
+
+class _Article:
+    """The search for the article among the ``lines`` of a page that are neither furniture nor menus."""
+
+    def __init__(self, lines: list[Line], markup: _Markup, clusters: Clusters) -> None:
+        self.lines, self.markup, self.clusters = lines, markup, clusters
+        self.titled = self._titled_containers()
+        clusters.split([line for line in lines if line.prose_chars])
+        clusters.split([line for line in lines if line.prose_chars and self._container(line) in self.titled])
+        self.weights: Counter[Element] = Counter()
+        for line in lines:
+            self.weights[self._container(line)] += self._weight(line)
+
+    def found(self) -> list[Line]:
+        """The lines of the article."""
+        core = self._core()
+        opening = next(line for line in self.lines if self._container(line) is core and self._weight(line))
+        title = self._title_above(opening)
+        region = self._widened(core, title)
+        first = min(region.first, (title or opening).number)
+        lines = [line for line in self.lines if first <= line.number < region.end]
+        if self.markup.is_whole_page(region):
+            lines = self._heavy_runs(lines)
+        lines = self._without_extras(lines, core)
+        return self._detached_title(lines) + lines
+
+    def _container(self, line: Line) -> Element:
+        return self.markup.containers[line.block]
+
+    def _weight(self, line: Line) -> int:
+        return line.prose_chars * (line in self.clusters.dense)
+
+    def _titled_containers(self) -> set[Element]:
+        """The containers of each title and of the text that follows it. If that is a mere lead, the body's too."""
+        headings = [line for line in self.lines if line.is_heading]
+        highest = min(headings, key=lambda line: line.block.tag, default=None)
+        titled: set[Element] = set()
+        for place, line in enumerate(self.lines):
+            if line is highest or line.block.tag == "h1":
+                own, *following = map(self._container, self.lines[place : place + 3])
+                titled.update([own, *following[:1]], (body for body in following[1:] if body.end - body.first > 2))
+        return titled
+
+    def _core(self) -> Element:
+        """The container with the most dense text. Article markup only decides between equal ones."""
+        titles = Totals(self._container(line) in self.titled for line in self.markup.lines)
+        roles = self.markup.roles
+        doubtful = self.markup.within(lambda block: roles[block] in (Role.SUSPECT, Role.FORM) and not titles[block])
+
+        def rank(block: Element) -> tuple[float, bool]:
+            favour = (block in self.titled) - (block in doubtful)
+            return self.weights[block] * TITLE_BONUS**favour, block in self.markup.in_article
+
+        return max(self.weights, key=rank)
+
+    def _title_above(self, opening: Line) -> Line | None:
+        """The nearest h1, or else the first highest heading, from which no menu parts the opening line."""
+        above = reversed(self.markup.lines[: opening.number + 1])
+        reach = itertools.takewhile(lambda line: line not in self.markup.menus, above)
+        headings = [line for line in reach if line.is_heading and line.block not in self.markup.furniture]
+        highest = min(reversed(headings), key=lambda line: line.block.tag, default=None)
+        return next((line for line in headings if line.block.tag == "h1"), highest)
+
+    def _widened(self, core: Element, title: Line | None) -> Element:
+        """The ``article`` around the core, or else the block that adds its title and the sections that continue it."""
+        if article := next((block for block in core.lineage() if block.tag == "article"), None):
+            return article
+        dense = Totals(self._weight(line) * (line.block not in self.markup.furniture) for line in self.markup.lines)
+        kinds = Counter((block.parent, block.tag, block.classes) for block in self.markup.blocks if dense[block])
+
+        def continues_in(parent: Element, region: Element) -> bool:
+            has_twin = kinds[parent, region.tag, region.classes] > 1
+            if (parent.first, parent.end) == (region.first, region.end):
+                return True
+            if region.tag == "section" and (has_twin or self.weights[parent]):
+                return True
+            if title and region.first <= title.number:
+                return False
+            adds_title = title and parent.first <= title.number and not self.markup.is_whole_page(parent)
+            return has_twin or adds_title or self.weights[parent] >= SIBLING_SHARE * self.weights[core]
+
+        region = core
+        while region.parent and region.tag != "main" and continues_in(region.parent, region):
+            region = region.parent
+        return region
+
+    def _heavy_runs(self, lines: list[Line]) -> list[Line]:
+        """From the first to the last heavy run of dense lines. Paragraphs prolong a run, and a menu ends it."""
+        solid_blocks = {line.block for line in lines if line in self.clusters.solid}
+        menus_before = list(itertools.accumulate(line in self.markup.menus for line in self.markup.lines))
+
+        def is_text(line: Line) -> bool:
+            return line.block.tag in PROSE or line.block.tag in TABLE_PARTS or line.block in solid_blocks
+
+        def run_of(line: Line) -> int | None:
+            return menus_before[line.number] if line in self.clusters.dense or is_text(line) else None
+
+        runs = [list(run) for number, run in itertools.groupby(lines, run_of) if number is not None]
+        weights = [sum(map(self._weight, run)) for run in runs]
+        least = SIBLING_SHARE * max(weights)
+        heavy = [line for run, weight in zip(runs, weights) if weight >= least for line in run]
+        ends = [line for line in heavy if is_text(line)] or heavy
+        return [line for line in lines if ends[0].number <= line.number <= ends[-1].number]
+
+    def _without_extras(self, lines: list[Line], core: Element) -> list[Line]:
+        """Leave out the region's forms, bylines, bare links and suspect blocks without prose, and their headings."""
+        roles, solid, everything = self.markup.roles, self.clusters.solid, self.markup.lines
+
+        def is_prose(line: Line) -> bool:
+            is_marked_up = line.block.tag in PROSE or line.block.tag in TABLE_PARTS
+            return not line.is_heading and (line in solid or (is_marked_up and line not in self.markup.menus))
+
+        prose, headings = Totals(map(is_prose, everything)), Totals(line.is_heading for line in everything)
+        titles = Totals(line.block.tag == "h1" for line in everything)
+        around_core = set(core.lineage())
+
+        def is_extra(block: Element) -> bool:
+            has_text = prose[block] or titles[block] or headings[block] == block.end - block.first
+            return roles[block] is Role.FORM or (roles[block] is Role.SUSPECT and not has_text)
+
+        extras = self.markup.within(lambda block: block not in around_core and is_extra(block))
+        headers = self.markup.within(lambda block: block not in around_core and roles[block] is Role.HEADER)
+
+        def stays(line: Line) -> bool:
+            if line.block in headers:
+                return line.is_heading or line in solid
+            is_bare_link = line.is_link and line.block.tag not in PROSE and line.block.tag not in TABLE_PARTS
+            return not is_bare_link or line.block is core or len(line.text) > MENU_LINK_CHARS
+
+        kept = [line for line in lines if line.block not in extras and stays(line)]
+        while len(kept) > 1 and kept[-1].is_heading and kept[-1].number + 1 < self._container(kept[-1]).end:
+            kept.pop()
+        return kept
+
+    def _detached_title(self, lines: list[Line]) -> list[Line]:
+        """The last h1 before an article that starts without a heading."""
+        if not lines or lines[0].is_heading or any(line.block.tag == "h1" for line in lines):
+            return []
+        return [line for line in self.lines if line.block.tag == "h1" and line.number < lines[0].number][-1:]
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of one page, one block per line, or '' if it has none. ``sigma`` is measured in lines."""
-    reader = _LineReader()
-    # A reference of thousands of digits would exceed what Python converts to an integer.
-    reader.feed(re.sub(r"&#\d{100,};?", "�", html or ""))
-    reader.close()
-    blocks, lines = reader.blocks, reader.lines
+    blocks, lines = read_page(html or "")
     if not lines:
         return ""
-    _mark_chrome(blocks, lines)
-
-    ratios = np.log1p([line.prose_chars / max(line.tags, 1) for line in lines])
-    # Smoothing lifts short lines among long ones, but must not sink a lone paragraph between menus.
-    density = np.maximum(smoothed(ratios, sigma), ratios)
-    dense = density >= cluster_threshold(density)
-    region = _content_region(blocks, lines, dense)
-
-    def is_text(index: int) -> bool:
-        line = lines[index]
-        is_link = 4 * line.prose_chars < len(line.text)
-        return not line.block.chrome and (not is_link or line.block.tag == "h1" or (dense[index] and line.prose_chars))
-
-    kept = [index for index in range(region.first, region.end) if is_text(index)]
-    if not region.holds_title:
-        kept[:0] = [index for index in range(region.first) if lines[index].block.tag == "h1" and is_text(index)][-1:]
-    return "\n".join(lines[index].text for index in kept)
+    clusters, markup = Clusters(lines, sigma), _Markup(blocks, lines)
+    lines = [line for line in lines if line.block not in markup.furniture and line not in markup.menus]
+    if not any(line.prose_chars for line in lines):
+        return ""
+    return "\n".join(line.text for line in _Article(lines, markup, clusters).found())
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

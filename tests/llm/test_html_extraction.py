@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import html
+import math
 import re
+import statistics
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelcast.llm import jobs
-from panelcast.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smoothed
+from panelcast.llm import html_extraction, jobs
+from panelcast.llm.html_extraction import Clusters, cluster_threshold, extract_main_text, main_text, smoothed
+from panelcast.llm.page_lines import read_page
 from tests.llm.corpora import frame, in_order, prose, rows_of
 
 FIRST, SECOND, THIRD, REMARK = prose(1, 60), prose(2, 90), prose(3, 45), prose(4, 120)
@@ -40,12 +43,88 @@ LAYOUTS = {
     "misleading name": f"<aside>{REMARK * 3}</aside><article class='comments-open'><h1>Title</h1>{BODY}</article>",
     "form around the page": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "unclosed": f"<nav>{LINKS}</nav></span><article><h1>Title</h1><p><b>{FIRST}<h2>Part two</h2><p>{SECOND}<p>Short.",
+    "suspect wrapper": f"<div class='layout-right-sidebar'><div><h2>Title</h2>{BODY}</div>{LINKS}</div><p>Imprint",
+    "wrapper named like a sidebar": f"""<nav>{LINKS}</nav><div class="right-sidebar"><div><h2>Title</h2>{BODY}</div>
+        <div class="sidebar"><h2>About</h2><p>{THIRD}</p></div></div>""",
+    "form around a page without h1": f"<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div></form>",
+    "site name in h1": f"<div><h1>Site</h1></div>{LINKS}<div><h2>Title</h2><div>{BODY}</div></div><div>Imprint</div>",
+    "open anchor": f"<a name='top'><nav>{LINKS}</nav><article><h1>Title</h1>{BODY}</article>",
+    "open link": f"<nav>{LINKS}</nav><div><a href='/'><h1>Title</h1>{BODY}</div>",
+    "lead and body": f"""{LINKS}<div class="a"><h1>Title</h1><p>{FIRST}</p></div>
+        <div class="b"><h2>Part two</h2><p>{SECOND}</p><p>Short.</p></div>{LINKS}""",
+    "title above share links": f"<div><h1>Title</h1>{LINKS}</div><div class='text'>{BODY}</div><div>Imprint</div>",
+    "comments under a heading": f"<article><h1>Title</h1>{BODY}<div><h3>2 Comments</h3><p>{REMARK}</p></div></article>",
+    "more to read": f"<article><h1>Title</h1>{BODY}<h3>Read on</h3>{LINKS}</article>",
+}
+
+# No tag or name gives the article away in these, so only the ratios can.
+TILES = "".join(f"<div><b>{prose(n, 1)}</b> <i>{n}</i> <span>EUR</span></div>" for n in range(6))
+PRICES = "".join(f"<tr><td><b>{prose(n, 2)}</b><td><i>{n}</i> <span>EUR</span>" for n in range(400))
+BY_RATIOS = {
+    "flat": f"{TILES}<h1>Title</h1>{BODY}{TILES}",
+    "flat with notices": f"<p>{prose(5, 15)}</p>{TILES}<h1>Title</h1>{BODY}{TILES}<p>{prose(6, 15)}</p>",
+    "beside a long price list": f"<div class='a'><table>{PRICES}</table></div><div><h1>Title</h1>{BODY}</div>",
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("layout", LAYOUTS | BY_RATIOS)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert main_text(LAYOUTS[layout]) == ARTICLE
+    assert main_text((LAYOUTS | BY_RATIOS)[layout]) == ARTICLE
+
+
+@pytest.mark.parametrize("layout", BY_RATIOS)
+def test_without_the_clustering_the_article_is_not_found(layout, monkeypatch):
+    monkeypatch.setattr(html_extraction, "cluster_threshold", lambda values, weights: 0.0)
+    assert main_text(BY_RATIOS[layout]) != ARTICLE
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f"<section id='side-effects'><h2>Risks</h2><p>{THIRD}</p></section>", ["Risks", THIRD]),
+        (f"<section id='discussion'><p>{REMARK}</p></section>", [REMARK]),
+        ("<section id='cookies'><h2>3. Cookies</h2><p>None.</p></section>", ["3. Cookies", "None."]),
+        (f"<div class='cookie-recipe'>{THIRD}</div>", [THIRD]),
+        ("<h2 id='related-work'>Earlier studies</h2>", ["Earlier studies"]),
+        ("<header><h2>Methods</h2></header>", ["Methods"]),
+        (f"<section><header><h2>Methods</h2></header><p>{THIRD}</p></section>", ["Methods", THIRD]),
+        ("<h2><a href='#m'>Methods</a></h2><p><a href='/data'>The data</a></p>", ["Methods", "The data"]),
+        (f"<p><a href='/source'>{THIRD}</a></p>" * 3, [THIRD] * 3),
+        ("<pre><span class='comment'># add one</span></pre>", ["# add one"]),
+        (f"<span class='advert'>{THIRD}</span>", []),
+        ("<p>Before <span class='ad'>Buy now!</span> after.</p>", ["Before after."]),
+        ("<span class='share'>Tell a friend</span>", []),
+        ("<div id='div-gpt-ad-17'>Advertisement</div>", []),
+        ("<p><a href='/'>Home</a> | <a href='/a'>News</a> | <a href='/b'>Shop</a></p>", []),
+        (f"<form><p>{THIRD}</p><input></form>", []),
+    ],
+    ids=lambda value: str(value)[:30],
+)
+def test_parts_of_the_article_stay_and_furniture_within_it_goes(container, part, text):
+    page = f"<nav>{LINKS}</nav><{container}><h1>Title</h1><p>{FIRST}</p>{part}<p>{SECOND}</p></{container}>"
+    assert main_text(page).split("\n") == ["Title", FIRST, *text, SECOND]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS | BY_RATIOS)
+def test_the_dense_lines_are_those_of_trying_every_threshold(layout):
+    lines = read_page((LAYOUTS | BY_RATIOS)[layout])[1]
+    ratios = [math.log(1 + (len(line.text) - line.link_chars) / max(line.tags, 1)) for line in lines]
+
+    def density(place: int) -> float:
+        near = range(max(place - 3, 0), min(place + 4, len(ratios)))
+        weights = [math.exp(-((other - place) ** 2) / 2) for other in near]
+        return max(ratios[place], statistics.fmean([ratios[other] for other in near], weights))
+
+    densities = np.array([density(place) for place in range(len(lines))])
+    sizes = np.sqrt([len(line.text) for line in lines])
+
+    def scatter(threshold: float) -> float:
+        sides = [(densities[side], sizes[side]) for side in (densities < threshold, densities >= threshold)]
+        return sum(weights @ (values - np.average(values, weights=weights)) ** 2 for values, weights in sides)
+
+    best = min(np.unique(densities)[1:], key=scatter)
+    assert Clusters(lines, sigma=1).dense == {line for line in lines if densities[line.number] >= best}
 
 
 def test_dense_text_chooses_the_region_and_article_markup_only_breaks_ties():
@@ -57,6 +136,7 @@ def test_dense_text_chooses_the_region_and_article_markup_only_breaks_ties():
 def test_references_are_decoded_and_white_space_is_squeezed():
     page = "<p> a &amp;amp;\n\tb<i>c</i> &#233;&#x4e2d; <a href=x>link</a> <span hidden>no</span>&lt;p&gt; </p>"
     assert main_text(page) == "a &amp; bc é中 link <p>"
+    assert main_text(f"<p>&#{'0' * 5000}233; &#{'9' * 5000};") == "é \ufffd"
 
 
 def test_lists_tables_and_quotes_of_the_article_stay():
