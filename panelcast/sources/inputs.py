@@ -69,7 +69,7 @@ class Inputs(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened.setdefault(name, without_nan(self._open(name)))
+            self._opened.setdefault(name, without_nan(self.as_received(name)))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -121,8 +121,11 @@ class Inputs(Mapping[str, DataFrame]):
             require_sound_files(name, files, supplied=re.findall("([^/=]+)=[^/]*/", folders))
         return bool(first)
 
-    def _open(self, name: str) -> DataFrame:
-        """A declared schema alone would read an absent column as nulls, and a run would deliver zeros."""
+    def as_received(self, name: str) -> DataFrame:
+        """Open a table anew, with NaN left as it is.
+
+        The files are checked because a declared schema alone would read an absent column as nulls.
+        """
         schema, path = SCHEMAS[name], self.path(name)
         with _reading(name):
             # Listed first, so that the check covers at least the files that will be read.

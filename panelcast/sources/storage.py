@@ -40,6 +40,11 @@ class Folder:
         """The folder's absolute path with its scheme, as Spark's file listings give it."""
         return self._fs.makeQualified(self._locate()).toString()
 
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two paths are the same, or one lies within the other."""
+        outer, inner = sorted((f"{folder.qualified_path()}/" for folder in (self, other)), key=len)
+        return inner.startswith(outer)
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._fs.isFile(self._locate())
