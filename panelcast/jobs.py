@@ -14,6 +14,7 @@ from panelcast.models import (
     city_tiers,
     donor_options,
     forecast,
+    influence,
     price_index,
     raking,
     sensitivity,
@@ -21,8 +22,8 @@ from panelcast.models import (
     site_segments,
 )
 from panelcast.plans import handover, incremental, markets, outputs, quarterly, steps
-from panelcast.quality import audits, feed, lookups, prices, profile, release, sites
-from panelcast.reports import coverage, market, provenance
+from panelcast.quality import audits, feed, lookups, prices, profile, release, repair, sites
+from panelcast.reports import coverage, market, market_table, provenance, recruitment
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
     profile.check_run_inputs,
@@ -67,6 +68,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     feed.validate_panel_feed,
     feed.resent_sales,
     feed.resolve_uncoded_rows,
+    repair.repair_panel_feed,
     lookups.lookup_key_conflicts,
     lookups.unmatched_pack_report,
     lookups.dose_match_suggestions,
@@ -89,12 +91,15 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     coverage.donor_reliance,
     coverage.reporting_gaps,
     coverage.approx_site_reach,
+    recruitment.plan_panel_recruitment,
     market.site_potential,
     market.product_share_ranking,
     market.moving_annual_total,
     market.price_volume_bridge,
+    market_table.dashboard_market_table,
     calibration.calibration_rank_correlation,
     calibration.segment_regression,
+    influence.calibration_site_influence,
     backtests.imputation_backtest,
     backtests.slope_transfer_error,
     backtests.donor_backtest,

@@ -38,6 +38,11 @@ def _add(left: str, right: str) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
+def running_sum(column: str, reverse: bool = False) -> Scan:
+    """The sum of a column over the rows before each row, or over those after it."""
+    return Scan(column, F.sum, _add, reverse)
+
+
 def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
     """Add the named scans. The ``order`` columns must tell all rows of a group apart."""
     if is_small(rows):
@@ -55,17 +60,28 @@ def with_scans(rows: DataFrame, by: Sequence[str], order: Sequence[str], scans:
 
 def with_offsets(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add each row's ``offset``: the total ``weight`` of the rows before it in its group."""
-    offsets = with_scans(rows, by, order, {"offset": Scan(weight, F.sum, _add)})
+    offsets = with_scans(rows, by, order, {"offset": running_sum(weight)})
     return offsets.withColumn("offset", F.zeroifnull("offset"))
 
 
+def with_sums_of_others(rows: DataFrame, by: Sequence[str], order: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Add, as ``other_<name>``, each named column's total over the other rows of the group.
+
+    That is the sum before the row plus the sum after it. Taking a huge value from the whole would leave only noise.
+    """
+    sides = {"before": False, "after": True}
+    scans = {f"{name}_{side}": running_sum(name, reverse) for name in names for side, reverse in sides.items()}
+    others = [_add(f"{name}_before", f"{name}_after").alias(f"other_{name}") for name in names]
+    return with_scans(rows, by, order, scans).select(*rows.columns, *others)
+
+
 def centred_ranks(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """The ``rank`` of each distinct value of a group, less the group's mean rank.
 
     A row counts ``weight`` times, and ties share their average rank.
     """
     values = rows.groupBy(*by, value).agg(F.sum(weight).alias("ties"))
-    scans = {"lower": Scan("ties", F.sum, _add), "higher": Scan("ties", F.sum, _add, reverse=True)}
+    scans = {"lower": running_sum("ties"), "higher": running_sum("ties", reverse=True)}
     rank = (F.zeroifnull("lower") - F.zeroifnull("higher")) / 2
     return with_scans(values, by, [value], scans).select(*by, value, rank.alias("rank"))
 

@@ -83,11 +83,12 @@ class RatioModel:
         return self.sites.groupBy(*self._scope, *STRATUM).agg(*sizes)
 
     @cached_property
-    def _city_packs(self) -> DataFrame:
+    def city_packs(self) -> DataFrame:
+        """The packs that each city sells."""
         return self._observed.select("city", *PACK).distinct()
 
     def _with_city_packs(self, strata: DataFrame) -> DataFrame:
-        return join_on(self._city_packs, strata, ["city", *self._scope])
+        return join_on(self.city_packs, strata, ["city", *self._scope])
 
     @cached_property
     def calibration_income(self) -> DataFrame:
@@ -99,7 +100,7 @@ class RatioModel:
         )
 
     @cached_property
-    def _calibration_sales(self) -> DataFrame:
+    def calibration_sales(self) -> DataFrame:
         """Mean sales of the observed calibration rows. Unobserved rows are not zeros."""
         groups = self._observed.filter("calibration").groupBy("year", *CALIBRATION_GROUP)
         return groups.agg(
@@ -109,7 +110,7 @@ class RatioModel:
     @cached_property
     def slopes(self) -> DataFrame:
         """The slopes that exist: mean observed sales over mean income of all sites, per calibration group."""
-        means = join_on(self._calibration_sales, self.calibration_income, SEGMENT_PACK)
+        means = join_on(self.calibration_sales, self.calibration_income, SEGMENT_PACK)
         slopes = means.select("year", *CALIBRATION_GROUP, F.try_divide("mean_sales", "mean_est").alias("slope"))
         return slopes.dropna(subset="slope")
 
@@ -117,7 +118,7 @@ class RatioModel:
         """Row counts, means and slope of every calibration group, also of those without observations."""
         quarters = self._observed.select("market", "quarter").distinct()
         groups = join_on(self.calibration_income, quarters, ["market"])
-        return join_on(groups, self._calibration_sales, CALIBRATION_GROUP, "left").select(
+        return join_on(groups, self.calibration_sales, CALIBRATION_GROUP, "left").select(
             *CALIBRATION_GROUP,
             "frame_rows",
             F.zeroifnull("observed_rows").alias("observed_rows"),
@@ -131,6 +132,25 @@ class RatioModel:
         """The ``sites`` and the income ``est`` of each stratum that has any, once for each pack of its city."""
         return self._with_city_packs(self._strata.filter("band != 0"))
 
+    def target_incomes(self) -> DataFrame:
+        """What the slope of each observed calibration group is applied to outside the calibration city.
+
+        The incomes of the unobserved frame rows there are summed by sign, as ``positive_est`` and ``negative_est``.
+        """
+        sizes = F.sum("sites").alias("sites"), F.sum("est").alias("est")
+        whole = self.frame_incomes().filter("NOT calibration").groupBy(*SEGMENT_PACK, "band").agg(*sizes)
+        whole = join_on(whole, self.calibration_sales.select(*CALIBRATION_GROUP), SEGMENT_PACK)
+        observed = self._negated_observations().filter("NOT calibration").select(*whole.columns)
+        bands = whole.unionByName(observed).groupBy(*CALIBRATION_GROUP, "band").agg(*sizes).filter("sites > 0")
+        income = F.nanvl("est", F.col("band") * math.inf)
+        return bands.groupBy(*CALIBRATION_GROUP).agg(
+            F.sum(F.when(F.col("band") > 0, income)).alias("positive_est"),
+            F.sum(F.when(F.col("band") < 0, income)).alias("negative_est"),
+        )
+
+    def _negated_observations(self) -> DataFrame:
+        return self._observed.withColumns({"sites": -F.col("sites"), "est": -F.col("est")})
+
     def city_sales(self) -> DataFrame:
         """Projected sales per sampled city, quarter and pack, with ``flag`` 0."""
         return self.city_estimates().drop("estimated_sales")
@@ -142,11 +162,10 @@ class RatioModel:
         ``sites`` tells exactly whether what is left of ``est`` is income or rounding noise.
         """
         whole = join_on(self.frame_incomes(), self.slopes, SEGMENT_PACK).filter("band * slope > 0")
-        observed = self._observed.withColumns({"sites": -F.col("sites"), "est": -F.col("est")})
         income = F.nanvl(F.sum("est"), F.col("band") * math.inf)
         estimated = F.when(F.sum("sites") > 0, _positive(income * F.max("slope")))
         cells = (
-            whole.unionByName(observed, allowMissingColumns=True)
+            whole.unionByName(self._negated_observations(), allowMissingColumns=True)
             .repartition(*PROJECTION_KEY)
             .groupBy(*PROJECTION_KEY, "segment", "band")
             .agg(*totals("kept_sales"), F.zeroifnull(estimated).alias("estimated_sales"))
