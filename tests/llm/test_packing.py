@@ -58,6 +58,24 @@ def test_a_bin_of_class_k_holds_k_pieces_and_the_rest_share_bins():
     assert bins == [[7], [5, 6], [4, 4, 4], [5, 4, 3], [2]]
 
 
+@given(st.lists(st.integers(1, 24), max_size=60))
+def test_bins_are_those_of_sorting_all_pieces_into_classes_and_first_fit_for_the_rest(lengths):
+    pieces = [Piece(doc_id, 0, length, length, b"") for doc_id, length in enumerate(lengths)]
+    full, rest, shared = [], [], []
+    for k in range(1, 25):
+        members = [piece for piece in pieces if 24 / (k + 1) < piece.length <= 24 / k]
+        whole = len(members) - len(members) % k
+        full += [members[start : start + k] for start in range(0, whole, k)]
+        rest += members[whole:]
+    for piece in sorted(rest, key=lambda piece: -piece.length):
+        roomy = [found for found in shared if sum(other.length for other in found) + piece.length <= 24]
+        if roomy:
+            roomy[0].append(piece)
+        else:
+            shared.append([piece])
+    assert sorted(harmonic_bins(pieces, capacity=24)) == sorted(full + shared)
+
+
 def test_odd_rows_are_packed_without_loss(spark, encoder):
     docs = odd_docs() + [(n, prose(n, n * 3)) for n in range(60)]
     sequences = pack_sequences(frame(spark, docs), capacity=96, end_id=7).collect()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
-from panelcast.llm.toxicity import Training, fit_chain, fit_links, score_toxicity, text_features
+from panelcast.llm.toxicity import Features, Training, fit_chain, fit_links, score_toxicity, text_features
 from tests.llm.corpora import frame, odd_docs, prose, rows_of
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -51,6 +51,29 @@ def test_a_later_link_is_not_taught_to_trust_a_memorised_category():
     assert second.weights[-2] < 1
 
 
+def test_the_chain_equals_plain_gradient_descent_on_out_of_fold_predictions():
+    chance, folds, ids = np.random.default_rng(1), np.arange(300) % 3, np.arange(3, dtype=np.uint32)
+    words = chance.uniform(0.5, 1.5, (300, 3)) * (chance.random((300, 3)) < 0.4)
+    labels = (words.sum(axis=1) + chance.normal(0, 0.7, (2, 300)) > 1.2).astype(float)
+
+    def predict(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-inputs @ weights[:-1] - weights[-1]))
+
+    def fit(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        weights = np.zeros(inputs.shape[1] + 1)
+        for _ in range(5000):
+            errors = predict(inputs, weights) - truth
+            weights -= 0.005 * (np.append(errors @ inputs, errors.sum()) + weights)
+        return weights
+
+    without_fold = [fit(words[folds != fold], labels[0, folds != fold]) for fold in range(3)]
+    unseen = [predict(row, without_fold[fold]) for row, fold in zip(words, folds)]
+    features = Features(np.tile(ids, 300), words.ravel(), np.arange(301) * 3).only(words.ravel() > 0)
+    first, second = fit_links(features, labels, folds, Training(min_evidence=1, penalty=1))
+    assert first.weights == pytest.approx(fit(words, labels[0]), abs=2e-3)
+    assert second.weights == pytest.approx(fit(np.column_stack([words, unseen]), labels[1]), abs=2e-3)
+
+
 def test_choosing_features_by_slices_gives_the_model_of_all_features(spark):
     examples = [example(doc_id) for doc_id in range(200)]
     docs = frame(spark, [row[:2] for row in examples])
