@@ -126,15 +126,17 @@ def tidy[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidied
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, dictionaries: bool = True) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
     Unlike a cache, the table outlives lost executors. It also cuts the plan, lets each reader
     prune columns, and gives Spark a measured size on which to decide about broadcasting.
+    A table of hashes is written faster without ``dictionaries``.
     """
     spark, owner = frame.sparkSession, _owner.get()
     path = owner.new_path(spark) if owner else scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parquet.enable.dictionary": dictionaries}
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
