@@ -7,13 +7,16 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.cli import main
 from panelcast.models import backtests, sensitivity
 from panelcast.plans import handover, outputs, steps
 from panelcast.quality import audits, feed, lookups, profile, release, sites
 from panelcast.reports import coverage, market, provenance
-from tests.builders import NAN, delivered, line, site, values, write_inputs
+from panelcast.settings import Settings
+from tests.builders import NAN, delivered, line, read_inputs, site, values, write_inputs
+from tests.compare import assert_same_rows
 
 CALIBRATION = {"kind": "calibration_city", "city": "C"}
 MASTER = [
@@ -290,6 +293,48 @@ def test_a_changed_figure_is_flagged_before_release(spark, quarter):
     assert values(failed, "date", "measurement", "failed_check", "total") == [("2020Q1", "Sales", "restated", 240)]
 
 
+def test_the_other_release_checks_each_catch_their_fault(run, quarter):
+    tables = read_inputs(quarter)
+    earlier = tables["dashboard_history"][0]
+    faults = [("a", {"category": None}), ("b", {"value": -1.0}), ("c", {"value": NAN}), ("d", {}), ("d", {})]
+    tables["dashboard_history"] += [earlier | {"pack_id": pack} | fault for pack, fault in faults]
+    tables["panel_feed"].append(line("202004"))
+    failed = run(release.dashboard_release_check, **tables).filter("city IS NOT NULL AND failed_check != 'restated'")
+    assert values(failed, "pack_id", "date", "failed_check", "row_count") == [
+        ("0000101", "2020Q2", "overlap", 2),
+        ("a", "2019", "label", 1),
+        ("b", "2019", "value", 1),
+        ("c", "2019", "value", 1),
+        ("d", "2019", "repeated", 2),
+    ]
+
+
+def test_sales_are_followed_from_the_panel_to_the_delivery(spark, quarter):
+    stages = audits.stage_reconciliation(spark, quarter)
+    assert values(stages, *stages.columns[2:]) == [("C", 48, 56, 140, 140, 120), ("T", None, None, 28, 28, 124)]
+
+
+def test_the_partner_is_compared_in_its_own_cities_only(run, quarter):
+    tables = read_inputs(quarter)
+    tables["analyst_rules"] += [{"kind": "partner_city", "city": "T"}] * 2
+    tables["partner_results"] += [delivered(), delivered(city="T", province="Q"), delivered(city="T", date="2020Q2")]
+    compared = run(audits.partner_comparison, **tables)
+    assert values(compared, *compared.columns) == [
+        ("T", "2020Q1", "ALPHA", 28, 200, 0.14), ("T", "2020Q2", "ALPHA", None, 100, None)
+    ]
+
+
+def test_each_default_scenario_equals_a_run_of_its_own(spark, small_dir):
+    compared = sensitivity.settings_sensitivity(spark, small_dir)
+    sums = F.count("*").alias("row_count"), F.sum("sales").alias("sales"), F.sum("units").alias("units")
+    for name, changes in sensitivity.SCENARIOS.items():
+        priced = outputs.price_projection(spark, small_dir, settings=Settings(**changes))
+        expected = priced.groupBy(*sensitivity.CITY_QUARTER).agg(*sums)
+        scenario = compared.filter(F.col("scenario") == name)
+        assert_same_rows(scenario.select(*expected.columns), expected)
+        assert not scenario.filter("abs(sales_ratio - 1) > 1e-6").isEmpty()
+
+
 def test_scenarios_from_the_command_line_change_only_their_own_run(spark, quarter, tmp_path, monkeypatch):
     monkeypatch.setattr("panelcast.cli.build_session", lambda name: spark)
     scenarios = {"no growth": {"growth_bounds": [0.9, 1.1]}, "no remap": {"retired_prefixes": []}}
