@@ -2,6 +2,8 @@
 
 Tag 0 is 'outside'. Kind ``k`` begins with tag ``2k + 1`` and continues with ``2k + 2``. Many windows advance in step,
 so arrays have the position on their first axis and the window on their last.
+
+The units squash with the softsign (Glorot and Bengio, 2010). In NumPy, tanh would cost as much as all the rest.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from panelcast.llm.batches import offsets_of, ranges
 
@@ -19,7 +22,10 @@ PADDING = 0
 CATEGORIES = ("Ll", "Lu", "L", "M", "N", "P", "S", "Z", "C")
 SYMBOLS = 128 + len(CATEGORIES)
 
-WINDOWS_AT_ONCE = 256
+# A multiple of 16 keeps the rows of every array aligned.
+WINDOWS_AT_ONCE = 368
+# The softsign reaches a half at this input, as tanh does at about the same.
+KNEE = 0.5
 # Bounded transitions let most of a text be settled by its scores alone, which makes decoding cheap.
 TRANSITION_LIMIT = 1.5
 
@@ -42,6 +48,16 @@ def symbols_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return _SYMBOL_OF.take(points, mode="clip"), offsets_of([len(text) for text in texts])
 
 
+def _softsign(values: np.ndarray, scratch: np.ndarray, out: np.ndarray) -> None:
+    np.abs(values, out=scratch)
+    scratch += KNEE
+    np.divide(values, scratch, out=out)
+
+
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed)) / KNEE
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The weights of a model for some ``kinds`` of spans.
@@ -80,9 +96,36 @@ class Tagger:
         """All arrays that are learnt."""
         return [self.embeddings, self.gates, self.output, self.bias, self.transitions]
 
-    def window_scores(self, windows: np.ndarray) -> np.ndarray:
-        """By position, tag and window, how well the tag fits."""
-        return self._emit(self._recur(windows))
+    def window_scores(self, windows: np.ndarray, margin: int = 0, trace: list | None = None) -> np.ndarray:
+        """By position, tag and window, how well the tag fits. The ``margin`` at either end is read but not scored.
+
+        Every step works in the same few arrays, by unit, direction and window, which stay in the processor's cache.
+        They hold twice the gates' openings and twice the hidden state, which saves halving those. A ``trace`` gets
+        each step's state, gates and earlier cell.
+        """
+        units, table = self.output.shape[2], 2 * self.embeddings.T.copy()
+        to_gates, to_tags = self.gates / 2, self.output / 2
+        sizes = self.gates.shape[2], 4 * units, 4 * units, units, units
+        state, gates, scratch, cell, squashed = (np.zeros((n, 2, windows.shape[1]), table.dtype) for n in sizes)
+        (hidden, features), switches = np.split(state, [units]), gates[:-units]
+        enter, keep, show, candidate = np.split(gates, 4)
+        scores = np.tile(self.bias, (len(windows), 1, windows.shape[1]))
+        both_ways = np.stack([windows, windows[::-1]], axis=1)[: len(windows) - margin]
+        for symbols, ahead, behind in zip(both_ways, scores, scores[::-1]):
+            features[:] = table.take(symbols, axis=0).transpose(2, 0, 1)
+            np.matmul(to_gates, state.swapaxes(0, 1), out=gates.swapaxes(0, 1))
+            _softsign(gates, scratch, out=gates)
+            if trace is not None:
+                trace.append([array.swapaxes(0, 1).copy() for array in (state / 2, gates, cell)])
+            switches += 1
+            cell *= keep
+            cell += np.multiply(enter, candidate, out=enter)
+            cell *= 0.5
+            _softsign(cell, squashed, out=squashed)
+            fits = to_tags @ np.multiply(show, squashed, out=hidden).swapaxes(0, 1)
+            ahead += fits[0]
+            behind += fits[1]
+        return scores[margin : len(windows) - margin]
 
     def text_scores(self, symbols: np.ndarray, bounds: np.ndarray, stride: int, margin: int) -> np.ndarray:
         """By tag and character, the scores of whole texts.
@@ -92,18 +135,20 @@ class Tagger:
         pieces = -(-np.diff(bounds) // stride)
         text_start, text_end = np.repeat(bounds[:-1], pieces), np.repeat(bounds[1:], pieces)
         start = text_start + ranges(np.zeros_like(pieces), pieces) * stride
-        end = np.minimum(start + stride, text_end)
-        seen_start = np.maximum(start - margin, text_start)
-        seen = np.minimum(end + margin, text_end) - seen_start
+        length = np.minimum(stride, text_end - start)
+        windows_at = sliding_window_view(np.pad(symbols, (margin, stride + margin)), stride + 2 * margin)
+        seen_before, seen_after = start - text_start, np.minimum(length + margin, text_end - start)
 
         scores = np.empty((len(self.bias), len(symbols)), dtype=self.bias.dtype)
-        by_length = np.argsort(seen, kind="stable")
-        for group in np.array_split(by_length, -(-len(seen) // WINDOWS_AT_ONCE)) if len(seen) else ():
-            steps = np.arange(seen[group[-1]])[:, None]
-            windows = np.where(steps < seen[group], symbols.take(seen_start[group] + steps, mode="clip"), PADDING)
-            found = self.window_scores(windows).transpose(2, 1, 0)
-            for window, first, last, offset in zip(found, start[group], end[group], seen_start[group]):
-                scores[:, first:last] = window[:, first - offset : last - offset]
+        by_length = np.argsort(-length, kind="stable")
+        for done in range(0, len(by_length), WINDOWS_AT_ONCE):
+            group = by_length[done : done + WINDOWS_AT_ONCE]
+            steps = np.arange(-margin, length[group[0]] + margin)
+            is_seen = (-seen_before[group, None] <= steps) & (steps < seen_after[group, None])
+            windows = np.where(is_seen, windows_at[start[group], : len(steps)], PADDING)
+            found = self.window_scores(windows.T, margin).transpose(2, 1, 0)
+            for window, first, size in zip(found, start[group].tolist(), length[group].tolist()):
+                scores[:, first : first + size] = window[:, :size]
         return scores
 
     def best_tags(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -137,18 +182,20 @@ class Tagger:
     def loss_and_gradients(self, windows: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The negative log-likelihood of the tags, and its gradient for each of the ``weights``."""
         hidden, trace = self.output.shape[2], []
-        states = self._recur(windows, trace)
-        loss, d_scores, d_transitions = _crf_loss(self._emit(states), tags, self.transitions)
+        loss, d_scores, d_transitions = _crf_loss(self.window_scores(windows, trace=trace), tags, self.transitions)
+        states, gates, cells_before = map(np.stack, zip(*trace))
+        (enter, keep, show), candidate = np.split((gates[:, :, :-hidden] + 1) / 2, 3, axis=2), gates[:, :, -hidden:]
+        squashed = keep * cells_before + enter * candidate
+        _softsign(squashed, np.empty_like(squashed), out=squashed)
         d_scores_read = np.stack([d_scores, d_scores[::-1]], axis=1)
-        d_output = (d_scores_read @ states[1:, :, :hidden].swapaxes(2, 3)).sum(axis=0)
+        d_output = (d_scores_read @ (show * squashed).swapaxes(2, 3)).sum(axis=0)
 
-        d_states = np.zeros_like(states)
+        d_states = np.zeros_like(states, shape=(len(states) + 1, *states.shape[1:]))
         d_states[1:, :, :hidden] = self.output.swapaxes(1, 2) @ d_scores_read
-        gates, cells_before, squashed = map(np.stack, zip(*trace))
-        enter, keep, show, candidate = np.split(gates, 4, axis=2)
-        slopes = np.concatenate([2 * gates[:, :, :-hidden] * (1 - gates[:, :, :-hidden]), 1 - candidate**2], axis=2)
-        d_gates = slopes * np.concatenate([candidate, cells_before, squashed, enter], axis=2)
-        to_cell, d_cell, back = show * (1 - squashed**2), 0, self.gates.swapaxes(1, 2).copy()
+        # No weight acts on a fresh state under padding. Carried through such steps, a gradient could only overflow.
+        slopes = _softsign_slope(gates) * states.any(axis=2, keepdims=True)
+        d_gates = slopes * np.concatenate([candidate / 2, cells_before / 2, squashed / 2, enter], axis=2)
+        to_cell, d_cell, back = show * _softsign_slope(squashed), 0, self.gates.swapaxes(1, 2).copy()
         for step in reversed(range(len(windows))):
             d_hidden = d_states[step + 1, :, :hidden]
             d_cell = d_cell + d_hidden * to_cell[step]
@@ -159,38 +206,9 @@ class Tagger:
         d_features = (d_states[:-1, 0, hidden:] + d_states[:-1, 1, hidden:][::-1]).swapaxes(0, 1)
         d_embeddings = np.stack([np.bincount(windows.ravel(), feature.ravel(), SYMBOLS) for feature in d_features])
         d_embeddings[:, PADDING] = 0
-        d_weights = (d_gates @ states[:-1].swapaxes(2, 3)).sum(axis=0)
+        d_weights = (d_gates @ states.swapaxes(2, 3)).sum(axis=0)
         return loss, [d_embeddings, d_weights, d_output, d_scores.sum(axis=(0, 2))[:, None], d_transitions]
 
-    def _recur(self, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """By step, direction, unit and window: the hidden state before the step, then the features that it reads."""
-        hidden = self.output.shape[2]
-        states = np.zeros((len(windows) + 1, 2, self.gates.shape[2], windows.shape[1]), dtype=self.gates.dtype)
-        features = self.embeddings.take(windows, axis=1).swapaxes(0, 1)
-        states[:-1, 0, hidden:], states[:-1, 1, hidden:] = features, features[::-1]
-        gates = np.empty((2, 4 * hidden, windows.shape[1]), dtype=states.dtype)
-        switches, (enter, keep, show, candidate) = gates[:, :-hidden], np.split(gates, 4, axis=1)
-        cell = np.zeros_like(enter)
-        for before, after in zip(states, states[1:]):
-            np.tanh(np.matmul(self.gates, before, out=gates), out=gates)
-            # A sigmoid is a shifted tanh, so one call serves all four gates.
-            switches += 1
-            switches *= 0.5
-            cell_before, cell = cell, keep * cell
-            cell += enter * candidate
-            squashed = np.tanh(cell)
-            np.multiply(show, squashed, out=after[:, :hidden])
-            if trace is not None:
-                trace.append((gates.copy(), cell_before, squashed))
-        return states
-
-    def _emit(self, states: np.ndarray) -> np.ndarray:
-        hidden = states[1:, :, : self.output.shape[2]]
-        scores = self.output[0] @ hidden[:, 0]
-        scores += self.output[1] @ hidden[::-1, 1]
-        scores += self.bias
-        return scores
-
 
 def _crf_loss(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood with its gradients for scores and transitions, by the forward-backward algorithm."""
@@ -222,7 +240,7 @@ def train(tagger: Tagger, batches: Sequence[tuple[np.ndarray, np.ndarray]], rate
     means, squares = ([np.zeros_like(array) for array in tagger.weights] for _ in range(2))
     for step, (windows, tags) in enumerate(batches, start=1):
         _, gradients = tagger.loss_and_gradients(windows, tags)
-        norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
+        norm = np.sqrt(sum(np.square(gradient, dtype=float).sum() for gradient in gradients))
         size = rate * min(1, 2 * (1 - (step - 1) / len(batches))) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for array, gradient, mean, square in zip(tagger.weights, gradients, means, squares):
             clipped = gradient / max(norm, windows.shape[1])

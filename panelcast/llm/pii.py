@@ -23,7 +23,7 @@ from panelcast.llm.char_tagger import Tagger, symbols_of
 from panelcast.llm.pii_patterns import KINDS, Span, is_card, pattern_spans
 from panelcast.sources.workspace import working_table
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 
 _WINDOW = pa.struct({"symbols": pa.binary(), "tags": pa.binary()})
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))

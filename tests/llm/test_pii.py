@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm import pii
-from panelcast.llm.char_tagger import Tagger, symbols_of
+from panelcast.llm.char_tagger import KNEE, Tagger, symbols_of
 from panelcast.llm.jobs import personal_data, read_table
 from panelcast.llm.pii import Reading, Training, find_personal_data, fit_tagger, mask_personal_data, model_spans
 from panelcast.llm.pii_labels import weak_labels
@@ -96,6 +96,30 @@ def test_decoding_finds_the_best_of_all_paths(lead):
         assert model.best_tags(scores, bounds).tolist() == [tag for paths in texts for tag in max(paths, key=paths.get)]
 
 
+def test_windows_score_as_a_plain_lstm_does_one_character_at_a_time():
+    model, texts = random_tagger(2), [prose(1, 9), "", "a@b", prose(2, 4)]
+
+    def squash(values: np.ndarray) -> np.ndarray:
+        return values / (KNEE + np.abs(values))
+
+    def last_output(direction: int, text: str) -> np.ndarray:
+        hidden = cell = np.zeros(3)
+        for symbol in symbols_of([text])[0]:
+            gates = squash(model.gates[direction] @ [*hidden, *model.embeddings[:, symbol]])
+            enter, keep, show, new = np.split(gates, 4)
+            cell = (keep + 1) / 2 * cell + (enter + 1) / 2 * new
+            hidden = (show + 1) / 2 * squash(cell)
+        return model.output[direction] @ hidden
+
+    def score(text: str, place: int) -> np.ndarray:
+        start = place - place % 10
+        before, after = text[max(start - 3, 0) : place + 1], text[place : start + 13]
+        return last_output(0, before) + last_output(1, after[::-1]) + model.bias[:, 0]
+
+    expected = [score(text, place) for text in texts for place in range(len(text))]
+    np.testing.assert_allclose(model.text_scores(*symbols_of(texts), stride=10, margin=3).T, expected)
+
+
 def test_a_text_scores_the_same_beside_longer_ones():
     model = random_tagger(0)
     alone, beside = (model.text_scores(*symbols_of(texts), 40, 8) for texts in (["ab 12"], ["ab 12", prose(1, 50)]))
