@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
+type BatchTask = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
@@ -58,6 +60,24 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def releasing_memory(task: BatchTask) -> BatchTask:
+    """The same task, before and after which free memory goes back to the system.
+
+    Spark reuses its Python workers. Their allocators keep what was freed, so the needs of unlike tasks would add up.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from task(batches)
+        release()
+
+    return run
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Recut batches that are sorted by numeric ``keys`` so that no group is split. Yields rows and group bounds."""
     waiting: list[pa.RecordBatch] = []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.batches import packed, text_slices
+from panelcast.llm.batches import packed, releasing_memory, text_slices
 from panelcast.llm.tokens import ENCODER_BYTES, ID_BYTES, Encoder, broadcast_tokenizer
 
 SEQUENCE_SCHEMA = (
@@ -116,4 +116,4 @@ def pack_sequences(
             yield pa.RecordBatch.from_pylist([_sequence(*numbered, capacity, end) for numbered in group], schema)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCE_SCHEMA)
+    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(releasing_memory(pack), SEQUENCE_SCHEMA)

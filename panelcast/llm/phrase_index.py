@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.batches import cuts_by_weight, offsets_of, packed, ranges, text_slices, unpacked
+from panelcast.llm.batches import cuts_by_weight, offsets_of, packed, ranges, releasing_memory, text_slices, unpacked
 from panelcast.llm.words import split_terms
 from panelcast.operators.joins import broadcast_if_compact, stack
 from panelcast.sources.workspace import materialize, tidy
@@ -94,7 +94,7 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = S
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     index_segments = functools.partial(_index_segments, segment_bytes=segment_bytes)
-    entries = rows.mapInArrow(index_segments, from_arrow_schema(_ENTRY))
+    entries = rows.mapInArrow(releasing_memory(index_segments), from_arrow_schema(_ENTRY))
     if path is None:
         return PhraseIndex(materialize(entries))
     entries.write.parquet(path)
