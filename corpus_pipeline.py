@@ -6,6 +6,8 @@ and the ``benchmark``. All but the last return the columns that they were given,
 Null and empty texts pass every filter and are packed as an end token alone. Long texts are read whole. Of equal lines
 and of near duplicates, that with the least ``doc_id`` stays, and of repeated rows one. Nulls in other columns pass
 through, and an empty table gives no sequences.
+
+Unless the session has its own ``BATCH_BYTES_SETTING``, the stages that run Python set it. That changes no result.
 """
 
 from __future__ import annotations
@@ -17,10 +19,20 @@ from panelcast.llm import decontamination, jaccard_join, line_dedup, packing, to
 from panelcast.llm.jobs import read_table, toxicity_chain
 from panelcast.sources.workspace import materialize, tidy, working_tables
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """A task holds several copies of an Arrow batch off the heap, where a long job has little memory left."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 @tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that a chain trained on the folder's labels rejects. The others stay as they are."""
+    _bound_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
     return toxicity.score_toxicity(rows, toxicity_chain(spark, sf_dir)).filter("NOT rejected").select("row.*")
 
@@ -40,16 +52,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 @tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each class of near duplicates, and all that have no words."""
+    _bound_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that have ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    _bound_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every document into sequences of 1024 tokens, each with the ``doc_ids`` that it draws on."""
+    _bound_batches(spark)
     return packing.pack_sequences(docs).withColumn("doc_ids", F.array_distinct("pieces.doc_id"))
 
 
