@@ -85,6 +85,6 @@ def propose_factors(compared: DataFrame) -> DataFrame:
 def learn_adjustment_factors(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Propose a factor for each named product in each target city and the nation, next to the hand-set one."""
     plan = DeliveryPlan.over(spark, input_dir, settings)
-    delivery = rules.with_factor(plan.unadjusted, plan.tables["analyst_rules"])
+    delivery = rules.with_factor(plan.only("unadjusted"), plan.tables["analyst_rules"])
     compared = compare_with_history(delivery, plan.tables["dashboard_history"], plan.tables["delivery_labels"])
     return propose_factors(compared.dropna(subset="prod_desc"))

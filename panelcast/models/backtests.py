@@ -14,7 +14,7 @@ from panelcast.operators.ordered import closest, with_adjacent_candidates
 from panelcast.operators.ratio_model import CALIBRATION_GROUP, RatioModel
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 SITE_GROWTH_KEY = ("pchc", *GROWTH_KEY)
 
@@ -57,9 +57,10 @@ def imputation_errors(cells: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+@tidy
 def imputation_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the imputation's error by predicting observed sales with the growth of the city's other sites."""
-    return imputation_errors(ProjectionPlan.over(spark, input_dir, settings).cells, settings)
+    return imputation_errors(ProjectionPlan.over(spark, input_dir, settings).only("cells"), settings)
 
 
 def transfer_errors(model: RatioModel) -> DataFrame:
@@ -78,9 +79,10 @@ def transfer_errors(model: RatioModel) -> DataFrame:
     )
 
 
+@tidy
 def slope_transfer_error(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether the calibration city's slopes hold elsewhere, against the panel sales of the other cities."""
-    return transfer_errors(ProjectionPlan.over(spark, input_dir, settings).ratio_model)
+    return transfer_errors(ProjectionPlan.over(spark, input_dir, settings).only("ratio_model"))
 
 
 def donor_errors(donors: DataFrame) -> DataFrame:
@@ -101,6 +103,7 @@ def donor_errors(donors: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def donor_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the donor method by projecting each donor city from its nearest other donor."""
-    return donor_errors(ProjectionPlan.over(spark, input_dir, settings).donor_cities)
+    return donor_errors(ProjectionPlan.over(spark, input_dir, settings).only("donor_cities"))

@@ -24,6 +24,7 @@ from panelcast.operators.ratio_model import CALIBRATION_GROUP, SEGMENT_PACK
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.workspace import tidy
 
 SITE = ("pchc", "city")
 CITY_QUARTER = ("quarter", *PLACE)
@@ -151,6 +152,7 @@ def intervals(projected: DataFrame, replicated: DataFrame, confidence: float) ->
     return both.selectExpr(*key, "sales", "lower", "upper", "std_error", "mean - sales AS bias", "replicates")
 
 
+@tidy
 def bootstrap_projection_intervals(
     spark: SparkSession,
     input_dir: str,

@@ -13,7 +13,7 @@ from panelcast.operators.ordered import centred_ranks
 from panelcast.operators.ratio_model import CALIBRATION_GROUP
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 TIE_DECIMALS = 6
 CORRELATION_DECIMALS = 9
@@ -68,12 +68,13 @@ def least_squares(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return fits.filter("has_inner_x").select(*by, "points", "slope", "intercept", "rmse")
 
 
+@tidy
 def calibration_rank_correlation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well predicted sales rank the observed sales within each calibration group.
 
     ``spearman_observed`` uses the sites that have both; ``spearman_cor`` is given only if all sites do.
     """
-    model = ProjectionPlan.over(spark, input_dir, settings).ratio_model
+    model = ProjectionPlan.over(spark, input_dir, settings).only("ratio_model")
     groups = materialize(model.parameters().select(*CALIBRATION_GROUP, "frame_rows", "slope"))
     observed = join_on(model.observations().filter("calibration"), groups, CALIBRATION_GROUP)
     points = observed.withColumns({"x": F.expr("est * slope"), "y": F.round("sales", TIE_DECIMALS)}).dropna(subset="x")
@@ -86,9 +87,10 @@ def calibration_rank_correlation(spark: SparkSession, input_dir: str, settings:
     )
 
 
+@tidy
 def segment_regression(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit site sales on income with a free intercept, to test the ratio model that forces it to zero."""
-    observed = ProjectionPlan.over(spark, input_dir, settings).ratio_model.observations().dropna(subset="est")
+    observed = ProjectionPlan.over(spark, input_dir, settings).only("ratio_model").observations().dropna(subset="est")
     fits = least_squares(observed.withColumnsRenamed({"est": "x", "sales": "y"}), CALIBRATION_GROUP)
     noise = {"slope": SLOPE_NOISE, "intercept": SALES_NOISE, "rmse": SALES_NOISE}
     return fits.withColumns({name: zero_within(F.col(name), level) for name, level in noise.items()})

@@ -15,7 +15,7 @@ from panelcast.operators.neighbours import nearest_neighbours
 from panelcast.operators.quantiles import approximate_percentiles
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 CAP_RANK_ERROR = 0.005
 
@@ -39,16 +39,18 @@ def project_from_neighbours(cities: DataFrame, donor_sales: DataFrame, k: int) -
     return groups.agg(F.expr("max(est) * sum(rate) / neighbours").alias("sales"))
 
 
+@tidy
 def knn_donor_projection(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, k: int = 3) -> DataFrame:
     """Project cities without panel data from several similar donors, which is steadier than copying one."""
     plan = ProjectionPlan.over(spark, input_dir, settings)
-    return project_from_neighbours(*plan.gather("city_sizes", "donor_sales"), k)
+    return project_from_neighbours(*plan.finish("city_sizes", "donor_sales"), k)
 
 
+@tidy
 def approx_slope_cap(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
     """Preview the donor slope cap at several percentiles at once, each right to within half a percentage point."""
-    matches = ProjectionPlan.over(spark, input_dir, settings).donor_matches
+    matches = ProjectionPlan.over(spark, input_dir, settings).only("donor_matches")
     caps = approximate_percentiles(matches, ["market"], "slope", F.col("donor_rows"), percents, CAP_RANK_ERROR)
     return caps.select("percent", F.col("percentile").alias("cap"), F.col("total").alias("slope_count"))

@@ -16,7 +16,7 @@ from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.outputs import write_table
 from panelcast.sources.storage import Folder, child
-from panelcast.sources.workspace import materialize, output_folder
+from panelcast.sources.workspace import materialize, output_folder, tidy
 
 BASE = "base"
 CITY_QUARTER = ("quarter", *PLACE)
@@ -51,6 +51,7 @@ def _city_totals(name: str, plan: ProjectionPlan) -> DataFrame:
     return materialize(cities.agg(F.count("*").alias("row_count"), *totals("sales", "units")))
 
 
+@tidy
 def settings_sensitivity(
     spark: SparkSession,
     input_dir: str,
@@ -69,7 +70,7 @@ def settings_sensitivity(
     for name, changes in scenarios.items():
         plan = ProjectionPlan(spark, base.tables, varied[name])
         plan.results |= {stage: base.results[stage] for stage, used in DEPENDS_ON.items() if used.isdisjoint(changes)}
-        results.append(_city_totals(name, plan))
+        results.append(tidy(_city_totals)(name, plan))
 
     usual = results[0].select(*CITY_QUARTER, F.struct("sales", "units").alias("usual"))
     ratios = {f"{name}_ratio": F.try_divide(name, f"usual.{name}") for name in ("sales", "units")}

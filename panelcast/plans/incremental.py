@@ -20,7 +20,7 @@ from panelcast.sources.ledger import Ledger
 from panelcast.sources.schemas import FEED_SCHEMA, SCHEMAS
 from panelcast.sources.storage import child
 from panelcast.sources.versioned import Batch, VersionedTable, empty_table, period_label
-from panelcast.sources.workspace import materialize, scratch_path, working_table
+from panelcast.sources.workspace import materialize, scratch_path, tidy, working_table
 
 LATE_FEED = "late feed"
 
@@ -134,11 +134,13 @@ def open_history(plan: DeliveryPlan, output_dir: str | None) -> StoredHistory:
     return stored
 
 
+@tidy
 def restated_figures(plan: DeliveryPlan) -> DataFrame:
-    """The plan's unrounded dashboard figures for the delivered quarters."""
-    return materialize(plan.measures.filter(F.col("date").isin(*plan.settings.quarters)))
+    """A fresh plan's unrounded dashboard figures for the delivered quarters."""
+    return materialize(plan.only("measures").filter(F.col("date").isin(*plan.settings.quarters)))
 
 
+@tidy
 def upsert_dashboard_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -57,7 +57,7 @@ class Plan:
 
     A plan without ``goals`` keeps every stage for whoever may ask next. With them, only these stages may be asked for,
     and each scratch table is removed as soon as the last stage that reads it is stored. Use such a plan in a ``with``
-    block, at whose end the rest goes too.
+    block, at whose end the rest goes too. A job whose result outlives the plan calls ``finish`` or ``only`` instead.
     """
 
     def __init__(
@@ -130,6 +130,25 @@ class Plan:
             ]
             return [build.result() for build in builds]
 
+    def finish(self, *names: str) -> list[Any]:
+        """The named stages of a plan that has built nothing yet, as its sole goals.
+
+        Tables on the way are removed as early as possible. Those that the stages still read become the caller's, as
+        if it had made them itself. An error leaves none.
+        """
+        if self.results:
+            raise ValueError("the plan has already built stages, whose readers it does not know")
+        self.goals = names
+        with self:
+            results = self.gather(*names)
+            for scratch in self._scratch.values():
+                scratch.leave_to_caller()
+            return results
+
+    def only(self, name: str) -> Any:
+        """``finish`` for a single stage."""
+        return self.finish(name)[0]
+
     def _needed(self) -> set[str]:
         """The goals, and all that they read through stages which are not stored, or not yet."""
         needed, waiting = set(), set(self.goals)

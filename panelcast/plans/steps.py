@@ -13,7 +13,7 @@ from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.outputs import write_table
 from panelcast.sources.storage import child
-from panelcast.sources.workspace import output_folder
+from panelcast.sources.workspace import output_folder, tidy
 
 
 def load_site_register(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,14 +55,16 @@ def site_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return assigned.select(*sites.SITE_COLUMNS, "segment", "calibration")
 
 
+@tidy
 def site_quarter_sales(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the current year's imputed panel to quarters per site and pack."""
     return ProjectionPlan.over(spark, input_dir, settings).unstored("site_sales")
 
 
+@tidy
 def ratio_parameters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate sales per unit of site income for each quarter, segment and pack of the calibration city."""
-    return ProjectionPlan.over(spark, input_dir, settings).ratio_model.parameters()
+    return ProjectionPlan.over(spark, input_dir, settings).only("ratio_model").parameters()
 
 
 def city_universe(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,18 +72,21 @@ def city_universe(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return ProjectionPlan.over(spark, input_dir, settings).unstored("city_sizes")
 
 
+@tidy
 def donor_market(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the quarterly pack sales of every panel city that can serve as a donor, with its tier and size."""
     return ProjectionPlan.over(spark, input_dir, settings).unstored("donor_sales")
 
 
+@tidy
 def nearest_donors(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find for every city the donors of its tier that are closest in drug income; all tied donors stay."""
     plan = ProjectionPlan.over(spark, input_dir, settings)
-    pairs = donors.donor_pairs(plan.donor_matches, plan.donor_cities)
+    pairs = donors.donor_pairs(*plan.finish("donor_matches", "donor_cities"))
     return pairs.select(*PLACE, "tier", "est", "donor_province", "donor_city", "donor_est", "est_gap", "slope")
 
 
+@tidy
 def donor_slope_cap(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give, in one row, the exact quantile at which donor slopes are capped, and the slopes' count and range."""
     plan = ProjectionPlan.over(spark, input_dir, settings)
@@ -114,12 +119,12 @@ def load_partner_results(spark: SparkSession, input_dir: str, settings: Settings
 
 def delivery_base(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe the priced projection outside partner cities by product, pack and corporation, before any correction."""
-    return delivery.summed(DeliveryPlan.over(spark, input_dir, settings).own_rows)
+    return delivery.summed(DeliveryPlan.over(spark, input_dir, settings).only("own_rows"))
 
 
 def national_rollup(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum the all-city result into national rows, without adjustment factors."""
-    return delivery.national(DeliveryPlan.over(spark, input_dir, settings).city_delivery)
+    return delivery.national(DeliveryPlan.over(spark, input_dir, settings).only("city_delivery"))
 
 
 def history_extrapolation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,9 +134,9 @@ def history_extrapolation(spark: SparkSession, input_dir: str, settings: Setting
 
 def pack_daily_dose(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the daily dose of each delivered pack by its cleaned name, and add the matches made by hand."""
-    return DeliveryPlan.over(spark, input_dir, settings).daily_doses
+    return DeliveryPlan.over(spark, input_dir, settings).only("daily_doses")
 
 
 def dashboard_measures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add category, English geography and patient days to the delivery, and turn its four measures into rows."""
-    return DeliveryPlan.over(spark, input_dir, settings).measures
+    return DeliveryPlan.over(spark, input_dir, settings).only("measures")

@@ -15,23 +15,26 @@ from panelcast.operators.joins import side_by_side
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.projection import MultiMarketPlan, ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.workspace import tidy
 
 EARLY_DELIVERY_DELAY = timedelta(days=14)
 
 
+@tidy
 def stage_reconciliation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each city's quarterly sales through panel, imputation, projection, pricing and delivery."""
     plan = DeliveryPlan.over(spark, input_dir, settings, shared={"projection": True})
-    delivered = plan.city_delivery.withColumnRenamed("date", "quarter")
     stages = {
-        "panel_sales": plan.panel,
-        "imputed_sales": plan.imputed,
-        "projected_sales": plan.projection,
-        "priced_sales": plan.priced,
-        "delivered_sales": delivered,
+        "panel_sales": "panel",
+        "imputed_sales": "imputed",
+        "projected_sales": "projection",
+        "priced_sales": "priced",
+        "delivered_sales": "city_delivery",
     }
+    *earlier, delivered = plan.finish(*stages.values())
+    results = [*earlier, delivered.withColumnRenamed("date", "quarter")]
     keys = ("quarter", *PLACE)
-    amounts = [rows.select(*keys, F.col("sales").alias(name)) for name, rows in stages.items()]
+    amounts = [rows.select(*keys, F.col("sales").alias(name)) for name, rows in zip(stages, results)]
     return side_by_side(amounts, keys).filter(F.col("quarter").startswith(settings.current_year))
 
 
@@ -40,7 +43,7 @@ def dropped_delivery_rows(spark: SparkSession, input_dir: str, settings: Setting
 
     'dosage_units' usually means that the pack master has no size for the pack, so all of its sales are lost.
     """
-    corrected = DeliveryPlan.over(spark, input_dir, settings).corrected
+    corrected = DeliveryPlan.over(spark, input_dir, settings).only("corrected")
     return corrected.withColumn("missing_measure", delivery.missing_measure()).dropna(subset="missing_measure")
 
 
@@ -68,24 +71,28 @@ def rule_effects(unadjusted: DataFrame, analyst_rules: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def adjustment_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what each manual adjustment did to the delivery, and which rules are unused or shadowed by earlier ones."""
     plan = DeliveryPlan.over(spark, input_dir, settings)
-    return rule_effects(plan.unadjusted, plan.tables["analyst_rules"])
+    return rule_effects(plan.only("unadjusted"), plan.tables["analyst_rules"])
 
 
+@tidy
 def partner_comparison(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the own projection with the partner's figures, in the cities where the partner's replace it."""
     plan = DeliveryPlan.over(spark, input_dir, settings)
     keys = ("city", "quarter", "molecule")
-    own = plan.priced.filter(F.col("quarter").isin(*settings.quarters)).select(*keys, F.col("sales").alias("own_sales"))
-    renamed = plan.partner_rows.withColumnsRenamed({"date": "quarter", "molecule_desc": "molecule"})
+    priced, partner_rows = plan.finish("priced", "partner_rows")
+    own = priced.filter(F.col("quarter").isin(*settings.quarters)).select(*keys, F.col("sales").alias("own_sales"))
+    renamed = partner_rows.withColumnsRenamed({"date": "quarter", "molecule_desc": "molecule"})
     partner = renamed.select(*keys, F.zeroifnull("sales").alias("partner_sales"))
     partner_cities = rules.listed_cities(plan.tables["analyst_rules"], "partner_city")
     compared = side_by_side([side.join(partner_cities, "city", "semi") for side in (own, partner)], keys)
     return compared.withColumn("ratio", share("own_sales", F.col("partner_sales")))
 
 
+@tidy
 def restatement_report(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, delay: timedelta = EARLY_DELIVERY_DELAY
 ) -> DataFrame:
@@ -96,7 +103,7 @@ def restatement_report(
     plan = ProjectionPlan.over(spark, input_dir, settings)
     is_early = F.col("received_at") < F.lit(settings.closing_time + delay)
     feed = plan.lines.withColumn("market", F.explode(F.array(F.when(is_early, "early"), F.lit("final"))))
-    totals = MultiMarketPlan(spark, ChainMap({"panel_feed": feed}, plan.tables), settings).city_totals
+    totals = MultiMarketPlan(spark, ChainMap({"panel_feed": feed}, plan.tables), settings).only("city_totals")
 
     def of(edition: str, name: str) -> Column:
         return F.max(F.when(F.col("market") == edition, F.col(name))).alias(f"{edition}_{name}")

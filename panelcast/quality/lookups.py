@@ -13,7 +13,7 @@ from panelcast.operators.similar_names import closest_names
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 
 def lookup_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,6 +54,7 @@ def unmatched_pack_report(spark: SparkSession, input_dir: str, settings: Setting
     return report.fillna(False, flags).filter(~F.least(*flags)).select("packid", "sites", "sales", *flags)
 
 
+@tidy
 def dose_match_suggestions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, max_distance: int = 3
 ) -> DataFrame:
@@ -87,6 +88,7 @@ def likely_remaps(feed: DataFrame, master: DataFrame) -> DataFrame:
     return suggested.select("packid", "suggested_packid", "sites", "shared_sites")
 
 
+@tidy
 def suggest_pack_remaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest the listed pack behind each retired or mistyped feed code, where over half of its sites point to one."""
     tables = Inputs(spark, input_dir)

@@ -13,7 +13,7 @@ from panelcast.operators.quantiles import exact_quantile
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 PACK_QUARTER = ("packid", "quarter")
 OUTLIER_FACTOR = 3
@@ -36,11 +36,13 @@ def outlying_rows(panel: DataFrame) -> DataFrame:
     return join_on(prices, usual, PACK_QUARTER).filter(deviation("median_price").isNotNull())
 
 
+@tidy
 def price_outliers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag panel rows priced above three times, or below a third of, their pack's median in the quarter."""
     return outlying_rows(ProjectionPlan.over(spark, input_dir, settings).unstored("panel"))
 
 
+@tidy
 def approx_price_bands(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the low, middle and high line price of each pack and quarter, from sketches of the whole feed."""
     lines = priced_lines(Inputs(spark, input_dir)["panel_feed"], settings)

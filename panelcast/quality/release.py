@@ -44,4 +44,5 @@ def failed_cells(measures: DataFrame, history: DataFrame, extrapolated: DataFram
 def dashboard_release_check(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List dashboard figures that are unlabelled, missing, counted twice or changed since they were delivered."""
     plan = DeliveryPlan.over(spark, input_dir, settings)
-    return failed_cells(plan.measures, plan.tables["dashboard_history"], plan.extrapolated, settings)
+    measures, extrapolated = plan.finish("measures", "extrapolated")
+    return failed_cells(measures, plan.tables["dashboard_history"], extrapolated, settings)

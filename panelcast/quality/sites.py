@@ -13,11 +13,13 @@ from panelcast.operators.sites import with_segment_key
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.workspace import tidy
 
 
+@tidy
 def site_geography_conflicts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the sales that the sample projection ignores because their site reported them from another place."""
-    imputed, universe = ProjectionPlan.over(spark, input_dir, settings).gather("imputed", "site_universe")
+    imputed, universe = ProjectionPlan.over(spark, input_dir, settings).finish("imputed", "site_universe")
     reported = (
         imputed.filter(F.col("year") == settings.current_year)
         .groupBy("pchc", *GEOGRAPHY)
@@ -29,6 +31,7 @@ def site_geography_conflicts(spark: SparkSession, input_dir: str, settings: Sett
     return conflicts.select("pchc", *GEOGRAPHY, *site, "quarters", "sales")
 
 
+@tidy
 def unprojected_sites(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sites of panel cities that get no estimate for want of a segment with a slope or an income above 0.
 
@@ -72,6 +75,7 @@ def identity_clusters(register: DataFrame) -> DataFrame:
     return connected_components(codes, shared_name_links(register)).toDF("pchc", "cluster_code", "cluster_size")
 
 
+@tidy
 def site_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the codes that denote one site, which the projection would otherwise count several times."""
     return identity_clusters(Inputs(spark, input_dir)["site_register"])

@@ -14,12 +14,13 @@ from panelcast.operators.joins import join_on, stack
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, tidy
 
 # Sketches of 2**13 registers count distinct values with a standard error of about 1%.
 SKETCH_BITS = 13
 
 
+@tidy
 def panel_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which share of sites and of drug income the sample covers, by city, province and nation."""
     plan = ProjectionPlan.over(spark, input_dir, settings, shared={"panel": False})
@@ -57,7 +58,7 @@ def imputation_share(spark: SparkSession, input_dir: str, settings: Settings = D
 
 def price_source_mix(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much projected sales is priced at each fallback level, and how much (level 0) is dropped unpriced."""
-    quoted = pricing.with_price(*ProjectionPlan.over(spark, input_dir, settings).gather("projection", "price_book"))
+    quoted = pricing.with_price(*ProjectionPlan.over(spark, input_dir, settings).finish("projection", "price_book"))
     group = ("quarter", "province", "flag")
     levels = quoted.groupBy(*group, "level").agg(F.count("*").alias("row_count"), *totals("sales"))
     return levels.withColumn("sales_share", F.try_divide("sales", F.sum("sales").over(Window.partitionBy(*group))))
@@ -69,14 +70,14 @@ def donor_reliance(spark: SparkSession, input_dir: str, settings: Settings = DEF
     ``leverage`` is projected sales per unit of the donor's own panel sales. Where it
     is high, one site's reporting error is multiplied into the national figure.
     """
-    plan = ProjectionPlan.over(spark, input_dir, settings)
+    targets, sales = ProjectionPlan.over(spark, input_dir, settings).finish("donor_targets", "donor_sales")
 
     def by_sign(name: str) -> list[Column]:
         parts = {"positive": F.greatest(name, F.lit(0.0)), "negative": F.least(name, F.lit(0.0))}
         return [F.sum(part).alias(f"{sign}_{name}") for sign, part in parts.items()]
 
-    demand = plan.donor_targets.groupBy(*DONOR_INCOME).agg(F.count("*").alias("cities"), *by_sign("slope"))
-    donors = plan.donor_sales.withColumnRenamed("est", "donor_est").groupBy(*DONOR_INCOME, *PLACE)
+    demand = targets.groupBy(*DONOR_INCOME).agg(F.count("*").alias("cities"), *by_sign("slope"))
+    donors = sales.withColumnRenamed("est", "donor_est").groupBy(*DONOR_INCOME, *PLACE)
     supply = donors.agg(F.sum("sales").alias("panel_sales"), *by_sign("sales"))
     projected = F.expr("positive_slope * positive_sales + negative_slope * negative_sales")
     return join_on(supply, demand, DONOR_INCOME).select(

@@ -12,14 +12,16 @@ from panelcast.operators.pricing import has_volume
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.workspace import tidy
 
 RANKING_DECIMALS = 4
 EFFECT_NOISE = 1e-6
 
 
+@tidy
 def site_potential(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate quarterly market sales for every single site of the sampled cities, for field-force targeting."""
-    return ProjectionPlan.over(spark, input_dir, settings).ratio_model.site_sales()
+    return ProjectionPlan.over(spark, input_dir, settings).only("ratio_model").site_sales()
 
 
 def leading_products(delivery: DataFrame, top: int) -> DataFrame:
@@ -39,7 +41,7 @@ def product_share_ranking(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, top: int = 10
 ) -> DataFrame:
     """Rank the leading products of each city and quarter in the all-city result."""
-    return leading_products(DeliveryPlan.over(spark, input_dir, settings).city_delivery, top)
+    return leading_products(DeliveryPlan.over(spark, input_dir, settings).only("city_delivery"), top)
 
 
 def running_totals(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from panelcast.functions.amounts import total, totals
 from panelcast.operators import donors, rules
 from panelcast.operators.imputation import SITE_SALES_KEY
 from panelcast.operators.joins import join_on, stack
+from panelcast.operators.ratio_model import RatioModel
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
@@ -22,24 +23,24 @@ class TracedDelivery(DeliveryPlan):
     """A delivery whose rows carry their sales in parts. Filters and lookups treat a row as they always do."""
 
     @shared_stage
-    def site_sales(self) -> DataFrame:
+    def site_sales(self, imputed: DataFrame) -> DataFrame:
         """Sales per site, quarter and pack, and how much of them is observed and imputed."""
         parts = [total(F.expr(f"if(flag1 = {flag}, sales, 0)")).alias(name) for flag, name in enumerate(PANEL_PARTS)]
-        current = self.imputed.filter(F.col("year") == self.settings.current_year)
+        current = imputed.filter(F.col("year") == self.settings.current_year)
         return current.groupBy(*SITE_SALES_KEY).agg(*totals("sales"), *parts)
 
     @shared_stage
-    def sampled_cities(self) -> DataFrame:
+    def sampled_cities(self, ratio_model: RatioModel) -> DataFrame:
         """The sampled cities' projection, with the parts of the site sales that it keeps and the estimated rest."""
-        kept = self.ratio_model.observations().filter("sales > 0").groupBy(*PROJECTION_KEY)
+        kept = ratio_model.observations().filter("sales > 0").groupBy(*PROJECTION_KEY)
         parts = kept.agg(*[F.sum(F.col("copies") * F.col(name)).alias(name) for name in PANEL_PARTS])
-        return join_on(self.ratio_model.city_estimates(), parts, PROJECTION_KEY, "left")
+        return join_on(ratio_model.city_estimates(), parts, PROJECTION_KEY, "left")
 
     @stage
-    def projection(self) -> DataFrame:
+    def projection(self, donor_targets: DataFrame, donor_sales: DataFrame, sampled_cities: DataFrame) -> DataFrame:
         """The sampled cities, and the others with all their sales from donors."""
-        borrowed = donors.project_unsampled(self.donor_targets, self.donor_sales)
-        return stack([self.sampled_cities, borrowed.withColumn("donor_sales", F.col("sales"))])
+        borrowed = donors.project_unsampled(donor_targets, donor_sales)
+        return stack([sampled_cities, borrowed.withColumn("donor_sales", F.col("sales"))])
 
     @stage
     def partner_rows(self) -> DataFrame:
@@ -50,7 +51,7 @@ class TracedDelivery(DeliveryPlan):
 def delivery_provenance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each delivered product's sales into observed, imputed, estimated, donor, partner and adjusted amounts."""
     plan = TracedDelivery.over(spark, input_dir, settings)
-    rows = rules.with_factor(plan.unadjusted, plan.tables["analyst_rules"])
+    rows = rules.with_factor(plan.only("unadjusted"), plan.tables["analyst_rules"])
     return rows.groupBy(*PLACE, "date", "prod_desc").agg(
         *totals(*PARTS),
         F.expr("sum(sales * (factor - 1)) AS adjustment_sales"),

@@ -104,6 +104,12 @@ class Scratch:
                 self._outer._tables[name] = table
         return result
 
+    def leave_to_caller(self) -> None:
+        """Pass all tables on to the step that is collecting now, if there is one."""
+        tables, self._tables = self._tables, {}
+        if heir := _owner.get():
+            heir._tables |= tables
+
 
 @contextlib.contextmanager
 def working_tables() -> Iterator[Scratch]:

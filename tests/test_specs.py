@@ -27,12 +27,14 @@ STATED_JOBS = [job for job in JOBS if job.__name__ in spec_names() and job is no
 def results(request, spark, damaged_dir):
     """Finished runs of the selected jobs. To save time they run side by side and build common stages once."""
     selected = [test.callspec.params["job"] for test in request.session.items if "results" in test.fixturenames]
-    common_stages = {}
+    # Built beforehand, so that no job owns their tables and removes them.
+    common = DeliveryPlan.over(spark, damaged_dir)
+    common.gather("measures", "imputed")
 
     def over(plan_type, spark, input_dir, *settings, **options):
         plan = plan_type(spark, Inputs(spark, input_dir), *settings, **options)
         if not options and plan_type in (ProjectionPlan, DeliveryPlan):
-            plan.results = common_stages
+            plan.results, plan.finish = common.results, plan.gather
         return plan
 
     with mock.patch.object(Plan, "over", classmethod(over)), ThreadPoolExecutor(4) as pool:

@@ -7,11 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.models.calibration import calibration_rank_correlation
 from panelcast.plans.handover import export_client_files
 from panelcast.plans.markets import all_markets_run
 from panelcast.plans.outputs import adjusted_delivery
 from panelcast.plans.quarterly import quarterly_run
 from panelcast.plans.stages import Plan, shared_stage, stage
+from panelcast.quality.audits import stage_reconciliation
+from panelcast.reports.provenance import delivery_provenance
 from panelcast.sources.workspace import materialize, scratch_path, tidy, working_tables
 from tests.builders import delivered, line, site, values, write_inputs
 
@@ -80,6 +83,56 @@ def test_a_table_goes_when_its_last_reader_is_stored(spark, new_tables):
     assert (seen, new_tables()) == ({"both": 2, "last": 1}, 0)
 
 
+class Steps(Plan):
+    @shared_stage
+    def first(self):
+        return self.spark.range(3)
+
+    @shared_stage
+    def second(self, first):
+        return first.selectExpr("id + 10 AS id")
+
+    @stage
+    def view(self, second):
+        return second.filter("id > 10")
+
+    @stage
+    def broken(self, second):
+        raise OSError("unreadable")
+
+
+def test_a_finished_plan_leaves_its_caller_only_what_the_goals_read(spark, new_tables):
+    with working_tables():
+        view = Steps(spark, {}).only("view")
+        assert (new_tables(), values(view, "id")) == (1, [11, 12])
+    assert new_tables() == 0
+
+
+def test_a_plan_that_cannot_finish_leaves_nothing(spark, new_tables):
+    with pytest.raises(OSError, match="unreadable"):
+        Steps(spark, {}).finish("view", "broken")
+    assert new_tables() == 0
+
+
+def test_a_plan_in_use_keeps_the_stages_that_it_gave_out(spark):
+    plan = Steps(spark, {})
+    first = plan.first
+    with pytest.raises(ValueError, match="already built"):
+        plan.only("view")
+    assert first.count() == 3
+
+
+@pytest.mark.parametrize("job", [delivery_provenance, stage_reconciliation, calibration_rank_correlation])
+def test_a_report_leaves_exactly_the_tables_that_it_reads(spark, new_tables, small_dir, job):
+    folder = Path(scratch_path(spark)).parent.name
+    with working_tables():
+        result = job(spark, small_dir)
+        read = {Path(file).parent for file in result.inputFiles() if Path(file).parent.parent.name == folder}
+        assert new_tables() == len(read) > 0
+        assert result.collect()
+    assert new_tables() == 0
+
+
 @pytest.mark.parametrize("job", [adjusted_delivery, export_client_files, all_markets_run, quarterly_run])
 def test_a_job_that_writes_its_result_leaves_no_working_table(spark, new_tables, tmp_path, job):
     tables = {"panel_feed": [line()], "site_register": [site("S1")], "partner_results": [delivered()]}
