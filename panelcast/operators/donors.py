@@ -22,9 +22,8 @@ DONOR_INCOME = (*DONOR_POOL, "donor_est")
 
 def tier_table(city_tiers: DataFrame, settings: Settings) -> DataFrame:
     """The distinct tiers of each listed city. Blank entries only matter for a city that has no other."""
-    known = city_tiers.dropna(subset="city_tier").select("city", F.col("city_tier").alias("tier")).distinct()
-    listed = join_on(city_tiers.select("city").distinct(), known, ["city"], "left")
-    return listed.fillna({"tier": settings.blank_tier})
+    listed = city_tiers.groupBy("city").agg(F.collect_set("city_tier").alias("tiers"))
+    return listed.select("city", F.explode_outer("tiers").alias("tier")).fillna({"tier": settings.blank_tier})
 
 
 def city_sizes(master: DataFrame, tiers: DataFrame, settings: Settings) -> DataFrame:

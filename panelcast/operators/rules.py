@@ -16,6 +16,8 @@ from panelcast.functions.ordering import first_known
 from panelcast.operators.joins import join_on
 
 ADJUSTMENT_CONDITIONS = ("city", "pack_id", "prod_desc")
+# The kinds of rules that set a corporation, in the order in which they apply, and the column that each one matches.
+CORPORATION_RULES = {"product_corp": "prod_desc", "corp_rename": "corp_desc"}
 
 
 def listed_cities(rules: DataFrame, kind: str) -> DataFrame:
@@ -47,10 +49,16 @@ def _with_blanks(names: Sequence[str]) -> Column:
 
 def correct_corporations(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Reassign products to their owners, then rename corporations. An unnamed product has no known owner."""
+    subjects = {
+        kind: F.struct(F.lit(kind).alias("kind"), F.col(key).alias("name")) for kind, key in CORPORATION_RULES.items()
+    }
+    own_subject = F.coalesce(*[F.when(F.col("kind") == kind, subject) for kind, subject in subjects.items()])
+    complete = rules.withColumn("subject", own_subject).filter(F.isnotnull("subject.name"))
+    winners = complete.groupBy("subject").agg(F.min_by(F.struct("new_corp"), "rule_no").alias("rule"))
     rows = rows.withColumn("corp_desc", F.when(F.isnotnull("prod_desc"), F.col("corp_desc")))
-    for kind, key in (("product_corp", "prod_desc"), ("corp_rename", "corp_desc")):
-        ruled = rows.join(winning_rules(rules, kind, [key], ["new_corp"]), key, "left")
-        rows = ruled.withColumn("corp_desc", _where_ruled(F.col("rule.new_corp"), "corp_desc")).drop("rule")
+    for subject in subjects.values():
+        ruled = rows.withColumn("subject", subject).join(winners, "subject", "left")
+        rows = ruled.withColumn("corp_desc", _where_ruled(F.col("rule.new_corp"), "corp_desc")).drop("subject", "rule")
     return rows
 
 
@@ -60,10 +68,10 @@ def reprice(rows: DataFrame, rules: DataFrame) -> DataFrame:
     A row that might be such a one, but for its own missing city or code, gets unknown volumes.
     """
     keys = ("city", "pack_id")
-    fixed_prices = winning_rules(rules, "reprice", keys, ["price", "pack_size"])
-    variants = fixed_prices.select(F.inline(_with_blanks(keys)), "rule")
-    price = F.when(F.isnotnull("city") & F.isnotnull("pack_id"), F.col("rule.price"))
-    lookup = variants.groupBy(*keys).agg(F.min(F.struct(price.alias("price"), "rule.pack_size")).alias("rule"))
+    complete = rules.filter(F.col("kind") == "reprice").dropna(subset=list(keys))
+    variants = complete.select(F.inline(_with_blanks(keys)), "rule_no", "price", "pack_size")
+    price = F.when(F.isnotnull("city") & F.isnotnull("pack_id"), F.col("price")).alias("price")
+    lookup = variants.groupBy(*keys).agg(F.min_by(F.struct(price, "pack_size"), "rule_no").alias("rule"))
     units = F.try_divide("sales", "rule.price")
     volumes = {"units": units, "dosage_units": units * F.col("rule.pack_size")}
     ruled = join_on(rows, lookup, keys, "left")

@@ -113,9 +113,7 @@ def _publish(
     output: Output, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:
     path = child(output_folder(spark, output.name, input_dir, output_dir), output.name)
-    # Sorting by range reads its input twice, first for a sample.
-    shared = {output.stage: bool(output.order)}
-    with DeliveryPlan.over(spark, input_dir, settings, shared=shared, goals=[output.stage]) as plan:
+    with DeliveryPlan.over(spark, input_dir, settings, shared={output.stage: False}, goals=[output.stage]) as plan:
         return write_table(getattr(plan, output.stage), path, output.order)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import functools
 import re
+import threading
 from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.errors import AnalysisException
@@ -66,10 +67,12 @@ class Inputs(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: threading.Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened.setdefault(name, without_nan(self.as_received(name)))
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = without_nan(self.as_received(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

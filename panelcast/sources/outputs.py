@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.ordering import ascending
+from panelcast.sources.workspace import is_small, working_table
 
 
 def sorted_for_writing(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -19,7 +20,16 @@ def sorted_for_writing(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path``, sorted by ``order`` with nulls last, and return it as read back."""
-    rows = sorted_for_writing(frame, ascending(order)) if order else frame
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the Parquet table at ``path``, sorted by ``order`` with nulls last, and return it as read back.
+
+    Sorting by range reads its input twice, first for a sample, so the rows are stored beforehand. If they turn out
+    small enough to broadcast, they need no ranges and become a single file.
+    """
+    if order:
+        with working_table(frame) as stored:
+            keys = ascending(order)
+            rows = stored.coalesce(1).orderBy(*keys) if is_small(stored) else sorted_for_writing(stored, keys)
+            rows.write.mode("overwrite").parquet(path)
+    else:
+        frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
