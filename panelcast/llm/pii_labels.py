@@ -10,7 +10,7 @@ import functools
 import random
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +23,20 @@ from panelcast.llm.pii_patterns import Span, pattern_spans
 PASSAGE_CHARS = 240
 PASSAGES_PER_DOCUMENT = 2
 
-# In these templates, # is a digit, % a number below 256, ^ a hexadecimal digit, ~ a letter or digit, and & a word.
+# In these templates, # is a digit, % a number below 256, ^ a hexadecimal digit, ~ a letter or digit, & a word
+# and * a capitalised word.
 WRITINGS = {
     "email": "&@&.com|&.&@&.org|&.##@&#.&.com|&_&%@&.co.uk|& [at] & [dot] com|&(at)&(dot)org|&.&[at]&.net|& (at) &.de",
     "ip": "%.%.%.%|%.%.%.%|%[.]%[.]%[.]%|^^^^:^^^:^^^^:^:^^^^:^^^^:^^^:^^^^|^^^^:^^^::^^^^:^^^^",
     "card": "################|#### #### #### ####|####-####-####-####|#### ###### #####|####.####.####.####",
     "phone": "+# (###) ###-####|+## ## #### ####|+###########|(###) ###-####|###-###-####|###.###.####|####/#######",
 }
+# Kinds without a standard pattern, learnt on request: names after a title, street addresses and account numbers.
+FURTHER_WRITINGS = {
+    "name": "Mr. * *|Mrs. * *|Ms. * *|Dr. * *|Herr * *|Frau * *|Mme * *|Sra. * *",
+    "address": "% * Street, * #####|% * Road, * #####|*straße %, ##### *|% rue *, ##### *|Calle * %, ##### *",
+    "account": "DE## #### #### #### #### ##|ES## #### #### #### #### ####|DE####################|AT##################",
+}
 LOOK_ALIKES = (
     "####-##-##|##.##.####|#/##/####|##:##|##:##:##|####|####-####|(####)|%|% % %|%, %, %|#,###,###.##|$%.##|#.#####|"
     "+%|v#.%.#|#.#.#|#####|########|###-#-##-######-#|@&|& @ %|&.&|www.&.com|https://&.org/&/%|at &|(&)|[&]|[%]|&_&|"
@@ -49,17 +56,20 @@ def invented(templates: str, words: list[str], chance: random.Random) -> str:
         "^": "0123456789abcdef",
         "~": string.ascii_letters + string.digits,
         "&": words,
+        "*": [word.capitalize() for word in words],
     }
     return "".join(str(chance.choice(choices.get(mark, mark))) for mark in chance.choice(templates.split("|")))
 
 
-def _planted(passage: str, spans: list[Span], chance: random.Random) -> tuple[str, list[Span]]:
+def _planted(
+    passage: str, spans: list[Span], writings: Mapping[str, str], chance: random.Random
+) -> tuple[str, list[Span]]:
     """The passage with one more value after one of its words or at its start, and with its spans moved to fit."""
     gaps = [0, *(gap.start() for gap in re.finditer(r"(?<=[^\W\d])(?:[.,;:!?]*\s|\Z)", passage))]
     place = chance.choice([gap for gap in gaps if not any(span.start < gap < span.end for span in spans)])
-    kind = chance.choice([*WRITINGS, None, None, None])
+    kind = chance.choice([*writings, None, None, None])
     words = re.findall(r"[^\W\d_]{2,10}", passage.lower()) or ["info"]
-    value = invented(WRITINGS.get(kind, LOOK_ALIKES), words, chance)
+    value = invented(writings.get(kind, LOOK_ALIKES), words, chance)
     added = f" {value}" if place else f"{value} "
     shifts = [len(added) * (span.start >= place) for span in spans]
     moved = [Span(span.kind, span.start + shift, span.end + shift) for span, shift in zip(spans, shifts)]
@@ -67,7 +77,7 @@ def _planted(passage: str, spans: list[Span], chance: random.Random) -> tuple[st
     return passage[:place] + added + passage[place:], moved + [Span(kind, start, start + len(value))] * bool(kind)
 
 
-def _passages(text: str, seed: int) -> Iterator[dict]:
+def _passages(text: str, seed: int, writings: Mapping[str, str]) -> Iterator[dict]:
     """Labelled passages of a text. The first lies at a digit or an at sign, if there is any, and no span is cut."""
     chance, spans = random.Random(f"{seed} {text}"), pattern_spans(text)
     marks = [mark.start() for mark in re.finditer("[0-9]+|@", text)]
@@ -78,22 +88,26 @@ def _passages(text: str, seed: int) -> Iterator[dict]:
         start, end = min([start, *(span.start for span in inside)]), max([end, *(span.end for span in inside)])
         passage, labels = text[start:end], [Span(span.kind, span.start - start, span.end - start) for span in inside]
         for _ in range(chance.randint(1, 4)):
-            passage, labels = _planted(passage, labels, chance)
+            passage, labels = _planted(passage, labels, writings, chance)
         yield {"text": passage, "spans": labels}
 
 
-def _label(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _label(batches: Iterable[pa.RecordBatch], seed: int, writings: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        passages = [passage for text in batch["text"].to_pylist() for passage in _passages(text, seed)]
+        passages = [passage for text in batch["text"].to_pylist() for passage in _passages(text, seed, writings)]
         yield pa.RecordBatch.from_pylist(passages, _LABELLED)
 
 
-def weak_labels(docs: DataFrame, documents: int = 4000, seed: int = 0) -> DataFrame:
+def weak_labels(
+    docs: DataFrame, documents: int = 4000, seed: int = 0, writings: Mapping[str, str] = WRITINGS
+) -> DataFrame:
     """Passages as ``text`` with their ``spans``, from about ``documents`` rows that are chosen by a hash.
 
+    ``writings`` gives the templates of each kind to plant. A model learns those that its ``Training.kinds`` name.
+
     The same rows and ``seed`` give the same passages, however they are partitioned. Null and empty texts give none, and
     other columns than ``doc_id`` and ``text`` are ignored.
     """
     chosen = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(max(docs.count(), 1))) < documents
     texts = docs.filter(chosen).select(F.make_valid_utf8("text").alias("text")).filter("text != ''")
-    return texts.mapInArrow(functools.partial(_label, seed=seed), from_arrow_schema(_LABELLED))
+    return texts.mapInArrow(functools.partial(_label, seed=seed, writings=writings), from_arrow_schema(_LABELLED))

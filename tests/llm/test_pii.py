@@ -18,7 +18,7 @@ from panelcast.llm import pii
 from panelcast.llm.char_tagger import KNEE, Tagger, symbols_of
 from panelcast.llm.jobs import personal_data, read_table
 from panelcast.llm.pii import Reading, Training, find_personal_data, fit_tagger, mask_personal_data, model_spans
-from panelcast.llm.pii_labels import weak_labels
+from panelcast.llm.pii_labels import FURTHER_WRITINGS, WRITINGS, weak_labels
 from panelcast.llm.pii_patterns import KINDS, pattern_spans
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rows_of
 
@@ -133,6 +133,24 @@ def test_held_out_spans_are_found_exactly(spark, medium_dir, tagger):
     assert len(wanted) > 300 and len(wanted & found) > 0.92 * max(len(wanted), len(found))
 
 
+def test_held_out_names_addresses_and_accounts_are_found_on_request(spark, medium_dir):
+    docs, writings = read_table(spark, medium_dir, "documents"), WRITINGS | FURTHER_WRITINGS
+    training = Training(kinds=tuple(writings), hidden=24, features=12, steps=1200)
+    model = fit_tagger(weak_labels(docs.filter("doc_id % 5 != 0"), writings=writings), training)
+    rows = weak_labels(docs.filter("doc_id % 5 = 0"), seed=1, writings=writings).collect()
+    learnt = model_spans([row.text for row in rows], model)
+    for kind in FURTHER_WRITINGS:
+        wanted, found = (
+            {(n, *span) for n, spans in enumerate(lists) for span in spans if span.kind == kind}
+            for lists in ([row.spans for row in rows], learnt)
+        )
+        assert len(wanted) > 50 and len(wanted & found) > 0.85 * max(len(wanted), len(found)), kind
+
+    text = "the note of Dr. Marten Hale and the house at 12 Linden Street, Ashton 40231 in the end"
+    masked = mask_personal_data(find_personal_data(frame(spark, [(1, text)]), model))
+    assert masked.first().text == "the note of <NAME> and the house at <ADDRESS> in the end"
+
+
 def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     address = "marten [at] example [dot] com"
     texts = [f"{prose(1, 99)[-before:]} {address} {prose(2, 30)}" for before in range(400, 460)]
