@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from panelcast.llm import char_tagger
 from panelcast.llm.batches import cuts_by_weight, text_slices, unpacked
 from panelcast.llm.char_tagger import Tagger, symbols_of
-from panelcast.llm.pii_patterns import KINDS, Span, is_card, pattern_spans
+from panelcast.llm.pii_patterns import KINDS, Span, is_card, is_phone, pattern_spans
 from panelcast.sources.workspace import working_table
 
 SLICE_BYTES = 1 << 21
@@ -130,8 +130,11 @@ def _additions(text: str, learnt: list[Span], standard: list[Span]) -> Iterator[
     covered = {place for span in standard for place in range(span.start, span.end)}
     for span in learnt:
         is_news = any(text[place].isalnum() and place not in covered for place in range(span.start, span.end))
-        if is_news and (span.kind != "card" or is_card(text[span.start : span.end])):
-            yield span
+        found = text[span.start : span.end]
+        if is_news and (span.kind != "card" or is_card(found)):
+            # The model is poor at counting digits, which is all that tells some cards from phone numbers.
+            is_mistaken = span.kind == "phone" and is_card(found) and not is_phone(found)
+            yield span._replace(kind="card") if is_mistaken else span
 
 
 def _all_spans(texts: pa.Array, tagger: Tagger, reading: Reading) -> Iterator[list[tuple]]:
@@ -147,7 +150,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, reading: Reading = Readi
     """Add the ``spans`` of each ``text``: their ``kind``, the code points from ``start`` up to ``end``, ``by_pattern``.
 
     All spans of the patterns are listed. One of the model is added if it has a letter or digit outside them and, for
-    a card, a valid check digit. They come by start, then as email, ip, card, phone, and then the patterns' first.
+    a card, a valid check digit. What it takes for a phone number is a card if it is a valid one and has too many digits
+    for a phone. Spans come by start, then as email, ip, card, phone, and then the patterns' first.
 
     A null or empty text has none, and a long one is read whole. Each row is judged by itself, so repeated rows get the
     same spans. Other columns pass through, null or not, an existing ``spans`` is replaced, and no rows give no rows.

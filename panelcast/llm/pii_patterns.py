@@ -46,13 +46,18 @@ def is_card(found: str) -> bool:
     return 14 <= len(digits) <= 19 and sum(weighted) % 10 == 0
 
 
+def is_phone(found: str) -> bool:
+    """Whether it has the 10 to 15 digits of an international phone number."""
+    return 10 <= len(_digits(found)) <= 15
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost, non-overlapping matches that are valid, by start and then in the order of ``KINDS``."""
     matches = (
         _emails(text),
         (match for match in _IP.finditer(text) if _is_address(match[0])),
         (match for match in _CARD.finditer(text) if is_card(match[0])),
-        (match for match in _PHONE.finditer(text) if 10 <= len(_digits(match[0])) <= 15),
+        (match for match in _PHONE.finditer(text) if is_phone(match[0])),
     )
     spans = [Span(kind, *match.span()) for kind, found in zip(KINDS, matches) for match in found]
     return sorted(spans, key=lambda span: span.start)

@@ -19,7 +19,7 @@ from panelcast.llm.char_tagger import KNEE, Tagger, symbols_of
 from panelcast.llm.jobs import personal_data, read_table
 from panelcast.llm.pii import Reading, Training, find_personal_data, fit_tagger, mask_personal_data, model_spans
 from panelcast.llm.pii_labels import FURTHER_WRITINGS, WRITINGS, weak_labels
-from panelcast.llm.pii_patterns import KINDS, pattern_spans
+from panelcast.llm.pii_patterns import KINDS, Span, pattern_spans
 from tests.llm.corpora import frame, in_order, odd_docs, prose, rows_of
 
 PIECES = [*"a.@-_+ (é01", "a@b.c", ".255", ".0256", ".0001", "4111 1111", "1111 1111", "+49 30"]
@@ -158,6 +158,13 @@ def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     assert model_spans(texts, tagger) == model_spans(texts, tagger, Reading(stride=10_000)) == expected
 
 
+@pytest.mark.parametrize(
+    "number, kind", [("4111.1111.1111.1111", "card"), ("4111.1111.1111.1112", "phone"), ("3782.822463.10005", "phone")]
+)
+def test_a_valid_card_with_too_many_digits_for_a_phone_is_a_card(number, kind):
+    assert list(pii._additions(number, [Span("phone", 0, len(number))], [])) == [(kind, 0, len(number))]
+
+
 def test_odd_rows_and_masking(spark, tagger):
     text = "\U0001f600 the mail ann@example.org or the line (202) 555-0147 and 4111.1111.1111.1111 on the day"
     harmless = "the order 4111111111111112 of the day 2020-06-30 at 12:30 for $19.99 with v1.20.3 in it"
