@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.stages import Plan, stage
 from panelcast.sources.accumulated import Accumulated
-from panelcast.sources.outputs import sorted_for_writing
+from panelcast.sources.outputs import sorted_for_writing, write_table
 from panelcast.sources.versioned import Batch, VersionedTable
 from panelcast.sources.workspace import materialize
 from tests.builders import values
@@ -68,6 +69,21 @@ def test_one_frequent_sort_key_spans_several_files(spark, as_if_large):
     assert max(values(sizes, "count")) <= 3000
 
 
+def test_a_sorted_table_is_computed_once_and_sorted_across_its_files(spark, either_size, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500, numPartitions=4).selectExpr("nullif(id * 7 % 500, 0) AS key")
+    write_table(rows.mapInArrow(counted, rows.schema), str(tmp_path / "sorted"), ["key"])
+    files = sorted((tmp_path / "sorted").glob("part-*"))
+    assert [key for file in files for key in pq.read_table(file)["key"].to_pylist()] == [*range(1, 500), None]
+    assert computed.value == 500
+
+
 def test_a_stage_is_built_once_and_its_failure_reaches_every_reader(spark):
     attempts = []
 
