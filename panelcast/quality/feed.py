@@ -17,7 +17,7 @@ from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.storage import child
-from panelcast.sources.workspace import materialize, output_folder
+from panelcast.sources.workspace import materialize, output_folder, tidy
 
 PASSED, QUARANTINED = "passed", "quarantined"
 
@@ -65,6 +65,7 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
     return rows.select(*feed.columns, failed.alias("failed_checks"))
 
 
+@tidy
 def validate_panel_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the feed into clean rows and a quarantine, and list each failed check by ``row_no``.
 
@@ -98,6 +99,7 @@ def resent_sales(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return cities.filter("resent_lines > 0").withColumn("resent_share", share("resent_sales", F.col("sales")))
 
 
+@tidy
 def match_site_names(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Count the site codes that fit each row's city and name, spaces aside, and give the code if only one does.
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models.calibration import calibration_rank_correlation
+from panelcast.models.forecast import forecast_next_quarter
+from panelcast.models.site_income import predict_site_income
 from panelcast.plans.handover import export_client_files
 from panelcast.plans.markets import all_markets_run
 from panelcast.plans.outputs import adjusted_delivery
 from panelcast.plans.quarterly import quarterly_run
 from panelcast.plans.stages import Plan, shared_stage, stage
 from panelcast.quality.audits import stage_reconciliation
+from panelcast.quality.feed import resolve_uncoded_rows, validate_panel_feed
 from panelcast.reports.provenance import delivery_provenance
 from panelcast.sources.workspace import materialize, scratch_path, tidy, working_tables
 from tests.builders import delivered, line, site, values, write_inputs
@@ -122,7 +125,17 @@ def test_a_plan_in_use_keeps_the_stages_that_it_gave_out(spark):
     assert first.count() == 3
 
 
-@pytest.mark.parametrize("job", [delivery_provenance, stage_reconciliation, calibration_rank_correlation])
+@pytest.mark.parametrize(
+    "job",
+    [
+        delivery_provenance,
+        stage_reconciliation,
+        calibration_rank_correlation,
+        predict_site_income,
+        forecast_next_quarter,
+        resolve_uncoded_rows,
+    ],
+)
 def test_a_report_leaves_exactly_the_tables_that_it_reads(spark, new_tables, small_dir, job):
     folder = Path(scratch_path(spark)).parent.name
     with working_tables():
@@ -139,3 +152,9 @@ def test_a_job_that_writes_its_result_leaves_no_working_table(spark, new_tables,
     result = job(spark, write_inputs(tmp_path / "in", **tables), str(tmp_path / "out"))
     assert new_tables() == 0
     assert result.collect()
+
+
+def test_validation_leaves_no_working_table(spark, new_tables, small_dir, tmp_path):
+    failures = validate_panel_feed(spark, small_dir, str(tmp_path))
+    assert new_tables() == 0
+    assert failures.collect()
