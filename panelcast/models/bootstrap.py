@@ -4,13 +4,14 @@ A replicate gives every site a random weight above 0, with a mean of 1 in its ci
 sample's sales: growth, imputation, slopes and the donors' totals. Leaving sites out, as drawing them would, also takes
 their packs and cities out of the frame, and the replicates would measure a smaller estimator than the real one.
 
-Weights, growth and slopes are arrays with an entry per replicate, so every join has the size of a single projection.
-Rows are multiplied only on their way into an aggregation.
+Growth and slopes are arrays with an entry per replicate, many times the size of a row of sales. So rows meet them only
+after their last shuffle, which is by city and quarter, and a site's weight is computed where it is used. Rows are
+multiplied only on their way into an aggregation, which then combines them within the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from panelcast.columns import GEOGRAPHY, PLACE, PROJECTION_KEY
 from panelcast.functions.amounts import totals
 from panelcast.operators.donors import DONOR_INCOME
 from panelcast.operators.imputation import GROWTH_KEY, plausible_growth, quarter_sales
-from panelcast.operators.joins import fan_out, join_on, scattered, side_by_side
+from panelcast.operators.joins import BROADCAST_BYTES, fan_out, join_on, scattered, side_by_side, stack
 from panelcast.operators.ratio_model import CALIBRATION_GROUP, SEGMENT_PACK
+from panelcast.operators.rules import is_listed
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
@@ -28,6 +30,8 @@ from panelcast.sources.workspace import tidy
 
 SITE = ("pchc", "city")
 CITY_QUARTER = ("quarter", *PLACE)
+CITY_SEASON = ("qtr", *PLACE)
+MOLECULE = [name for name in GROWTH_KEY if name not in CITY_SEASON]
 
 
 def _own(array: str) -> Column:
@@ -39,6 +43,12 @@ def _above_zero(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0))
 
 
+def _with_city_arrays(rows: DataFrame, city_arrays: DataFrame) -> DataFrame:
+    """Bring site rows together by city and quarter, and there add their city's ``means`` and their ``growth``."""
+    joined = join_on(rows, city_arrays.hint("merge"), CITY_SEASON)
+    return joined.withColumn("growth", F.try_element_at("growths", F.struct(*MOLECULE))).drop("growths")
+
+
 class BootstrapPlan(ProjectionPlan):
     """The ordinary projection, and its city totals under other weights of the sites."""
 
@@ -59,34 +69,64 @@ class BootstrapPlan(ProjectionPlan):
         values = F.sort_array(F.collect_list(F.struct("replicate", "value")))["value"]
         return self._replicated(rows, keys, aggregate).groupBy(*keys).agg(values.alias(name))
 
-    @shared_stage
-    def weights(self) -> DataFrame:
-        """Each site's ``weights``. They are hashes, so a recomputed task gives the same ones.
+    def _per_replicate(self, value: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(self.replicates - 1)), value)
+
+    def _draw(self, site: Column | str, replicate: Column | str) -> Column:
+        """A site's weight before rescaling. It is a hash, so every task that computes it gets the same one."""
+        return -F.ln((F.pmod(F.xxhash64(F.lit(self.seed), replicate, site), F.lit(2**32)) + 0.5) / 2**32)
 
-        The only site of a city is not rescaled to 1, which would make the city look certain.
-        """
-        uniform = f"(pmod(xxhash64({self.seed}, replicate, pchc), {2**32}) + 0.5D) / {2**32}"
-        draws = F.expr(f"transform(sequence(0, {self.replicates - 1}), replicate -> -ln({uniform}))")
-        sites = self.quarter_parts.select(*SITE).distinct().withColumn("draws", draws)
-        mean = F.when(F.count("*") > 1, F.avg(_own("draws"))).otherwise(1.0)
-        scaled = join_on(sites, self._as_array(sites, ["city"], mean, "means"), ["city"])
-        return scaled.select(*SITE, F.zip_with("draws", "means", lambda draw, mean: draw / mean).alias("weights"))
+    def _weight(self, site: Column | str = "pchc", replicate: Column | str = "replicate") -> Column:
+        """A site's weight, in a row that has the ``means`` of its city."""
+        return self._draw(site, replicate) / F.get("means", replicate)
 
     @shared_stage
+    def mean_draws(self) -> DataFrame:
+        """Each city's ``means``. The only site of a city is not rescaled to 1, which would make it look certain."""
+        sites = scattered(self.quarter_parts.select(*SITE).distinct(), ["city"])
+        mean = F.when(F.count("*") > 1, F.avg(self._draw("pchc", "replicate"))).otherwise(1.0)
+        return self._as_array(sites, ["city"], mean, "means")
+
+    @stage
+    def weights(self) -> DataFrame:
+        """Each site's ``weights``, as the other stages compute them."""
+        sites = join_on(self.quarter_parts.select(*SITE).distinct(), self.mean_draws, ["city"])
+        return sites.select(*SITE, self._per_replicate(lambda number: self._weight("pchc", number)).alias("weights"))
+
+    @stage
     def growth(self) -> DataFrame:
         """The replicates' ``growth``, from the weighted steady sites, where there are months to fill with it."""
+        years = ("baseline", "current")
         needed = self.quarter_parts.filter("carried IS NOT NULL").select(*GROWTH_KEY).distinct()
         steady = join_on(self.quarter_parts.filter("steady"), needed, GROWTH_KEY, "semi")
-        sums = steady.groupBy("pchc", *GROWTH_KEY).agg(*totals("baseline", "current"))
-        baseline, current = (F.sum(_own("weights") * F.col(year)) for year in ("baseline", "current"))
-        growth = plausible_growth(baseline, current, self.settings)
-        return self._as_array(join_on(sums, self.weights, SITE), GROWTH_KEY, growth, "growth")
+        sums = steady.groupBy("pchc", *GROWTH_KEY).agg(*totals(*years))
+        groups = sums.groupBy(*GROWTH_KEY).agg(F.collect_list(F.struct("pchc", *years)).alias("sites"))
+
+        def growth_in(replicate: Column) -> Column:
+            def add(so_far: Column, site: Column) -> Column:
+                weight = self._weight(site["pchc"], replicate)
+                return F.struct(*[(so_far[year] + weight * site[year]).alias(year) for year in years])
+
+            def ratio(both: Column) -> Column:
+                return plausible_growth(both["baseline"], both["current"], self.settings)
+
+            return F.aggregate("sites", F.struct(*[F.lit(0.0).alias(year) for year in years]), add, ratio)
+
+        rows = join_on(groups, self.mean_draws, ["city"], "left")
+        return rows.select(*GROWTH_KEY, self._per_replicate(growth_in).alias("growth"))
+
+    @shared_stage
+    def city_arrays(self) -> DataFrame:
+        """Per city and quarter of the year, the city's ``means`` and a map of its ``growths`` by molecule."""
+        entries = F.collect_list(F.struct(F.struct(*MOLECULE), "growth"))
+        growths = self.growth.groupBy(*CITY_SEASON).agg(F.map_from_entries(entries).alias("growths"))
+        cities = join_on(self.quarter_parts.select(*CITY_SEASON).distinct(), self.mean_draws, ["city"])
+        return join_on(cities, growths.hint("merge"), CITY_SEASON, "left")
 
     @stage
     def site_rows(self) -> DataFrame:
-        """The rows of ``site_sales`` in their parts, with the arrays of ``weights`` and ``growth``."""
-        rows = scattered(self.quarter_parts.filter("current IS NOT NULL OR carried IS NOT NULL"), ["pchc", "packid"])
-        return join_on(join_on(rows, self.weights, SITE), self.growth, GROWTH_KEY, "left")
+        """The rows of ``site_sales`` in their parts."""
+        return self.quarter_parts.filter("current IS NOT NULL OR carried IS NOT NULL")
 
     @stage
     def observations(self) -> DataFrame:
@@ -97,17 +137,25 @@ class BootstrapPlan(ProjectionPlan):
     def slopes(self) -> DataFrame:
         """The replicates' ``slopes``, from the weighted mean sales in the calibration city."""
         rows = join_on(self.observations.filter("calibration"), self.ratio_model.calibration_income, SEGMENT_PACK)
-        weight = F.col("copies") * _own("weights")
+        cities = self.city_arrays.filter(is_listed(self.tables["analyst_rules"], "calibration_city"))
+        weight = F.col("copies") * self._weight()
         slope = F.try_divide(F.sum(weight * quarter_sales(_own("growth"))), F.sum(weight) * F.max("mean_est"))
-        return self._as_array(rows, CALIBRATION_GROUP, slope, "slopes")
+        return self._as_array(_with_city_arrays(rows, cities), CALIBRATION_GROUP, slope, "slopes")
 
     @shared_stage
     def sampled_replicates(self) -> DataFrame:
         """Per sampled city, the estimate for all its sites, plus the weighted surplus of the observed ones over it."""
         estimate = _above_zero(F.col("est") * _own("slopes"))
-        surplus = F.col("copies") * _own("weights") * (_above_zero(quarter_sales(_own("growth"))) - estimate)
-        frame = join_on(scattered(self.ratio_model.frame_incomes(), ["city", "packid"]), self.slopes, SEGMENT_PACK)
-        observed = join_on(self.observations, self.slopes, CALIBRATION_GROUP, "left")
+        surplus = F.col("copies") * self._weight() * (_above_zero(quarter_sales(_own("growth"))) - estimate)
+        incomes, slopes = self.ratio_model.frame_incomes(), self.slopes
+        if slopes.count() * self.replicates * 8 <= BROADCAST_BYTES:
+            frame = join_on(scattered(incomes, PLACE), F.broadcast(slopes), SEGMENT_PACK)
+            observed = _with_city_arrays(self.observations, self.city_arrays)
+            observed = join_on(observed, F.broadcast(slopes), CALIBRATION_GROUP, "left")
+        else:
+            frame = scattered(join_on(incomes, slopes, SEGMENT_PACK), CITY_QUARTER)
+            observed = join_on(self.observations, slopes, CALIBRATION_GROUP, "left")
+            observed = _with_city_arrays(observed, self.city_arrays)
         terms = (frame, estimate), (observed, surplus)
         sums = [self._replicated(rows, CITY_QUARTER, F.sum(term)) for rows, term in terms]
         return side_by_side(sums, [*CITY_QUARTER, "replicate"])
@@ -116,8 +164,8 @@ class BootstrapPlan(ProjectionPlan):
     def unsampled_replicates(self) -> DataFrame:
         """Per other city, the weighted sales behind the donor rows that it copies, times its slope."""
         copied = self.donor_sales.selectExpr(*PROJECTION_KEY, "tier", "est AS donor_est", "signum(sales) AS sign")
-        weighted = F.sum(_own("weights") * quarter_sales(_own("growth")))
-        rows = join_on(self.site_rows, copied, PROJECTION_KEY)
+        weighted = F.sum(self._weight() * quarter_sales(_own("growth")))
+        rows = _with_city_arrays(join_on(self.site_rows, copied, PROJECTION_KEY), self.city_arrays)
         offered = self._as_array(rows, [*DONOR_INCOME, "quarter", "sign"], weighted, "offered")
         scaled = fan_out(self.donor_targets, offered, DONOR_INCOME).filter("sign * slope > 0")
         return self._replicated(scaled, CITY_QUARTER, F.sum(F.col("slope") * _own("offered")))
@@ -135,20 +183,27 @@ def intervals(projected: DataFrame, replicated: DataFrame, confidence: float) ->
     ``lower`` and ``upper`` are plain percentiles of the replicates, raised to 0 if below. ``bias`` is the mean of the
     replicates less the projected ``sales``.
     """
-
-    def with_nation(cities: DataFrame, *run: str) -> DataFrame:
-        level = F.when(F.grouping("city") == 1, "national").otherwise("city").alias("level")
-        return cities.groupingSets([[*run, *PLACE], run], *run, *PLACE).agg(level, *totals("sales"))
-
     key, tail = ["level", *CITY_QUARTER], (1 - confidence) / 2
-    spread = with_nation(replicated, "replicate", "quarter").groupBy(key).agg(
-        _above_zero(F.percentile("sales", tail)).alias("lower"),
-        _above_zero(F.percentile("sales", 1 - tail)).alias("upper"),
-        F.stddev("sales").alias("std_error"),
-        F.avg("sales").alias("mean"),
-        F.count("*").cast("int").alias("replicates"),
-    )
-    both = join_on(with_nation(projected, "quarter"), spread, key)
+
+    def summed(cities: DataFrame, *run: str) -> list[DataFrame]:
+        """The totals of the cities and of the nation. One shuffle serves a city's totals and their percentiles."""
+        nation = cities.withColumns({name: F.lit(None).cast("string") for name in PLACE})
+        levels = {"city": cities.repartition(*CITY_QUARTER), "national": nation}
+        return [
+            rows.groupBy(*CITY_QUARTER, *run).agg(F.lit(level).alias("level"), *totals("sales"))
+            for level, rows in levels.items()
+        ]
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(
+            _above_zero(F.percentile("sales", tail)).alias("lower"),
+            _above_zero(F.percentile("sales", 1 - tail)).alias("upper"),
+            F.stddev("sales").alias("std_error"),
+            F.avg("sales").alias("mean"),
+            F.count("*").cast("int").alias("replicates"),
+        )
+
+    both = join_on(stack(summed(projected)), stack(map(spread, summed(replicated, "replicate"))), key)
     return both.selectExpr(*key, "sales", "lower", "upper", "std_error", "mean - sales AS bias", "replicates")
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelcast.models import (
@@ -304,3 +305,22 @@ def test_intervals_are_percentiles_of_the_replicates(spark):
     found = bootstrap.intervals(spark.range(1).selectExpr("35D AS sales", *place), replicated, 0.5)
     expected = (35, 10, 30, -15, pytest.approx(250**0.5))
     assert values(found, "sales", "lower", "upper", "bias", "std_error") == [expected] * 2
+
+
+def test_no_site_row_takes_its_replicates_through_a_shuffle(spark, as_if_large, configure, tmp_path, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        nodes = [writer._df._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                shuffled.append(node.schema().catalogString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    folder = write_inputs(tmp_path, panel_feed=[line(), line(pchc="S2")], site_register=[site("S1"), site("S2")])
+    bootstrap.bootstrap_projection_intervals(spark, folder)
+    of_sites = [schema for schema in shuffled if "pchc" in schema]
+    assert of_sites and not [schema for schema in of_sites if "array<double>" in schema]
