@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from panelcast.columns import GEOGRAPHY, PANEL_KEY
 
 
+def _content() -> list[Column | str]:
+    """Everything in a feed row but its position and arrival time. Adding 0 makes -0.0 equal to 0.0."""
+    return [*PANEL_KEY, "hospital", *GEOGRAPHY, *[(F.col(name) + 0.0).alias(name) for name in ("units", "sales")]]
+
+
 def line_fingerprint() -> Column:
-    """SHA-256 of everything in a feed row but its position and arrival time, so copies meet on one short key.
+    """SHA-256 of a feed row's content, so copies meet on one short key. JSON keeps null apart from any text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*_content())), 256))
+
 
-    JSON keeps null apart from any text, and adding 0 makes -0.0 equal to 0.0.
-    """
-    amounts = [(F.col(name) + 0.0).alias(name) for name in ("units", "sales")]
-    return F.unhex(F.sha2(F.to_json(F.struct(*PANEL_KEY, "hospital", *GEOGRAPHY, *amounts)), 256))
+def line_hash() -> Column:
+    """A cheap long that all copies of a feed row share. Different rows may share it too."""
+    return F.xxhash64(*_content())

@@ -23,11 +23,15 @@ class Accumulated:
         self.table = table
         self.combine = combine
 
-    def add(self, rows: DataFrame, batch: Batch) -> None:
-        """Append a batch, unless it was absorbed before. It is not merged with older rows before the next one comes."""
+    def add(self, rows: DataFrame, batch: Batch, cluster: bool = True) -> None:
+        """Append a batch, unless it was absorbed before. It is not merged with older rows before the next one comes.
+
+        Without ``cluster``, the rows are not shuffled, and each task writes a file to every partition that it touches.
+        """
         if not self.table.has_absorbed(batch):
             self._compact()
-            self.table.commit(self.table.clustered(self.combine(rows)), batch=batch)
+            combined = self.combine(rows)
+            self.table.commit(self.table.clustered(combined) if cluster else combined, batch=batch)
 
     def read(self) -> DataFrame:
         """The result of all batches."""

@@ -10,16 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import totals
-from panelcast.functions.fingerprints import line_fingerprint
-from panelcast.operators.joins import side_by_side
+from panelcast.functions.fingerprints import line_fingerprint, line_hash
+from panelcast.operators.joins import broadcast_if_compact, side_by_side
 from panelcast.operators.panel import priced_lines
+from panelcast.operators.sieve import RepeatedHashes
 from panelcast.plans.incremental import StoredPanel
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.versioned import VersionedTable, period_label
-from panelcast.sources.workspace import working_table
+from panelcast.sources.workspace import materialize, working_tables
 from panelcast.streaming.consumer import FeedConsumer
 
+# A task writes this many months side by side before it falls back on sorting its rows by month.
+OPEN_MONTHS = 40
+
 
 class LivePanel(FeedConsumer):
     """Keeps the monthly panel equal to what a batch run over all lines so far would give."""
@@ -45,9 +49,8 @@ class DistinctLines(FeedConsumer):
 
     @cached_property
     def table(self) -> VersionedTable:
-        """The lines passed on so far, with their fingerprints, by month of sale."""
-        schema = self.no_lines.withColumn("fingerprint", line_fingerprint()).schema
-        return VersionedTable(self.spark, self.table_path, schema, period_label(F.col("date")))
+        """The lines passed on so far, by month of sale."""
+        return VersionedTable(self.spark, self.table_path, self.no_lines.schema, period_label(F.col("date")))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Append the lines of each batch that are new."""
@@ -55,19 +58,30 @@ class DistinctLines(FeedConsumer):
 
     def result(self) -> DataFrame:
         """The kept feed rows, whole."""
-        return self.table.read().drop("fingerprint")
+        return self.table.read()
 
     def control_totals(self) -> DataFrame:
         """The number and amounts of the kept lines per month and site, for sites to check against what they sent."""
         return self.result().groupBy("date", "pchc").agg(F.count("*").alias("line_count"), *totals("units", "sales"))
 
     def _append_new(self, lines: DataFrame, number: int) -> None:
-        """Copies share their month of sale, so only the fingerprints of the batch's months are read."""
+        """Copies share their month of sale, so only the batch's months are read.
+
+        Lines whose hash occurs nowhere else go straight to the table. The others are compared by fingerprint.
+        """
         batch, kept = self.batch(self.table, number), Accumulated(self.table, lambda rows: rows)
-        distinct = lines.withColumn("fingerprint", line_fingerprint()).dropDuplicates(["fingerprint"])
-        with working_table(distinct) as arrived:
-            seen = kept.parts_matching(arrived, ["fingerprint"])
-            kept.add(arrived.join(seen, "fingerprint", "anti"), batch)
+        # A stream runs in its own copy of the session, so no other job sees this setting.
+        lines.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS)
+        with working_tables():
+            arrived = materialize(lines.select("date", line_hash().alias("hash")))
+            stored, hashes = self.table.read(self.table.labels_touched_by(arrived)), arrived.select("hash")
+            known = stored.select(line_hash().alias("hash")).join(broadcast_if_compact(hashes), "hash", "semi")
+            repeated = RepeatedHashes(hashes.union(known))
+            doubtful, single = repeated.split(lines, line_hash())
+            seen = repeated.split(stored, line_hash())[0].select(line_fingerprint().alias("fingerprint"))
+            distinct = doubtful.withColumn("fingerprint", line_fingerprint()).dropDuplicates(["fingerprint"])
+            new = self.table.clustered(distinct.join(seen, "fingerprint", "anti").drop("fingerprint"))
+            kept.add(single.unionByName(new), batch, cluster=False)
 
 
 class CityPrices(FeedConsumer):

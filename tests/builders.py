@@ -160,3 +160,19 @@ def write_damaged_copy(source: str, folder: Path) -> str:
         records += [record | dict.fromkeys(POSITIONS, 10**9 + index) for index, record in enumerate(repeats)]
         chance.shuffle(records)
     return write_inputs(folder, **tables)
+
+
+def bulky_lines(count: int) -> list[Record]:
+    """Different feed lines, each with a site name of 2,000 random characters."""
+    chance = random.Random(0)
+    return [line(hospital=chance.randbytes(1000).hex()) for _ in range(count)]
+
+
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The bytes of each shuffle file that a local session now has."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes

@@ -8,11 +8,12 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from panelcast.sources.inputs import Inputs
 from panelcast.specs import spec_sql
 from panelcast.streaming import ArrivalMonitor, CityPrices, DistinctLines, LivePanel, PriceAlerts, SiteReadiness
-from tests.builders import MOLECULES, NAN, arrow_table, line, read_inputs, table, values
+from tests.builders import MOLECULES, NAN, arrow_table, bulky_lines, line, read_inputs, shuffle_files, table, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -115,3 +116,19 @@ def test_a_batch_writes_only_its_own_rows_and_new_progress_is_refused(spark, tab
     with pytest.raises(StreamingQueryException, match="does not belong to"):
         deliver(consumer, 9000, 1)
     assert consumer.result().count() == 5050
+
+
+def test_lines_without_a_copy_reach_the_table_unshuffled(spark, consume):
+    lines, before = bulky_lines(1000), shuffle_files(spark)
+    consumer = consume(DistinctLines, lines + lines[:3])
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 500_000
+    assert consumer.result().count() == 1000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_different_lines_with_one_hash_all_stay(consume, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("panelcast.streaming.tables.line_hash", lambda: F.xxhash64("date"))
+    monkeypatch.setattr("panelcast.operators.sieve.BROADCAST_BYTES", broadcast_bytes)
+    consumer = consume(DistinctLines, [line(), line(), line(sales=1.0)], [line(), line(sales=2.0)])
+    assert sorted(values(consumer.result(), "sales")) == [1, 2, 10]
