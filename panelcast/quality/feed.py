@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import share, total
 from panelcast.functions.codes import is_valid_code
-from panelcast.functions.fingerprints import line_fingerprint
+from panelcast.functions.fingerprints import line_fingerprint, line_hash
 from panelcast.functions.names import without_spaces
 from panelcast.functions.periods import month_number, quarter_of_year
-from panelcast.operators.joins import look_up
+from panelcast.operators.joins import look_up, stack
+from panelcast.operators.sieve import RepeatedHashes
 from panelcast.operators.sites import name_mapping
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS, Settings
@@ -42,12 +43,13 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
     - 'resent': an earlier row has the same content
 
     Copies are found by an aggregation, not a window, so those of one line never have to meet in one task.
-    Only the exceptions are joined back to the feed, and while they are few it is not shuffled at all.
+    Only rows whose hash repeats take part in it, and while they are few the others are not shuffled at all.
     """
-    rows = feed.withColumn("_line", line_fingerprint())
+    doubtful, single = RepeatedHashes(feed.select(line_hash())).split(feed, line_hash())
+    rows = materialize(doubtful.withColumn("_line", line_fingerprint()))
     lines = rows.groupBy("_line").agg(F.min("row_no").alias("_first_sent"), F.count("*").alias("count"))
     repeated = materialize(lines.filter("count > 1"))
-    rows = look_up(rows, repeated.drop("count"), repeated.drop("_first_sent"))
+    rows = stack([look_up(rows, repeated.drop("count"), repeated.drop("_first_sent")), single])
 
     codes = feed.groupBy("pchc").count()
     unknown = materialize(codes.join(register, "pchc", "anti").select("pchc", F.lit(True).alias("_unregistered")))
@@ -61,7 +63,8 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
         "amount": _is_unusable("units") | _is_unusable("sales"),
         "resent": F.col("row_no") > F.col("_first_sent"),
     }
-    failed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in failures.items()]))
+    names = F.concat_ws(" ", *[F.when(condition, name) for name, condition in failures.items()])
+    failed = F.array_remove(F.split(names, " "), "")
     return rows.select(*feed.columns, failed.alias("failed_checks"))
 
 
@@ -69,15 +72,17 @@ def with_failed_checks(feed: DataFrame, register: DataFrame) -> DataFrame:
 def validate_panel_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the feed into clean rows and a quarantine, and list each failed check by ``row_no``.
 
-    One pass writes both tables, ``verdict=passed`` and ``verdict=quarantined``, below
-    ``<output_dir>/validated_feed``. The job fails if they do not add up to the feed.
+    The tables are ``verdict=passed`` and ``verdict=quarantined`` below ``<output_dir>/validated_feed``. Each is written
+    in its own pass, since a partitioned write would sort the whole feed. The job fails if they do not add up to it.
     """
     tables = Inputs(spark, input_dir)
     feed = tables["panel_feed"]
     verdict = F.when(F.size("failed_checks") == 0, PASSED).otherwise(QUARANTINED)
     checked = with_failed_checks(feed, tables["site_register"]).withColumn("verdict", verdict)
     path = child(output_folder(spark, "validate_panel_feed", input_dir, output_dir), "validated_feed")
-    checked.write.partitionBy("verdict").option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    for name in (QUARANTINED, PASSED):
+        rows = checked.filter(F.col("verdict") == name).drop("verdict")
+        rows.write.parquet(child(path, f"verdict={name}"), "overwrite")
 
     stored = spark.read.schema(checked.schema).parquet(path)
     if (written := stored.count()) != (received := feed.count()):

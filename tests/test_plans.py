@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.stages import Plan, stage
+from panelcast.quality.feed import validate_panel_feed
 from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.outputs import sorted_for_writing, write_table
 from panelcast.sources.versioned import Batch, VersionedTable
 from panelcast.sources.workspace import materialize
-from tests.builders import values
+from tests.builders import bulky_lines, shuffle_files, site, values, write_inputs
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -100,3 +101,12 @@ def test_a_stage_is_built_once_and_its_failure_reaches_every_reader(spark):
     with pytest.raises(OSError, match="unreadable"):
         Diamond(spark, {}).gather("left", "source")
     assert len(attempts) == 1
+
+
+def test_validation_shuffles_only_the_rows_that_may_be_copies(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1500")
+    lines, before = bulky_lines(3000), shuffle_files(spark)
+    folder = write_inputs(tmp_path, panel_feed=lines + lines[:50], site_register=[site("S1")])
+    failed = validate_panel_feed(spark, folder)
+    assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 1_500_000
+    assert values(failed, "failed_check") == ["resent"] * 50
