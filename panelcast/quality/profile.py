@@ -15,17 +15,17 @@ COLUMN = ["table_name", "column_name", "kind"]
 UNTIDY = r"\A\z|\A[ \t\n\r\u3000]|[ \t\n\r\u3000]\z"
 
 
-def _cell(table: str, column: str, kind: str, value: Column) -> Column:
+def _cell(column_no: int, kind: str, value: Column) -> Column:
     """A value as text that tells it from all others of its type. Adding 0 makes -0.0 equal to 0.0."""
     exact = value + 0.0 if kind == "double" else F.unix_micros(value) if kind == "timestamp" else value
-    labels = [F.lit(label).alias(name) for name, label in zip(COLUMN, (table, column, kind))]
-    return F.struct(*labels, exact.cast("string").alias("value"))
+    return F.struct(F.lit(column_no).alias("column_no"), exact.cast("string").alias("value"))
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
+def _cells(name: str, table: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
     """Every cell of a table, and one of no ``weight`` for each column so that an empty table is listed too."""
-    stored = [_cell(name, column, kind, F.col(column)) for column, kind in table.dtypes]
-    listed = [_cell(name, column, kind, F.lit(None)) for column, kind in table.dtypes]
+    own = [(number, column, kind) for number, (owner, column, kind) in enumerate(columns) if owner == name]
+    stored = [_cell(number, kind, F.col(column)) for number, column, kind in own]
+    listed = [_cell(number, kind, F.lit(None)) for number, _, kind in own]
     return stack(
         rows.select(F.inline(F.array(*cells)), F.lit(weight).alias("weight"))
         for rows, cells, weight in ((table, stored, 1), (table.sparkSession.range(1, numPartitions=1), listed, 0))
@@ -33,9 +33,14 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 
 def profile_columns(tables: Inputs) -> DataFrame:
-    """Counts and extremes of every column. Cells are first counted by value, which reads each table once."""
-    cells = stack(_cells(name, table) for name, table in tables.items())
-    values = cells.groupBy(*COLUMN, "value").agg(F.sum("weight").alias("rows"))
+    """Counts and extremes of every column. Cells are first counted by value, which reads each table once.
+
+    A task holds an entry for each value that it meets, so a column goes by a number until the values are counted.
+    """
+    columns = [(name, column, kind) for name, table in tables.items() for column, kind in table.dtypes]
+    cells = stack(_cells(name, table, columns) for name, table in tables.items())
+    labels = {name: F.get(F.lit(list(texts)), "column_no") for name, texts in zip(COLUMN, zip(*columns))}
+    values = cells.groupBy("column_no", "value").agg(F.sum("weight").alias("rows")).withColumns(labels)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))

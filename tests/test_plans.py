@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.stages import Plan, stage
 from panelcast.quality.feed import validate_panel_feed
+from panelcast.quality.profile import profile_columns
 from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.outputs import sorted_for_writing, write_table
 from panelcast.sources.versioned import Batch, VersionedTable
@@ -110,3 +111,10 @@ def test_validation_shuffles_only_the_rows_that_may_be_copies(spark, configure,
     failed = validate_panel_feed(spark, folder)
     assert sum(size for name, size in shuffle_files(spark).items() if name not in before) < 1_500_000
     assert values(failed, "failed_check") == ["resent"] * 50
+
+
+def test_the_profile_counts_values_without_the_names_of_their_columns(spark):
+    profile = profile_columns({"numbers": spark.range(5).selectExpr("id", "string(id % 2) AS parity")})
+    by_value = [keys for keys in re.findall(r"keys=\[(.*?)\]", physical_plan(profile)) if "value" in keys]
+    assert by_value and not [keys for keys in by_value if "_name" in keys]
+    assert values(profile, "column_name", "distinct_values") == [("id", 5), ("parity", 2)]
