@@ -6,13 +6,17 @@ import dataclasses
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
 from panelcast.functions.amounts import totals
+from panelcast.functions.codes import PRODUCT_DIGITS
+from panelcast.operators import imputation
 from panelcast.operators.joins import join_on, stack
+from panelcast.operators.panel import monthly_panel
 from panelcast.plans.projection import ProjectionPlan
+from panelcast.plans.stages import shared_stage, stage
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.outputs import write_table
 from panelcast.sources.storage import Folder, child
@@ -35,11 +39,46 @@ DEPENDS_ON = {
     "site_master": set(),
     "city_sizes": set(),
     **dict.fromkeys(["panel", "segmented_sites", "price_book"], {"retired_prefixes"}),
-    "quarter_parts": {"retired_prefixes", "min_months"},
     **dict.fromkeys(["sampled_cities", "donor_sales", "donor_matches"], VARIABLE - {"cap_quantile"}),
 }
 
 
+class ScenarioPlan(ProjectionPlan):
+    """The projection under other settings, which redoes only those site rows of a finished run that they can change."""
+
+    def __init__(self, base: ProjectionPlan, settings: Settings) -> None:
+        super().__init__(base.spark, base.tables, settings)
+        self.base = base
+        self.changed = {name for name in VARIABLE if getattr(settings, name) != getattr(base.settings, name)}
+        self.results |= {name: base.results[name] for name, used in DEPENDS_ON.items() if used.isdisjoint(self.changed)}
+
+    def _is_recoded(self) -> Column:
+        """Whether a remap of either run names the row's product. No remap leads into or out of these products."""
+        remaps = (*self.base.settings.retired_prefixes, *self.settings.retired_prefixes)
+        product = F.substring("packid", 1, PRODUCT_DIGITS)
+        return F.isnotnull("packid") & product.isin([prefix for remap in remaps for prefix in remap])
+
+    @shared_stage
+    def recoded_panel(self, lines: DataFrame) -> DataFrame:
+        """The panel rows of the products that a remap names."""
+        return monthly_panel(lines.filter(self._is_recoded()), self.settings)
+
+    @stage
+    def panel(self, recoded_panel: DataFrame) -> DataFrame:
+        """The base panel with those products replaced."""
+        return self.base.panel.filter(~self._is_recoded()).unionByName(recoded_panel)
+
+    @stage
+    def quarter_parts(self, panel: DataFrame) -> DataFrame:
+        """The base run's parts under this month minimum, unless the remaps differ.
+
+        Rows that a remap merges take one geography, which can change the months that their site has under another.
+        """
+        if "retired_prefixes" in self.changed:
+            return materialize(imputation.quarter_parts(panel, self.settings))
+        return imputation.with_month_minimum(self.base.quarter_parts, self.settings)
+
+
 def _varied(settings: Settings, name: str, changes: Mapping[str, Any]) -> Settings:
     if name == BASE or not VARIABLE.issuperset(changes):
         raise ValueError(f"a scenario cannot be named {BASE!r} and can change only {', '.join(sorted(VARIABLE))}")
@@ -67,10 +106,7 @@ def settings_sensitivity(
     varied = {name: _varied(settings, name, changes) for name, changes in scenarios.items()}
     base = ProjectionPlan.over(spark, input_dir, settings)
     results = [_city_totals(BASE, base)]
-    for name, changes in scenarios.items():
-        plan = ProjectionPlan(spark, base.tables, varied[name])
-        plan.results |= {stage: base.results[stage] for stage, used in DEPENDS_ON.items() if used.isdisjoint(changes)}
-        results.append(tidy(_city_totals)(name, plan))
+    results += [tidy(_city_totals)(name, ScenarioPlan(base, entry)) for name, entry in varied.items()]
 
     usual = results[0].select(*CITY_QUARTER, F.struct("sales", "units").alias("usual"))
     ratios = {f"{name}_ratio": F.try_divide(name, f"usual.{name}") for name in ("sales", "units")}

@@ -14,6 +14,7 @@ from panelcast.settings import Settings
 SITE_QUARTER = ("pchc", *GEOGRAPHY, "market", "qtr")
 GROWTH_KEY = ("qtr", *PLACE, "market", "atc3", "molecule")
 SITE_SALES_KEY = ("year", "quarter", *GEOGRAPHY, "pchc", *PACK)
+MONTH_COUNTS = ("fewest", "most")
 
 
 def with_period_parts(rows: DataFrame) -> DataFrame:
@@ -74,13 +75,19 @@ def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
     rows = rows.withColumns({"fewest": F.least(*months), "most": F.greatest(*months)})
 
     quarter = F.when(is_current, F.col("quarter")).otherwise(F.concat(F.lit(settings.current_year), "qtr"))
-    is_carried = ~F.col("reported") & (F.col("most") >= settings.min_months)
-    parts = {"baseline": is_baseline, "current": is_current, "carried": is_carried}
-    return rows.groupBy(*pack, quarter.alias("quarter")).agg(
+    parts = {"baseline": is_baseline, "current": is_current, "unreported": ~F.col("reported")}
+    sums = rows.groupBy(*pack, quarter.alias("quarter")).agg(
         F.lit(settings.current_year).alias("year"),
-        (F.max("fewest") >= settings.min_months).alias("steady"),
+        *[F.max(name).alias(name) for name in MONTH_COUNTS],
         *[F.sum(F.when(condition, F.col("sales"))).alias(name) for name, condition in parts.items()],
     )
+    return with_month_minimum(sums, settings)
+
+
+def with_month_minimum(parts: DataFrame, settings: Settings) -> DataFrame:
+    """Derive ``steady`` and ``carried``, the only columns of ``quarter_parts`` that depend on ``min_months``."""
+    is_steady, is_fillable = (F.col(name) >= settings.min_months for name in MONTH_COUNTS)
+    return parts.withColumns({"steady": is_steady, "carried": F.when(is_fillable, F.col("unreported"))})
 
 
 def plausible_growth(baseline: Column | str, current: Column | str, settings: Settings) -> Column:
