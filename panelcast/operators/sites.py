@@ -10,6 +10,7 @@ from panelcast.functions.names import spelled_out
 from panelcast.functions.ordering import first_known, sort_key
 from panelcast.operators.joins import join_on
 from panelcast.operators.rules import is_listed
+from panelcast.sources.workspace import is_small, materialize
 
 SITE_COLUMNS = ("pchc", *GEOGRAPHY, "est")
 
@@ -39,9 +40,27 @@ def mapped_geography(mapping: DataFrame) -> DataFrame:
 
 
 def reported_geography(panel: DataFrame) -> DataFrame:
-    """The first geography that each site reported in each market."""
-    variants = panel.groupBy("pchc", "market", *GEOGRAPHY).agg(F.min(sort_key(*PERIOD, *PACK)).alias("since"))
-    return variants.groupBy("pchc", "market").agg(*[first_known(name, F.col("since")) for name in GEOGRAPHY])
+    """The first geography that each site reported in each market. ``panel`` should be a stored table.
+
+    Finding the first row means sorting. In a large panel, that is done only for the sites that contradict themselves.
+    """
+    site = ["pchc", "market"]
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(*site, *GEOGRAPHY).agg(F.min(sort_key(*PERIOD, *PACK)).alias("since"))
+        return variants.groupBy(*site).agg(*[first_known(name, F.col("since")) for name in GEOGRAPHY])
+
+    if is_small(panel):
+        return earliest(panel)
+    is_disputed = F.expr(" OR ".join(f"NOT min({name}) <=> max({name})" for name in GEOGRAPHY)).alias("disputed")
+    variants = panel.select(*site, *GEOGRAPHY).distinct().groupBy(*site)
+    known = materialize(variants.agg(*[F.min(name).alias(name) for name in GEOGRAPHY], is_disputed))
+    disputed = materialize(known.filter("disputed").select(F.xxhash64(*site).alias("id")))
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(disputed, F.xxhash64(*site) == F.col("id"), how)
+
+    return matched(known.drop("disputed"), "anti").unionByName(earliest(matched(panel, "semi")))
 
 
 def _locate(reported: DataFrame, master: DataFrame, how: str) -> DataFrame:

@@ -8,12 +8,14 @@ import random
 import pytest
 
 from panelcast.models.sensitivity import ScenarioPlan
-from panelcast.operators import imputation
+from panelcast.operators import imputation, sites
 from panelcast.operators.panel import monthly_panel
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS
-from tests.builders import line, site, write_inputs
+from panelcast.sources.workspace import materialize
+from tests.builders import line, site, table, write_inputs
 from tests.compare import assert_same_rows
+from tests.test_plans import physical_plan
 
 
 def varied_lines() -> list[dict]:
@@ -45,3 +47,12 @@ def test_a_scenario_reuses_the_site_rows_that_it_cannot_change(spark, tmp_path,
     assert_same_rows(scenario.quarter_parts, imputation.quarter_parts(panel, settings))
     reused = "panel" if "retired_prefixes" in changes else "quarter_parts"
     assert set(getattr(base, reused).inputFiles()) <= set(getattr(scenario, reused).inputFiles())
+
+
+def test_only_the_rows_of_sites_with_several_places_are_sorted(spark, configure):
+    panel = materialize(monthly_panel(table(spark, "panel_feed", varied_lines()), DEFAULTS))
+    expected = sites.reported_geography(panel).toArrow()
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    found = sites.reported_geography(panel)
+    assert "LeftSemi" in physical_plan(found)
+    assert_same_rows(found, expected)
