@@ -59,6 +59,26 @@ def monthly_panel(lines: DataFrame, settings: Settings) -> DataFrame:
     return combine(panel_entries(lines, settings)).select(*PANEL_COLUMNS)
 
 
+def panel_editions(lines: DataFrame, is_early: Column, settings: Settings) -> DataFrame:
+    """The ``monthly_panel`` of the early lines and that of all, as the markets 'early' and 'final', in one pass."""
+
+    def early(name: str) -> Column:
+        return F.when(F.col("is_early"), F.col(name))
+
+    amounts = ("units", "sales")
+    first = F.struct(
+        F.lit("early").alias("market"),
+        *[F.min_by(name, early(f"{name}_row")).alias(name) for name in GEOGRAPHY],
+        *[total(early(name)).alias(name) for name in amounts],
+    )
+    entries = panel_entries(lines, settings, is_early.alias("is_early"))
+    both = combine(entries, F.when(F.max("is_early"), first).alias("first")).drop("market")
+    final = F.struct(F.lit("final").alias("market"), *GEOGRAPHY, *amounts)
+    editions = F.when(F.isnull("first"), F.array(final)).otherwise(F.array("first", final))
+    keys = [name for name in _PANEL_GROUP if name != "market"]
+    return both.select(*keys, F.inline(editions)).select(*PANEL_COLUMNS)
+
+
 def baseline_summary(lines: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
     """Baseline-year amounts by month, city and product, with the city's number of sites as ``pchc_n``.
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,12 @@ from panelcast.columns import DELIVERY_KEY, PLACE
 from panelcast.functions.amounts import share
 from panelcast.operators import delivery, rules
 from panelcast.operators.joins import side_by_side
+from panelcast.operators.panel import panel_editions
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.projection import MultiMarketPlan, ProjectionPlan
+from panelcast.plans.stages import shared_stage
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.inputs import Inputs
 from panelcast.sources.workspace import tidy
 
 EARLY_DELIVERY_DELAY = timedelta(days=14)
@@ -92,6 +94,21 @@ def partner_comparison(spark: SparkSession, input_dir: str, settings: Settings =
     return compared.withColumn("ratio", share("own_sales", F.col("partner_sales")))
 
 
+class EditionsPlan(MultiMarketPlan):
+    """The delivered market twice: as 'early', from the lines received before ``cut_off``, and as 'final', from all."""
+
+    lines = ProjectionPlan.lines
+
+    def __init__(self, spark: SparkSession, tables: Inputs, settings: Settings, *, cut_off: datetime) -> None:
+        super().__init__(spark, tables, settings)
+        self.cut_off = cut_off
+
+    @shared_stage
+    def panel(self, lines: DataFrame) -> DataFrame:
+        """Both editions of the panel."""
+        return panel_editions(lines, F.col("received_at") < F.lit(self.cut_off), self.settings)
+
+
 @tidy
 def restatement_report(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, delay: timedelta = EARLY_DELIVERY_DELAY
@@ -100,10 +117,7 @@ def restatement_report(
 
     The early and the final feed are projected together, as two independent markets.
     """
-    plan = ProjectionPlan.over(spark, input_dir, settings)
-    is_early = F.col("received_at") < F.lit(settings.closing_time + delay)
-    feed = plan.lines.withColumn("market", F.explode(F.array(F.when(is_early, "early"), F.lit("final"))))
-    totals = MultiMarketPlan(spark, ChainMap({"panel_feed": feed}, plan.tables), settings).only("city_totals")
+    totals = EditionsPlan.over(spark, input_dir, settings, cut_off=settings.closing_time + delay).only("city_totals")
 
     def of(edition: str, name: str) -> Column:
         return F.max(F.when(F.col("market") == edition, F.col(name))).alias(f"{edition}_{name}")

@@ -6,10 +6,11 @@ import dataclasses
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.models.sensitivity import ScenarioPlan
 from panelcast.operators import imputation, sites
-from panelcast.operators.panel import monthly_panel
+from panelcast.operators.panel import monthly_panel, panel_editions
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS
 from panelcast.sources.workspace import materialize
@@ -56,3 +57,14 @@ def test_only_the_rows_of_sites_with_several_places_are_sorted(spark, configure)
     found = sites.reported_geography(panel)
     assert "LeftSemi" in physical_plan(found)
     assert_same_rows(found, expected)
+
+
+def test_both_editions_of_the_panel_come_from_one_shuffle_of_its_lines(spark):
+    lines, is_early = table(spark, "panel_feed", varied_lines()), F.col("row_no") % 3 == 0
+    early, final = (
+        monthly_panel(rows.withColumn("market", F.lit(name)), DEFAULTS)
+        for name, rows in {"early": lines.filter(is_early), "final": lines}.items()
+    )
+    editions = panel_editions(lines, is_early, DEFAULTS)
+    assert "Generate" not in physical_plan(editions).partition("Exchange")[2]
+    assert_same_rows(editions, early.union(final))
