@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import contextlib
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,26 @@ from panelcast.sources.schemas import FEED_SCHEMA
 from panelcast.sources.storage import Folder, child, literal
 from panelcast.sources.versioned import VersionedTable
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 64
+
 _LOADED, _QUARANTINED = "loaded-", "quarantined-"
 _SCHEMA = StructType([*FEED_SCHEMA, StructField("drop", StringType()), StructField(MALFORMED, StringType())])
 
 
+@contextlib.contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task writes to its first ``OPEN_FILES`` folders side by side instead of sorting its rows.
+
+    Spark offers this only as a session setting. It changes no result, and one that the session has itself is kept.
+    """
+    with contextlib.ExitStack() as undo:
+        if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            undo.callback(spark.conf.unset, OPEN_FILES_SETTING)
+        yield
+
+
 def list_drops(spark: SparkSession, drops_dir: str) -> list[str]:
     """The names of the drops in a folder."""
     return [name for name in Folder(spark, drops_dir).names() if not name.startswith(("_", "."))]
@@ -50,7 +67,9 @@ class LoadedFeed:
         records = read_csv(self.spark, paths, FEED_SCHEMA, keep_malformed=True).withColumn("drop", _folder_name())
         text = [field.name for field in FEED_SCHEMA if field.dataType == StringType()]
         cleaned = without_nan(records.withColumns({name: F.nullif(name, F.lit("")) for name in text}))
-        self.table.commit(cleaned, replacing=[state + name for name in drops for state in (_LOADED, _QUARANTINED)])
+        replaced = [state + name for name in drops for state in (_LOADED, _QUARANTINED)]
+        with unsorted_writes(self.spark):
+            self.table.commit(cleaned, replacing=replaced)
 
     def rows(self) -> DataFrame:
         """The loaded feed, with the feed's columns and types."""

@@ -13,6 +13,8 @@ from panelcast.operators import imputation, sites
 from panelcast.operators.panel import monthly_panel, panel_editions
 from panelcast.plans.projection import ProjectionPlan
 from panelcast.settings import DEFAULTS
+from panelcast.sources import drops
+from panelcast.sources.delimited import csv_writer
 from panelcast.sources.workspace import materialize
 from tests.builders import line, site, table, write_inputs
 from tests.compare import assert_same_rows
@@ -68,3 +70,19 @@ def test_both_editions_of_the_panel_come_from_one_shuffle_of_its_lines(spark):
     editions = panel_editions(lines, is_early, DEFAULTS)
     assert "Generate" not in physical_plan(editions).partition("Exchange")[2]
     assert_same_rows(editions, early.union(final))
+
+
+def test_drops_are_written_side_by_side_and_the_session_stays_as_it_was(spark, tmp_path, monkeypatch):
+    for month in ("202001", "202002"):
+        csv_writer(table(spark, "panel_feed", [line(month)])).save(str(tmp_path / "drops" / month))
+    loaded, limits = drops.LoadedFeed(spark, str(tmp_path / "table")), []
+    commit = loaded.table.commit
+
+    def note_and_commit(*arguments, **options):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        commit(*arguments, **options)
+
+    monkeypatch.setattr(loaded.table, "commit", note_and_commit)
+    loaded.load(str(tmp_path / "drops"))
+    assert limits == [64] and loaded.rows().count() == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
