@@ -12,6 +12,7 @@ from panelcast.operators.joins import join_on
 from panelcast.settings import Settings
 
 SITE_QUARTER = ("pchc", *GEOGRAPHY, "market", "qtr")
+SITE_PACK = (*SITE_QUARTER, "atc3", "molecule", "packid")
 GROWTH_KEY = ("qtr", *PLACE, "market", "atc3", "molecule")
 SITE_SALES_KEY = ("year", "quarter", *GEOGRAPHY, "pchc", *PACK)
 MONTH_COUNTS = ("fewest", "most")
@@ -62,24 +63,68 @@ def year_cells(panel: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _month_blocks(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Sum up to three calendar months of a site's pack into one row. A malformed month has a row of its own.
+
+    Bit n of ``baseline_months`` and ``current_months`` is set if that year has month n; bit 0 is the ``odd_month``.
+    A current row under another year's quarter leaves a marker in the usual one, as its month is not to be filled.
+    """
+    is_baseline, is_current = (F.col("year") == year for year in settings.years)
+    usual = F.concat(F.lit(settings.current_year), "qtr")
+    is_misfiled = is_current & ~F.col("quarter").eqNullSafe(usual)
+    rows = rows.withColumn("real", F.explode(F.when(is_misfiled, F.lit([True, False])).otherwise(F.lit([True]))))
+    is_calendar_month = F.col("month").isin([f"{number:02d}" for number in range(1, 13)])
+    rows = rows.withColumns(
+        {
+            "number": F.when(is_calendar_month, F.col("month").cast("int")).otherwise(0),
+            "quarter": F.when(is_current & F.col("real"), F.col("quarter")).otherwise(usual),
+            "sales": F.when(F.col("real"), F.col("sales")),
+        }
+    )
+    number, sales, bit = F.col("number"), F.col("sales"), F.expr("shiftleft(1, number)")
+    block = F.expr("(number + 2) DIV 3 AS block"), F.when(number == 0, F.col("month")).alias("odd_month")
+    current_months = F.zeroifnull(F.bit_or(F.when(is_current, bit)))
+
+    def summed(year: Column, only_unreported: bool = False) -> Column:
+        """Null if there is nothing to sum. Months are added in calendar order, however their rows arrive."""
+        parts = []
+        for slot in (1, 2, 0):
+            part = F.sum(F.when(year & (number % 3 == slot), sales))
+            is_missing = current_months.bitwiseAND(sum(1 << month for month in range(slot, 13, 3))) == 0
+            parts.append(F.when(is_missing, part) if only_unreported else part)
+        return F.when(F.isnotnull(F.coalesce(*parts)), sum(map(F.zeroifnull, parts)))
+
+    blocks = rows.groupBy(*SITE_PACK, "quarter", *block).agg(
+        F.max("real").alias("real"),
+        F.zeroifnull(F.bit_or(F.when(is_baseline, bit))).alias("baseline_months"),
+        current_months.alias("current_months"),
+        summed(is_baseline).alias("baseline"),
+        summed(is_current).alias("current"),
+        summed(is_baseline, only_unreported=True).alias("unreported"),
+    )
+    return blocks.filter("real")
+
+
 def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
     """``year_cells`` summed to the current year's quarters within the same shuffle, for jobs that need no months.
 
     ``carried`` is the part of ``baseline`` that fills months of the current year, null if there are none.
+    Months are summed before a site's rows are sorted to count them, which leaves far fewer rows to sort.
     """
-    is_baseline, is_current = (F.col("year") == year for year in settings.years)
-    site, pack = Window.partitionBy(*SITE_QUARTER), (*SITE_QUARTER, "atc3", "molecule", "packid")
-    rows = with_period_parts(panel.filter(is_baseline | is_current)).repartition(*SITE_QUARTER)
-    rows = rows.withColumn("reported", F.max(is_current).over(Window.partitionBy(*pack, "month")))
-    months = [F.size(F.collect_set(F.when(year, F.col("month"))).over(site)) for year in (is_baseline, is_current)]
-    rows = rows.withColumns({"fewest": F.least(*months), "most": F.greatest(*months)})
-
-    quarter = F.when(is_current, F.col("quarter")).otherwise(F.concat(F.lit(settings.current_year), "qtr"))
-    parts = {"baseline": is_baseline, "current": is_current, "unreported": ~F.col("reported")}
-    sums = rows.groupBy(*pack, quarter.alias("quarter")).agg(
+    site = Window.partitionBy(*SITE_QUARTER)
+    rows = with_period_parts(panel.filter(F.col("year").isin(*settings.years))).repartition(*SITE_QUARTER)
+
+    def count(months: Column) -> Column:
+        odd = F.collect_set(F.when(months.bitwiseAND(1) == 1, F.col("odd_month"))).over(site)
+        return F.bit_count(F.shiftright(F.bit_or(months).over(site), 1)) + F.size(odd)
+
+    counts = {name: count(F.col(name)) for name in ("baseline_months", "current_months")}
+    blocks = _month_blocks(rows, settings).withColumns(counts)
+    sums = blocks.groupBy(*SITE_PACK, "quarter").agg(
         F.lit(settings.current_year).alias("year"),
-        *[F.max(name).alias(name) for name in MONTH_COUNTS],
-        *[F.sum(F.when(condition, F.col("sales"))).alias(name) for name, condition in parts.items()],
+        F.max(F.least(*counts)).alias("fewest"),
+        F.max(F.greatest(*counts)).alias("most"),
+        *[F.sum(name).alias(name) for name in ("baseline", "current", "unreported")],
     )
     return with_month_minimum(sums, settings)
 

@@ -86,3 +86,20 @@ def test_drops_are_written_side_by_side_and_the_session_stays_as_it_was(spark, t
     loaded.load(str(tmp_path / "drops"))
     assert limits == [64] and loaded.rows().count() == 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_months_are_summed_before_a_sites_rows_are_sorted(spark):
+    pick = random.Random(2).choice
+    months, quarters = ["01", "02", "03", "04", "12", "13", "00", "1", "xy", ""], ["2019Q1", "2020Q1", "2020Q2"]
+    lines = [
+        line("202001", pick([0.0, -2.0, 5.0, 30.0]), pchc=pick([None, "S1", f"T{n % 40}"]), packid=pick([None, "1"]))
+        | {"year": (year := pick(["2018", "2019", "2020"])), "date": year + pick(months), "quarter": pick(quarters)}
+        for n in range(600)
+    ]
+    panel = materialize(monthly_panel(table(spark, "panel_feed", lines), DEFAULTS))
+    parts = imputation.quarter_parts(panel, DEFAULTS)
+    plan = physical_plan(parts)
+    assert plan.count("Sort [") == 1 and "partial_sum" in plan.partition("Sort [")[2]
+
+    imputed = imputation.impute(panel, imputation.year_cells(panel, DEFAULTS), DEFAULTS)
+    assert_same_rows(imputation.imputed_quarters(parts, DEFAULTS), imputation.quarter_totals(imputed, DEFAULTS))
