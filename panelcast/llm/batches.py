@@ -60,20 +60,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
-def releasing_memory(task: BatchTask) -> BatchTask:
-    """The same task, before and after which free memory goes back to the system.
+def release_memory() -> None:
+    """Give free memory back to the system.
 
     Spark reuses its Python workers. Their allocators keep what was freed, so the needs of unlike tasks would add up.
     """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
-    def release() -> None:
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+def releasing_memory(task: BatchTask) -> BatchTask:
+    """The same task, before and after which free memory goes back to the system."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release()
+        release_memory()
         yield from task(batches)
-        release()
+        release_memory()
 
     return run
 

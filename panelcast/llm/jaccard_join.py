@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import minhash
-from panelcast.llm.batches import cuts_by_weight, offsets_of, packed, run_bounds, text_slices, unpacked, whole_groups
+from panelcast.llm.batches import cuts_by_weight, offsets_of, packed, releasing_memory, run_bounds, text_slices, unpacked, whole_groups
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import join_on, look_up, scattered
 from panelcast.sources.workspace import materialize
@@ -163,14 +163,15 @@ def _link_nodes(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> Da
     members = candidates.select("node", "cell", "signature", "digest", F.inline("buckets"))
     parts = F.expr("pmod(xxhash64(digest), parts) AS part"), F.expr("sequence(0, parts - 1) AS partners")
     tiles = _tiled(members.select("bucket", "node", "cell", "signature", *parts), "part", ["bucket"], order="cell")
-    meetings = tiles.mapInArrow(functools.partial(_prune_tiles, settings=settings), "node long, partners array<long>")
+    prune = releasing_memory(functools.partial(_prune_tiles, settings=settings))
+    meetings = tiles.mapInArrow(prune, "node long, partners array<long>")
     partners = meetings.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
 
     identity = F.struct("doc_id", "digest").alias("identity")
     wanted = materialize(candidates.select(identity, "node", "cell", "copies", "bytes").join(partners, "node"))
     # A merge join leaves the rows sorted as the removal of repeated ones needs them.
     texts = _once_each(rows.select("identity", "text").join(wanted.hint("merge"), "identity")).drop("identity")
-    verify = functools.partial(_verify_tiles, settings=settings)
+    verify = releasing_memory(functools.partial(_verify_tiles, settings=settings))
     return materialize(_tiled(texts, "cell", [], order="node").mapInArrow(verify, "node long, root long, links long"))
 
 
@@ -184,7 +185,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     text = F.make_valid_utf8("text").alias("text")
     rows = docs.select(_identity(), F.octet_length("text").cast("long").alias("bytes"), text)
     schema = "identity struct<doc_id: long, digest: binary>, bytes long, signature binary"
-    signed = materialize(rows.mapInArrow(functools.partial(_sign, settings=settings), schema))
+    signed = materialize(rows.mapInArrow(releasing_memory(functools.partial(_sign, settings=settings)), schema))
     texts = signed.filter(F.length("signature") > 0).groupBy("identity.digest", "bytes", "signature")
     texts = texts.agg(F.min("identity.doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))

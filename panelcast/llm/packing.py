@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.llm.batches import packed, releasing_memory, text_slices
-from panelcast.llm.tokens import ENCODER_BYTES, ID_BYTES, Encoder, broadcast_tokenizer
+from panelcast.llm.tokens import ID_BYTES, Encoder, broadcast_tokenizer
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, input_ids binary, "
@@ -102,7 +102,7 @@ def pack_sequences(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = Encoder(definition.value)
-        for batch in text_slices(batches, ENCODER_BYTES):
+        for batch in text_slices(batches):
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), packed(*encoder.encode(batch["text"]))):
                 ids = encoded.as_py() + end
                 start, total = 0, len(ids) // ID_BYTES

@@ -24,6 +24,9 @@ ID_BYTES = 4
 # Text per call of ``Encoder.encode``. The more there is, the smaller the share of distinct words.
 ENCODER_BYTES = 16 << 20
 
+# An encoder keeps the ids of the words that it meets first, which include the frequent ones, in about this much memory.
+KNOWN_WORD_BYTES = 4 << 20
+
 # Latin, Greek or Cyrillic letters after an optional blank, which a byte-level pre-tokenizer leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ϵЀ-ҁ]+$"
 
@@ -59,12 +62,14 @@ def _in_byte_alphabet(data: np.ndarray) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    For a byte-level tokenizer, texts are cut into words and each distinct word is tokenised once. Other kinds of
-    tokenizer are given whole texts.
+    For a byte-level tokenizer, texts are cut into words and each distinct word is tokenised once. Words are remembered
+    from call to call, so any tokens must be added before the first. Other kinds of tokenizer are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.binary())
 
     @functools.cached_property
     def tokenizer(self) -> Tokenizer:
@@ -81,9 +86,7 @@ class Encoder:
             return self._encode_each(packed(data, text_bounds).view(pa.string()), [False] * len(texts))
         starts = _word_starts(data, text_bounds)
         words = packed(data, starts).view(pa.string()).dictionary_encode()
-        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        word_ids = packed(*self._encode_each(words.dictionary, is_plain.tolist()))
-        ids, bounds = unpacked(word_ids.take(words.indices), ID_TYPE)
+        ids, bounds = unpacked(self._word_ids(words.dictionary).take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(starts, text_bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -105,6 +108,19 @@ class Encoder:
             spelled[number] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
         return pa.array(spelled, pa.large_binary())
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words. Only the unknown ones are tokenised."""
+        places = pc.fill_null(pc.index_in(words, self._known_words), -1).to_numpy().copy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        new_ids = packed(*self._encode_each(new, is_plain.tolist()))
+        places[is_new] = len(self._known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= KNOWN_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
     def _encode_each(self, texts: pa.Array, is_plain: list[bool]) -> tuple[np.ndarray, np.ndarray]:
         """Plain words go straight to the model, which saves the two thirds of the time spent on tracking offsets."""
         data, bounds = unpacked(texts, np.uint8)

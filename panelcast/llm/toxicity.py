@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from panelcast.llm.batches import offsets_of, packed, ranges, run_bounds, text_slices, unpacked
+from panelcast.llm.batches import (
+    offsets_of,
+    packed,
+    ranges,
+    release_memory,
+    releasing_memory,
+    run_bounds,
+    text_slices,
+    unpacked,
+)
 from panelcast.llm.words import combine, split_terms
 from panelcast.sources.workspace import materialize
 
@@ -281,7 +290,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     drawn = labelled.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(training.max_documents)
     sample = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     sample = sample.select("draw", F.xxhash64("text").alias("version"), "answers", "text").distinct()
-    vectors = materialize(sample.mapInArrow(_featurise, VECTOR_SCHEMA))
+    vectors = materialize(sample.mapInArrow(releasing_memory(_featurise), VECTOR_SCHEMA))
 
     so_far = Window.orderBy("draw", "version")
     documents, entries = F.count("*").over(so_far), F.sum(F.length("ids") / 4).over(so_far)
@@ -290,7 +299,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     vectors = vectors.join(F.broadcast(within_bounds), ["draw", "version"], "semi")
 
     narrow = functools.partial(_keep_features, wanted=_shortlist(vectors, len(categories), training))
-    table = vectors.mapInArrow(narrow, VECTOR_SCHEMA).toArrow()
+    table = vectors.mapInArrow(releasing_memory(narrow), VECTOR_SCHEMA).toArrow()
     table = table.sort_by([("draw", "ascending"), ("version", "ascending")])
     return Chain(tuple(categories), fit_links(*_examples(table, len(categories), training), training))
 
@@ -307,7 +316,9 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
     def score(text: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": text})])
-        return pa.StructArray.from_arrays(list(np.hstack([chain.predict(batch["text"]) for batch in slices])), names)
+        probabilities = np.hstack([chain.predict(batch["text"]) for batch in slices])
+        release_memory()
+        return pa.StructArray.from_arrays(list(probabilities), names)
 
     scores = score(F.make_valid_utf8("text"))
     return docs.withColumns({name: scores[name] for name in names} | {"rejected": scores[names[-1]] > threshold})

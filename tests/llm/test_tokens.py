@@ -1,4 +1,4 @@
-"""Decoding against the tokenizer's own."""
+"""Encoding and decoding against the tokenizer's own."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelcast.llm import tokens
 from panelcast.llm.batches import offsets_of
 from panelcast.llm.tokens import DEFAULT_TOKENIZER, Encoder
 
@@ -29,3 +31,32 @@ def test_any_runs_of_ids_decode_as_the_tokenizer_decodes_them(encoder, data):
     runs = data.draw(st.lists(st.lists(ids, max_size=8), max_size=4))
     decoded = encoder.decode(np.array(sum(runs, []), dtype=np.int32), offsets_of(list(map(len, runs))))
     assert decoded == [encoder.tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+
+
+def words_tokenised(calls: list[list[str]], monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The words that one encoder tokenises over several calls, each of which must give the tokenizer's own ids."""
+    encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8"))
+    encode_each, seen = encoder._encode_each, []
+
+    def recording(words: pa.Array, is_plain: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        seen.extend(words.to_pylist())
+        return encode_each(words, is_plain)
+
+    monkeypatch.setattr(encoder, "_encode_each", recording)
+    for texts in calls:
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+    return seen
+
+
+def test_small_slices_of_text_tokenise_each_word_once(monkeypatch):
+    calls = [["one two 学校"], ["one 学校 three", ""], [], ["one two three"]]
+    assert words_tokenised(calls, monkeypatch) == ["one", " two", " 学校", " three"]
+
+
+def test_words_beyond_the_encoders_memory_are_tokenised_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORD_BYTES", 100)
+    long = " " + "long" * 50
+    calls = [["one two"], ["one" + long], ["one two" + long]]
+    assert words_tokenised(calls, monkeypatch) == ["one", " two", long, long]
