@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import components
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import fan_out, join_on, look_up
 from panelcast.operators.neighbours import nearest_neighbours
@@ -126,6 +127,22 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert values(found, "node", "least", "size") == [(node, min(group), len(group)) for node, group in members.items()]
 
 
+@pytest.mark.parametrize("few_links", [0, 40, 1000])
+def test_only_the_passes_over_many_links_shuffle(spark, as_if_large, monkeypatch, few_links):
+    plans, store = [], components.materialize
+
+    def record_and_store(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return store(table)
+
+    monkeypatch.setattr(components, "materialize", record_and_store)
+    monkeypatch.setattr(components, "FEW_LINKS", few_links)
+    links = [(n, n + 1) for n in range(100) if n != 50] + [(200, 200)]
+    found = components.least_linked(frame(spark, "a int, b int", links))
+    assert values(found, "node", "least") == [(n, 0 if n <= 50 else 51) for n in range(101)]
+    assert any("hashpartitioning" in plan for plan in plans) == (few_links < len(links))
+
+
 def edit_distance(a: str, b: str) -> int:
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
