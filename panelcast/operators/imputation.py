@@ -15,6 +15,7 @@ SITE_QUARTER = ("pchc", *GEOGRAPHY, "market", "qtr")
 SITE_PACK = (*SITE_QUARTER, "atc3", "molecule", "packid")
 GROWTH_KEY = ("qtr", *PLACE, "market", "atc3", "molecule")
 SITE_SALES_KEY = ("year", "quarter", *GEOGRAPHY, "pchc", *PACK)
+_PACK_QUARTER = ("atc3", "molecule", "packid", "quarter")
 MONTH_COUNTS = ("fewest", "most")
 
 
@@ -70,7 +71,7 @@ def _month_blocks(rows: DataFrame, settings: Settings) -> DataFrame:
     A current row under another year's quarter leaves a marker in the usual one, as its month is not to be filled.
     """
     is_baseline, is_current = (F.col("year") == year for year in settings.years)
-    usual = F.concat(F.lit(settings.current_year), "qtr")
+    usual = F.concat(F.lit(settings.current_year), "_site.qtr")
     is_misfiled = is_current & ~F.col("quarter").eqNullSafe(usual)
     rows = rows.withColumn("real", F.explode(F.when(is_misfiled, F.lit([True, False])).otherwise(F.lit([True]))))
     is_calendar_month = F.col("month").isin([f"{number:02d}" for number in range(1, 13)])
@@ -94,7 +95,7 @@ def _month_blocks(rows: DataFrame, settings: Settings) -> DataFrame:
             parts.append(F.when(is_missing, part) if only_unreported else part)
         return F.when(F.isnotnull(F.coalesce(*parts)), sum(map(F.zeroifnull, parts)))
 
-    blocks = rows.groupBy(*SITE_PACK, "quarter", *block).agg(
+    blocks = rows.groupBy("_number", "_site", F.struct(*_PACK_QUARTER).alias("_pack"), *block).agg(
         F.max("real").alias("real"),
         F.zeroifnull(F.bit_or(F.when(is_baseline, bit))).alias("baseline_months"),
         current_months.alias("current_months"),
@@ -109,10 +110,14 @@ def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
     """``year_cells`` summed to the current year's quarters within the same shuffle, for jobs that need no months.
 
     ``carried`` is the part of ``baseline`` that fills months of the current year, null if there are none.
-    Months are summed before a site's rows are sorted to count them, which leaves far fewer rows to sort.
+    Months are summed before a site's rows are sorted to count them, which leaves far fewer rows to sort. A site's
+    texts travel as one struct, which is copied whole, behind a hash that decides the shuffle and most of the sort.
     """
-    site = Window.partitionBy(*SITE_QUARTER)
-    rows = with_period_parts(panel.filter(F.col("year").isin(*settings.years))).repartition(*SITE_QUARTER)
+    site = Window.partitionBy("_number", "_site")
+    rows = with_period_parts(panel.filter(F.col("year").isin(*settings.years)))
+    rows = rows.withColumn("_number", F.xxhash64(*SITE_QUARTER))
+    rows = rows.select("_number", F.struct(*SITE_QUARTER).alias("_site"), *_PACK_QUARTER, "year", "month", "sales")
+    rows = rows.repartition("_number")
 
     def count(months: Column) -> Column:
         odd = F.collect_set(F.when(months.bitwiseAND(1) == 1, F.col("odd_month"))).over(site)
@@ -120,13 +125,13 @@ def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
 
     counts = {name: count(F.col(name)) for name in ("baseline_months", "current_months")}
     blocks = _month_blocks(rows, settings).withColumns(counts)
-    sums = blocks.groupBy(*SITE_PACK, "quarter").agg(
+    sums = blocks.groupBy("_number", "_site", "_pack").agg(
         F.lit(settings.current_year).alias("year"),
         F.max(F.least(*counts)).alias("fewest"),
         F.max(F.greatest(*counts)).alias("most"),
         *[F.sum(name).alias(name) for name in ("baseline", "current", "unreported")],
     )
-    return with_month_minimum(sums, settings)
+    return with_month_minimum(sums.select("_site.*", "_pack.*", *sums.columns[3:]), settings)
 
 
 def with_month_minimum(parts: DataFrame, settings: Settings) -> DataFrame:

@@ -53,7 +53,8 @@ def reported_geography(panel: DataFrame) -> DataFrame:
     if is_small(panel):
         return earliest(panel)
     is_disputed = F.expr(" OR ".join(f"NOT min({name}) <=> max({name})" for name in GEOGRAPHY)).alias("disputed")
-    variants = panel.select(*site, *GEOGRAPHY).distinct().groupBy(*site)
+    # Stored, since Spark would drop a mere ``distinct`` before these aggregates, and sort all rows.
+    variants = materialize(panel.select(*site, *GEOGRAPHY).distinct()).groupBy(*site)
     known = materialize(variants.agg(*[F.min(name).alias(name) for name in GEOGRAPHY], is_disputed))
     disputed = materialize(known.filter("disputed").select(F.xxhash64(*site).alias("id")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,24 @@ def test_months_are_summed_before_a_sites_rows_are_sorted(spark):
 
     imputed = imputation.impute(panel, imputation.year_cells(panel, DEFAULTS), DEFAULTS)
     assert_same_rows(imputation.imputed_quarters(parts, DEFAULTS), imputation.quarter_totals(imputed, DEFAULTS))
+
+
+def test_a_sites_texts_are_neither_hashed_nor_sorted_one_by_one(spark):
+    panel = materialize(monthly_panel(table(spark, "panel_feed", varied_lines()), DEFAULTS))
+    plan = physical_plan(imputation.quarter_parts(panel, DEFAULTS))
+    keys = re.findall(r"(?:keys=|Sort )\[(.*?)\]", plan)
+    assert keys and not [names for names in keys if "district" in names]
+
+
+def test_the_places_of_a_large_panel_are_found_without_sorting_it(spark, configure, monkeypatch):
+    panel, plans = materialize(monthly_panel(table(spark, "panel_feed", varied_lines()), DEFAULTS)), []
+
+    def record_and_store(rows):
+        if set(rows.inputFiles()) & set(panel.inputFiles()):
+            plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sites, "materialize", record_and_store)
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    sites.reported_geography(panel)
+    assert plans and not [plan for plan in plans if "Sort" in plan]
