@@ -95,7 +95,7 @@ def _month_blocks(rows: DataFrame, settings: Settings) -> DataFrame:
             parts.append(F.when(is_missing, part) if only_unreported else part)
         return F.when(F.isnotnull(F.coalesce(*parts)), sum(map(F.zeroifnull, parts)))
 
-    blocks = rows.groupBy("_number", "_site", F.struct(*_PACK_QUARTER).alias("_pack"), *block).agg(
+    blocks = rows.groupBy("_number", "pchc", "_site", F.struct(*_PACK_QUARTER).alias("_pack"), *block).agg(
         F.max("real").alias("real"),
         F.zeroifnull(F.bit_or(F.when(is_baseline, bit))).alias("baseline_months"),
         current_months.alias("current_months"),
@@ -113,11 +113,11 @@ def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
     Months are summed before a site's rows are sorted to count them, which leaves far fewer rows to sort. A site's
     texts travel as one struct, which is copied whole, behind a hash that decides the shuffle and most of the sort.
     """
-    site = Window.partitionBy("_number", "_site")
+    site = Window.partitionBy("_number", "pchc", "_site")
     rows = with_period_parts(panel.filter(F.col("year").isin(*settings.years)))
-    rows = rows.withColumn("_number", F.xxhash64(*SITE_QUARTER))
-    rows = rows.select("_number", F.struct(*SITE_QUARTER).alias("_site"), *_PACK_QUARTER, "year", "month", "sales")
-    rows = rows.repartition("_number")
+    rows = rows.withColumns({"_number": F.xxhash64(*SITE_QUARTER), "_site": F.struct(*SITE_QUARTER)})
+    rows = rows.select("_number", "pchc", "_site", *_PACK_QUARTER, "year", "month", "sales")
+    rows = rows.repartition("_number", "pchc")
 
     def count(months: Column) -> Column:
         odd = F.collect_set(F.when(months.bitwiseAND(1) == 1, F.col("odd_month"))).over(site)
@@ -125,13 +125,13 @@ def quarter_parts(panel: DataFrame, settings: Settings) -> DataFrame:
 
     counts = {name: count(F.col(name)) for name in ("baseline_months", "current_months")}
     blocks = _month_blocks(rows, settings).withColumns(counts)
-    sums = blocks.groupBy("_number", "_site", "_pack").agg(
+    sums = blocks.groupBy("_number", "pchc", "_site", "_pack").agg(
         F.lit(settings.current_year).alias("year"),
         F.max(F.least(*counts)).alias("fewest"),
         F.max(F.greatest(*counts)).alias("most"),
         *[F.sum(name).alias(name) for name in ("baseline", "current", "unreported")],
     )
-    return with_month_minimum(sums.select("_site.*", "_pack.*", *sums.columns[3:]), settings)
+    return with_month_minimum(sums.select("_site.*", "_pack.*", *sums.columns[4:]), settings)
 
 
 def with_month_minimum(parts: DataFrame, settings: Settings) -> DataFrame:
