@@ -17,6 +17,29 @@ FAN_OUT_BLOCK = 500
 BROADCAST_KEYS = 100_000
 BROADCAST_BYTES = 64 << 20
 
+# Equal values of these types have equal bytes, and so equal hashes.
+_PLAIN_TYPES = {"string", "boolean", "int", "bigint"}
+
+
+def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether rows with equal keys have the same hash on both sides."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    return all(left_types.get(key) in _PLAIN_TYPES and left_types[key] == right_types.get(key) for key in keys)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, by_hash: bool) -> DataFrame:
+    """``join_on``. With ``by_hash``, rows are shuffled and sorted by one hash, and compared in full when they meet."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    if by_hash and len(keys) > 1 and _hash_alike(left, right, keys):
+        hashes = ["xxhash64(`" + "`, `".join(names) + "`)" for names in (aliases, aliases.values())]
+        # The least of truth values is their conjunction, but Spark does not take it apart into further sort keys.
+        matches = [" = ".join(hashes), f"least(true, {', '.join(matches)})"]
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
+    return joined.drop(*aliases.values())
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but null keys match each other.
@@ -26,18 +49,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
     Unless a side is broadcast, both get a shuffle of their own, even one that was just grouped by
     ``keys``. That is the shape in which adaptive execution can split the partition of a hot key.
+
+    Several keys are sorted as one hash, which is far cheaper than comparing texts. Semi and anti joins sort the keys
+    themselves, since only then does Spark hold just one right row of each key in memory.
     """
-    aliases = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    joined = left.join(right.withColumnsRenamed(aliases), condition, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
-    return joined.drop(*aliases.values())
+    return _join(left, right, keys, how, by_hash=how not in ("semi", "anti"))
 
 
 def replace_matching(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All of ``changes``, plus the stored rows whose keys they do not mention."""
-    return join_on(stored, changes.select(*keys).distinct(), keys, "anti").unionByName(changes)
+    return _join(stored, changes.select(*keys).distinct(), keys, "anti", by_hash=True).unionByName(changes)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
