@@ -38,8 +38,11 @@ class StoredPanel:
         self._rows = Ledger(self.table, LATE_FEED, "rows", "row_no long")
 
     def absorb(self, feed: DataFrame, batch: Batch) -> None:
-        """Merge a batch of raw feed rows into the panel, unless it has been merged before."""
-        self._sums.add(self._entries(feed), batch)
+        """Merge a batch of raw feed rows into the panel, unless it has been merged before.
+
+        The tasks that sum the rows also write them. Their files are gathered by month when the table is compacted.
+        """
+        self._sums.add(self._entries(feed), batch, cluster=False)
 
     def next_batch(self, feed: DataFrame) -> tuple[DataFrame, Batch]:
         """The rows of any part of the feed that no earlier batch had, whenever they were received."""

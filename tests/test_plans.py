@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelcast.plans.delivery import DeliveryPlan
+from panelcast.plans.incremental import StoredPanel
 from panelcast.plans.stages import Plan, stage
 from panelcast.quality.feed import validate_panel_feed
 from panelcast.quality.profile import profile_columns
@@ -118,3 +119,11 @@ def test_the_profile_counts_values_without_the_names_of_their_columns(spark):
     by_value = [keys for keys in re.findall(r"keys=\[(.*?)\]", physical_plan(profile)) if "value" in keys]
     assert by_value and not [keys for keys in by_value if "_name" in keys]
     assert values(profile, "column_name", "distinct_values") == [("id", 5), ("parity", 2)]
+
+
+def test_a_batch_reaches_the_stored_panel_in_one_shuffle(spark, small_dir, tmp_path, monkeypatch):
+    tables, plans = DeliveryPlan.over(spark, small_dir).tables, []
+    stored = StoredPanel(spark, str(tmp_path), tables["market_molecules"])
+    monkeypatch.setattr(stored.table, "commit", lambda rows, batch: plans.append(physical_plan(rows)))
+    stored.absorb(tables["panel_feed"], Batch("test"))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
