@@ -69,12 +69,20 @@ class StoredPanel:
         return self._sums.read().select(*PANEL_COLUMNS, state.otherwise("kept").alias("merge_state"))
 
     def _unseen(self, feed: DataFrame) -> DataFrame:
-        """List and return the new rows. The earlier lists are sorted, so only their blocks within reach are read."""
-        with working_table(panel.market_lines(feed, self.molecules, self.settings).select("row_no")) as numbers:
+        """List and return the new rows. The earlier lists are sorted, so only their blocks within reach are read.
+
+        If no earlier number is within reach, as when the feed has only grown, all rows are new and none is joined.
+        """
+        lines = panel.market_lines(feed, self.molecules, self.settings)
+        with working_table(lines.select("row_no")) as numbers:
             reach = F.col("row_no").between(*numbers.agg(F.min("row_no"), F.max("row_no")).first())
-            known = self._rows.absorbed().filter(reach).join(broadcast_if_compact(numbers), "row_no", "semi")
+            nearby = self._rows.absorbed().filter(reach)
+            if nearby.isEmpty():
+                self._rows.offer(numbers.orderBy("row_no"))
+                return lines.filter(reach).select(*feed.columns)
+            known = nearby.join(broadcast_if_compact(numbers), "row_no", "semi")
             unseen = self._rows.offer(numbers.join(known, "row_no", "anti").orderBy("row_no"))
-        return feed.join(unseen, "row_no", "semi")
+        return feed.join(broadcast_if_compact(unseen), "row_no", "semi")
 
     def _entries(self, feed: DataFrame) -> DataFrame:
         received = [F.col("received_at").alias(name) for name in ("first_received", "last_received")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -14,6 +15,7 @@ from panelcast.sources.inputs import InputError, Inputs
 from panelcast.sources.versioned import Batch, VersionedTable, period_label
 from tests.builders import MOLECULES, feed_folder, frame, line, table, unreadable, values, write_feed_file, write_inputs
 from tests.compare import assert_same_rows
+from tests.test_plans import physical_plan
 
 SCHEMA = "date string, n long"
 
@@ -142,3 +144,12 @@ def test_restating_twice_gives_the_same_history(spark, tmp_path):
             ("batch", 9),
             *[("history", 3)] * 2,
         ]
+
+
+def test_a_feed_that_has_only_grown_is_not_joined_to_its_own_row_numbers(spark, tmp_path):
+    stored_panel = StoredPanel(spark, str(tmp_path), table(spark, "market_molecules", MOLECULES))
+    for numbers, is_joined in [((1, 3), False), ((4, 5), False), ((2, 3, 6), True)]:
+        rows, batch = stored_panel.next_batch(table(spark, "panel_feed", [line(row_no=n) for n in numbers]))
+        assert bool(re.search(r"Join \[row_no", physical_plan(rows))) == is_joined
+        stored_panel.absorb(rows, batch)
+    assert values(stored_panel.rows(), "sales") == [60]
