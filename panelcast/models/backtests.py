@@ -65,7 +65,8 @@ def imputation_backtest(spark: SparkSession, input_dir: str, settings: Settings
 
 def transfer_errors(model: RatioModel) -> DataFrame:
     """Predict the observed sales outside the calibration cities from income, and total the errors by segment."""
-    pairs = join_on(model.observations().filter("NOT calibration"), model.slopes, ["year", *CALIBRATION_GROUP], "left")
+    elsewhere = model.observations().filter("NOT calibration")
+    pairs = join_on(elsewhere, model.slopes_alone(), ["year", *CALIBRATION_GROUP], "left")
     prediction = F.expr("if(est * slope < 0, 0, est * slope)")
     counted = F.when(prediction.isNotNull(), F.col("copies"))
     error = total(counted * F.abs(prediction - F.col("sales")))

@@ -114,6 +114,12 @@ class RatioModel:
         slopes = means.select("year", *CALIBRATION_GROUP, F.try_divide("mean_sales", "mean_est").alias("slope"))
         return slopes.dropna(subset="slope")
 
+    def slopes_alone(self) -> DataFrame:
+        """``slopes`` for a caller that projects no city: only the sales of calibration cities are pooled for them."""
+        keys = ["city", *self._scope]
+        cities = self.sites.filter("calibration").select(*keys).distinct()
+        return RatioModel(join_on(self.sales, materialize(cities), keys, "semi"), self.sites).slopes
+
     def parameters(self) -> DataFrame:
         """Row counts, means and slope of every calibration group, also of those without observations."""
         quarters = self._observed.select("market", "quarter").distinct()

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from panelcast.models.backtests import transfer_errors
+from panelcast.operators import ratio_model
 from panelcast.plans.delivery import DeliveryPlan
 from panelcast.plans.incremental import StoredPanel
 from panelcast.plans.stages import Plan, stage
@@ -18,7 +20,7 @@ from panelcast.sources.accumulated import Accumulated
 from panelcast.sources.outputs import sorted_for_writing, write_table
 from panelcast.sources.versioned import Batch, VersionedTable
 from panelcast.sources.workspace import materialize
-from tests.builders import bulky_lines, shuffle_files, site, values, write_inputs
+from tests.builders import bulky_lines, frame, shuffle_files, site, values, write_inputs
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -127,3 +129,17 @@ def test_a_batch_reaches_the_stored_panel_in_one_shuffle(spark, small_dir, tmp_p
     monkeypatch.setattr(stored.table, "commit", lambda rows, batch: plans.append(physical_plan(rows)))
     stored.absorb(tables["panel_feed"], Batch("test"))
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("city", ["A", None])
+def test_transfer_errors_pool_only_calibration_cities_and_judge_the_others(spark, monkeypatch, city):
+    places = [("s1", city, True, 100.0, 10.0), ("s2", "B", False, 200.0, 25.0)]
+    rows = frame(spark, "pchc string, city string, calibration boolean, est double, sales double", places)
+    labels = ("province", "district", "segment", "year", "quarter", "market", "atc3", "molecule", "packid")
+    rows = rows.withColumns({name: F.lit("x") for name in labels})
+    sites = rows.select("pchc", "city", *labels[:3], "calibration", "est", F.lit(1).alias("copies"))
+    stored = []
+    monkeypatch.setattr(ratio_model, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    errors = transfer_errors(ratio_model.RatioModel(rows.drop("segment", "calibration", "est"), sites))
+    assert values(errors, "city", "pairs", "predicted_sales", "abs_error") == [("B", 1, 20.0, 5.0)]
+    assert {row.city for table in stored for row in table.collect()} == {city}
