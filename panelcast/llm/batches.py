@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -67,6 +69,9 @@ def release_memory() -> None:
     """
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    # NumPy and the tokenizer allocate from the C library, which Arrow's pools leave untrimmed.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def releasing_memory(task: BatchTask) -> BatchTask:

@@ -59,6 +59,18 @@ def _in_byte_alphabet(data: np.ndarray) -> str:
     return alphabet[data].tobytes().decode("utf-16-le")
 
 
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not any(token.rstrip or token.single_word or set(token.content) & set(" \n.,") for token in added)
+    )
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -77,12 +89,15 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The model's own word cache outlives it, so a reused worker would grow with each task.
+        if _is_byte_level(tokenizer) and hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds between texts. A null text has no ids."""
         data, text_bounds = unpacked(texts, np.uint8)
-        if not self._is_byte_level():
+        if not _is_byte_level(self.tokenizer):
             return self._encode_each(packed(data, text_bounds).view(pa.string()), [False] * len(texts))
         starts = _word_starts(data, text_bounds)
         words = packed(data, starts).view(pa.string()).dictionary_encode()
@@ -133,14 +148,3 @@ class Encoder:
                 ids.fromlist(self.tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids)
             ends.append(len(ids))
         return np.asarray(ids, ID_TYPE), np.asarray(ends)
-
-    def _is_byte_level(self) -> bool:
-        splitter = self.tokenizer.pre_tokenizer
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        return (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and self.tokenizer.normalizer is None
-            and not any(token.rstrip or token.single_word or set(token.content) & set(" \n.,") for token in added)
-        )

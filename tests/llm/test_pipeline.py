@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelcast.llm.batches import SLICE_BYTES
 from tests.llm.corpora import edited, frame, in_order, odd_docs, prose, rows_of
 
 QUESTION, FOOTER = prose(500, 25), "Subscribe to our letter of 2020."
@@ -75,3 +77,13 @@ def test_no_rows_pass_through_every_stage(spark, corpus):
     docs, folder = corpus
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_a_task_is_sent_no_more_text_at_once_than_it_works_on(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch["text"].nbytes for batch in batches]})
+
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat(md5(string(id)), 300) AS text")
+    corpus_pipeline._bound_batches(spark)
+    sent = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(sent) >= 1000 * 32 * 300 and max(sent) < 1.1 * SLICE_BYTES

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import os
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm import tokens
-from panelcast.llm.batches import offsets_of
+from panelcast.llm.batches import offsets_of, release_memory
 from panelcast.llm.tokens import DEFAULT_TOKENIZER, Encoder
 
 
@@ -60,3 +61,27 @@ def test_words_beyond_the_encoders_memory_are_tokenised_again(monkeypatch):
     long = " " + "long" * 50
     calls = [["one two"], ["one" + long], ["one two" + long]]
     assert words_tokenised(calls, monkeypatch) == ["one", " two", long, long]
+
+
+def memory_after_tasks(tasks: int) -> list[int]:
+    """The process's own resident bytes at the start, and after each of some tasks with an encoder of their own."""
+
+    def resident() -> int:
+        release_memory()
+        _, pages, shared, *_ = map(int, Path("/proc/self/statm").read_text().split())
+        return (pages - shared) * os.sysconf("SC_PAGE_SIZE")
+
+    definition = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+    texts = pa.array([" ".join(map(str, range(10**8, 10**8 + 12_000))).translate(dict(enumerate("abcdefghij", 48)))])
+    sizes = [resident()]
+    for _ in range(tasks):
+        Encoder(definition).encode(texts)
+        sizes.append(resident())
+    return sizes
+
+
+def test_a_worker_does_not_keep_the_memory_of_its_past_tokenizers():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        sizes = worker.apply(memory_after_tasks, [10])
+    assert sizes[-1] - sizes[0] < 25 << 20
+    assert sizes[-1] - sizes[2] < 8 << 20
